@@ -7,38 +7,33 @@ out as zero. Constancy is therefore always decided by comparing the extremes.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from epipanel.functions.columns import formula
 from epipanel.functions.numeric import clip
 
 # A root mean squared error below this is rounding noise: the predictions are exact.
 EXACT_RMSE = 1e-9
 
 
-def varies(value: Column | str) -> Column:
-    """Whether a group holds two different values; null if it holds none."""
-    return F.min(value) < F.max(value)
-
-
-def mean(value: Column | str) -> Column:
+def mean(value: str) -> Column:
     """The mean, which for a constant group is exactly that constant."""
-    return F.when(varies(value), F.avg(value)).otherwise(F.min(value))
+    return formula("if(min({x}) < max({x}), avg({x}), min({x}))", x=value)
 
 
-def population_std(value: Column | str) -> Column:
+def population_std(value: str) -> Column:
     """The population standard deviation, which for a constant group is exactly 0."""
-    return F.stddev_pop(value) * varies(value).cast("int")
+    return formula("if(min({x}) = max({x}), 0, stddev_pop({x}))", x=value)
 
 
-def slope(value: Column | str, period: Column | str, min_points: int) -> Column:
+def slope(value: str, period: str, min_points: int) -> Column:
     """The least-squares slope of ``value`` on ``period``; null below ``min_points`` values."""
-    fitted = F.when(varies(value), F.regr_slope(value, period)).otherwise(0.0)
+    fitted = formula("if(min({y}) = max({y}), 0, regr_slope({y}, {x}))", y=value, x=period)
     return F.when(F.count(value) >= min_points, fitted)
 
 
-def pearson(x: Column, y: Column) -> Column:
-    """The correlation over the rows that have both values; null if either is constant there."""
-    x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
-    r = correlation_from(F.covar_pop(x, y), F.var_pop(x), F.var_pop(y))
-    return F.when(varies(x) & varies(y), r)
+def pearson(x: str, y: str) -> Column:
+    """The correlation of two columns that are null together; null if either is constant."""
+    both_vary = formula("min({x}) < max({x}) AND min({y}) < max({y})", x=x, y=y)
+    return F.when(both_vary, correlation_from(F.covar_pop(x, y), F.var_pop(x), F.var_pop(y)))
 
 
 def correlation_from(xy: Column, xx: Column, yy: Column) -> Column:
@@ -46,14 +41,14 @@ def correlation_from(xy: Column, xx: Column, yy: Column) -> Column:
     return clip(F.try_divide(xy, F.sqrt(xx) * F.sqrt(yy)), (-1.0, 1.0))
 
 
-def weighted_comoment(x: Column, y: Column, weight: Column) -> Column:
+def weighted_comoment(x: str, y: str, weight: str) -> Column:
     """The weighted sum of products of ``x`` and ``y`` about their weighted means.
 
     It is built from running covariances, because raw sums of products cancel badly when the
     means are large.
     """
-    mean_x = F.try_divide(F.sum(weight * x), F.sum(weight))
-    return F.count(weight) * (F.covar_pop(weight * x, y) - mean_x * F.covar_pop(weight, y))
+    centred = "covar_pop({w} * {x}, {y}) - sum({w} * {x}) / sum({w}) * covar_pop({w}, {y})"
+    return formula(f"count(*) * ({centred})", x=x, y=y, w=weight)
 
 
 def r_squared(rmse: Column, target_std: Column) -> Column:

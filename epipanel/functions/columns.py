@@ -1,4 +1,4 @@
-"""References to columns whose names come from the data."""
+"""References to columns whose names come from the data or the caller."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,3 +12,12 @@ def quoted(name: str) -> str:
 def column(name: str) -> Column:
     """The column called ``name``, even if the name holds dots or backticks."""
     return F.col(quoted(name))
+
+
+def formula(template: str, **columns: str) -> Column:
+    """A SQL expression with the named ``columns`` filled in.
+
+    Formulas that are repeated for many columns are written this way: the JVM parses one in a
+    single call, whereas every ``Column`` operation is a round trip of its own.
+    """
+    return F.expr(template.format(**{slot: quoted(name) for slot, name in columns.items()}))

@@ -2,21 +2,18 @@
 
 import numpy as np
 
-# An eigenvalue of a correlation matrix below this is rounding noise from the summation.
-SCATTER_NOISE = 2e-12
+# A centred sum of squares below this share of the raw sums is rounding noise.
+SCATTER_NOISE = 1e-12
 # A direction this much shorter than the longest one does not count towards the rank.
 RANK_TOLERANCE = 1e-10
 
 
-def square_root(scatter: np.ndarray, scale: np.ndarray | None = None) -> np.ndarray:
+def square_root(scatter: np.ndarray, scale: np.ndarray) -> np.ndarray:
     """A matrix ``R`` with ``R'R = scatter``, exactly flat in directions that hold only noise.
 
-    ``scale`` is the column lengths that the noise is relative to. Pass it where ``scatter`` is the
-    small difference of larger sums.
+    ``scatter`` is a difference of larger sums. Their column lengths, ``scale``, set the noise.
     """
-    squares = np.diag(scatter)
-    scale = np.sqrt(squares) if scale is None else scale
-    live = (scale > 0) & (squares > SCATTER_NOISE * scale**2)
+    live = (scale > 0) & (np.diag(scatter) > SCATTER_NOISE * scale**2)
     block = np.ix_(live, live)
     values, vectors = np.linalg.eigh(scatter[block] / np.outer(scale[live], scale[live]))
     lengths = np.sqrt(np.where(values > SCATTER_NOISE, values, 0))

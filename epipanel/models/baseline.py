@@ -35,6 +35,5 @@ def with_fitted_values(rows: DataFrame, spec: PanelSpec = DIABETES_OBESITY) -> D
 def errors_by_region(fitted: DataFrame, spec: PanelSpec = DIABETES_OBESITY) -> DataFrame:
     """The size and direction of the errors in each region and decade."""
     period = F.col(spec.period)
-    metrics = error_metrics(F.col("prediction"), F.col(spec.target))
     decades = fitted.groupBy(spec.region, (period - F.pmod(period, 10)).alias("decade"))
-    return decades.agg(*metrics.values()).drop("r2")
+    return decades.agg(*error_metrics("prediction", spec.target)).drop("r2")

@@ -10,7 +10,6 @@ from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
-from epipanel.functions.columns import quoted
 from epipanel.models.linear import LinearModel
 from epipanel.spec import DIABETES_OBESITY, PanelSpec
 
@@ -26,10 +25,9 @@ def fit_challenger(
     It uses the predictors, the period and the region. The baseline is one of its stages, so a
     saved copy is complete and needs only Spark to load.
     """
-    terms = [f"{beta!r}D * {quoted(name)}" for name, beta in baseline.coefficients.items()]
-    line = " + ".join([f"{baseline.intercept!r}D", *terms])
+    add_baseline = f"SELECT *, {baseline.to_sql()} AS baseline_prediction FROM __THIS__"
     preparation = [
-        SQLTransformer(statement=f"SELECT *, {line} AS baseline_prediction FROM __THIS__"),
+        SQLTransformer(statement=add_baseline),
         FeatureHasher(inputCols=[spec.region], outputCol="_region", numFeatures=_REGION_SLOTS),
         VectorAssembler(inputCols=[*spec.predictors, spec.period, "_region"], outputCol="_inputs"),
     ]

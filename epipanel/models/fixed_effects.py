@@ -16,7 +16,7 @@ from epipanel.functions.columns import quoted
 from epipanel.models.algebra import least_squares, residual_squares, square_root
 from epipanel.models.design import by_period, model_columns
 from epipanel.models.linear import coefficient_table
-from epipanel.models.moments import each_pair, symmetric
+from epipanel.models.moments import product_sums, symmetric
 from epipanel.spec import DIABETES_OBESITY, PanelSpec
 
 _WORD_BITS = 64
@@ -84,7 +84,7 @@ def _period_sums(rows: DataFrame, spec: PanelSpec) -> list[Row]:
         F.count_if("_enters").alias("n_entering"),
         F.expr(f"array({overlap})").alias("overlap"),
         F.array(*map(F.sum, deviations)).alias("sums"),
-        each_pair("sum({} * {})", list(deviations)).alias("products"),
+        product_sums(list(deviations)).alias("products"),
         F.array(*[F.sum(F.col(name) * F.col(name)) for name in columns]).alias("squares"),
     )
 

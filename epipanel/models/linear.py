@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from epipanel.errors import ModelError
 from epipanel.functions.aggregates import EXACT_RMSE, population_std, r_squared
-from epipanel.functions.columns import column
-from epipanel.functions.numeric import total
+from epipanel.functions.columns import column, quoted
 from epipanel.models.algebra import least_squares, residual_squares
 from epipanel.models.moments import Moments
 from epipanel.sources.tables import small_frame
@@ -43,9 +42,13 @@ class LinearModel:
     def terms(self) -> dict[str, float]:
         return {INTERCEPT: self.intercept, **self.coefficients}
 
+    def to_sql(self) -> str:
+        slopes = [f"{beta}D * {quoted(name)}" for name, beta in self.coefficients.items()]
+        return " + ".join([f"{self.intercept}D", *slopes])
+
     def prediction(self) -> Column:
         """The predicted target; null where a predictor is."""
-        return self.intercept + total(column(x) * beta for x, beta in self.coefficients.items())
+        return F.expr(self.to_sql())
 
     def evaluate(self, moments: Moments) -> Fit:
         """The fit on the rows behind ``moments``, without another pass over them."""
@@ -84,18 +87,17 @@ def through_means(moments: Moments, betas: np.ndarray) -> LinearModel:
     return LinearModel(target, intercept, dict(zip(predictors, (betas + 0.0).tolist())))
 
 
-def error_metrics(prediction: Column, target: Column) -> dict[str, Column]:
-    """Aggregates that grade predictions: ``n_rows``, ``bias``, ``mae``, ``rmse`` and ``r2``."""
-    error = prediction - target
+def error_metrics(prediction: str, target: str) -> list[Column]:
+    """Aggregates that grade the predictions of rows which have both columns."""
+    error = column(prediction) - column(target)
     rmse = F.sqrt(F.avg(error * error))
-    metrics = {
-        "n_rows": F.count(error),
-        "bias": F.avg(error),
-        "mae": F.avg(F.abs(error)),
-        "rmse": rmse,
-        "r2": r_squared(rmse, population_std(F.when(error.isNotNull(), target))),
-    }
-    return {name: metric.alias(name) for name, metric in metrics.items()}
+    return [
+        F.count("*").alias("n_rows"),
+        F.avg(error).alias("bias"),
+        F.avg(F.abs(error)).alias("mae"),
+        rmse.alias("rmse"),
+        r_squared(rmse, population_std(target)).alias("r2"),
+    ]
 
 
 def unfitted_terms(predictors: Sequence[str]) -> dict[str, None]:

@@ -1,18 +1,17 @@
 """Count, means and centred cross-products: all that least squares needs to know about the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from epipanel.functions.columns import column, quoted
-from epipanel.functions.numeric import total
 from epipanel.models.algebra import square_root
 
-# Below this eigenvalue of the correlation matrix, cross-products have lost half their digits.
+# Below this share of the raw sums, a centred sum of squares has lost half its digits.
 _ILL_CONDITIONED = 1e-7
 
 
@@ -36,15 +35,20 @@ class Moments:
         return cls(tuple(columns), 0, 0.0, np.zeros(size), np.zeros((size, size)))
 
     @classmethod
-    def from_summary(cls, columns: Sequence[str], summary) -> "Moments":
-        """Unpack a value of the ``moment_summary`` aggregate."""
-        count = summary["count"]
-        if not count:
+    def from_products(cls, columns: Sequence[str], products: Sequence[float]) -> "Moments":
+        """Centre a value of the ``product_sums`` aggregate."""
+        weight, mean, scatter, lengths = _centre(products)
+        return cls(tuple(columns), round(weight), weight, mean, square_root(scatter, lengths))
+
+    @classmethod
+    def from_summary(cls, columns: Sequence[str], summary: Row | Mapping) -> "Moments":
+        """Unpack a value of the ``moment_summary`` aggregate. A constant column comes out exact."""
+        if not summary["n"]:
             return cls.empty(columns)
+        moments = cls.from_products(columns, summary["products"])
         varying = np.less(summary["low"], summary["high"])
-        scatter = symmetric(summary["covariance"]) * count * np.outer(varying, varying)
-        mean = np.where(varying, summary["mean"], summary["low"])
-        return cls(tuple(columns), count, float(count), mean, square_root(scatter))
+        mean = np.where(varying, moments.mean, summary["low"])
+        return replace(moments, count=summary["n"], mean=mean, root=moments.root * varying)
 
     @property
     def scatter(self) -> np.ndarray:
@@ -61,13 +65,13 @@ class Moments:
         return np.vstack([self.root, np.sqrt(self.weight) * self.mean])
 
     def select(self, columns: Sequence[str]) -> "Moments":
-        places = [self.columns.index(name) for name in columns]
-        return replace(self, columns=tuple(columns), mean=self.mean[places], root=self.root[:, places])
+        at = [self.columns.index(name) for name in columns]
+        return replace(self, columns=tuple(columns), mean=self.mean[at], root=self.root[:, at])
 
     def standardize(self, columns: Sequence[str], by: "Moments") -> "Moments":
-        """As if ``columns`` had been z-scored with the figures of ``by``; 0 where those are constant."""
+        """As if ``columns`` were z-scored with the figures of ``by``; 0 if constant there."""
         chosen = np.isin(self.columns, columns)
-        factor = np.where(chosen, _reciprocal(by.std), 1)
+        factor = np.where(chosen, 1 / np.where(by.std > 0, by.std, np.inf), 1)
         return replace(self, mean=(self.mean - by.mean * chosen) * factor, root=self.root * factor)
 
     def __add__(self, other: "Moments") -> "Moments":
@@ -86,31 +90,60 @@ class Moments:
             return Moments.empty(self.columns)
         weight, gap = self.weight - part.weight, part.mean - self.mean
         between = np.outer(gap, gap) * self.weight * part.weight / weight
-        root = square_root(self.scatter - part.scatter - between, np.linalg.norm(self.root, axis=0))
+        lengths = np.linalg.norm(self.uncentred_root, axis=0)
+        root = square_root(self.scatter - part.scatter - between, lengths)
         mean = self.mean - gap * part.weight / weight
         return Moments(self.columns, self.count - part.count, weight, mean, root)
 
 
-def moment_summary(columns: Sequence[str]) -> Column:
-    """The aggregate behind ``Moments``, for complete double ``columns``."""
-    names = [quoted(name) for name in columns]
+def moments_of(rows: DataFrame, columns: Sequence[str], weight: Column | None = None) -> Moments:
+    """Summarise ``rows``, which have no missing value in ``columns``, with an optional ``weight``.
+
+    That takes one pass, unless the columns are nearly collinear or nearly constant. Then a second
+    pass measures them from their means and along their principal axes, which restores the digits
+    that squaring cost (CholeskyQR2; Fukaya et al., 2014).
+    """
+    summary = _summarise(rows, [column(name).cast("double") for name in columns], weight)
+    rough = Moments.from_summary(columns, summary)
+    varying = [at for at, (low, high) in enumerate(zip(summary.low, summary.high)) if low != high]
+    if not varying:
+        return rough
+    _, _, scatter, lengths = _centre(summary.products)
+    block, lengths = np.ix_(varying, varying), lengths[varying]
+    shares, axes = np.linalg.eigh(scatter[block] / np.outer(lengths, lengths))
+    if shares[0] > _ILL_CONDITIONED:
+        return rough
+
+    names = [columns[at] for at in varying]
+    rotated = [combination(names, rough.mean[varying], axis / lengths) for axis in axes.T]
+    along_axes = Moments.from_summary(names, _summarise(rows, rotated, weight))
+    mean, root = rough.mean.copy(), np.zeros_like(rough.root)
+    mean[varying] += along_axes.mean @ axes.T * lengths
+    root[block] = along_axes.root @ axes.T * lengths
+    return replace(rough, mean=mean, root=root)
 
-    def each(function: str) -> Column:
-        return F.expr(f"array({', '.join(f'{function}({name})' for name in names)})")
 
+def moment_summary(columns: Sequence[str], weight: str | None = None) -> Column:
+    """The aggregate behind ``Moments``, for complete double ``columns``."""
     return F.struct(
-        F.count("*").alias("count"),
-        each("avg").alias("mean"),
-        each("min").alias("low"),
-        each("max").alias("high"),
-        each_pair("covar_pop({}, {})", columns).alias("covariance"),
+        F.count("*").alias("n"),
+        F.array(*map(F.min, columns)).alias("low"),
+        F.array(*map(F.max, columns)).alias("high"),
+        product_sums(columns, weight, with_ones=True).alias("products"),
     )
 
 
-def each_pair(template: str, columns: Sequence[str]) -> Column:
-    """An array of one SQL aggregate per pair of ``columns``, which ``symmetric`` makes a matrix."""
-    pairs = combinations_with_replacement([quoted(name) for name in columns], 2)
-    return F.expr(f"array({', '.join(template.format(*pair) for pair in pairs)})")
+def product_sums(
+    columns: Sequence[str], weight: str | None = None, with_ones: bool = False
+) -> Column:
+    """The upper triangle of X'WX as an array, which ``symmetric`` turns into the matrix.
+
+    X consists of ``columns``, after a column of ones if ``with_ones`` is set.
+    """
+    terms = ["1D"] * with_ones + [quoted(name) for name in columns]
+    scale = f"{quoted(weight)} * " if weight else ""
+    sums = [f"sum({scale}{a} * {b})" for a, b in combinations_with_replacement(terms, 2)]
+    return F.expr(f"array({', '.join(sums)})")
 
 
 def symmetric(triangle: Sequence[float]) -> np.ndarray:
@@ -122,51 +155,20 @@ def symmetric(triangle: Sequence[float]) -> np.ndarray:
 
 def combination(columns: Sequence[str], centre: np.ndarray, weights: np.ndarray) -> Column:
     """The weighted sum of ``columns``, each taken about its ``centre``."""
-    terms = zip(columns, centre.tolist(), weights.tolist())
-    return total((column(name) - middle) * weight for name, middle, weight in terms)
-
-
-def moments_of(rows: DataFrame, columns: Sequence[str]) -> Moments:
-    """Summarise ``rows``, which have no missing value in ``columns``.
-
-    That takes one pass, unless the columns are nearly collinear. Then a second pass measures them
-    along their principal axes, which restores the digits that squaring cost (CholeskyQR2; Fukaya
-    et al., 2014).
-    """
-    rough = _one_pass(rows, columns, [column(name).cast("double") for name in columns])
-    varying = np.flatnonzero(rough.root.any(axis=0))
-    if len(varying) < 2:
-        return rough
-    names, std = [columns[place] for place in varying], rough.std[varying]
-    _, singular, axes = np.linalg.svd(rough.root[:, varying] / std / np.sqrt(rough.weight))
-    if singular[-1] ** 2 > _ILL_CONDITIONED:
-        return rough
-
-    rotated = [combination(names, rough.mean[varying], axis / std) for axis in axes]
-    root = np.zeros_like(rough.root)
-    root[np.ix_(varying, varying)] = _one_pass(rows, names, rotated).root @ axes * std
-    return replace(rough, root=root)
-
-
-def weighted_moments_of(rows: DataFrame, columns: Sequence[str], weight: str) -> Moments:
-    """``moments_of`` with a positive ``weight`` per row. Reads ``rows`` twice, means first."""
-    w = column(weight)
-    means = [
-        F.when(F.min(x) < F.max(x), F.sum(w * x) / F.sum(w)).otherwise(F.min(x))
-        for x in map(column, columns)
-    ]
-    count, total_weight, *mean = rows.agg(F.count("*"), F.sum(w), *means).first()
-    if not count:
-        return Moments.empty(columns)
-    centred = [((column(name) - m) * F.sqrt(w)).alias(name) for name, m in zip(columns, mean)]
-    scatter = rows.select(*centred).agg(each_pair("sum({} * {})", columns)).first()[0]
-    return Moments(tuple(columns), count, total_weight, np.array(mean), square_root(symmetric(scatter)))
+    terms = zip(map(quoted, columns), centre.tolist(), weights.tolist())
+    return F.expr(" + ".join(f"({x} - {middle}D) * {weight}D" for x, middle, weight in terms))
 
 
-def _one_pass(rows: DataFrame, names: Sequence[str], values: Sequence[Column]) -> Moments:
-    named = rows.select(*[value.alias(name) for name, value in zip(names, values)])
-    return Moments.from_summary(names, named.agg(moment_summary(names).alias("summary")).first()[0])
+def _summarise(rows: DataFrame, values: Sequence[Column], weight: Column | None) -> Row:
+    named = {f"_{at}": value for at, value in enumerate(values)}
+    if weight is None:
+        return rows.withColumns(named).agg(moment_summary(list(named))).first()[0]
+    weighted = rows.withColumns(named | {"_weight": weight})
+    return weighted.agg(moment_summary(list(named), "_weight")).first()[0]
 
 
-def _reciprocal(values: np.ndarray) -> np.ndarray:
-    return np.divide(1, values, out=np.zeros_like(values), where=values > 0)
+def _centre(products: Sequence[float]) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+    """Total weight, means, centred cross-products and uncentred column lengths."""
+    matrix = symmetric(products)
+    weight, mean, raw = float(matrix[0, 0]), matrix[0, 1:] / matrix[0, 0], matrix[1:, 1:]
+    return weight, mean, raw - weight * np.outer(mean, mean), np.sqrt(np.diag(raw))

@@ -7,18 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.errors import ModelError
-from epipanel.functions.numeric import clip, total
 from epipanel.models.algebra import RANK_TOLERANCE
 from epipanel.models.design import model_columns
 from epipanel.models.linear import LinearModel, coefficient_table, fit_linear, unfitted_terms
-from epipanel.models.moments import (
-    Moments,
-    combination,
-    each_pair,
-    moments_of,
-    symmetric,
-    weighted_moments_of,
-)
+from epipanel.models.moments import Moments, combination, moments_of, product_sums, symmetric
 from epipanel.sources.scratch import cached
 from epipanel.spec import DIABETES_OBESITY, PanelSpec
 
@@ -41,9 +33,7 @@ def fit_interval_weighted(rows: DataFrame, spec: PanelSpec = DIABETES_OBESITY) -
     Rows whose interval is missing, empty or reversed are left out; without any, so is the model.
     """
     low, high = map(F.col, spec.target_feed.bounds)
-    weight = (1 / ((high - low) * (high - low))).alias("weight")
-    with cached(rows.where(high > low).select(*model_columns(spec), weight)) as weighted:
-        moments = weighted_moments_of(weighted, model_columns(spec), "weight")
+    moments = moments_of(rows.where(high > low), model_columns(spec), weight=(high - low) ** -2)
     terms, rmse = {}, None
     if moments.count:
         model = fit_linear(moments, spec.predictors, spec.target)
@@ -100,20 +90,19 @@ def _minimise_huber(rows: DataFrame, moments: Moments, threshold: float) -> tupl
 
 def _measure(design: DataFrame, position: np.ndarray, threshold: float) -> _Surface:
     *terms, target = design.columns
-    fitted = total(F.col(term) * weight for term, weight in zip(terms, position.tolist()))
-    residual, pull = F.col("residual"), F.col("pull")
-    outlying = F.abs(residual) > threshold
-    graded = design.withColumn("residual", F.col(target) - fitted).withColumns(
-        {
-            "pull": clip(residual, (-threshold, threshold)),
-            "inlier": F.when(outlying, 0.0).otherwise(1.0),
-            "outlier": F.when(outlying, threshold / F.abs(residual)).otherwise(0.0),
-        }
+    fitted = combination(terms, np.zeros_like(position), position)
+    graded = design.withColumn("residual", F.col(target) - fitted).selectExpr(
+        "*",
+        f"least(greatest(residual, -{threshold}D), {threshold}D) AS pull",
+        "if(pull = residual, 1D, 0D) AS inlier",
+        "if(pull = residual, 0D, pull / residual) AS outlier",
     )
-    loss, descent, inliers, outliers = graded.agg(
-        F.avg(pull * (residual - pull / 2)),
-        F.array(*[F.avg(pull * F.col(term)) for term in terms]),
-        each_pair("sum(inlier * {} * {}) / count(*)", terms),
-        each_pair("sum(outlier * {} * {}) / count(*)", terms),
+    n_rows, loss, descent, inliers, outliers = graded.agg(
+        F.count("*"),
+        F.expr("avg(pull * (residual - pull / 2))"),
+        F.array(*[F.expr(f"avg(pull * {term})") for term in terms]),
+        product_sums(terms, "inlier"),
+        product_sums(terms, "outlier"),
     ).first()
-    return _Surface(loss, np.array(descent), symmetric(inliers), symmetric(outliers))
+    curvatures = symmetric(inliers) / n_rows, symmetric(outliers) / n_rows
+    return _Surface(loss, np.array(descent), *curvatures)

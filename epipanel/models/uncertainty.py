@@ -9,10 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.models.algebra import least_squares, square_root
+from epipanel.models.algebra import least_squares
 from epipanel.models.design import model_columns
 from epipanel.models.linear import LinearModel, fit_linear, unfitted_terms
-from epipanel.models.moments import Moments, each_pair, moments_of, symmetric
+from epipanel.models.moments import Moments, moments_of, product_sums, symmetric
 from epipanel.sources.scratch import cached
 from epipanel.sources.tables import small_frame
 from epipanel.spec import DIABETES_OBESITY, PanelSpec
@@ -21,7 +21,7 @@ from epipanel.spec import DIABETES_OBESITY, PanelSpec
 _INCREMENT = 0x9E3779B97F4A7C15
 _MIXING = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
 _DRAW_BITS = 16
-_ENTITIES_PER_BLOCK = 512
+_ENTITIES_PER_BLOCK = 64
 
 
 def standard_errors(rows: DataFrame, spec: PanelSpec = DIABETES_OBESITY) -> DataFrame:
@@ -48,11 +48,12 @@ def standard_errors(rows: DataFrame, spec: PanelSpec = DIABETES_OBESITY) -> Data
     uncentre = np.eye(n_terms)
     uncentre[0, 1:] = -moments.mean[:-1]
 
-    def errors(covariance: np.ndarray) -> list[float]:
-        return np.sqrt(np.diag(uncentre @ covariance @ uncentre.T).clip(0)).tolist()
-
     variance = model.evaluate(moments).rmse ** 2 * moments.count / (moments.count - n_terms)
-    table = zip(model.terms, model.terms.values(), errors(bread * variance), errors(bread @ meat @ bread))
+    classical, clustered = (
+        np.sqrt(np.diag(uncentre @ covariance @ uncentre.T).clip(0)).tolist()
+        for covariance in (bread * variance, bread @ meat @ bread)
+    )
+    table = zip(model.terms, model.terms.values(), classical, clustered)
     return small_frame(rows.sparkSession, table, schema)
 
 
@@ -72,68 +73,63 @@ def bootstrap_errors(
         if not moments.count:
             undefined = [(term, None, 0, None) for term in unfitted_terms(spec.predictors)]
             return small_frame(rows.sparkSession, undefined, schema)
-        resamples = _resampled_sums(rows, moments, spec, n_resamples, seed).collect()
+        resamples = sorted(_resampled_products(rows, spec, n_resamples, seed).collect())
 
-    refits = [
-        list(fit_linear(_as_moments(row.sums, moments), spec.predictors, spec.target).terms.values())
-        for row in sorted(resamples)
-        if row.sums[0]
-    ]
-    model = fit_linear(moments, spec.predictors, spec.target)
-    deviations = np.std(refits, axis=0, ddof=1).tolist()
+    def terms_of(sample: Moments) -> dict[str, float]:
+        return fit_linear(sample, spec.predictors, spec.target).terms
+
+    samples = [Moments.from_products(columns, row.sums) for row in resamples if row.sums[0]]
+    deviations = np.std([list(terms_of(sample).values()) for sample in samples], axis=0, ddof=1)
     table = [
         (term, coefficient, resamples[0].n_entities, deviation)
-        for (term, coefficient), deviation in zip(model.terms.items(), deviations)
+        for (term, coefficient), deviation in zip(terms_of(moments).items(), deviations.tolist())
     ]
     return small_frame(rows.sparkSession, table, schema)
 
 
-def _centred(moments: Moments) -> dict:
-    return {name: F.col(name) - mean for name, mean in zip(moments.columns, moments.mean.tolist())}
-
-
 def _entity_score_products(
     rows: DataFrame, model: LinearModel, moments: Moments, spec: PanelSpec
 ) -> np.ndarray:
-    """The sum over entities of gg', where g sums an entity's centred rows times their residuals."""
-    residual = F.col("_residual")
-    terms = {"_one": F.lit(1.0), **_centred(moments.select(spec.predictors))}
+    """The sum of gg' over entities, where g sums an entity's centred rows times their residuals."""
+    centred = {x: F.col(x) - mean for x, mean in zip(spec.predictors, moments.mean.tolist())}
+    terms = {"_one": F.lit(1.0), **centred}
     scores = (
         rows.withColumn("_residual", F.col(spec.target) - model.prediction())
         .groupBy(spec.entity)
-        .agg(*[F.sum(term * residual).alias(name) for name, term in terms.items()])
+        .agg(*[F.sum(term * F.col("_residual")).alias(name) for name, term in terms.items()])
     )
-    return symmetric(scores.agg(each_pair("sum({} * {})", list(terms))).first()[0])
+    return symmetric(scores.agg(product_sums(list(terms))).first()[0])
 
 
-def _resampled_sums(
-    rows: DataFrame, moments: Moments, spec: PanelSpec, n_resamples: int, seed: int
-) -> DataFrame:
-    """One row per resample, with the cross-products of a one and the centred columns."""
-    terms = {"_one": F.lit(1.0), **_centred(moments)}
+def _resampled_products(rows: DataFrame, spec: PanelSpec, n_resamples: int, seed: int) -> DataFrame:
+    """One row per resample, with its ``product_sums``."""
+    columns = model_columns(spec)
     entities = (
-        rows.withColumns(terms)
-        .groupBy(spec.entity)
-        .agg(each_pair("sum({} * {})", list(terms)).alias("sums"))
+        rows.groupBy(spec.entity)
+        .agg(product_sums(columns, with_ones=True).alias("sums"))
         .select(F.xxhash64(spec.entity, F.lit(seed)).alias("stream"), "sums")
     )
     partials = entities.mapInArrow(
         partial(_weigh_entities, n_resamples=n_resamples),
         "resample long, n_entities long, sums array<double>",
     )
-    totals = [F.sum(F.col("sums")[place]) for place in range(math.comb(len(terms) + 1, 2))]
+    totals = ", ".join(f"sum(sums[{at}])" for at in range(math.comb(len(columns) + 2, 2)))
     return partials.groupBy("resample").agg(
-        F.sum("n_entities").alias("n_entities"), F.array(*totals).alias("sums")
+        F.sum("n_entities").alias("n_entities"), F.expr(f"array({totals})").alias("sums")
     )
 
 
-def _weigh_entities(batches: Iterable[pa.RecordBatch], n_resamples: int) -> Iterator[pa.RecordBatch]:
+def _weigh_entities(
+    batches: Iterable[pa.RecordBatch], n_resamples: int
+) -> Iterator[pa.RecordBatch]:
+    uniform = (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS
     cumulative = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(16)])
-    poisson = np.searchsorted(cumulative * 2**_DRAW_BITS, np.arange(2**_DRAW_BITS) + 0.5).astype(float)
+    poisson = np.searchsorted(cumulative, uniform).astype(float)
+
     totals, n_entities = 0, 0
     for batch in batches:
-        streams = batch.column("stream").to_numpy().view(np.uint64)
-        sums = batch.column("sums").flatten().to_numpy().reshape(len(batch), -1)
+        streams = batch["stream"].to_numpy().view(np.uint64)
+        sums = batch["sums"].flatten().to_numpy().reshape(len(batch), -1)
         for start in range(0, len(batch), _ENTITIES_PER_BLOCK):
             block = slice(start, start + _ENTITIES_PER_BLOCK)
             totals = totals + poisson[_draws(streams[block], n_resamples)] @ sums[block]
@@ -152,10 +148,3 @@ def _draws(streams: np.ndarray, count: int) -> np.ndarray:
         state ^= state >> np.uint64(shift)
         state *= np.uint64(multiplier)
     return (state >> np.uint64(64 - _DRAW_BITS)).view(np.int64)
-
-
-def _as_moments(sums: list[float], centre: Moments) -> Moments:
-    products = symmetric(sums)
-    count, shift, squares = products[0, 0], products[0, 1:] / products[0, 0], products[1:, 1:]
-    root = square_root(squares - count * np.outer(shift, shift), np.sqrt(np.diag(squares)))
-    return Moments(centre.columns, int(count), count, centre.mean + shift, root)

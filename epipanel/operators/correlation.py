@@ -5,40 +5,57 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.functions.aggregates import correlation_from, pearson, varies, weighted_comoment
+from epipanel.functions.aggregates import correlation_from, pearson, weighted_comoment
 from epipanel.functions.numeric import round_half_even
 from epipanel.operators.selection import as_number, columns_with_prefix, numeric_columns
 from epipanel.sources.tables import small_frame
 from epipanel.spec import DIABETES_OBESITY, PanelSpec
 
-# What a share of the rows contributes to a correlation: centred sums, means and extremes.
-_PARTIALS = ("mean_x", "mean_y", "xx", "xy", "yy", "min_x", "max_x", "min_y", "max_y")
-_PAIR_SCHEMA = ", ".join(
-    ["indicator_a string, indicator_b string, n long", *[f"{name} double" for name in _PARTIALS]]
-)
+# What a share of the (x, y) pairs contributes to their correlation.
+_PARTIALS = {
+    "mean_x": "avg(x)",
+    "mean_y": "avg(y)",
+    "xx": "if(min(x) < max(x), var_pop(x) * count(*), 0)",
+    "xy": "if(min(x) < max(x) AND min(y) < max(y), covar_pop(x, y) * count(*), 0)",
+    "yy": "if(min(y) < max(y), var_pop(y) * count(*), 0)",
+    "min_x": "min(x)",
+    "max_x": "max(x)",
+    "min_y": "min(y)",
+    "max_y": "max(y)",
+}
 
 
 def correlate_pairs(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """``column_a``, ``column_b``, ``n`` and ``r`` for each of ``pairs``, in one scan."""
+    """``column_a``, ``column_b``, ``n`` and ``r`` for each of ``pairs``, in one scan.
+
+    The pairs are the groups of one narrow aggregate, summed before the shuffle. Side by side
+    they would be too many for Spark to compile.
+    """
+    spark = frame.sparkSession
     if not pairs:
-        return small_frame(frame.sparkSession, [], "column_a string, column_b string, n long, r double")
+        return small_frame(spark, [], "column_a string, column_b string, n long, r double")
     names = list(dict.fromkeys(name for pair in pairs for name in pair))
-    numbers = frame.select(*[as_number(frame, name).alias(f"_{i}") for i, name in enumerate(names)])
-
-    def entry(a: str, b: str) -> Column:
-        x, y = F.col(f"_{names.index(a)}"), F.col(f"_{names.index(b)}")
-        return F.struct(
-            F.lit(a).alias("column_a"),
-            F.lit(b).alias("column_b"),
-            F.regr_count(x, y).alias("n"),
-            pearson(x, y).alias("r"),
-        )
-
-    entries = F.array(*[entry(a, b) for a, b in pairs]).alias("entries")
-    return numbers.agg(entries).select(F.inline("entries"))
+    codes = [names.index(a) * len(names) + names.index(b) for a, b in pairs]
+    first, second = F.expr(f"int(pair div {len(names)})"), F.col("pair") % len(names)
+    stacked = (
+        frame.select(F.array(*[as_number(frame, name) for name in names]).alias("numbers"))
+        .withColumn("pair", F.explode(F.lit(codes)))
+        .select("pair", F.get("numbers", first).alias("x"), F.get("numbers", second).alias("y"))
+        .where("x IS NOT NULL AND y IS NOT NULL")
+    )
+    # A blank row per pair keeps those in the result that have no complete row.
+    blanks = small_frame(spark, [(code, None, None) for code in codes], stacked.schema)
+    return (
+        stacked.union(blanks)
+        .groupBy("pair")
+        .agg(F.count("x").alias("n"), pearson("x", "y").alias("r"))
+        .select(F.get(F.lit(names), first), F.get(F.lit(names), second), "n", "r")
+        .toDF("column_a", "column_b", "n", "r")
+    )
 
 
 def correlation_matrix(frame: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
@@ -46,7 +63,8 @@ def correlation_matrix(frame: DataFrame, exclude: Sequence[str] = ()) -> DataFra
     pairs = list(combinations_with_replacement(numeric_columns(frame, exclude), 2))
     a, b = F.col("column_a"), F.col("column_b")
     both_ways = F.array(F.struct(a, b), F.struct(b.alias("column_a"), a.alias("column_b")))
-    return correlate_pairs(frame, pairs).select(F.inline(F.array_distinct(both_ways)), "n", "r")
+    r = F.when(a == b, F.rint("r")).otherwise(F.col("r")).alias("r")
+    return correlate_pairs(frame, pairs).select(F.inline(F.array_distinct(both_ways)), "n", r)
 
 
 def lag_correlations(features: DataFrame, spec: PanelSpec = DIABETES_OBESITY) -> DataFrame:
@@ -63,12 +81,15 @@ def indicator_correlations(cells: DataFrame, spec: PanelSpec = DIABETES_OBESITY)
     A self-join would square the number of cells. Instead each task lays a batch of
     entity-periods out as a matrix and hands on one row of sums per pair of indicators.
     """
-    profiles = cells.groupBy(*spec.keys).agg(
-        F.collect_list(F.struct("indicator_code", "value")).alias("cells")
-    )
-    partials = profiles.select("cells").mapInArrow(_pair_partials, _PAIR_SCHEMA)
-    return partials.groupBy("indicator_a", "indicator_b").agg(
-        F.sum("n").alias("n"), _pooled_correlation().alias("r")
+    figures = ", ".join(f"{name} double" for name in _PARTIALS)
+    return (
+        cells.select(*spec.keys, "indicator_code", "value")
+        .toDF("entity", "period", "code", "value")
+        .repartition("entity", "period")
+        .sortWithinPartitions(F.xxhash64("entity", "period"), "entity", "period")
+        .mapInArrow(_pair_partials, f"indicator_a string, indicator_b string, n long, {figures}")
+        .groupBy("indicator_a", "indicator_b")
+        .agg(F.sum("n").alias("n"), _pooled_correlation().alias("r"))
     )
 
 
@@ -81,49 +102,41 @@ def screen_lagged_predictors(
     sums, which are taken where the join has put the entity, so the pairs are never shuffled.
     """
     is_target = F.col("indicator_code") == spec.target_feed.code
-    series = F.map_from_entries(F.collect_list(F.struct(spec.period, "value")))
-    targets = cells.where(is_target).groupBy(spec.entity).agg(series.alias("targets"))
-
-    x, y = F.col("value"), F.col("target")
+    series = F.map_from_entries(F.collect_list(F.struct(spec.period, "value"))).alias("targets")
+    targets = cells.where(is_target).repartition(spec.entity).groupBy(spec.entity).agg(series)
     pairs = (
         cells.where(~is_target)
+        .withColumnRenamed("value", "x")
         .join(targets.hint("merge"), spec.entity)
         .withColumn("lag_years", F.explode(F.sequence(F.lit(0), F.lit(max_lag))))
-        .withColumn("target", F.try_element_at("targets", F.try_add(spec.period, "lag_years")))
-        .where(y.isNotNull())
+        .withColumn("y", F.try_element_at("targets", F.try_add(spec.period, "lag_years")))
+        .where(F.col("y").isNotNull())
     )
-
-    def centred_sum(a: Column, b: Column) -> Column:
-        return F.when(varies(a) & varies(b), F.covar_pop(a, b) * F.count("*")).otherwise(0.0)
-
-    partials = [
-        *(F.avg(x), F.avg(y)),
-        *(centred_sum(x, x), centred_sum(x, y), centred_sum(y, y)),
-        *(F.min(x), F.max(x), F.min(y), F.max(y)),
-    ]
+    partials = [F.expr(aggregate).alias(name) for name, aggregate in _PARTIALS.items()]
     within = correlation_from(F.sum("xy"), F.sum("xx"), F.sum("yy"))
     return (
         pairs.groupBy(spec.entity, "indicator_code", "lag_years")
-        .agg(F.count("*").alias("n"), *[part.alias(name) for name, part in zip(_PARTIALS, partials)])
+        .agg(F.count("*").alias("n"), *partials)
         .groupBy("indicator_code", "lag_years")
         .agg(F.sum("n").alias("n"), _pooled_correlation().alias("r"), within.alias("r_within"))
     )
 
 
 def _pooled_correlation() -> Column:
-    """Aggregates rows of ``_PARTIALS`` into the correlation over all the rows behind them."""
-
-    def centred_sum(a: str, b: str) -> Column:
-        between = weighted_comoment(F.col(f"mean_{a}"), F.col(f"mean_{b}"), F.col("n"))
-        return F.sum(a + b) + between
-
-    r = correlation_from(centred_sum("x", "y"), centred_sum("x", "x"), centred_sum("y", "y"))
-    return F.when((F.min("min_x") < F.max("max_x")) & (F.min("min_y") < F.max("max_y")), r)
+    """Aggregates rows of ``_PARTIALS`` into the correlation of all the pairs behind them."""
+    xy, xx, yy = (
+        F.sum(a + b) + weighted_comoment(f"mean_{a}", f"mean_{b}", "n")
+        for a, b in ("xy", "xx", "yy")
+    )
+    both_vary = F.expr("min(min_x) < max(max_x) AND min(min_y) < max(max_y)")
+    return F.when(both_vary, correlation_from(xy, xx, yy))
 
 
 def _pair_partials(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        codes, matrix = _as_matrix(batch.column("cells"))
+    for cells, slots in _whole_entity_periods(batches):
+        codes = sorted(cells["code"].unique().to_pylist())
+        matrix = np.full((len(codes), slots[-1] + 1), np.nan)
+        matrix[pc.index_in(cells["code"], pa.array(codes)), slots] = cells["value"]
         for first, code in enumerate(codes):
             # Only the entity-periods that have this indicator matter, so sparse stores stay cheap.
             shared = matrix[first:, ~np.isnan(matrix[first])]
@@ -136,16 +149,21 @@ def _pair_partials(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 yield pa.record_batch(names | _partials_against(shared[0], shared[partners]))
 
 
-def _as_matrix(profiles: pa.ListArray) -> tuple[list[str], np.ndarray]:
-    """The sorted codes, and their values by entity-period with NaN for absent cells."""
-    cells = profiles.flatten()
-    encoded = cells.field("indicator_code").dictionary_encode()
-    codes = encoded.dictionary.to_pylist()
-    matrix = np.full((len(codes), len(profiles)), np.nan)
-    where = encoded.indices.to_numpy(), profiles.value_parent_indices().to_numpy()
-    matrix[where] = cells.field("value").to_numpy()
-    order = sorted(range(len(codes)), key=codes.__getitem__)
-    return sorted(codes), matrix[order]
+def _whole_entity_periods(
+    batches: Iterable[pa.RecordBatch],
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Recut sorted batches between entity-periods, and number each row's entity-period."""
+    rest = None
+    for batch in batches:
+        cells = batch if rest is None else pa.concat_batches([rest, batch])
+        moved = [pc.not_equal(cells[key][1:], cells[key][:-1]) for key in ("entity", "period")]
+        slots = np.append(0, np.cumsum(pc.or_(*moved).to_numpy(zero_copy_only=False)))
+        cut = int(np.searchsorted(slots, slots[-1]))
+        rest = cells[cut:]
+        if cut:
+            yield cells[:cut], slots[:cut]
+    if rest is not None:
+        yield rest, np.zeros(len(rest), dtype=int)
 
 
 def _partials_against(x: np.ndarray, ys: np.ndarray) -> dict[str, np.ndarray]:
@@ -154,9 +172,15 @@ def _partials_against(x: np.ndarray, ys: np.ndarray) -> dict[str, np.ndarray]:
     xs = np.where(known, x, np.nan)
     mean_x, mean_y = np.nanmean(xs, axis=1), np.nanmean(ys, axis=1)
     dx, dy = np.where(known, xs - mean_x[:, None], 0), np.where(known, ys - mean_y[:, None], 0)
-    partials = [
-        *(mean_x, mean_y),
-        *(np.einsum("ij,ij->i", a, b) for a, b in ((dx, dx), (dx, dy), (dy, dy))),
-        *(extreme(side, axis=1) for side in (xs, ys) for extreme in (np.nanmin, np.nanmax)),
-    ]
-    return {"n": known.sum(axis=1), **dict(zip(_PARTIALS, partials))}
+    return {
+        "n": known.sum(axis=1),
+        "mean_x": mean_x,
+        "mean_y": mean_y,
+        "xx": np.vecdot(dx, dx),
+        "xy": np.vecdot(dx, dy),
+        "yy": np.vecdot(dy, dy),
+        "min_x": np.nanmin(xs, axis=1),
+        "max_x": np.nanmax(xs, axis=1),
+        "min_y": np.nanmin(ys, axis=1),
+        "max_y": np.nanmax(ys, axis=1),
+    }

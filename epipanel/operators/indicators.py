@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.functions.aggregates import mean, population_std, slope
+from epipanel.functions.columns import column
 from epipanel.functions.numeric import count_true, nan_to_null, outside
 from epipanel.functions.text import parse_instant
 from epipanel.operators.ingest import keep_population
 from epipanel.operators.joins import Lookup
 from epipanel.operators.lags import add_row_lags
-from epipanel.operators.ordering import highest_first, top_per_group
+from epipanel.operators.ordering import highest_first, keep_latest, top_per_group
 from epipanel.operators.quality import rows_in_repeated_keys
 from epipanel.spec import DIABETES_OBESITY, PanelSpec
 
@@ -27,16 +28,9 @@ def latest_observations(observations: DataFrame) -> DataFrame:
 
     The latest release instant wins, then the highest id. An unreadable date is earliest.
     """
-    payload = ["Id", "NumericValue", "Low", "High", "Date"]
+    versions = observations.select(*FIGURE_KEYS, "Id", "NumericValue", "Low", "High", "Date")
     recency = F.struct(parse_instant(F.col("Date")), "Id")
-    return (
-        observations.select(*FIGURE_KEYS, *payload)
-        .distinct()
-        .withColumn("recency", recency)
-        .groupBy(*FIGURE_KEYS)
-        .agg(F.max_by(F.struct(*payload), "recency").alias("current"), F.count("*").alias("n_versions"))
-        .select(*FIGURE_KEYS, "current.*", "n_versions")
-    )
+    return keep_latest(versions.distinct(), FIGURE_KEYS, recency, count_as="n_versions")
 
 
 def indicator_quality(
@@ -68,6 +62,31 @@ def indicator_quality(
     )
 
 
+def misspelt_codes(observations: DataFrame, spec: PanelSpec = DIABETES_OBESITY) -> DataFrame:
+    """The entity codes that are not in upper case without padding, and the codes they stand for.
+
+    Codes compare exactly everywhere, so each of these splits records off their entity's series.
+    """
+    code = F.col("SpatialDim")
+    proper = F.upper(F.trim(code))
+    return (
+        observations.where(code != proper)
+        .groupBy(code.alias(spec.entity), proper.alias("proper_code"))
+        .agg(F.count("*").alias("n_rows"), F.count_distinct("IndicatorCode").alias("n_indicators"))
+    )
+
+
+def interval_faults(observations: DataFrame) -> DataFrame:
+    """Per indicator, the uncertainty intervals that are reversed, empty or miss their estimate."""
+    low, high, value = map(nan_to_null, ["Low", "High", "NumericValue"])
+    return observations.groupBy(F.col("IndicatorCode").alias("indicator_code")).agg(
+        F.count(high - low).alias("n_intervals"),
+        F.count_if(low > high).alias("n_reversed"),
+        F.count_if(low == high).alias("n_empty"),
+        F.count_if((low <= high) & ~value.between(low, high)).alias("n_off_estimate"),
+    )
+
+
 def approximate_coverage(observations: DataFrame) -> DataFrame:
     """Sketched counts of entities and entity-periods, per indicator and for the whole store.
 
@@ -161,13 +180,13 @@ def wide_panel(
     listed = catalog.where(F.col("label").isin(list(labels)))
     codes = dict(listed.groupBy("label").agg(F.min("indicator_code")).collect())
     code = F.col("indicator_code")
-    columns = [mean(F.when(code == codes.get(name), F.col("value"))).alias(name) for name in labels]
     return (
         usable_values(observations, spec)
         .where(code.isin(list(codes.values())))
+        .withColumns({name: F.when(code == codes.get(name), F.col("value")) for name in labels})
         .groupBy(*spec.keys)
-        .agg(*columns)
-        .withColumn("n_indicators", count_true(F.col(name).isNotNull() for name in labels))
+        .agg(*[mean(name).alias(name) for name in labels])
+        .withColumn("n_indicators", count_true(column(name).isNotNull() for name in labels))
     )
 
 

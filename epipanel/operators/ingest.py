@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epipanel.errors import DataError
 from epipanel.operators.joins import join_splitting_hot_keys
 from epipanel.sources.feeds import ALL_FIELDS, flatten_records, parse_documents
 from epipanel.spec import DIABETES_OBESITY, Feed, PanelSpec
@@ -71,7 +72,10 @@ def feed_side(
     """One feed's records as a side of the join: filtered, renamed and suffixed."""
     side = standardize_keys(keep_population(records, spec), feed.measure, spec)
     shared = {*within, *join_keys(spec), feed.measure}
-    return side.toDF(*[name if name in shared else name + feed.suffix for name in side.columns])
+    names = [name if name in shared else name + feed.suffix for name in side.columns]
+    if [name.lower() for name in names].count(feed.measure.lower()) > 1:
+        raise DataError(f"The measure {feed.measure} is named like one of its feed's own fields")
+    return side.toDF(*names)
 
 
 def join_observations(
@@ -109,7 +113,7 @@ def audit_join_keys(observations: DataFrame, spec: PanelSpec = DIABETES_OBESITY)
     code = F.col("IndicatorCode")
     records = keep_population(observations.where(code.isin(spec.feed_codes)), spec)
     counts = (
-        standardize_keys(records, "value", spec)
+        standardize_keys(records, "amount", spec)
         .groupBy(*spec.keys, spec.region)
         .agg(*[F.count_if(code == feed.code).alias(f"n{feed.suffix}") for feed in spec.feeds])
     )

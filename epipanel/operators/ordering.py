@@ -1,4 +1,4 @@
-"""Top-k reports and row numbering that never gather a table or a hot key in one task."""
+"""Picking and numbering rows in order, in ways that never gather a table or a hot key in one task."""
 
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epipanel.functions.columns import quoted
 from epipanel.functions.numeric import RANKING_DECIMALS, round_half_even
 from epipanel.operators.joins import MAX_SLICES, Lookup, key_hash
 from epipanel.sources.scratch import pin_partitions
@@ -33,6 +34,22 @@ def top_per_group(
     return frame.withColumn(rank, place).where(F.col(rank) <= k)
 
 
+def keep_latest(
+    frame: DataFrame, keys: Sequence[str], order: Column, count_as: str | None = None
+) -> DataFrame:
+    """The row of each key that is greatest in ``order``, optionally with the key's row count.
+
+    Unlike a window, this thins a hot key to one row per task before the shuffle. Null keys are
+    equal.
+    """
+    others = [name for name in frame.columns if name not in keys]
+    # Spark sorts to aggregate structs. Led by a hash, that sort seldom has to compare the keys.
+    groups = frame.withColumn("_order", order).groupBy(key_hash(keys), *keys)
+    latest = groups.agg(F.max_by(F.struct(*others), "_order").alias("_row"), F.count("*").alias("_n"))
+    count = [F.col("_n").alias(count_as)] if count_as else []
+    return latest.select(*[x if x in keys else f"_row.{quoted(x)}" for x in frame.columns], *count)
+
+
 def number_rows(frame: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """``frame`` sorted by ``order``, with each row's place in the whole table, from 0.
 

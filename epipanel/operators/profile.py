@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.functions.columns import column, quoted
@@ -22,9 +22,17 @@ def table_shape(frame: DataFrame) -> DataFrame:
     return frame.agg(F.count("*").alias("n_rows"), F.lit(len(frame.columns)).alias("n_columns"))
 
 
-def preview(frame: DataFrame, order: Sequence[Column], n_rows: int = 10) -> DataFrame:
-    """The first rows in ``order``, numbered from 1, each with the shape of the whole table."""
-    return top(frame, order, n_rows, "row_no").select(
+def preview(frame: DataFrame, order: Sequence[str], n_rows: int = 10) -> DataFrame:
+    """The first rows by the ``order`` columns, nulls last, each with the whole table's shape.
+
+    The leading column alone tells how far those rows reach. Filtering on that lets Parquet's
+    statistics skip nearly all of a wide table.
+    """
+    ascending = [column(name).asc_nulls_last() for name in order]
+    leaders = frame.select(column(order[0])).orderBy(ascending[0]).take(n_rows)
+    reach = leaders[-1][0] if leaders else None
+    candidates = frame if reach is None else frame.where(column(order[0]) <= reach)
+    return top(candidates, ascending, n_rows, "row_no").select(
         "row_no",
         F.lit(frame.count()).cast("long").alias("n_rows"),
         F.lit(len(frame.columns)).alias("n_columns"),
@@ -34,12 +42,10 @@ def preview(frame: DataFrame, order: Sequence[Column], n_rows: int = 10) -> Data
 
 def value_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each of ``columns``, the number of values that are neither null nor NaN, in one scan."""
-    counts = [
-        F.struct(F.lit(name).alias("column_name"), F.count(column(name)).alias("n_values"))
-        for name in columns
-    ]
-    counted = without_nan(frame).agg(F.array(*counts).alias("counts"), F.count("*").alias("n_rows"))
-    return counted.select(F.inline("counts"), "n_rows")
+    names = [quoted(name) for name in columns]
+    counts = without_nan(frame).selectExpr(*[f"count({x}) AS {x}" for x in names], "count(*) AS _rows")
+    long = counts.unpivot("_rows", names, "column_name", "n_values")
+    return long.select("column_name", "n_values", F.col("_rows").alias("n_rows"))
 
 
 def missing_profile(frame: DataFrame) -> DataFrame:

@@ -6,16 +6,13 @@ counted, so the last step sorts a bounded number of candidates. Each bracketing
 field more than a hundredfold: one pass serves 70 million values per group, three a trillion.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epipanel.operators.joins import Lookup
 
-# Maps a group's size to a place in its sorted values, counted from 0.
-Position = Callable[[Column], Column]
-
 MAX_CANDIDATES = 500_000
 
 _STEPS = 1_000
@@ -23,107 +20,99 @@ _STEPS = 1_000
 _SKETCH_ACCURACY = 2 * _STEPS
 _MARGIN = 2
 _NARROWING = (2 * _MARGIN + 3) / _STEPS
-_GRID = "array(" + ",".join(f"{step / _STEPS}D" for step in range(_STEPS + 1)) + ")"
 
 
-def interpolated(share: float) -> Position:
-    """The usual continuous quantile, which may fall between two values."""
-    return lambda size: share * (size - 1)
+def interpolated(share: float) -> str:
+    """The place of the usual continuous quantile, which may fall between two values."""
+    return f"{share}D * (n_values - 1)"
 
 
-def smallest_covering(numerator: int, denominator: int) -> Position:
-    """The smallest value with at least the given fraction of the values at or below it."""
-    return lambda size: F.ceil(size * numerator / denominator) - 1
+def smallest_covering(numerator: int, denominator: int) -> str:
+    """The place of the smallest value with at least that fraction of the values at or below it."""
+    return f"(n_values * {numerator} - 1) div {denominator}"
 
 
 def exact_quantiles(
     frame: DataFrame,
     groups: Sequence[str],
     value: str,
-    positions: Mapping[str, Position],
+    places: Mapping[str, str],
     summaries: Sequence[Column] = (),
     max_candidates: int = MAX_CANDIDATES,
 ) -> DataFrame:
-    """One row per group: ``n_values``, the ``summaries``, and the value at each of ``positions``.
+    """One row per group: ``n_values``, the ``summaries``, and the value at each of ``places``.
 
-    ``value`` is a double column whose nulls are skipped. ``summaries`` are named aggregates that
+    ``value`` is a double column whose nulls are skipped. A place is a SQL expression in
+    ``n_values`` that counts the sorted values from 0. ``summaries`` are named aggregates that
     share the first pass.
     """
-    size = F.col("n_values")
-    places = {name: position(size) for name, position in positions.items()}
-    values = frame.select(*groups, F.col(value).alias("_value"))
-
     sketched = frame.groupBy(*groups).agg(
         F.count(value).alias("n_values"), *summaries, _cut_points(F.col(value)).alias("_cuts")
     )
     edges = {}
     for name, place in places.items():
-        unbounded = F.lit(float("-inf")), F.lit(float("inf"))
-        edges |= _bracket(name, place, size, F.col("_cuts"), *unbounded)
-    brackets = Lookup(sketched.withColumns(edges).drop("_cuts"), groups, largest=F.max(size))
+        edges |= _bracket(name, place, "n_values", "_cuts", "double('-inf')", "double('inf')")
+    bracketed = sketched.withColumns(edges).drop("_cuts")
+    brackets = Lookup(bracketed, groups, largest=F.max("n_values"))
 
+    values = frame.select(*groups, F.col(value).alias("_value"))
     n_candidates = (brackets.observed["largest"] or 0) * _NARROWING
     while n_candidates > max_candidates:
         brackets = _narrow(values, brackets, places)
         n_candidates *= _NARROWING
 
     found = brackets.attach_to(_select(values, brackets, places))
-    return found.select(*[name for name in brackets.table.columns if name not in edges], *places)
+    return found.select(*[name for name in bracketed.columns if name not in edges], *places)
 
 
 def _cut_points(value: Column) -> Column:
-    return F.percentile_approx(value, F.expr(_GRID), _SKETCH_ACCURACY)
+    shares = F.lit(",".join(str(step / _STEPS) for step in range(_STEPS + 1)))
+    return F.percentile_approx(value, F.split(shares, ",").cast("array<double>"), _SKETCH_ACCURACY)
 
 
-def _edges(name: str) -> tuple[Column, Column]:
-    return F.col(f"_{name}_low"), F.col(f"_{name}_high")
+def _edges(name: str) -> tuple[str, str]:
+    return f"_{name}_low", f"_{name}_high"
 
 
-def _bracket(
-    name: str, place: Column, size: Column, cuts: Column, low: Column, high: Column
-) -> dict[str, Column]:
+def _bracket(name: str, place: str, size: str, cuts: str, low: str, high: str) -> dict[str, Column]:
     """New edges around ``place`` among the ``size`` values that lie between the old edges."""
-    first = F.floor(F.try_divide(F.floor(place), size) * _STEPS) - _MARGIN
-    last = F.ceil(F.try_divide(F.ceil(place) + 1, size) * _STEPS) + _MARGIN
-    new_low = F.when(first >= 0, F.get(cuts, F.least(first, F.lit(_STEPS)).cast("int")))
-    new_high = F.when(last <= _STEPS, F.get(cuts, F.greatest(last, F.lit(0)).cast("int")))
-    return {f"_{name}_low": F.coalesce(new_low, low), f"_{name}_high": F.coalesce(new_high, high)}
+    first = f"floor(try_divide(floor({place}), {size}) * {_STEPS}) - {_MARGIN}"
+    last = f"ceil(try_divide(ceil({place}) + 1, {size}) * {_STEPS}) + {_MARGIN}"
+    new_low = f"if({first} >= 0, get({cuts}, int(least({first}, {_STEPS}))), {low})"
+    new_high = f"if({last} <= {_STEPS}, get({cuts}, int(greatest({last}, 0))), {high})"
+    return dict(zip(_edges(name), [F.expr(new_low), F.expr(new_high)]))
 
 
-def _narrow(values: DataFrame, brackets: Lookup, places: Mapping[str, Column]) -> Lookup:
+def _narrow(values: DataFrame, brackets: Lookup, places: Mapping[str, str]) -> Lookup:
     """Sketch what lies strictly inside each bracket, and bracket again."""
-    value = F.col("_value")
     sketches, edges = [], {}
     for name, place in places.items():
         low, high = _edges(name)
-        inside = F.when((low < value) & (value < high), value)
-        sketch = F.struct(
-            F.count_if(value <= low).alias("below"),
-            F.count(inside).alias("size"),
-            _cut_points(inside).alias("cuts"),
-        )
-        sketches.append(sketch.alias(f"_{name}"))
-        seen = F.col(f"_{name}")
-        edges |= _bracket(name, place - seen["below"], seen["size"], seen["cuts"], low, high)
+        below, size, cuts = f"_{name}_below", f"_{name}_size", f"_{name}_cuts"
+        inside = F.expr(f"if({low} < _value AND _value < {high}, _value, NULL)")
+        sketches += [
+            F.expr(f"count_if(_value <= {low})").alias(below),
+            F.count(inside).alias(size),
+            _cut_points(inside).alias(cuts),
+        ]
+        edges |= _bracket(name, f"{place} - {below}", size, cuts, low, high)
     sketched = brackets.attach_to(values).groupBy(*brackets.keys).agg(*sketches)
     narrowed = brackets.attach_to(sketched).withColumns(edges)
     return Lookup(narrowed.select(*brackets.table.columns), brackets.keys)
 
 
-def _select(values: DataFrame, brackets: Lookup, places: Mapping[str, Column]) -> DataFrame:
+def _select(values: DataFrame, brackets: Lookup, places: Mapping[str, str]) -> DataFrame:
     """Read the wanted places off the running counts of the candidates."""
-    value = F.col("_value")
     # A value between brackets moves up to the next one's edge. That keeps the order, and with it
     # the rank of every value inside a bracket.
-    moved = [F.when(value <= high, F.greatest(value, low)) for low, high in map(_edges, places)]
-    candidate = F.least(*moved, F.lit(None)).alias("_value")
+    moves = [f"if(_value <= {hi}, greatest(_value, {lo}), NULL)" for lo, hi in map(_edges, places)]
+    candidate = F.expr(f"least({', '.join(moves)}, NULL)").alias("_value")
     counts = brackets.attach_to(values).groupBy(*brackets.keys, "n_values", candidate).count()
-    ascending = Window.partitionBy(*brackets.keys).orderBy(value.asc_nulls_last())
-    ranked = counts.withColumn("_reach", F.sum("count").over(ascending))
+    ascending = Window.partitionBy(*brackets.keys).orderBy(F.asc_nulls_last("_value"))
+    ranked = counts.withColumn("_reach", F.sum("count").over(ascending)).groupBy(*brackets.keys)
+    return ranked.agg(*[_value_at(place).alias(name) for name, place in places.items()])
 
-    def at(place: Column) -> Column:
-        lower = F.min(F.when(F.col("_reach") > F.floor(place), value))
-        upper = F.min(F.when(F.col("_reach") > F.ceil(place), value))
-        return lower + (upper - lower) * F.first(place - F.floor(place))
 
-    return ranked.groupBy(*brackets.keys).agg(*[at(at_).alias(name) for name, at_ in places.items()])
+def _value_at(place: str) -> Column:
+    lower, upper = (f"min(if(_reach > {to}({place}), _value, NULL))" for to in ("floor", "ceil"))
+    return F.expr(f"{lower} + ({upper} - {lower}) * first({place} - floor({place}))")

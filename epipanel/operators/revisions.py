@@ -1,31 +1,19 @@
 """Revised figures: which update stands, what it changes, and the history that it leaves."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.operators.joins import ROWS_PER_TASK, hot_keys
 from epipanel.operators.lags import add_feature_lags
-from epipanel.operators.ordering import number_within_keys
+from epipanel.operators.ordering import keep_latest, number_within_keys
 from epipanel.operators.quality import range_faults, reasons_for
-from epipanel.operators.selection import series_rows, without_nan
+from epipanel.operators.selection import core_columns, series_rows, without_nan
 from epipanel.spec import DIABETES_OBESITY, PanelSpec
 
 # Of two updates for one key, the later in these columns wins. A null is earliest.
 PRECEDENCE = ("published_at", "update_id")
 
 
-def keep_latest(frame: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
-    """The row of each key that is greatest in ``order``. Null keys are equal.
-
-    As an aggregate it thins a hot key to one row per task before the shuffle.
-    """
-    others = [name for name in frame.columns if name not in keys]
-    latest = frame.groupBy(*keys).agg(F.max_by(F.struct(*others), order).alias("_row"))
-    return latest.select(*keys, "_row.*").select(*frame.columns)
-
-
 def update_faults(spec: PanelSpec = DIABETES_OBESITY) -> Column:
     """The comma-separated reasons why an update may not enter the panel; null if it may."""
     return reasons_for(
@@ -72,6 +60,44 @@ def effective_updates(
     )
 
 
+def panel_as_of(
+    panel: DataFrame, updates: DataFrame, moment: Column, spec: PanelSpec = DIABETES_OBESITY
+) -> DataFrame:
+    """The panel's core columns as they stood with the updates received until ``moment``."""
+    winners = winning_updates(updates.where(F.col("received_at") <= moment), spec)
+    untouched = core_columns(panel, spec).join(winners, spec.keys, "left_anti")
+    return untouched.unionByName(winners.drop("published_at"), allowMissingColumns=True)
+
+
+def revision_sizes(
+    panel: DataFrame, updates: DataFrame, spec: PanelSpec = DIABETES_OBESITY
+) -> DataFrame:
+    """Per period and measure, how many of the panel's figures the updates moved, and how far.
+
+    Figures that they supplied for the first time or withdrew are counted apart.
+    """
+    winners = winning_updates(updates, spec).select(*spec.keys, F.struct(*spec.measures).alias("new"))
+    figures = [
+        F.struct(F.col(name).alias("old"), F.col("new")[name].alias("new")).alias(name)
+        for name in spec.measures
+    ]
+    old, new = F.col("figure.old"), F.col("figure.new")
+    shift = F.when(new != old, new - old)
+    return (
+        series_rows(panel, spec)
+        .join(winners, spec.keys, "right")
+        .unpivot(spec.period, figures, "measure", "figure")
+        .groupBy(spec.period, "measure")
+        .agg(
+            F.count_if(old.isNull() & new.isNotNull()).alias("n_supplied"),
+            F.count_if(old.isNotNull() & new.isNull()).alias("n_withdrawn"),
+            F.count(shift).alias("n_moved"),
+            F.avg(shift).alias("mean_shift"),
+            F.max(F.abs(shift)).alias("largest_shift"),
+        )
+    )
+
+
 def rows_of_entities(rows: DataFrame, touched: DataFrame, spec: PanelSpec) -> DataFrame:
     """The ``rows`` of the entities that occur in ``touched``."""
     return rows.join(touched.select(spec.entity).distinct(), spec.entity, "left_semi")

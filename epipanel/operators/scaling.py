@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.aggregates import mean, population_std
 from epipanel.functions.numeric import nan_to_null, round_half_even
-from epipanel.operators.selection import columns_with_prefix
+from epipanel.operators.selection import columns_with_prefix, without_nan
 from epipanel.sources.tables import read_parquet, small_frame, write_table
 from epipanel.spec import DIABETES_OBESITY, PanelSpec
 
@@ -39,7 +39,7 @@ class ColumnScale:
         """A constant or all-null column has no z-score."""
         return bool(self.std)
 
-    def apply(self, value: Column | str) -> Column:
+    def apply(self, value: str) -> Column:
         if not self.usable:
             return F.lit(None).cast("double")
         return (nan_to_null(value) - self.mean) / self.std
@@ -58,9 +58,9 @@ class Scaler:
     @classmethod
     def fit(cls, frame: DataFrame, columns: Sequence[str]) -> "Scaler":
         """Fit all ``columns`` in one aggregate."""
-        values = map(nan_to_null, columns)
-        found = frame.agg(*[F.struct(F.count(v), mean(v), population_std(v)) for v in values])
-        return cls({name: ColumnScale(*row) for name, row in zip(columns, found.first())})
+        figures = [F.struct(F.count(name), mean(name), population_std(name)) for name in columns]
+        found = without_nan(frame.select(*columns)).agg(*figures).first()
+        return cls({name: ColumnScale(*row) for name, row in zip(columns, found)})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Scaler":

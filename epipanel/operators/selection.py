@@ -74,6 +74,6 @@ def series_rows(
     return select_core(panel, spec, keep).where(F.col(spec.entity).isNotNull())
 
 
-def panel_order(spec: PanelSpec = DIABETES_OBESITY, then: Sequence[str] = ()) -> list[Column]:
-    """Ascending by entity, period and the ``then`` columns, nulls last."""
-    return [F.asc_nulls_last(name) for name in [*spec.keys, *then]]
+def panel_order(spec: PanelSpec = DIABETES_OBESITY) -> list[Column]:
+    """Ascending by entity, then period, nulls last."""
+    return [F.asc_nulls_last(name) for name in spec.keys]

@@ -59,7 +59,7 @@ def judge_fetches(parsed: DataFrame, spec: PanelSpec = DIABETES_OBESITY) -> Data
     # Each document's first row stays, wanted or not, to testify to the document's status.
     first = F.coalesce(F.col("record_no") == 1, F.lit(True))
     records = flatten_records(parsed, keep_empty=True).where(wanted | first)
-    value = F.col("value")
+    value = F.col("amount")
 
     def side(feed: Feed) -> Column:
         of_feed = F.col("indicator_code") == feed.code
@@ -71,7 +71,7 @@ def judge_fetches(parsed: DataFrame, spec: PanelSpec = DIABETES_OBESITY) -> Data
         )
 
     sides = (
-        standardize_keys(records, "value", spec)
+        standardize_keys(records, "amount", spec)
         .groupBy("fetch_id", *spec.keys, spec.region)
         .agg(side(spec.target_feed).alias("target"), side(spec.feature_feed).alias("feature"))
     )

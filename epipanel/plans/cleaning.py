@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.operators.cleaning import clean_panel, has_both_region_codes, region_codes_disagree
-from epipanel.operators.revisions import keep_latest
+from epipanel.operators.ordering import keep_latest
 from epipanel.operators.verdicts import passed_fetches
 from epipanel.sources.tables import WrittenTable, read_parquet, write_table
 from epipanel.spec import DIABETES_OBESITY, PanelSpec
@@ -33,7 +33,7 @@ def clean_passed_fetches(
     """``clean`` the fetches that passed, taking each entity and period from the latest that has it."""
     raw = passed_fetches(read_parquet(spark, raw_path), read_parquet(spark, verdicts_path))
     _report_input(raw, spec)
-    current = keep_latest(clean_panel(raw, spec), spec.keys, "fetch_id")
+    current = keep_latest(clean_panel(raw, spec), spec.keys, F.col("fetch_id"))
     return write_table(current.drop("fetch_id"), clean_path)
 
 

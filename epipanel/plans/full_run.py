@@ -92,9 +92,9 @@ class FullRun:
 
     def _validate(self) -> Figures:
         verdicts = validation.validate_each_fetch(self.spark, self.raw_path, self.verdicts_path, self.spec)
-        if not verdicts.observed["fetches"]:
+        if not verdicts.observed["n_passed"]:
             raise ValidationError(f"No fetch passed validation; see {self.verdicts_path}")
-        return verdicts.observed
+        return {"fetches": verdicts.observed["n_passed"], "rows": verdicts.observed["passed_rows"]}
 
     def _clean(self) -> Figures:
         clean = cleaning.clean_passed_fetches(

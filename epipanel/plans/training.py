@@ -5,7 +5,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.models.baseline import fit_baseline
@@ -97,7 +97,7 @@ def challenge(
 
     guesses = [F.col(column).alias(name) for name, column in outputs.items()]
     graded = predictions.frame.unpivot(spec.target, guesses, "model", "guess").groupBy("model")
-    metrics = graded.agg(*error_metrics(F.col("guess"), F.col(spec.target)).values())
+    metrics = graded.agg(*error_metrics("guess", spec.target))
     for row in write_table(metrics, child(output_path, "metrics")).frame.collect():
         log.info("Held out, the %s has rmse %.4f and r2 %.4f", row.model, row.rmse, row.r2)
     return predictions

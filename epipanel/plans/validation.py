@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from epipanel.operators.profile import preview
 from epipanel.operators.quality import ValidationReport, check_panel, with_violations
-from epipanel.operators.verdicts import PASSED, judge_joined_fetches
+from epipanel.operators.verdicts import PASSED, judge_exports, judge_joined_fetches
 from epipanel.plans.ingestion import completeness_path
 from epipanel.sources import filesystem
+from epipanel.sources.csv_exports import read_exports
 from epipanel.sources.tables import (
     SplitTables,
     WrittenTable,
@@ -36,7 +37,7 @@ def check_table(
 
 
 def validate(spark: SparkSession, path: str, spec: PanelSpec = DIABETES_OBESITY) -> ValidationReport:
-    """``check_table`` as a gate: the first fatal failure is raised, so that no later stage runs."""
+    """Check a table and fail at the first fatal rule that it breaks, so no later stage runs."""
     report = check_table(spark, path, spec)
     report.enforce()
     return report
@@ -45,18 +46,22 @@ def validate(spark: SparkSession, path: str, spec: PanelSpec = DIABETES_OBESITY)
 def validate_each_fetch(
     spark: SparkSession, raw_path: str, verdicts_path: str, spec: PanelSpec = DIABETES_OBESITY
 ) -> WrittenTable:
-    """Write a verdict for every ingested fetch, and observe the ``fetches`` and ``rows`` that pass."""
-    raw, completeness = read_parquet(spark, raw_path), read_parquet(spark, completeness_path(raw_path))
-    passed = F.col("verdict") == PASSED
-    verdicts = write_table(
-        judge_joined_fetches(raw, completeness, spec),
-        verdicts_path,
-        fetches=F.count_if(passed),
-        rows=F.coalesce(F.sum(F.when(passed, F.col("n_rows"))), F.lit(0)),
-    )
-    if n_refused := verdicts.n_rows - verdicts.observed["fetches"]:
-        log.warning("Refused %d fetches; the reasons are in %s", n_refused, verdicts_path)
-    return verdicts
+    """Write a verdict for every fetch that was ingested into the raw table."""
+    completeness = read_parquet(spark, completeness_path(raw_path))
+    verdicts = judge_joined_fetches(read_parquet(spark, raw_path), completeness, spec)
+    return _write_verdicts(verdicts, verdicts_path, "fetches")
+
+
+def validate_each_export(
+    spark: SparkSession,
+    exports_path: str,
+    verdicts_path: str,
+    spec: PanelSpec = DIABETES_OBESITY,
+    layout: str = "table",
+) -> WrittenTable:
+    """Write a verdict for every CSV file."""
+    verdicts = judge_exports(read_exports(spark, exports_path, layout), spec)
+    return _write_verdicts(verdicts, verdicts_path, "files")
 
 
 def quarantine(
@@ -74,11 +79,21 @@ def quarantine(
 def preview_table(
     spark: SparkSession, path: str, spec: PanelSpec = DIABETES_OBESITY, n_rows: int = 10
 ) -> DataFrame | None:
-    """A panel's first rows by key and record ids, or a warning and None if there is no table."""
+    """A table's size and first rows; only a warning if it does not exist yet."""
     if not filesystem.exists(spark, path):
         log.warning("There is no table at %s yet", path)
         return None
     table = read_by_suffix(spark, path)
     wanted = [*spec.keys, *spec.record_ids]
     order = [name for name in wanted if name in table.columns] or table.columns[:1]
-    return preview(table, [F.asc_nulls_last(name) for name in order], n_rows)
+    return preview(table, order, n_rows)
+
+
+def _write_verdicts(verdicts: DataFrame, path: str, deliveries: str) -> WrittenTable:
+    """Write ``verdicts``, observing ``n_passed`` and those deliveries' ``passed_rows``."""
+    passed = F.col("verdict") == PASSED
+    passed_rows = F.coalesce(F.sum(F.when(passed, F.col("n_rows"))), F.lit(0))
+    table = write_table(verdicts, path, n_passed=F.count_if(passed), passed_rows=passed_rows)
+    if n_refused := table.n_rows - table.observed["n_passed"]:
+        log.warning("Refused %d %s; the reasons are in %s", n_refused, deliveries, path)
+    return table

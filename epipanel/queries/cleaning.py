@@ -6,6 +6,7 @@ from epipanel.operators import cleaning
 from epipanel.plans.cleaning import clean
 from epipanel.sources.dataset import load, table_path
 from epipanel.sources.scratch import scratch_path
+from epipanel.spec import DIABETES_OBESITY as STUDY
 
 
 def clean_raw_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +24,17 @@ def raw_with_one_region_code(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.keep_one_region_code(load(spark, data_dir, "raw_panel"))
 
 
+def numeric_display_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's display text read as a number, or null where it is more than that."""
+    return cleaning.coerce_numbers(load(spark, data_dir, "observations").select("Id", "Value"), ["Value"])
+
+
+def numeric_year_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's year as its text label gives it."""
+    labels = load(spark, data_dir, "observations").select("Id", "TimeDimensionValue")
+    return cleaning.coerce_period(labels.toDF("Id", STUDY.period))
+
+
 def region_code_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of region codes on which the two feeds disagree."""
     return cleaning.region_code_mismatches(load(spark, data_dir, "raw_panel"))

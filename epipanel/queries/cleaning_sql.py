@@ -1,6 +1,6 @@
 """The cleaning queries' results, stated in DuckDB SQL."""
 
-from epipanel.queries.shared_sql import CLEAN_COLUMNS
+from epipanel.queries.shared_sql import CLEAN_COLUMNS, parsed
 
 CLEAN_RAW_PANEL = f"SELECT {CLEAN_COLUMNS} FROM raw_panel"
 
@@ -17,6 +17,10 @@ SELECT * EXCLUDE (ParentLocationCode_obesity)
 FROM raw_panel
 """
 
+NUMERIC_DISPLAY_VALUES = f"SELECT Id, {parsed('Value')} AS Value FROM observations"
+
+NUMERIC_YEAR_LABELS = f"SELECT Id, {parsed('TimeDimensionValue')}::BIGINT AS year FROM observations"
+
 REGION_CODE_MISMATCHES = """
 SELECT ParentLocationCode_diabetes AS code_diabetes, ParentLocationCode_obesity AS code_obesity,
     count(*) AS n_rows, count(DISTINCT country_code) AS n_countries

@@ -27,6 +27,16 @@ def validate_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.indicator_quality(load(spark, data_dir, "observations"), catalog)
 
 
+def misspelt_country_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country codes whose case or padding keeps their records out of every join."""
+    return indicators.misspelt_codes(load(spark, data_dir, "observations"))
+
+
+def interval_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each indicator's uncertainty intervals cannot be right."""
+    return indicators.interval_faults(load(spark, data_dir, "observations"))
+
+
 def latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current record of every figure."""
     return indicators.latest_observations(load(spark, data_dir, "observations"))

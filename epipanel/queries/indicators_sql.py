@@ -1,7 +1,7 @@
 """The indicator queries' results, stated in DuckDB SQL."""
 
 from epipanel.queries.indicators import PANEL_LABELS
-from epipanel.queries.shared_sql import correlation, described, each, number
+from epipanel.queries.shared_sql import correlation, described, each, number, numbers
 
 _CELLS = f"""cells AS (
     SELECT IndicatorCode AS indicator_code, SpatialDim AS country_code, TimeDim AS year,
@@ -26,6 +26,19 @@ SELECT indicator_code, label, count(Id) AS n_rows, count(DISTINCT SpatialDim) AS
 FROM counted FULL JOIN indicators USING (indicator_code) GROUP BY 1, 2
 """
 
+MISSPELT_COUNTRY_CODES = """
+SELECT SpatialDim AS country_code, upper(trim(SpatialDim, ' ')) AS proper_code, count(*) AS n_rows,
+    count(DISTINCT IndicatorCode) AS n_indicators
+FROM observations WHERE SpatialDim <> proper_code GROUP BY 1, 2
+"""
+
+INTERVAL_FAULTS = f"""
+SELECT IndicatorCode AS indicator_code, count(Low) FILTER (High IS NOT NULL) AS n_intervals,
+    count(*) FILTER (Low > High) AS n_reversed, count(*) FILTER (Low = High) AS n_empty,
+    count(*) FILTER (Low <= High AND (NumericValue < Low OR NumericValue > High)) AS n_off_estimate
+FROM (SELECT IndicatorCode, {numbers("Low", "High", "NumericValue")} FROM observations) GROUP BY 1
+"""
+
 LATEST_OBSERVATIONS = rf"""
 SELECT {_FIGURE}, Id, NumericValue, Low, High, Date, count(DISTINCT Id) OVER figure AS n_versions
 FROM (

@@ -1,6 +1,6 @@
 """The ingestion queries' results, stated in DuckDB SQL."""
 
-from epipanel.queries.shared_sql import DOCUMENTS, RECORDS, each, joined
+from epipanel.queries.shared_sql import DOCUMENTS, RECORDS, each, joined, parsed
 
 INGEST_FEEDS = f"""
 WITH {RECORDS}, {joined("records", "indicator_code", ["fetch_id"])} SELECT * FROM joined
@@ -19,8 +19,7 @@ FROM expected LEFT JOIN documents d USING (fetch_id, indicator_code)
 
 _CORE = ["country_code", "year", "target_diabetes", "feature_obesity"]
 _CELL = "nullif(nullif(fields[list_position(names, '{0}')], ''), 'NA') AS {0}"
-_NUMBER = r"""if(regexp_full_match({0}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'),
-        TRY_CAST({0} AS DOUBLE), NULL) AS {0}"""
+_NUMBERS = ", ".join(f"{parsed(name)} AS {name}" for name in _CORE[1:])
 
 EXPORT_ROWS = rf"""tabulated AS (
     SELECT file_id, file_name, [
@@ -37,7 +36,7 @@ cells AS (
     FROM (
         SELECT file_id, lines[1] AS names, unnest(lines[2:]) AS fields
         FROM files WHERE refusal IS NULL)),
-export_rows AS (SELECT file_id, country_code, {each(_NUMBER, _CORE[1:])} FROM cells)"""
+export_rows AS (SELECT file_id, country_code, {_NUMBERS} FROM cells)"""
 
 COERCE_CSV_EXPORTS = f"""
 WITH {EXPORT_ROWS}

@@ -1,7 +1,6 @@
 """The baseline model, its diagnostics and its alternatives."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from epipanel.models import baseline, clustering, collinearity, holdout, robust, search, uncertainty
 from epipanel.models.design import training_rows
@@ -35,8 +34,7 @@ def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of those predictions, summed up in one row."""
-    metrics = error_metrics(F.col("prediction"), F.col(STUDY.target))
-    return baseline_predictions(spark, data_dir).agg(*metrics.values())
+    return baseline_predictions(spark, data_dir).agg(*error_metrics("prediction", STUDY.target))
 
 
 def baseline_error_by_region(spark: SparkSession, data_dir: str) -> DataFrame:

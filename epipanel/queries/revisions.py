@@ -1,9 +1,11 @@
 """The clean panel under its log of updates."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from epipanel.operators import revisions
 from epipanel.plans import maintenance
-from epipanel.sources.dataset import table_path
+from epipanel.sources.dataset import load, table_path
 from epipanel.sources.scratch import scratch_path
 
 
@@ -23,5 +25,24 @@ def panel_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.write_history(spark, *_inputs(data_dir), scratch_path(spark, "history")).frame
 
 
+def rejected_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The updates that a merge sets aside, with the reasons."""
+    return revisions.invalid_updates(load(spark, data_dir, "panel_updates"))
+
+
+def revision_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many figures of each year the updates move, and by how much."""
+    panel, updates = load(spark, data_dir, "clean_panel"), load(spark, data_dir, "panel_updates")
+    return revisions.revision_sizes(panel, updates)
+
+
+def panel_at_registration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel as it stood when the newest model was registered."""
+    versions = load(spark, data_dir, "model_versions")
+    registered = versions.agg(F.max_by("registered_at", "model_version").cast("string")).first()[0]
+    panel, updates = load(spark, data_dir, "clean_panel"), load(spark, data_dir, "panel_updates")
+    return revisions.panel_as_of(panel, updates, F.lit(registered).cast("timestamp_ntz"))
+
+
 def _inputs(data_dir: str) -> tuple[str, str]:
     return table_path(data_dir, "clean_panel"), table_path(data_dir, "panel_updates")

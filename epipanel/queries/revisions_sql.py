@@ -1,6 +1,6 @@
 """The revision queries' results, stated in DuckDB SQL."""
 
-from epipanel.queries.shared_sql import LAGS, UPDATES, lagged
+from epipanel.queries.shared_sql import LAGS, UPDATES, each, lagged, number, revised
 
 _CORE = "country_code, year, target_diabetes, feature_obesity"
 
@@ -27,3 +27,35 @@ FROM versions
 WINDOW in_turn AS (
     PARTITION BY country_code, year ORDER BY update_id IS NOT NULL, valid_from NULLS FIRST, update_id)
 """
+
+REJECTED_UPDATES = f"""
+SELECT *, concat_ws(',',
+    if(country_code IS NULL, 'missing_country', NULL),
+    if(year IS NULL, 'missing_year', NULL),
+    if({number("target_diabetes")} NOT BETWEEN 0 AND 100, 'target_range', NULL),
+    if({number("feature_obesity")} NOT BETWEEN 0 AND 100, 'feature_range', NULL),
+    if(year NOT BETWEEN 1975 AND 2024, 'year_range', NULL)) AS reasons
+FROM panel_updates WHERE reasons <> ''
+"""
+
+_FIGURES = """SELECT year, '{0}' AS measure, p.{0} AS earlier, w.{0} AS later
+    FROM winners w LEFT JOIN panel p USING (country_code, year)"""
+
+REVISION_SIZES = f"""
+WITH {UPDATES},
+figures AS ({each(_FIGURES, ["target_diabetes", "feature_obesity"], " UNION ALL ")})
+SELECT year, measure, count(later) FILTER (earlier IS NULL) AS n_supplied,
+    count(earlier) FILTER (later IS NULL) AS n_withdrawn,
+    count(*) FILTER (later <> earlier) AS n_moved,
+    avg(later - earlier) FILTER (later <> earlier) AS mean_shift,
+    max(abs(later - earlier)) FILTER (later <> earlier) AS largest_shift
+FROM figures GROUP BY year, measure
+"""
+
+_KNOWN_AT_REGISTRATION = """(
+    FROM panel_updates
+    WHERE received_at <= (SELECT arg_max(registered_at, model_version) FROM model_versions))"""
+
+PANEL_AT_REGISTRATION = f"""
+WITH {revised(_KNOWN_AT_REGISTRATION)} SELECT * EXCLUDE (action) FROM merged
+"""

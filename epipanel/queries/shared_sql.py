@@ -22,6 +22,11 @@ def numbers(*names: str) -> str:
     return ", ".join(f"{number(name)} AS {name}" for name in names)
 
 
+def parsed(text: str) -> str:
+    decimal = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *"
+    return f"if(regexp_full_match({text}, '{decimal}'), TRY_CAST({text} AS DOUBLE), NULL)"
+
+
 def rounded(value: str, decimals: int) -> str:
     return f"round_even(({value}) * 1e{decimals}, 0) / 1e{decimals}"
 
@@ -121,9 +126,12 @@ baseline AS (
         unnest(list_prepend(intercept, betas)) AS coefficient, fit.*
     FROM models, fit)"""
 
-UPDATES = f"""{PANEL},
+
+def revised(updates: str) -> str:
+    """The ``valid`` ones of ``updates``, their ``winners``, and the ``merged`` panel."""
+    return f"""{PANEL},
 valid AS (
-    SELECT * FROM (SELECT DISTINCT * REPLACE ({MEASURES}) FROM panel_updates)
+    SELECT * FROM (SELECT DISTINCT * REPLACE ({MEASURES}) FROM {updates})
     WHERE country_code IS NOT NULL AND year BETWEEN 1975 AND 2024
         AND coalesce(target_diabetes, 0) BETWEEN 0 AND 100
         AND coalesce(feature_obesity, 0) BETWEEN 0 AND 100),
@@ -141,6 +149,9 @@ merged AS (
     FROM (SELECT *, true AS known FROM panel) p FULL JOIN winners w USING (country_code, year))"""
 
 
+UPDATES = revised("panel_updates")
+
+
 def _record_field(name: str, sql_type: str) -> str:
     if sql_type == "string":
         return f"record ->> '{name}' AS {name}"

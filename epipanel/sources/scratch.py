@@ -39,7 +39,9 @@ def materialize(frame: DataFrame, label: str, **aggregates: Column) -> WrittenTa
 
 def pin_partitions(frame: DataFrame) -> DataFrame:
     """Checkpoint ``frame``, so that every later pass finds each row at the same place."""
-    shared_folder(frame.sparkSession)
+    folder, context = shared_folder(frame.sparkSession), frame.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
     return frame.checkpoint()
 
 

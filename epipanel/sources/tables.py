@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from epipanel.errors import DataError
 from epipanel.sources import filesystem
 
 log = logging.getLogger(__name__)
@@ -72,7 +73,7 @@ def read_by_suffix(spark: SparkSession, path: str, infer_types: bool = True) ->
             inferSchema=infer_types,
             enforceSchema=False,
         )
-    raise ValueError(f"{path} is neither a .parquet nor a .csv table")
+    raise DataError(f"{path} is neither a .parquet nor a .csv table")
 
 
 def write_table(frame: DataFrame, path: str, **aggregates: Column) -> WrittenTable:

@@ -1,5 +1,6 @@
 """The names and limits that describe one study: which feeds, which columns, which ranges."""
 
+import json
 from dataclasses import dataclass, replace
 
 
@@ -33,6 +34,14 @@ class PanelSpec:
     period_range: tuple[int, int] = (1975, 2024)
     min_trend_points: int = 5
 
+    @classmethod
+    def from_json(cls, text: str) -> "PanelSpec":
+        """A study from a JSON object with these fields, each feed being an object itself."""
+        fields = json.loads(text)
+        feeds = {name: Feed(**fields[name]) for name in ("target_feed", "feature_feed")}
+        ranges = {name: tuple(value) for name, value in fields.items() if isinstance(value, list)}
+        return cls(**fields | feeds | ranges)
+
     @property
     def feeds(self) -> tuple[Feed, Feed]:
         return self.target_feed, self.feature_feed

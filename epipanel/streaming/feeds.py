@@ -20,6 +20,7 @@ from epipanel.operators.verdicts import judge_fetches, passed_fetches
 from epipanel.sources.dataset import spread
 from epipanel.sources.filesystem import child
 from epipanel.sources.keyed_table import KeyedTable
+from epipanel.sources.scratch import cached
 from epipanel.sources.tables import small_frame
 from epipanel.spec import DIABETES_OBESITY, PanelSpec
 from epipanel.streaming.runtime import BatchTable, StreamJob, start_batches
@@ -48,9 +49,12 @@ def ingest_stream(
     verdicts = KeyedTable(spark, child(folder, "verdicts"), ["fetch_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = arrived.append(parse_feeds(spread(batch, "document_id"), spec, PANEL_FIELDS), batch_id)
-        waiting = arrived.read(before=batch_id).join(new.select("fetch_id"), "fetch_id", "left_semi")
-        fetches = new.unionByName(waiting)
+        parsed = parse_feeds(spread(batch, "document_id"), spec, PANEL_FIELDS)
+        new = arrived.append(parsed, batch_id, low=F.min("fetch_id"), high=F.max("fetch_id"))
+        # Fetch ids rise with time, so their range lets Parquet skip nearly all earlier batches.
+        in_range = F.col("fetch_id").between(new.observed["low"], new.observed["high"])
+        earlier = arrived.read(before=batch_id).where(in_range)
+        fetches = new.frame.unionByName(earlier.join(new.frame, "fetch_id", "left_semi"))
         judged = verdicts.upsert(judge_fetches(fetches, spec))
         clean.append(cleaned(passed_fetches(fetches, judged)), batch_id)
 
@@ -82,14 +86,15 @@ def join_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id == 0:
-            pairs.append(paired(seen.append(batch.distinct(), batch_id)), batch_id)
+            pairs.append(paired(seen.append(batch.distinct(), batch_id).frame), batch_id)
             return
         # Only earlier records at the batch's keys can be its partners or its copies.
         keys = batch.select(*_MATCH_FIELDS).distinct()
-        old = join_null_safe(seen.read(before=batch_id), keys, _MATCH_FIELDS, "left_semi")
-        new = seen.append(batch.distinct().join(old, "Id", "left_anti"), batch_id)
-        of_new_targets = paired(new.unionByName(old.where(~is_target)))
-        of_old_targets = paired(old.where(is_target).unionByName(new.where(~is_target)))
-        pairs.append(of_new_targets.unionByName(of_old_targets), batch_id)
+        related = join_null_safe(seen.read(before=batch_id), keys, _MATCH_FIELDS, "left_semi")
+        with cached(related) as old:
+            new = seen.append(batch.distinct().join(old, "Id", "left_anti"), batch_id).frame
+            of_new_targets = paired(new.unionByName(old.where(~is_target)))
+            of_old_targets = paired(old.where(is_target).unionByName(new.where(~is_target)))
+            pairs.append(of_new_targets.unionByName(of_old_targets), batch_id)
 
     return StreamJob(start_batches(wanted, folder, handle, interval), pairs.read)

@@ -60,7 +60,7 @@ def trend_stream(
     spec: PanelSpec = DIABETES_OBESITY,
     interval: str | None = None,
 ) -> StreamJob:
-    """``upsert_stream`` that also keeps the mean and slope of every revised entity in ``trends``."""
+    """Merge ``updates`` into the panel, and keep each revised entity's trend in ``trends``."""
 
     def trends_of(rows: DataFrame) -> DataFrame:
         return entity_trends(rows, spec).select(spec.entity, "n_targets", "mean_target", "slope")
@@ -82,7 +82,7 @@ def refit_stream(
     spec: PanelSpec = DIABETES_OBESITY,
     interval: str | None = None,
 ) -> StreamJob:
-    """``upsert_stream`` that also keeps the baseline of the merged panel in ``model``.
+    """Merge ``updates`` into the panel, and keep its baseline in ``model``.
 
     Each term's row carries its input's ``mean`` and ``std``, so model and scaler change in one
     step. While the panel allows no fit the stream goes on, but reading the model is an error.

@@ -7,12 +7,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from epipanel.sources import filesystem
-from epipanel.sources.tables import require_path, small_frame
+from epipanel.sources.tables import WrittenTable, require_path, small_frame, write_table
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # Lateness is unlimited, so state is never evicted and must not live on the heap.
@@ -102,11 +102,9 @@ class BatchTable:
         self.path = path
         self.schema = schema
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the rows of one batch, and return them as stored."""
-        partition = batch_partition(self.path, batch_id)
-        rows.write.mode("overwrite").parquet(partition)
-        return self.spark.read.schema(self.schema).parquet(partition)
+    def append(self, rows: DataFrame, batch_id: int, **aggregates: Column) -> WrittenTable:
+        """Store the rows of one batch."""
+        return write_table(rows, batch_partition(self.path, batch_id), **aggregates)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all finished batches, or of those ``before`` the given one."""
