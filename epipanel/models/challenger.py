@@ -6,15 +6,17 @@ their strength.
 """
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from epipanel.functions.columns import quoted
 from epipanel.models.linear import LinearModel
 from epipanel.spec import DIABETES_OBESITY, PanelSpec
 
 # Regions are hashed, so that the model's size does not depend on how many there are.
-_REGION_SLOTS = 32
+_REGION_SLOTS = 64
 
 
 def fit_challenger(
@@ -25,14 +27,14 @@ def fit_challenger(
     It uses the predictors, the period and the region. The baseline is one of its stages, so a
     saved copy is complete and needs only Spark to load.
     """
-    add_baseline = f"SELECT *, {baseline.to_sql()} AS baseline_prediction FROM __THIS__"
+    slot = f"pmod(xxhash64({quoted(spec.region)}), {_REGION_SLOTS})"
     preparation = [
-        SQLTransformer(statement=add_baseline),
-        FeatureHasher(inputCols=[spec.region], outputCol="_region", numFeatures=_REGION_SLOTS),
+        _select(f"*, {baseline.to_sql()} AS baseline_prediction, {slot} AS _slot"),
+        # This changes no value, but marks the slot as a category for the trees.
+        Bucketizer(splits=list(range(_REGION_SLOTS + 1)), inputCol="_slot", outputCol="_region"),
         VectorAssembler(inputCols=[*spec.predictors, spec.period, "_region"], outputCol="_inputs"),
     ]
-    residuals = PipelineModel(preparation).transform(rows)
-    residuals = residuals.withColumn("_residual", residuals[spec.target] - baseline.prediction())
+    prepared = PipelineModel(preparation).transform(rows)
 
     # Large leaves keep outlying reports and single entities from being learnt by heart.
     forest = RandomForestRegressor(
@@ -41,12 +43,17 @@ def fit_challenger(
         predictionCol="_correction",
         numTrees=12,
         maxDepth=5,
+        maxBins=_REGION_SLOTS,
         minInstancesPerNode=100,
-        featureSubsetStrategy="0.6",
+        featureSubsetStrategy="0.5",
         seed=seed,
-    ).fit(residuals)
+    ).fit(prepared.withColumn("_residual", F.col(spec.target) - F.col("baseline_prediction")))
 
     low, high = spec.percent_range
     corrected = f"least(greatest(baseline_prediction + _correction, {low}D), {high}D)"
-    finish = f"SELECT * EXCEPT (_region, _inputs, _correction), {corrected} AS prediction FROM __THIS__"
-    return PipelineModel([*preparation, forest, SQLTransformer(statement=finish)])
+    finish = _select(f"* EXCEPT (_slot, _region, _inputs, _correction), {corrected} AS prediction")
+    return PipelineModel([*preparation, forest, finish])
+
+
+def _select(columns: str) -> SQLTransformer:
+    return SQLTransformer(statement=f"SELECT {columns} FROM __THIS__")

@@ -16,9 +16,14 @@ Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 def parse_feeds(
     documents: DataFrame, spec: PanelSpec = DIABETES_OBESITY, fields: Sequence[str] = ALL_FIELDS
 ) -> DataFrame:
-    """``parse_documents`` for the study's two feeds. Bodies of other feeds are not decoded."""
+    """``parse_documents`` for the study's two feeds, keeping only its population's records.
+
+    A document's status and record count are those before that filter. Bodies of other feeds are
+    not decoded.
+    """
     wanted = F.col("indicator_code").isin(spec.feed_codes)
-    return parse_documents(documents.withColumn("body", F.when(wanted, F.col("body"))), fields)
+    parsed = parse_documents(documents.withColumn("body", F.when(wanted, F.col("body"))), fields)
+    return parsed.withColumn("records", F.filter("records", lambda r: r["Dim1"] == spec.population))
 
 
 def feed_completeness(parsed: DataFrame, spec: PanelSpec = DIABETES_OBESITY) -> DataFrame:

@@ -51,11 +51,8 @@ class ValidationReport:
 
     def enforce(self) -> None:
         """The gate between stages: raise if a fatal rule is broken, naming the first."""
-        if failure := self.first_fatal:
-            raise ValidationError(
-                f"Rule {failure.rule} failed for {failure.column_name}"
-                f" with {failure.violations} violations"
-            )
+        if self.first_fatal:
+            raise BrokenRuleError(self)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         rows = [
@@ -65,6 +62,17 @@ class ValidationReport:
         return small_frame(spark, rows, _REPORT_SCHEMA)
 
 
+class BrokenRuleError(ValidationError):
+    """The gate's refusal. It names the first fatal failure and carries the whole ``report``."""
+
+    def __init__(self, report: ValidationReport):
+        check = report.first_fatal
+        super().__init__(
+            f"Rule {check.rule} failed for {check.column_name} with {check.violations} violations"
+        )
+        self.report = report
+
+
 def check_panel(
     panel: DataFrame, spec: PanelSpec = DIABETES_OBESITY, rules: Collection[str] = RULES
 ) -> ValidationReport:

@@ -30,9 +30,10 @@ def judge_exports(exports: DataFrame, spec: PanelSpec = DIABETES_OBESITY) -> Dat
 
 def unloadable_exports(exports: DataFrame, spec: PanelSpec = DIABETES_OBESITY) -> DataFrame:
     """The CSV files that cannot become typed rows, each with the ``reason``."""
-    reason = F.coalesce("refusal", F.when(is_fractional(F.col(spec.period)), "fractional_year"))
-    reasons = export_cells(exports, spec.core).select("file_id", reason.alias("reason"))
-    return reasons.where(F.col("reason").isNotNull()).distinct()
+    fractional = F.bool_or(is_fractional(F.col(spec.period)))
+    reason = F.coalesce("refusal", F.when(fractional, "fractional_year")).alias("reason")
+    files = export_cells(exports, spec.core).groupBy("file_id", "refusal").agg(reason)
+    return files.select("file_id", "reason").dropna()
 
 
 def judge_joined_fetches(
@@ -51,23 +52,21 @@ def judge_joined_fetches(
 
 
 def judge_fetches(parsed: DataFrame, spec: PanelSpec = DIABETES_OBESITY) -> DataFrame:
-    """The verdicts of ``judge_joined_fetches``, straight from the parsed documents.
+    """The verdicts of ``judge_joined_fetches``, straight from the result of ``parse_feeds``.
 
     The join is never built: at each join key, the two feeds' counts multiply.
     """
-    wanted = F.coalesce(F.col("Dim1") == spec.population, F.lit(False))
-    # Each document's first row stays, wanted or not, to testify to the document's status.
-    first = F.coalesce(F.col("record_no") == 1, F.lit(True))
-    records = flatten_records(parsed, keep_empty=True).where(wanted | first)
-    value = F.col("amount")
+    records = flatten_records(parsed, keep_empty=True)
+    amount = F.col("amount")
 
     def side(feed: Feed) -> Column:
         of_feed = F.col("indicator_code") == feed.code
+        is_record = of_feed & F.col("record_no").isNotNull()
         return F.struct(
-            F.bool_or(of_feed & F.col("record_no").isNotNull()).alias("arrived"),
-            F.count_if(of_feed & wanted).alias("rows"),
-            F.count_if(of_feed & wanted & value.isNull()).alias("missing"),
-            F.count_if(of_feed & wanted & outside(value, spec.percent_range)).alias("outside"),
+            F.bool_or(of_feed & (F.col("status") == "ok")).alias("arrived"),
+            F.count_if(is_record).alias("rows"),
+            F.count_if(is_record & amount.isNull()).alias("missing"),
+            F.count_if(is_record & outside(amount, spec.percent_range)).alias("outside"),
         )
 
     sides = (

@@ -57,19 +57,20 @@ class FullRun:
         return self._advance(self.finished_stages(), stop_after)
 
     def finished_stages(self) -> dict[str, Figures]:
-        """The leading stages that are recorded as finished and whose tables are still whole."""
-        tables = {
+        """The recorded stages, up to the last one whose tables are still whole."""
+        feature_tables = [self.features_path, features.scaler_path(self.features_path)]
+        handed_on = {
             "ingest": [self.raw_path, ingestion.completeness_path(self.raw_path)],
-            "validate": [self.verdicts_path],
+            "validate": [self.raw_path, self.verdicts_path],
             "clean": [self.clean_path],
-            "features": [self.features_path, features.scaler_path(self.features_path), self.report_path],
-            "train": [training.versions_path(self.models_path)],
+            "features": [*feature_tables, self.report_path],
+            "train": [*feature_tables, self.report_path, training.versions_path(self.models_path)],
         }
-        finished = {}
-        for stage, figures in self._read_progress().items():
-            if not all(filesystem.is_committed(self.spark, path) for path in tables[stage]):
+        finished = self._read_progress()
+        for stage in reversed(list(finished)):
+            if all(filesystem.is_committed(self.spark, path) for path in handed_on[stage]):
                 break
-            finished[stage] = figures
+            del finished[stage]
         return finished
 
     def _advance(self, finished: dict[str, Figures], stop_after: str) -> DataFrame:
@@ -87,14 +88,18 @@ class FullRun:
         return small_frame(self.spark, rows, "stage string, metric string, value double")
 
     def _ingest(self) -> Figures:
-        result = ingestion.ingest(self.spark, self.documents_path, self.raw_path, self.spec, self.layout)
+        result = ingestion.ingest(
+            self.spark, self.documents_path, self.raw_path, self.spec, self.layout
+        )
         return {"fetches": result.n_complete, "rows": result.raw.n_rows}
 
     def _validate(self) -> Figures:
-        verdicts = validation.validate_each_fetch(self.spark, self.raw_path, self.verdicts_path, self.spec)
-        if not verdicts.observed["n_passed"]:
+        counts = validation.validate_each_fetch(
+            self.spark, self.raw_path, self.verdicts_path, self.spec
+        ).observed
+        if not counts["n_passed"]:
             raise ValidationError(f"No fetch passed validation; see {self.verdicts_path}")
-        return {"fetches": verdicts.observed["n_passed"], "rows": verdicts.observed["passed_rows"]}
+        return {"fetches": counts["n_passed"], "rows": counts["passed_rows"]}
 
     def _clean(self) -> Figures:
         clean = cleaning.clean_passed_fetches(

@@ -8,6 +8,7 @@ from epipanel.operators.revisions import (
     effective_updates,
     invalid_updates,
     lag_changes,
+    rows_of_entities,
     version_history,
     winning_updates,
 )
@@ -28,7 +29,7 @@ class StoredPanel:
 
     def __init__(self, spark: SparkSession, path: str, spec: PanelSpec = DIABETES_OBESITY):
         self.spec = spec
-        self.table = KeyedTable(spark, path, spec.keys)
+        self.table = KeyedTable(spark, path, spec.keys, bucket_by=spec.entity)
 
     def start_from(self, panel: DataFrame) -> "StoredPanel":
         """Store ``panel``, unless an earlier run has stored one."""
@@ -44,11 +45,15 @@ class StoredPanel:
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def series_of(self, entities: DataFrame) -> DataFrame:
+        """The current rows of the entities that occur in ``entities``."""
+        return rows_of_entities(self.table.read(covering=entities), entities, self.spec)
+
     def merge(self, updates: DataFrame, rejected_path: str) -> DataFrame:
         """Apply the valid updates, set the others aside, and return the rows that were written."""
         set_aside(invalid_updates(updates, self.spec), rejected_path, "invalid updates")
-        winners = winning_updates(updates, self.spec)
-        return self.table.upsert(effective_updates(self.read(), winners, self.spec))
+        stored, winners = self.table.read(covering=updates), winning_updates(updates, self.spec)
+        return self.table.upsert(effective_updates(stored, winners, self.spec))
 
 
 def upsert(
@@ -75,11 +80,12 @@ def refresh_lags(
 
     The table starts as the lags of the clean table, and afterwards equals a full rebuild.
     """
-    table = KeyedTable(spark, lags_path, spec.keys)
+    table = KeyedTable(spark, lags_path, spec.keys, bucket_by=spec.entity)
     if not table.exists():
         table.replace(add_feature_lags(series_rows(read_parquet(spark, clean_path), spec), spec))
-    winners = winning_updates(read_parquet(spark, updates_path), spec)
-    return table.upsert(lag_changes(table.read(), winners, spec))
+    updates = read_parquet(spark, updates_path)
+    stored, winners = table.read(covering=updates), winning_updates(updates, spec)
+    return table.upsert(lag_changes(stored, winners, spec))
 
 
 def write_history(

@@ -24,21 +24,18 @@ from epipanel.spec import DIABETES_OBESITY, PanelSpec
 log = logging.getLogger(__name__)
 
 
-def check_table(
+def validate(
     spark: SparkSession, path: str, spec: PanelSpec = DIABETES_OBESITY
 ) -> ValidationReport:
-    """Apply the data-quality rules to the ``.parquet`` or ``.csv`` table at ``path``."""
+    """Check a ``.parquet`` or ``.csv`` table, and fail at the first fatal rule that it breaks.
+
+    The failure is a ``BrokenRuleError``, which keeps later stages from running.
+    """
     report = check_panel(read_by_suffix(spark, path, infer_types=False), spec)
     log.info("Checked %d rows and %d columns in %s", report.n_rows, report.n_columns, path)
     for check in report.checks:
         if check.violations:
             log.warning("%s on %s: %d violations", check.rule, check.column_name, check.violations)
-    return report
-
-
-def validate(spark: SparkSession, path: str, spec: PanelSpec = DIABETES_OBESITY) -> ValidationReport:
-    """Check a table and fail at the first fatal rule that it breaks, so no later stage runs."""
-    report = check_table(spark, path, spec)
     report.enforce()
     return report
 

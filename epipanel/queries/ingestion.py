@@ -26,7 +26,7 @@ def scan_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each fetch got both feeds, readable and with records."""
     documents = read_documents(spark, table_path(data_dir, "feed_documents"))
-    return ingest.feed_completeness(ingest.parse_feeds(documents, fields=["Id"]))
+    return ingest.feed_completeness(ingest.parse_feeds(documents, fields=["Dim1"]))
 
 
 def coerce_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:

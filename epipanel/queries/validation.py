@@ -15,8 +15,12 @@ from epipanel.spec import DIABETES_OBESITY as STUDY
 
 
 def validate_raw_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table's outcome under every rule; ``stops_run`` marks where the gate would refuse it."""
-    return validation.check_table(spark, table_path(data_dir, "raw_panel")).to_frame(spark)
+    """The raw table's outcome under every rule; ``stops_run`` marks where the gate refused it."""
+    try:
+        report = validation.validate(spark, table_path(data_dir, "raw_panel"))
+    except quality.BrokenRuleError as refusal:
+        report = refusal.report
+    return report.to_frame(spark)
 
 
 def check_required(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,9 +63,7 @@ def parse_documents(documents: DataFrame, fields: Sequence[str] = ALL_FIELDS) ->
     # Most bodies decode in one go. Only those that do not are read again record by record,
     # which tells a broken document from a sound one that holds a mistyped field.
     at_once = _value_list(F.col("typed"))
-    one_by_one = F.transform(
-        _value_list(F.col("untyped")), lambda text: F.from_json(text, record, _STRICT_JSON)
-    )
+    one_by_one = F.transform(_value_list(F.col("untyped")), lambda text: _decode_one(text, record))
     decoded = (
         documents.withColumn("typed", F.when(answered, _decode_body(record)))
         .withColumn("untyped", F.when(answered & at_once.isNull(), _decode_body(StringType())))
@@ -78,7 +76,8 @@ def parse_documents(documents: DataFrame, fields: Sequence[str] = ALL_FIELDS) ->
         .when(n_records == 0, "empty")
         .otherwise("ok")
     )
-    return decoded.select(*identity, status.alias("status"), n_records.alias("n_records"), "records")
+    described = decoded.withColumns({"status": status, "n_records": n_records})
+    return described.select(*identity, "status", "n_records", "records")
 
 
 def flatten_records(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -107,6 +106,12 @@ def _decode_body(element: DataType) -> Column:
     return F.from_json(wrapped, schema, _STRICT_JSON)
 
 
+def _decode_one(text: Column, record: StructType) -> Column:
+    # Spark would take the year 2000.0 for a value of the wrong type.
+    whole_period = F.regexp_replace(text, r'("TimeDim":-?\d+)\.0(?=[,}])', "$1")
+    return F.from_json(whole_period, record, _STRICT_JSON)
+
+
 def _value_list(decoded: Column) -> Column:
     sound = decoded["closed"] & decoded["fault"].isNull() & (F.array_size(decoded["bodies"]) == 1)
     return F.when(sound, F.get(decoded["bodies"], 0)["value"])

@@ -1,60 +1,80 @@
 """A Parquet table whose rows can be replaced by key without rewriting the rest."""
 
+import math
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from epipanel.sources import filesystem
 from epipanel.sources.tables import small_frame
 
-_VERSION_FOLDER = re.compile(r"(\d{10})-(full|changes)")
+_VERSION_FOLDER = re.compile(r"(\d{10})-(?:full-(\d+)|changes)")
 
 
+class _Version(NamedTuple):
+    number: int
+    folder: str
+    n_buckets: int | None
+
+    @property
+    def is_full(self) -> bool:
+        return self.n_buckets is not None
+
+
+@dataclass
 class KeyedTable:
     """Numbered folders of Parquet files: a full copy, followed by sets of changed rows.
 
     Every write goes to a new folder and counts only once Spark has committed it. A writer that
     dies therefore leaves the table as it was, and readers are never disturbed. An upsert costs
     what the changed rows cost; after ``compact_after`` of them a new full copy is written, which
-    keeps reads short. Nothing is ever deleted: see ``superseded``. One writer at a time.
+    keeps reads short. With ``bucket_by``, a large full copy is partitioned by a hash of that
+    column. Nothing is ever deleted: see ``superseded``. There may be one writer at a time.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        schema: StructType | None = None,
-        compact_after: int = 32,
-    ):
-        self.spark = spark
-        self.path = path
-        self.keys = list(keys)
-        self.schema = schema
-        self.compact_after = compact_after
+    spark: SparkSession
+    path: str
+    keys: Sequence[str]
+    schema: StructType | None = None
+    bucket_by: str | None = None
+    rows_per_bucket: int = 10_000_000
+    compact_after: int = 32
 
     def exists(self) -> bool:
         return bool(self._live())
 
-    def read(self) -> DataFrame:
-        """The current row of every key; null keys are keys like any other."""
-        versions = [self._load(name) for name in self._live()]
-        if not versions:
-            return self._empty()
-        base, *changes = versions
+    def read(self, covering: DataFrame | None = None) -> DataFrame:
+        """The current row of every key; null keys are keys like any other.
+
+        With ``covering``, buckets that hold none of its ``bucket_by`` values may be left out.
+        """
+        live = self._live()
+        if not live and self.schema is None:
+            raise FileNotFoundError(f"There is no table at {self.path}")
+        if not live:
+            return small_frame(self.spark, [], self.schema)
+
+        base, *changes = [self._load(version) for version in live]
+        if covering is not None and live[0].n_buckets > 1:
+            needed = covering.select(self._bucket(live[0].n_buckets)).distinct().collect()
+            base = base.where(f"_bucket IN ({', '.join(str(n) for (n,) in needed) or 'NULL'})")
+        base = base.drop("_bucket")
         if not changes:
             return base
         changed = self._newest(changes)
         replaced = [base[key].eqNullSafe(changed[key]) for key in self.keys]
         return base.join(changed, replaced, "left_anti").unionByName(changed)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(rows, "full")
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        n_rows = rows.count() if self.bucket_by else 0
+        self._write(rows, n_buckets=max(math.ceil(n_rows / self.rows_per_bucket), 1))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Add or replace ``rows``, which hold each key once, and return them as stored.
@@ -62,43 +82,55 @@ class KeyedTable:
         Columns that the table lacks stay with this set of changes, as notes on them.
         """
         live = self._live()
-        stored = self._write(rows, "changes" if live else "full")
+        folder = self._write(rows, n_buckets=None if live else 1)
         if len(live) >= self.compact_after:
             self.replace(self.read())
-        return stored
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def superseded(self) -> list[str]:
         """The folders that new reads no longer touch, for a retention job to expire."""
         live = self._live()
-        return [self._folder(name) for name in self._versions() if live and name < live[0]]
+        return [version.folder for version in self._versions() if live and version < live[0]]
 
-    def _versions(self) -> list[str]:
-        names = filesystem.list_names(self.spark, self.path)
-        return [name for name in names if _VERSION_FOLDER.fullmatch(name)]
+    def _versions(self) -> list[_Version]:
+        matches = map(_VERSION_FOLDER.fullmatch, filesystem.list_names(self.spark, self.path))
+        return [
+            _Version(int(name[1]), filesystem.child(self.path, name[0]), name[2] and int(name[2]))
+            for name in matches
+            if name
+        ]
 
-    def _live(self) -> list[str]:
+    def _live(self) -> list[_Version]:
         """The last committed full copy and the committed changes after it, oldest first."""
         live = []
-        for name in reversed(self._versions()):
-            if filesystem.is_committed(self.spark, self._folder(name)):
-                live.insert(0, name)
-                if name.endswith("full"):
+        for version in reversed(self._versions()):
+            if filesystem.is_committed(self.spark, version.folder):
+                live.insert(0, version)
+                if version.is_full:
                     break
         return live
 
-    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        taken = [int(name.partition("-")[0]) for name in self._versions()]
-        name = f"{max(taken, default=0) + 1:010d}-{kind}"
-        rows.write.parquet(self._folder(name))
-        if kind == "full":
+    def _write(self, rows: DataFrame, n_buckets: int | None) -> str:
+        number = max((version.number for version in self._versions()), default=0) + 1
+        kind = f"full-{n_buckets}" if n_buckets else "changes"
+        folder = filesystem.child(self.path, f"{number:010d}-{kind}")
+        if n_buckets and n_buckets > 1:
+            bucketed = rows.withColumn("_bucket", self._bucket(n_buckets))
+            # Unlike a repartition, a rebalance splits an oversized bucket over several tasks.
+            bucketed.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(folder)
+        else:
+            rows.write.parquet(folder)
+        if n_buckets:
             self.schema = rows.schema
-        return self.spark.read.schema(rows.schema).parquet(self._folder(name))
+        return folder
 
-    def _load(self, name: str) -> DataFrame:
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        rows = reader.parquet(self._folder(name))
-        self.schema = rows.schema
-        return rows
+    def _load(self, version: _Version) -> DataFrame:
+        if self.schema is None:
+            self.schema = self.spark.read.parquet(version.folder).drop("_bucket").schema
+        return self.spark.read.schema(self.schema).parquet(version.folder)
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_by), n_buckets)
 
     def _newest(self, changes: list[DataFrame]) -> DataFrame:
         if len(changes) == 1:
@@ -108,11 +140,3 @@ class KeyedTable:
         newest = F.max_by(F.struct(*values), "_version").alias("_row")
         stacked = reduce(DataFrame.unionByName, numbered)
         return stacked.groupBy(*self.keys).agg(newest).select(*self.keys, "_row.*")
-
-    def _empty(self) -> DataFrame:
-        if self.schema is None:
-            raise FileNotFoundError(f"There is no table at {self.path}")
-        return small_frame(self.spark, [], self.schema)
-
-    def _folder(self, name: str) -> str:
-        return filesystem.child(self.path, name)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from epipanel.operators.cleaning import PANEL_FIELDS, clean_panel
 from epipanel.operators.ingest import (
+    Join,
     join_fetches,
     join_observations,
     keep_population,
@@ -29,9 +30,12 @@ _MATCH_FIELDS = ("SpatialDim", "TimeDim", "ParentLocation")
 
 
 def ingest_stream(
-    documents: DataFrame, folder: str, spec: PanelSpec = DIABETES_OBESITY, interval: str | None = None
+    documents: DataFrame,
+    folder: str,
+    spec: PanelSpec = DIABETES_OBESITY,
+    interval: str | None = None,
 ) -> StreamJob:
-    """Append the cleaned rows of each fetch to ``clean`` once it is whole and has passed validation.
+    """Append each fetch's cleaned rows to ``clean`` once it is whole and has passed validation.
 
     ``verdicts`` holds every fetch's current verdict, which is ``incomplete`` while it waits. Each
     body is decoded once, into ``documents``.
@@ -53,7 +57,7 @@ def ingest_stream(
         new = arrived.append(parsed, batch_id, low=F.min("fetch_id"), high=F.max("fetch_id"))
         # Fetch ids rise with time, so their range lets Parquet skip nearly all earlier batches.
         in_range = F.col("fetch_id").between(new.observed["low"], new.observed["high"])
-        earlier = arrived.read(before=batch_id).where(in_range)
+        earlier = arrived.before(batch_id).where(in_range)
         fetches = new.frame.unionByName(earlier.join(new.frame, "fetch_id", "left_semi"))
         judged = verdicts.upsert(judge_fetches(fetches, spec))
         clean.append(cleaned(passed_fetches(fetches, judged)), batch_id)
@@ -70,29 +74,31 @@ def join_stream(
 ) -> StreamJob:
     """Append each pair of a target and a feature record to ``pairs`` when its later half arrives.
 
-    Records that are delivered again are ignored; ``records`` keeps each one once.
+    Records that are delivered again are ignored; ``records`` keeps each one once, with the batch
+    that first brought it.
     """
     spark = observations.sparkSession
     is_target = F.col("IndicatorCode") == spec.target_feed.code
     wanted = keep_population(observations, spec).where(F.col("IndicatorCode").isin(spec.feed_codes))
     wanted = wanted.select("Id", "IndicatorCode", *_MATCH_FIELDS, "Dim1", "NumericValue")
 
-    def paired(records: DataFrame, join=join_splitting_hot_keys) -> DataFrame:
-        joined = join_observations(records, spec, join)
+    def paired(records: DataFrame, join: Join = join_splitting_hot_keys) -> DataFrame:
+        joined = join_observations(records.select(*wanted.columns), spec, join)
         return joined.select(*spec.record_ids, *spec.keys, spec.region, *spec.measures)
 
-    seen = BatchTable(spark, child(folder, "records"), wanted.schema)
+    seen = KeyedTable(spark, child(folder, "records"), ["Id"], bucket_by="SpatialDim")
     pairs = BatchTable(spark, child(folder, "pairs"), paired(wanted, join_null_safe).schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        arrivals = batch.distinct().withColumn("batch_id", F.lit(batch_id).cast("long"))
         if batch_id == 0:
-            pairs.append(paired(seen.append(batch.distinct(), batch_id).frame), batch_id)
+            pairs.append(paired(seen.upsert(arrivals)), batch_id)
             return
         # Only earlier records at the batch's keys can be its partners or its copies.
         keys = batch.select(*_MATCH_FIELDS).distinct()
-        related = join_null_safe(seen.read(before=batch_id), keys, _MATCH_FIELDS, "left_semi")
-        with cached(related) as old:
-            new = seen.append(batch.distinct().join(old, "Id", "left_anti"), batch_id).frame
+        earlier = seen.read(covering=batch).where(F.col("batch_id") < batch_id)
+        with cached(join_null_safe(earlier, keys, _MATCH_FIELDS, "left_semi")) as old:
+            new = seen.upsert(arrivals.join(old, "Id", "left_anti"))
             of_new_targets = paired(new.unionByName(old.where(~is_target)))
             of_old_targets = paired(old.where(is_target).unionByName(new.where(~is_target)))
             pairs.append(of_new_targets.unionByName(of_old_targets), batch_id)

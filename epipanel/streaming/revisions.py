@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from epipanel.errors import ModelError
 from epipanel.models.baseline import fit_baseline
 from epipanel.operators.lags import add_feature_lags
-from epipanel.operators.revisions import rows_of_entities, valid_updates
+from epipanel.operators.revisions import valid_updates
 from epipanel.operators.scaling import Scaler, scaled_name
 from epipanel.operators.selection import select_core
 from epipanel.operators.trends import entity_trends
@@ -37,18 +37,18 @@ def upsert_stream(
     folder: str,
     spec: PanelSpec = DIABETES_OBESITY,
     interval: str | None = None,
-    after_merge: Callable[[DataFrame, DataFrame], None] | None = None,
+    after_merge: Callable[[StoredPanel, DataFrame], None] | None = None,
 ) -> StreamJob:
-    """Merge ``updates`` into ``panel``, which starts as ``initial``; invalid ones go to ``rejected``.
+    """Merge ``updates`` into ``panel``, which starts as ``initial``.
 
-    ``after_merge`` is called with the merged panel and the batch.
+    Invalid updates go to ``rejected``. ``after_merge`` is called with the panel and each batch.
     """
     panel = StoredPanel(updates.sparkSession, child(folder, "panel"), spec).start_from(initial)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         panel.merge(batch, batch_partition(child(folder, "rejected"), batch_id))
         if after_merge:
-            after_merge(panel.read(), batch)
+            after_merge(panel, batch)
 
     return StreamJob(start_batches(updates, folder, handle, interval), panel.read)
 
@@ -68,8 +68,8 @@ def trend_stream(
     schema = trends_of(initial).schema
     trends = KeyedTable(updates.sparkSession, child(folder, "trends"), [spec.entity], schema)
 
-    def refresh(panel: DataFrame, batch: DataFrame) -> None:
-        trends.upsert(trends_of(rows_of_entities(panel, valid_updates(batch, spec), spec)))
+    def refresh(panel: StoredPanel, batch: DataFrame) -> None:
+        trends.upsert(trends_of(panel.series_of(valid_updates(batch, spec))))
 
     merging = upsert_stream(updates, initial, folder, spec, interval, refresh)
     return StreamJob(merging.query, trends.read)
@@ -90,15 +90,15 @@ def refit_stream(
     spark = updates.sparkSession
     stored = KeyedTable(spark, child(folder, "model"), ["term"])
 
-    def refit(panel: DataFrame) -> None:
+    def refit(panel: StoredPanel, _: DataFrame) -> None:
         try:
-            terms = _fit_with_scaler(panel, spec)
+            terms = _fit_with_scaler(panel.read(), spec)
         except ModelError as error:
             log.warning("The panel allows no model for now: %s", error)
             terms = []
         stored.replace(small_frame(spark, terms, _MODEL_SCHEMA))
 
-    merging = upsert_stream(updates, initial, folder, spec, interval, lambda panel, _: refit(panel))
+    merging = upsert_stream(updates, initial, folder, spec, interval, refit)
 
     def read() -> DataFrame:
         if not stored.exists():

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -91,32 +92,35 @@ def drop_redeliveries(stream: DataFrame, identifier: str) -> DataFrame:
     return stream.mapInArrow(thin, stream.schema).dropDuplicates([identifier])
 
 
+@dataclass(frozen=True)
 class BatchTable:
     """An append-only Parquet table with one partition per micro-batch.
 
     A replayed batch overwrites its own partition, which makes appending exactly-once.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
+    spark: SparkSession
+    path: str
+    schema: StructType
 
     def append(self, rows: DataFrame, batch_id: int, **aggregates: Column) -> WrittenTable:
         """Store the rows of one batch."""
         return write_table(rows, batch_partition(self.path, batch_id), **aggregates)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all finished batches, or of those ``before`` the given one."""
-        names = filesystem.list_names(self.spark, self.path)
-        ids = sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
-        partitions = [batch_partition(self.path, n) for n in ids if before is None or n < before]
-        # Batches run one after another, so only the last can be unfinished.
-        if partitions and not filesystem.is_committed(self.spark, partitions[-1]):
-            partitions.pop()
-        if not partitions:
+    def before(self, batch_id: int) -> DataFrame:
+        """The rows of all earlier batches."""
+        if batch_id == 0:
             return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*partitions)
+        table = self.spark.read.schema(self.schema).parquet(self.path)
+        return table.where(F.col("batch") < batch_id).drop("batch")
+
+    def read(self) -> DataFrame:
+        """The rows of all finished batches. They run in turn, so only the last can be unfinished."""
+        names = filesystem.list_names(self.spark, self.path)
+        started = [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
+        last = max(started, default=0)
+        finished = filesystem.is_committed(self.spark, batch_partition(self.path, last))
+        return self.before(last + 1 if finished else last)
 
 
 def batch_partition(table: str, batch_id: int) -> str:

@@ -33,12 +33,13 @@ def score_stream(
         return version.score(scoring_inputs(rows, spec)).drop(*spec.lag_columns)
 
     schema = scored(small_frame(spark, [], new_rows.schema)).schema
-    table = KeyedTable(spark, child(folder, "predictions"), spec.keys, schema)
-    if table.exists() and not table.read().where(F.col("model_version") != version.number).isEmpty():
+    table = KeyedTable(spark, child(folder, "predictions"), spec.keys, schema, spec.entity)
+    outdated = table.read().where(F.col("model_version") != version.number)
+    if not outdated.isEmpty():
         table.replace(scored(table.read()))
 
     def handle(batch: DataFrame, _: int) -> None:
-        known = rows_of_entities(table.read(), batch, spec)
+        known = rows_of_entities(table.read(covering=batch), batch, spec)
         table.upsert(scored(known.select(*inputs).union(batch.select(*inputs))))
 
     return StreamJob(start_batches(new_rows, folder, handle, interval), table.read)

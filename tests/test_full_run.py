@@ -65,8 +65,9 @@ def test_a_crashed_run_resumes_without_its_documents(spark, unbroken, tmp_path,
 
 def test_a_half_written_table_is_not_finished(unbroken, tmp_path):
     run = copy_of(unbroken, tmp_path)
-    (Path(run.features_path) / "_SUCCESS").unlink()
-    assert list(run.finished_stages()) == ["ingest", "validate", "clean"]
+    for table, n_finished in [(run.features_path, 3), (run.raw_path, 3), (run.clean_path, 0)]:
+        (Path(table) / "_SUCCESS").unlink()
+        assert tuple(run.finished_stages()) == STAGES[:n_finished]
 
 
 def test_an_earlier_runs_tables_do_not_count_for_a_new_one(unbroken, tmp_path):

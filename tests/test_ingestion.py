@@ -60,7 +60,7 @@ def test_error_statuses_fail_even_with_a_readable_body(spark):
 def test_a_mistyped_field_spoils_only_itself(spark):
     records = [
         {"NumericValue": "n/a", "Id": 2**63 - 1, "Comments": 'a\n"é😀"', "Flags": {"Id": 5}},
-        {"Id": 2, "NumericValue": 7, "numericvalue": 1, "TimeDim": 2000},
+        {"Id": 2, "NumericValue": 7, "numericvalue": 1, "TimeDim": 2000.0},
         {"Id": 3, "NumericValue": "NaN", "TimeDim": "2000"},
         "no record",
         {"Id": 5, "NumericValue": 0.1 + 0.2, "TimeDim": [1]},

@@ -91,6 +91,18 @@ def test_keyed_table_replaces_rows_by_key_and_compacts(spark, tmp_path):
     assert rows_of(earlier) == [(None, 2), ("a", None), ("b", 1), ("c", 3)]
 
 
+def test_a_large_keyed_table_reads_only_the_buckets_that_it_needs(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], bucket_by="key", rows_per_bucket=20)
+    table.replace(pairs(spark, (None, 0), *[(str(n), n) for n in range(199)]))
+    table.upsert(pairs(spark, ("7", -7)))
+
+    reopened = KeyedTable(spark, str(tmp_path), ["key"], bucket_by="key")
+    found = dict(rows_of(reopened.read(covering=pairs(spark, (None, 0), ("7", 0), ("8", 0)))))
+    assert (found[None], found["7"], found["8"]) == (0, -7, 8) and len(found) < 100
+    assert rows_of(reopened.read(covering=pairs(spark))) == [("7", -7)]
+    assert reopened.read().count() == 200
+
+
 def test_keyed_table_ignores_unfinished_writes(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.replace(pairs(spark, ("a", 1)))

@@ -55,11 +55,11 @@ def test_an_absent_column_is_the_first_failure(spark):
 
 def test_a_csv_table_is_checked_by_its_numbers(spark, tmp_path):
     path = tmp_path / "panel.csv"
-    path.write_text("year,country_code,target_diabetes,feature_obesity\n2000,A,x,1\n2000.0,A,NA,2\n")
-    checks = validation.check_table(spark, str(path)).checks
-    assert [(c.rule, c.violations) for c in checks if c.violations] == [("missing", 2), ("unique_key", 2)]
-    with pytest.raises(ValidationError, match="unique_key"):
+    path.write_text("year,country_code,target_diabetes,feature_obesity\n2000,A,x,1\n2000.0,A,NA,2")
+    with pytest.raises(ValidationError, match="unique_key") as refusal:
         validation.validate(spark, str(path))
+    failed = [(c.rule, c.violations) for c in refusal.value.report.checks if c.violations]
+    assert failed == [("missing", 2), ("unique_key", 2)]
 
 
 def test_quarantine_keeps_every_row_and_its_accepted_rows_pass(spark, tmp_path):
