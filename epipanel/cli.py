@@ -74,7 +74,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="epipanel", description="Health-indicator panels on Spark")
+    parser = argparse.ArgumentParser(prog="epipanel", description="Indicator panels on Spark")
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
 
     def add(name: str, summary: str, handler: Callable) -> argparse.ArgumentParser:
@@ -83,7 +83,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
         command.set_defaults(handler=handler, study=None)
         if handler is not _run_query:
-            command.add_argument("--study", type=Path, help="JSON file that describes another study")
+            command.add_argument("--study", type=Path, help="JSON description of another study")
         return command
 
     run = add("run", "Run all five stages, from landed feeds to a fitted model.", _run_stages)

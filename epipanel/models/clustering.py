@@ -24,8 +24,8 @@ def trend_profiles(panel: DataFrame, spec: PanelSpec = DIABETES_OBESITY) -> Data
     """Each measure's mean and slope, for the entities that have enough values of both."""
     figures = []
     for feed in spec.feeds:
-        pace = slope(feed.measure, spec.period, spec.min_trend_points)
-        figures += [mean(feed.measure).alias(f"mean{feed.suffix}"), pace.alias(f"slope{feed.suffix}")]
+        level, pace = mean(feed.measure), slope(feed.measure, spec.period, spec.min_trend_points)
+        figures += [level.alias(f"mean{feed.suffix}"), pace.alias(f"slope{feed.suffix}")]
     return series_rows(panel, spec).groupBy(spec.entity).agg(*figures).dropna()
 
 

@@ -67,7 +67,9 @@ def compare_inflation(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     return small_frame(frame.sparkSession, rows, schema)
 
 
-def eliminate_collinear(frame: DataFrame, candidates: Sequence[str], limit: float = 10) -> DataFrame:
+def eliminate_collinear(
+    frame: DataFrame, candidates: Sequence[str], limit: float = 10
+) -> DataFrame:
     """Drop the candidate with the highest uncentred factor until none exceeds ``limit``.
 
     Every step uses the rows that are complete in all candidates. A kept feature has no
@@ -85,7 +87,8 @@ def eliminate_collinear(frame: DataFrame, candidates: Sequence[str], limit: floa
 
 
 def _worst_first(factors: Mapping[str, float | None]) -> list[str]:
-    return sorted(factors, key=lambda name: (-_significant(factors[name] or 0, _RANKING_DIGITS), name))
+    rounded = {name: _significant(factor or 0, _RANKING_DIGITS) for name, factor in factors.items()}
+    return sorted(rounded, key=lambda name: (-rounded[name], name))
 
 
 def _significant(value: float, digits: int) -> float:

@@ -39,7 +39,7 @@ def design_matrix(features: DataFrame, spec: PanelSpec = DIABETES_OBESITY) -> Da
     """A feature table's complete rows, as the scaled predictors and the unscaled target."""
     predictors = [scaled_name(name) for name in spec.predictors]
     if absent := [name for name in predictors if name not in features.columns]:
-        raise ModelError(f"Cannot train without {', '.join(absent)}; is the input constant or empty?")
+        raise ModelError(f"Cannot train without {', '.join(absent)}: constant or empty input")
     return drop_incomplete(features.select(*predictors, spec.target))
 
 

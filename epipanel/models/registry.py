@@ -45,8 +45,8 @@ class ModelVersion:
         """This version's row for the registry, stamped with the current time in UTC."""
         figures = {"intercept": self.model.intercept}
         for name, k in _predictor_lags(spec).items():
-            scale, coefficient = self.scaler.scales[name], self.model.coefficients[scaled_name(name)]
-            figures |= {f"coef_{k}": coefficient, f"mean_{k}": scale.mean, f"std_{k}": scale.std}
+            scale, slope = self.scaler.scales[name], self.model.coefficients[scaled_name(name)]
+            figures |= {f"coef_{k}": slope, f"mean_{k}": scale.mean, f"std_{k}": scale.std}
         schema = ", ".join(["model_version long", *[f"{name} double" for name in figures]])
         now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()).alias("registered_at")
         row = small_frame(spark, [(self.number, *figures.values())], schema)

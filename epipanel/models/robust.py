@@ -58,7 +58,9 @@ def fit_huber(
     return coefficient_table(rows.sparkSession, terms, n_rows=moments.count, loss=loss)
 
 
-def _minimise_huber(rows: DataFrame, moments: Moments, threshold: float) -> tuple[LinearModel, float]:
+def _minimise_huber(
+    rows: DataFrame, moments: Moments, threshold: float
+) -> tuple[LinearModel, float]:
     """Damped Newton steps from the least-squares fit, one aggregate each; five is typical.
 
     At full damping a step is one of reweighted least squares, which cannot raise the loss. The
@@ -79,7 +81,8 @@ def _minimise_huber(rows: DataFrame, moments: Moments, threshold: float) -> tupl
             betas = position[1:] @ axes
             coefficients = dict(zip(predictors, betas.tolist()))
             return LinearModel(target, float(position[0] - centre @ betas), coefficients), here.loss
-        step = np.linalg.solve(here.inlier_curvature + damping * here.outlier_curvature, here.descent)
+        curvature = here.inlier_curvature + damping * here.outlier_curvature
+        step = np.linalg.solve(curvature, here.descent)
         there = _measure(design, position + step, threshold)
         if there.loss <= here.loss * (1 + 1e-12) or damping == 1:
             position, here, damping = position + step, there, max(damping / 4, 1e-12)

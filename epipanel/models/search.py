@@ -36,12 +36,14 @@ def search_ridge(
     goes to the larger penalty. There are no rows unless both sets have some.
     """
     columns = model_columns(spec)
-    halves = rows.groupBy(F.col(spec.period) < first_held_out).agg(moment_summary(columns))
-    sets = {trains: Moments.from_summary(columns, summary) for trains, summary in halves.collect()}
+    role = F.when(F.col(spec.period) < first_held_out, "train").otherwise("valid")
+    halves = rows.groupBy(role).agg(moment_summary(columns)).collect()
+    sets = {name: Moments.from_summary(columns, summary) for name, summary in halves}
 
     results = []
     if len(sets) == 2:
-        train, valid = (sets[key].standardize(spec.predictors, by=sets[True]) for key in (True, False))
+        train = sets["train"].standardize(spec.predictors, by=sets["train"])
+        valid = sets["valid"].standardize(spec.predictors, by=sets["train"])
         models = {p: fit_linear(train, spec.predictors, spec.target, ridge=p) for p in penalties}
         errors = {p: model.evaluate(valid).rmse for p, model in models.items()}
         best = min(penalties, key=lambda p: (round(errors[p], RANKING_DECIMALS), -p))
@@ -81,7 +83,9 @@ def search_lag_depth(rows: DataFrame, spec: PanelSpec = DIABETES_OBESITY) -> Dat
 
 
 def lasso_path(
-    rows: DataFrame, spec: PanelSpec = DIABETES_OBESITY, penalties: Sequence[float] = LASSO_PENALTIES
+    rows: DataFrame,
+    spec: PanelSpec = DIABETES_OBESITY,
+    penalties: Sequence[float] = LASSO_PENALTIES,
 ) -> DataFrame:
     """For each penalty, the fit on z-scored predictors that minimises the lasso ``objective``.
 
@@ -114,8 +118,8 @@ def _solve_lasso(gram: np.ndarray, cross: np.ndarray, penalty: float) -> np.ndar
     betas, signs = np.zeros(size), np.zeros(size)
     for _ in range(100 * size):
         active = np.flatnonzero(signs)
-        goal = np.zeros(size)
-        goal[active] = np.linalg.solve(gram[np.ix_(active, active)], (cross - penalty * signs)[active])
+        goal, shrunk = np.zeros(size), cross - penalty * signs
+        goal[active] = np.linalg.solve(gram[np.ix_(active, active)], shrunk[active])
         crossing = np.flatnonzero(goal * signs < 0)
         if len(crossing):
             # Walk towards the goal until the first coefficient reaches zero, and drop that one.

@@ -85,7 +85,8 @@ def region_code_mismatches(raw: DataFrame, spec: PanelSpec = DIABETES_OBESITY) -
 
 def coerce_numbers(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     """Make those of ``names`` that exist doubles, with NaN and junk as null."""
-    return frame.withColumns({name: as_number(frame, name) for name in names if name in frame.columns})
+    present = [name for name in names if name in frame.columns]
+    return frame.withColumns({name: as_number(frame, name) for name in present})
 
 
 def coerce_period(frame: DataFrame, spec: PanelSpec = DIABETES_OBESITY) -> DataFrame:

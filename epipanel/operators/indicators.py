@@ -191,7 +191,7 @@ def wide_panel(
 
 
 def top_entities(cells: DataFrame, spec: PanelSpec = DIABETES_OBESITY, k: int = 10) -> DataFrame:
-    """For each indicator, the ``k`` entities with the highest ``mean`` and the highest ``slope``."""
+    """Per indicator, the ``k`` entities with the highest ``mean`` and the highest ``slope``."""
     rankings = ["indicator_code", "ranking"]
     scores = (
         cells.groupBy("indicator_code", spec.entity)

@@ -84,7 +84,9 @@ def feed_side(
 
 
 def join_observations(
-    observations: DataFrame, spec: PanelSpec = DIABETES_OBESITY, join: Join = join_splitting_hot_keys
+    observations: DataFrame,
+    spec: PanelSpec = DIABETES_OBESITY,
+    join: Join = join_splitting_hot_keys,
 ) -> DataFrame:
     """Every pair of a target and a feature record that agree in the ``join_keys``.
 

@@ -36,7 +36,7 @@ def add_feature_lags(panel: DataFrame, spec: PanelSpec = DIABETES_OBESITY) -> Da
 
 
 def calendar_lags(panel: DataFrame, spec: PanelSpec = DIABETES_OBESITY) -> DataFrame:
-    """The feature exactly so many periods earlier; ``differs`` marks where a row lag does not agree."""
+    """The feature exactly so many periods earlier; ``differs`` marks where a row lag disagrees."""
     window, period = _in_order(spec), F.col(spec.period)
 
     def periods_back(distance: int) -> Column:

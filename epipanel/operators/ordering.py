@@ -1,4 +1,4 @@
-"""Picking and numbering rows in order, in ways that never gather a table or a hot key in one task."""
+"""Picking and numbering rows in order, without gathering a table or a hot key in one task."""
 
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
@@ -42,10 +42,11 @@ def keep_latest(
     Unlike a window, this thins a hot key to one row per task before the shuffle. Null keys are
     equal.
     """
-    others = [name for name in frame.columns if name not in keys]
+    others = [quoted(name) for name in frame.columns if name not in keys]
     # Spark sorts to aggregate structs. Led by a hash, that sort seldom has to compare the keys.
     groups = frame.withColumn("_order", order).groupBy(key_hash(keys), *keys)
-    latest = groups.agg(F.max_by(F.struct(*others), "_order").alias("_row"), F.count("*").alias("_n"))
+    row = F.max_by(F.struct(*others), "_order").alias("_row")
+    latest = groups.agg(row, F.count("*").alias("_n"))
     count = [F.col("_n").alias(count_as)] if count_as else []
     return latest.select(*[x if x in keys else f"_row.{quoted(x)}" for x in frame.columns], *count)
 
@@ -76,7 +77,8 @@ def number_within_keys(
         return _number(frame, keys, order)
 
     is_hot = key_hash(keys).isin(list(hot))
-    ranges = frame.where(is_hot).repartitionByRange(min(sum(hot.values()), MAX_SLICES), *keys, *order)
+    n_ranges = min(sum(hot.values()), MAX_SLICES)
+    ranges = frame.where(is_hot).repartitionByRange(n_ranges, *keys, *order)
     ranges = pin_partitions(ranges).withColumn("_range", F.spark_partition_id())
     pieces = [*keys, "_range"]
 

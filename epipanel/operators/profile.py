@@ -43,8 +43,9 @@ def preview(frame: DataFrame, order: Sequence[str], n_rows: int = 10) -> DataFra
 def value_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each of ``columns``, the number of values that are neither null nor NaN, in one scan."""
     names = [quoted(name) for name in columns]
-    counts = without_nan(frame).selectExpr(*[f"count({x}) AS {x}" for x in names], "count(*) AS _rows")
-    long = counts.unpivot("_rows", names, "column_name", "n_values")
+    counts = [f"count({name}) AS {name}" for name in names]
+    wide = without_nan(frame).selectExpr(*counts, "count(*) AS _rows")
+    long = wide.unpivot("_rows", names, "column_name", "n_values")
     return long.select("column_name", "n_values", F.col("_rows").alias("n_rows"))
 
 

@@ -76,9 +76,10 @@ def revision_sizes(
 
     Figures that they supplied for the first time or withdrew are counted apart.
     """
-    winners = winning_updates(updates, spec).select(*spec.keys, F.struct(*spec.measures).alias("new"))
+    revised = F.struct(*spec.measures).alias("revised")
+    winners = winning_updates(updates, spec).select(*spec.keys, revised)
     figures = [
-        F.struct(F.col(name).alias("old"), F.col("new")[name].alias("new")).alias(name)
+        F.struct(F.col(name).alias("old"), F.col("revised")[name].alias("new")).alias(name)
         for name in spec.measures
     ]
     old, new = F.col("figure.old"), F.col("figure.new")

@@ -31,7 +31,8 @@ def entity_trends(panel: DataFrame, spec: PanelSpec = DIABETES_OBESITY) -> DataF
 
 def highest_means(panel: DataFrame, spec: PanelSpec = DIABETES_OBESITY, k: int = 10) -> DataFrame:
     """The ``k`` entities with the highest mean target, which is rounded after ranking."""
-    ranked = top(entity_trends(panel, spec), highest_first("mean_target", spec.entity), k, "mean_rank")
+    order = highest_first("mean_target", spec.entity)
+    ranked = top(entity_trends(panel, spec), order, k, "mean_rank")
     rounded = round_half_even(F.col("mean_target"), 2).alias("mean_target")
     return ranked.select("mean_rank", spec.entity, rounded)
 
@@ -76,7 +77,8 @@ def regional_means(panel: DataFrame, spec: PanelSpec = DIABETES_OBESITY) -> Data
         f"mean{feed.suffix}": F.try_divide(F.sum(f"sum_{feed.measure}"), F.sum(f"n_{feed.measure}"))
         for feed in spec.feeds
     }
-    levels = sums.groupingSets([[spec.region, spec.period], [spec.period]], spec.region, spec.period)
+    by_region = [spec.region, spec.period]
+    levels = sums.groupingSets([by_region, [spec.period]], *by_region)
     return levels.agg(
         F.when(F.grouping(spec.region) == 1, "world").otherwise("region").alias("level"),
         F.sum("n_countries").alias("n_countries"),

@@ -30,7 +30,7 @@ def clean_passed_fetches(
     clean_path: str,
     spec: PanelSpec = DIABETES_OBESITY,
 ) -> WrittenTable:
-    """``clean`` the fetches that passed, taking each entity and period from the latest that has it."""
+    """``clean`` the fetches that passed; where several hold a key, the latest fetch wins."""
     raw = passed_fetches(read_parquet(spark, raw_path), read_parquet(spark, verdicts_path))
     _report_input(raw, spec)
     current = keep_latest(clean_panel(raw, spec), spec.keys, F.col("fetch_id"))
@@ -42,4 +42,4 @@ def _report_input(raw: DataFrame, spec: PanelSpec) -> None:
     n_rows, n_doubtful = raw.agg(F.count("*"), F.count_if(doubtful)).first()
     log.info("Cleaning %d rows and %d columns", n_rows, len(raw.columns))
     if n_doubtful:
-        log.warning("%d rows have region codes that differ between the feeds or are null", n_doubtful)
+        log.warning("%d rows have region codes that differ or are null", n_doubtful)

@@ -95,8 +95,9 @@ def sort_core(
     The files, taken in name order, continue each other.
     """
     clean = read_parquet(spark, clean_path)
+    undated = _set_undated_aside(clean, sorted_path, spec)
     numbered = number_rows(select_core(clean, spec), panel_order(spec), "row_no")
-    return SplitTables(write_table(numbered, sorted_path), _set_undated_aside(clean, sorted_path, spec))
+    return SplitTables(write_table(numbered, sorted_path), undated)
 
 
 def widen(
@@ -108,7 +109,8 @@ def widen(
     spec: PanelSpec = DIABETES_OBESITY,
 ) -> WrittenTable:
     """Write a panel with one column for each of the catalog's ``labels``."""
-    observations, catalog = read_parquet(spark, observations_path), read_parquet(spark, catalog_path)
+    observations = read_parquet(spark, observations_path)
+    catalog = read_parquet(spark, catalog_path)
     return write_table(wide_panel(observations, catalog, labels, spec), panel_path)
 
 

@@ -49,8 +49,9 @@ def ingest(
     with cached(parse_feeds(documents, spec)) as parsed:
         feeds = feed_completeness(parsed, spec)
         if strict and (gap := feeds.where(F.col("status") != "ok").first()):
-            raise IncompleteFetchError(f"Fetch {gap.fetch_id}: {gap.indicator_code} is {gap.status}")
-        report = write_table(feeds, completeness_path(raw_path), complete=F.count_if("fetch_complete"))
+            raise IncompleteFetchError(f"Fetch {gap.fetch_id}: {gap.indicator_code} {gap.status}")
+        complete = F.count_if("fetch_complete")
+        report = write_table(feeds, completeness_path(raw_path), complete=complete)
         raw = write_table(join_fetches(parsed, spec), raw_path)
 
     n_complete = report.observed["complete"] // len(spec.feeds)
@@ -65,7 +66,8 @@ def extract_records(
 ) -> SplitTables:
     """Write every record of every usable document, and list the other documents with the reason."""
     with cached(parse_documents(read_documents(spark, documents_path, layout))) as parsed:
-        records = flatten_records(parsed).select("document_id", "record_no", "fetch_id", *ALL_FIELDS)
+        columns = ["document_id", "record_no", "fetch_id", *ALL_FIELDS]
+        records = flatten_records(parsed).select(*columns)
         unusable = parsed.where(F.col("status") != "ok").select(
             "document_id", "fetch_id", "indicator_code", F.col("status").alias("reason")
         )

@@ -25,6 +25,10 @@ log = logging.getLogger(__name__)
 
 MODEL_TYPE = "LinearRegression"
 
+_METRICS_SCHEMA = (
+    "model_type string, model_version long, features string, n_rows long, rmse double, r2 double"
+)
+
 
 @dataclass(frozen=True)
 class TrainingRun:
@@ -52,16 +56,14 @@ def train(
     run_id = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
     partition = f"run_id={run_id}"
 
-    write_table(coefficient_table(spark, model.terms), child(models_path, "coefficients", partition))
+    coefficients = coefficient_table(spark, model.terms)
+    write_table(coefficients, child(models_path, "coefficients", partition))
     version = None
     if is_committed(spark, scaler_path(features_path)):
         scaler = Scaler.load(spark, scaler_path(features_path))
         version = _register(spark, model, scaler, versions_path(models_path), spec)
-    metrics = small_frame(
-        spark,
-        [(MODEL_TYPE, version, features_path, fit.n_rows, fit.rmse, fit.r2)],
-        "model_type string, model_version long, features string, n_rows long, rmse double, r2 double",
-    )
+    record = (MODEL_TYPE, version, features_path, fit.n_rows, fit.rmse, fit.r2)
+    metrics = small_frame(spark, [record], _METRICS_SCHEMA)
     write_table(metrics, child(models_path, "metrics", partition))
     log.info("Run %s: rmse %.4f and r2 %.4f on %d rows", run_id, fit.rmse, fit.r2, fit.n_rows)
     return TrainingRun(run_id, model, fit, version)
@@ -92,7 +94,8 @@ def challenge(
             return write_table(rows.withColumns(blanks).select(*columns).limit(0), predictions_path)
         baseline = fit_linear(moments, spec.predictors, spec.target)
         model = fit_challenger(rows.where(~held_out), baseline, spec)
-        predictions = write_table(model.transform(rows.where(held_out)).select(*columns), predictions_path)
+        predicted = model.transform(rows.where(held_out)).select(*columns)
+        predictions = write_table(predicted, predictions_path)
     model.write().overwrite().save(child(output_path, "model"))
 
     guesses = [F.col(column).alias(name) for name, column in outputs.items()]

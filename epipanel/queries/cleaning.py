@@ -26,7 +26,8 @@ def raw_with_one_region_code(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_display_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's display text read as a number, or null where it is more than that."""
-    return cleaning.coerce_numbers(load(spark, data_dir, "observations").select("Id", "Value"), ["Value"])
+    texts = load(spark, data_dir, "observations").select("Id", "Value")
+    return cleaning.coerce_numbers(texts, ["Value"])
 
 
 def numeric_year_labels(spark: SparkSession, data_dir: str) -> DataFrame:

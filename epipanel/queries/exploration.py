@@ -17,7 +17,9 @@ from epipanel.spec import DIABETES_OBESITY as STUDY
 def preview_raw_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table's size and first ten rows; no rows if the table does not exist yet."""
     shown = preview_table(spark, table_path(data_dir, "raw_panel"))
-    return small_frame(spark, [], "row_no int, n_rows long, n_columns int") if shown is None else shown
+    if shown is None:
+        return small_frame(spark, [], "row_no int, n_rows long, n_columns int")
+    return shown
 
 
 def raw_table_shape(spark: SparkSession, data_dir: str) -> DataFrame:

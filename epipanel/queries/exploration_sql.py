@@ -18,7 +18,8 @@ FROM raw_panel
 """
 
 PREVIEW_RAW_PANEL = f"""
-SELECT row_number() OVER (ORDER BY country_code, year, Id_diabetes, Id_obesity)::INTEGER AS row_no, *
+SELECT row_number() OVER (ORDER BY country_code, year, Id_diabetes, Id_obesity)::INTEGER AS row_no,
+    *
 FROM ({RAW_TABLE_SHAPE}), raw_panel QUALIFY row_no <= 10
 """
 
@@ -76,13 +77,15 @@ FROM ({CORE_PANEL}) WHERE country_code IS NOT NULL GROUP BY country_code
 """
 
 HIGHEST_COUNTRIES = f"""
-SELECT row_number() OVER (ORDER BY round(t.mean_target, 9) DESC, country_code)::INTEGER AS mean_rank,
+SELECT
+    row_number() OVER (ORDER BY round(t.mean_target, 9) DESC, country_code)::INTEGER AS mean_rank,
     country_code, {rounded("t.mean_target", 2)} AS mean_target
 FROM ({COUNTRY_TRENDS}) t QUALIFY mean_rank <= 10
 """
 
 FASTEST_RISING_COUNTRIES = f"""
-SELECT row_number() OVER (ORDER BY round(t.slope, 9) DESC, country_code)::INTEGER AS slope_rank,
+SELECT
+    row_number() OVER (ORDER BY round(t.slope, 9) DESC, country_code)::INTEGER AS slope_rank,
     country_code, n_targets AS n_years, {rounded("t.slope", 4)} AS slope
 FROM ({COUNTRY_TRENDS}) t WHERE n_targets >= 5 QUALIFY slope_rank <= 10
 """
@@ -101,12 +104,12 @@ SELECT '{name}' AS section, {item}::VARCHAR AS item, unnest({[*metrics, *renamed
 FROM ({summary})"""
 
 
+_MISSING_FEATURES = _missing_values(f"({BUILD_FEATURES})")
+
 EDA_REPORT = " UNION ALL ".join(
     [
         _section("coverage", PANEL_COVERAGE, "'all'", "countries", "first_year", "last_year"),
-        _section(
-            "missing", _missing_values(f"({BUILD_FEATURES})"), "column_name", "percent", count="n_missing"
-        ),
+        _section("missing", _MISSING_FEATURES, "column_name", "percent", count="n_missing"),
         _section(
             "describe",
             DESCRIBE_MEASURES,
@@ -117,7 +120,9 @@ EDA_REPORT = " UNION ALL ".join(
             max="max_value",
         ),
         _section("correlation", LAG_CORRELATION, "column_name", "r"),
-        _section("top_mean", HIGHEST_COUNTRIES, "country_code", rank="mean_rank", mean="mean_target"),
+        _section(
+            "top_mean", HIGHEST_COUNTRIES, "country_code", rank="mean_rank", mean="mean_target"
+        ),
         _section("trend", FIVE_YEARLY_MEANS, "year", "target_diabetes", "feature_obesity"),
         _section("rising", FASTEST_RISING_COUNTRIES, "country_code", "slope", rank="slope_rank"),
     ]

@@ -50,7 +50,8 @@ FROM (SELECT unnest({SCALED}) AS column_name, unnest([{", ".join(SCALED)}]) AS v
 GROUP BY column_name HAVING min(value) < max(value)
 """
 
-_YEARS_BACK = "LEFT JOIN series b{0} ON b{0}.country_code = r.country_code AND b{0}.year = r.year - {0}"
+_YEARS_BACK = """
+LEFT JOIN series b{0} ON b{0}.country_code = r.country_code AND b{0}.year = r.year - {0}"""
 
 CALENDAR_LAGS = f"""
 WITH {_SERIES}, {lagged("series")}
@@ -63,7 +64,9 @@ FROM lagged r {each(_YEARS_BACK, [1, 2, 3], " ")}
 _EVERY_YEAR = f"""{_SERIES},
 every_year AS (
     SELECT country_code, year, target_diabetes, feature_obesity, series.year IS NULL AS row_added
-    FROM (SELECT country_code, unnest(range(min(year), max(year) + 1)) AS year FROM series GROUP BY 1)
+    FROM (
+        SELECT country_code, unnest(range(min(year), max(year) + 1)) AS year
+        FROM series GROUP BY country_code)
     LEFT JOIN series USING (country_code, year))"""
 
 PANEL_GAPS = f"""

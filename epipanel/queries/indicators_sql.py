@@ -81,7 +81,8 @@ FROM cells a JOIN cells b USING (country_code, year)
 WHERE a.indicator_code < b.indicator_code GROUP BY 1, 2
 """
 
-_WITHIN = "if(min({0}) OVER country < max({0}) OVER country, {0} - avg({0}) OVER country, 0) AS d{0}"
+_WITHIN = """
+        if(min({0}) OVER country < max({0}) OVER country, {0} - avg({0}) OVER country, 0) AS d{0}"""
 
 LAGGED_PREDICTOR_SCREEN = f"""
 WITH {_CELLS},

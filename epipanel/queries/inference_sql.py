@@ -50,7 +50,8 @@ ranked AS (
     SELECT value, count(*) OVER (ORDER BY value) AS reach, count(*) OVER () AS size
     FROM sides WHERE NOT is_new),
 edges AS (
-    SELECT bin, (SELECT min(value) FROM ranked WHERE bin < 10 AND 10 * reach >= bin * size) AS upper_edge
+    SELECT bin,
+        (SELECT min(value) FROM ranked WHERE bin < 10 AND 10 * reach >= bin * size) AS upper_edge
     FROM range(1, 11) bins(bin)),
 binned AS (
     SELECT is_new, (SELECT 1 + count(*) FROM edges WHERE upper_edge < value) AS bin FROM sides),

@@ -20,7 +20,8 @@ def ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every usable feed document, typed and numbered."""
     documents = table_path(data_dir, "feed_documents")
-    return ingestion.extract_records(spark, documents, scratch_path(spark, "records")).accepted.frame
+    tables = ingestion.extract_records(spark, documents, scratch_path(spark, "records"))
+    return tables.accepted.frame
 
 
 def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ SCAN_FEED_RECORDS = f"WITH {RECORDS} SELECT * EXCLUDE (indicator_code) FROM reco
 FEED_COMPLETENESS = f"""
 WITH {DOCUMENTS},
 expected AS (
-    SELECT DISTINCT fetch_id, unnest(['NCD_GLUC_04', 'NCD_BMI_30A']) AS indicator_code FROM documents)
+    SELECT DISTINCT fetch_id, unnest(['NCD_GLUC_04', 'NCD_BMI_30A']) AS indicator_code
+    FROM documents)
 SELECT fetch_id, indicator_code, coalesce(d.status, 'absent') AS status, n_records,
     bool_and(d.status IS NOT DISTINCT FROM 'ok') OVER (PARTITION BY fetch_id) AS fetch_complete
 FROM expected LEFT JOIN documents d USING (fetch_id, indicator_code)
@@ -25,11 +26,13 @@ EXPORT_ROWS = rf"""tabulated AS (
     SELECT file_id, file_name, [
         [if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field)
             FOR field IN regexp_extract_all(',' || line, ',((?:"[^"]*"|[^",])*)', 1)]
-        FOR line IN regexp_extract_all(content, '(?:"[^"]*"|[^"\r\n])+') IF trim(line) <> ''] AS lines
+        FOR line IN regexp_extract_all(content, '(?:"[^"]*"|[^"\r\n])+') IF trim(line) <> ''
+    ] AS lines
     FROM csv_exports),
 files AS (
     SELECT file_id, lines, CASE WHEN file_name NOT LIKE '%.csv' THEN 'unsupported_format'
-        WHEN NOT coalesce(list_has_all(lines[1], {_CORE}), false) THEN 'missing_column' END AS refusal
+        WHEN NOT coalesce(list_has_all(lines[1], {_CORE}), false) THEN 'missing_column'
+        END AS refusal
     FROM tabulated),
 cells AS (
     SELECT file_id, {each(_CELL, _CORE)}

@@ -21,8 +21,9 @@ DEEP_STUDY = STUDY.with_lag_depth(5)
 
 def train_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's coefficients on the scaled predictors, with its fit on the training rows."""
-    built = build_features(spark, table_path(data_dir, "clean_panel"), scratch_path(spark, "features"))
-    run = train(spark, built.features.path, scratch_path(spark, "models"))
+    features = scratch_path(spark, "features")
+    build_features(spark, table_path(data_dir, "clean_panel"), features)
+    run = train(spark, features, scratch_path(spark, "models"))
     fit = run.fit
     return coefficient_table(spark, run.model.terms, n_rows=fit.n_rows, rmse=fit.rmse, r2=fit.r2)
 
@@ -39,7 +40,8 @@ def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_error_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's errors in each region and decade."""
-    return baseline.errors_by_region(baseline.with_fitted_values(_rows(spark, data_dir, STUDY.region)))
+    fitted = baseline.with_fitted_values(_rows(spark, data_dir, STUDY.region))
+    return baseline.errors_by_region(fitted)
 
 
 def vif_report(spark: SparkSession, data_dir: str) -> DataFrame:

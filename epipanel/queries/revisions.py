@@ -22,7 +22,8 @@ def refresh_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every panel row, with the time in which it was valid."""
-    return maintenance.write_history(spark, *_inputs(data_dir), scratch_path(spark, "history")).frame
+    output = scratch_path(spark, "history")
+    return maintenance.write_history(spark, *_inputs(data_dir), output).frame
 
 
 def rejected_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ SELECT {_CORE}, row_number() OVER in_turn AS version_no, update_id, valid_from,
     lead(valid_from) OVER in_turn AS valid_to, lead(update_id) OVER in_turn IS NULL AS is_current
 FROM versions
 WINDOW in_turn AS (
-    PARTITION BY country_code, year ORDER BY update_id IS NOT NULL, valid_from NULLS FIRST, update_id)
+    PARTITION BY country_code, year
+    ORDER BY update_id IS NOT NULL, valid_from NULLS FIRST, update_id)
 """
 
 REJECTED_UPDATES = f"""

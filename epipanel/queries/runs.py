@@ -10,7 +10,8 @@ from epipanel.sources.scratch import scratch_path
 
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of each stage of an unbroken run."""
-    return FullRun(spark, table_path(data_dir, "feed_documents"), scratch_path(spark, "run")).start()
+    documents, folder = table_path(data_dir, "feed_documents"), scratch_path(spark, "run")
+    return FullRun(spark, documents, folder).start()
 
 
 def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:

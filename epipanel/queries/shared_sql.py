@@ -42,11 +42,12 @@ PANEL = f"""panel AS (
         {MEASURES}, {numbers("Low_diabetes", "High_diabetes", "Low_obesity", "High_obesity")})
     FROM clean_panel)"""
 
+_LAG = "if(country_code IS NULL, NULL, lag(feature_obesity, {0}) OVER series) AS obesity_lag_{0}y"
+
 
 def lagged(source: str = "panel", name: str = "lagged", depth: int = 3) -> str:
-    lag = "if(country_code IS NULL, NULL, lag(feature_obesity, {0}) OVER series) AS obesity_lag_{0}y"
     return f"""{name} AS (
-    SELECT *, {each(lag, range(1, depth + 1))}
+    SELECT *, {each(_LAG, range(1, depth + 1))}
     FROM {source} WHERE year IS NOT NULL
     WINDOW series AS (PARTITION BY country_code ORDER BY year))"""
 
@@ -106,7 +107,8 @@ PREDICTOR_LIST = f"[{', '.join(PREDICTORS)}]"
 PREDICTION = f"intercept + list_dot_product({PREDICTOR_LIST}, betas)"
 
 FITTED = f"""{PANEL}, {lagged()}, {TRAINING},
-samples AS (SELECT 0 AS fold, 1 AS weight, {PREDICTOR_LIST} AS x, target_diabetes AS y FROM training),
+samples AS (
+    SELECT 0 AS fold, 1 AS weight, {PREDICTOR_LIST} AS x, target_diabetes AS y FROM training),
 {LEAST_SQUARES},
 fitted AS (
     SELECT training.*, {PREDICTION} AS prediction, prediction - target_diabetes AS miss
@@ -160,7 +162,8 @@ def _record_field(name: str, sql_type: str) -> str:
 
 
 DOCUMENTS = """documents AS (
-    SELECT document_id, fetch_id, indicator_code, listed, json_array_length(listed)::BIGINT AS n_records,
+    SELECT document_id, fetch_id, indicator_code, listed,
+        json_array_length(listed)::BIGINT AS n_records,
         CASE WHEN NOT answered THEN 'failed' WHEN listed IS NULL THEN 'malformed'
             WHEN n_records = 0 THEN 'empty' ELSE 'ok' END AS status
     FROM (
@@ -218,8 +221,10 @@ def judged(source: str, unit: str) -> str:
         GROUP BY {unit}))"""
 
 
+_UNLESS_REFUSED = "if(refusal IS NULL, coalesce({0}, 0), NULL) AS {0}"
+
 VERDICT = f"""coalesce(refusal, broken, 'passed') AS verdict,
-    {each("if(refusal IS NULL, coalesce({0}, 0), NULL) AS {0}", ["n_rows", "n_missing", "violations"])}"""
+    {each(_UNLESS_REFUSED, ["n_rows", "n_missing", "violations"])}"""
 
 FETCHES = f"""{RECORDS}, {joined("records", "indicator_code", ["fetch_id"])},
 {judged("joined", "fetch_id")},
@@ -230,7 +235,8 @@ fetches AS (
     FROM documents GROUP BY fetch_id),
 verdicts AS (SELECT fetch_id, {VERDICT} FROM fetches LEFT JOIN judged USING (fetch_id)),
 passed AS (
-    SELECT * FROM joined WHERE fetch_id IN (SELECT fetch_id FROM verdicts WHERE verdict = 'passed'))"""
+    SELECT * FROM joined
+    WHERE fetch_id IN (SELECT fetch_id FROM verdicts WHERE verdict = 'passed'))"""
 
 CLEAN_COLUMNS = f"""country_code, year, ParentLocation,
     ParentLocationCode_diabetes AS ParentLocationCode, {MEASURES},

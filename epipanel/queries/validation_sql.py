@@ -10,10 +10,8 @@ _RAW = f"""raw AS (
         count(*) OVER (PARTITION BY country_code, year) AS key_rows
     FROM raw_panel)"""
 
-_REQUIRED = each(
-    "('required', '{0}', (SELECT 1 - count(*) FROM (DESCRIBE raw_panel) WHERE column_name = '{0}'))",
-    _CORE,
-)
+_ABSENT = "(SELECT 1 - count(*) FROM (DESCRIBE raw_panel) WHERE column_name = '{0}')"
+_REQUIRED = each("('required', '{0}', " + _ABSENT + ")", _CORE)
 _MISSING = each("('missing', '{0}', (SELECT count(*) FROM raw WHERE {0} IS NULL))", _CORE)
 _PERCENT_RANGE = each(
     "('percent_range', '{0}', (SELECT count(*) FROM raw WHERE {0} < 0 OR {0} > 100))", _CORE[2:]
@@ -28,11 +26,12 @@ WITH {_RAW},
 listed AS (
     SELECT [{", ".join(checks)}]::STRUCT(rule VARCHAR, column_name VARCHAR, violations BIGINT)[]
         AS entries),
-checks AS (SELECT unnest(entries, recursive := true), generate_subscripts(entries, 1) AS turn FROM listed)
+checks AS (
+    SELECT unnest(entries, recursive := true), generate_subscripts(entries, 1) AS turn FROM listed)
 SELECT rule, column_name, if(rule = 'missing', 'warning', 'fatal') AS severity, violations,
     violations = 0 AS passed,
-    turn IS NOT DISTINCT FROM (SELECT min(turn) FROM checks WHERE rule <> 'missing' AND violations > 0)
-        AS stops_run
+    turn IS NOT DISTINCT FROM (
+        SELECT min(turn) FROM checks WHERE rule <> 'missing' AND violations > 0) AS stops_run
 FROM checks
 """
 

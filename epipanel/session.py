@@ -1,13 +1,15 @@
-"""A Spark session for the command line. Library functions take whichever session they are given."""
+"""Spark sessions. The library takes whichever session it is given, and leaves it as it was."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Recording the Python line behind every column expression triples the time to build a plan.
+    # Recording the Python line behind every column expression makes building a plan much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -18,3 +20,21 @@ def build_session(
     """The active session or a new one. Without ``master``, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("epipanel").config(map=_SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this machine's one JVM."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, apply those of ``settings`` that the user has left unset."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -42,15 +42,16 @@ def export_cells(exports: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``columns``, and otherwise null.
     """
     is_csv = F.col("file_name").endswith(".csv")
-    split = exports.select(
-        "file_id", is_csv.alias("is_csv"), csv_records(F.when(is_csv, F.col("content"))).alias("lines")
-    ).withColumn("header", csv_fields(F.get("lines", 0)))
-
     places = F.array(*[F.array_position("header", name).cast("int") for name in columns])
-    refusal = F.when(~F.col("is_csv"), "unsupported_format").when(
+    refusal = F.when(~is_csv, "unsupported_format").when(
         F.col("header").isNull() | F.array_contains("places", 0), "missing_column"
     )
-    located = split.withColumn("places", places).withColumn("refusal", refusal)
+    located = (
+        exports.withColumn("lines", csv_records(F.when(is_csv, F.col("content"))))
+        .withColumn("header", csv_fields(F.get("lines", 0)))
+        .withColumn("places", places)
+        .withColumn("refusal", refusal)
+    )
 
     data_lines = F.when(F.col("refusal").isNull(), F.slice("lines", 2, F.array_size("lines")))
     rows = located.select("file_id", "refusal", "places", F.explode_outer(data_lines).alias("line"))

@@ -3,7 +3,6 @@
 Everything durable goes below the shared folder that the cluster names in ``spark.checkpoint.dir``.
 """
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,9 +10,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from epipanel.session import default_settings, is_local
 from epipanel.sources.filesystem import child
 from epipanel.sources.tables import WrittenTable, write_table
 
+# Otherwise a cached frame keeps one partition per shuffle partition, however small they are.
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
@@ -21,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="epipanel-"))
     return context.getCheckpointDir()
@@ -48,7 +51,8 @@ def pin_partitions(frame: DataFrame) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the actions inside the block. Lost blocks are recomputed."""
-    frame.persist()
+    with default_settings(frame.sparkSession, _ADAPTIVE_CACHE):
+        frame.persist()
     try:
         yield frame
     finally:

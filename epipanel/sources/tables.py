@@ -100,7 +100,9 @@ def set_aside(frame: DataFrame, path: str, what: str) -> WrittenTable:
     return table
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A frame of a few computed rows, such as coefficients, that is written as one file.
 
     Handing them over as Arrow makes a local relation, which Spark reads without Python workers.

@@ -1,8 +1,7 @@
 """What the streaming jobs share: the source, the start, and a sink that survives replays."""
 
 import re
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from epipanel.session import default_settings, is_local
 from epipanel.sources import filesystem
 from epipanel.sources.tables import WrittenTable, require_path, small_frame, write_table
 
@@ -73,7 +73,12 @@ def start_batches(
         .foreachBatch(handle)
         .trigger(**trigger)
     )
-    with _defaults(stream.sparkSession, _OFF_HEAP_STATE):
+    spark, settings = stream.sparkSession, dict(_OFF_HEAP_STATE)
+    if is_local(spark):
+        # State partitions are never coalesced, and one machine needs no more than it has cores.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    # The query copies the session's settings as it starts.
+    with default_settings(spark, settings):
         return writer.start()
 
 
@@ -115,7 +120,7 @@ class BatchTable:
         return table.where(F.col("batch") < batch_id).drop("batch")
 
     def read(self) -> DataFrame:
-        """The rows of all finished batches. They run in turn, so only the last can be unfinished."""
+        """The rows of all finished batches. They run in turn, so only the last may be open."""
         names = filesystem.list_names(self.spark, self.path)
         started = [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
         last = max(started, default=0)
@@ -125,16 +130,3 @@ class BatchTable:
 
 def batch_partition(table: str, batch_id: int) -> str:
     return filesystem.child(table, f"batch={batch_id}")
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the ``settings`` that the user has left unset. A query copies them as it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -57,7 +57,7 @@ def core(spark: SparkSession, rows=HAND_PANEL) -> DataFrame:
 
 
 def random_panel(n_countries: int = 40, seed: int = 0, curve: float = 0.0) -> list[tuple]:
-    """Rows of ``PANEL_SCHEMA`` with gaps, outliers, missing values, null keys and swapped bounds."""
+    """Rows of ``PANEL_SCHEMA`` with gaps, outliers, missing values, null keys and bad bounds."""
     random = np.random.default_rng(seed)
     rows = [
         (None, 2001, 4.0, 9.0, "North", 3.0, 5.0),
@@ -69,10 +69,12 @@ def random_panel(n_countries: int = 40, seed: int = 0, curve: float = 0.0) -> li
         first = int(random.integers(1975, 2012))
         for year in range(first, int(random.integers(first + 4, 2026))):
             obesity = level + pace * (year - first) + random.normal(0, 0.6)
-            diabetes = 4 + offset + 0.2 * obesity + curve * (obesity - 20) ** 2 + random.normal(0, 0.4)
+            diabetes = 4 + offset + 0.2 * obesity + curve * (obesity - 20) ** 2
+            diabetes += random.normal(0, 0.4)
             width = random.uniform(0.2, 2) * random.choice([1, -1, 0], p=[0.94, 0.03, 0.03])
             bounds = diabetes - width, diabetes + width
-            diabetes = random.choice([diabetes, diabetes + 25, NAN, None], p=[0.95, 0.01, 0.02, 0.02])
+            outlier = diabetes + 25
+            diabetes = random.choice([diabetes, outlier, NAN, None], p=[0.95, 0.01, 0.02, 0.02])
             obesity = random.choice([obesity, NAN, None], p=[0.98, 0.01, 0.01])
             if random.random() > 0.04:
                 rows.append((f"C{number:03d}", year, diabetes, obesity, region, *bounds))

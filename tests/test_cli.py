@@ -43,7 +43,8 @@ def test_the_stages_run_one_by_one_for_another_study(spark, tmp_path):
         paths = [str(tmp_path / place) for place in places]
         assert main([*command.split(), *paths, "--study", str(tmp_path / "study.json")]) == 0
 
-    assert spark.read.parquet(str(tmp_path / "clean")).columns[:3] == ["district", "season", "province"]
+    clean = spark.read.parquet(str(tmp_path / "clean"))
+    assert clean.columns[:3] == ["district", "season", "province"]
     terms = rows_of(spark.read.parquet(str(tmp_path / "models" / "coefficients")), "term")
     assert terms == [("excess_salt_scaled",), ("intercept",), ("salt_lag_2y_scaled",)]
 
@@ -57,13 +58,14 @@ def test_refused_input_ends_with_status_one(spark, tmp_path, capsys):
 
 
 def test_a_stream_prints_its_result(spark, tmp_path, capsys):
-    updates = land(tmp_path / "log.parquet", [update(1, "NEW", 2000, 1.0, 1.0)], update_schema(STUDY))
+    log = [update(1, "NEW", 2000, 1.0, 1.0)]
+    updates = land(tmp_path / "log.parquet", log, update_schema(STUDY))
     panel = land(tmp_path / "clean.parquet", HAND_PANEL[:1], CORE_SCHEMA)
     assert main(["stream-upsert", updates, panel, str(tmp_path / "job")]) == 0
     assert "inserted" in capsys.readouterr().out
 
 
 def test_a_query_writes_its_result(spark, data_root, tmp_path):
-    arguments = ["fastest_rising_countries", str(data_root / "sf0.001"), "--output", str(tmp_path / "top")]
-    assert main(["query", *arguments]) == 0
-    assert spark.read.parquet(str(tmp_path / "top")).count() == 10
+    data_dir, output = str(data_root / "sf0.001"), str(tmp_path / "top")
+    assert main(["query", "fastest_rising_countries", data_dir, "--output", output]) == 0
+    assert spark.read.parquet(output).count() == 10

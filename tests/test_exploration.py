@@ -105,7 +105,8 @@ def test_correlation_matrix_is_pairwise_complete(spark):
 def test_missing_means_null_or_nan(spark):
     rows = [("", NAN, 1), ("NaN", None, 2), (None, 1.0, 3)]
     frame = small_frame(spark, rows, "`a text` string, `a.number` double, whole int")
-    assert rows_of(profile.missing_profile(frame)) == [("a text", 1, 3, 33.3), ("a.number", 2, 3, 66.7)]
+    found = rows_of(profile.missing_profile(frame))
+    assert found == [("a text", 1, 3, 33.3), ("a.number", 2, 3, 66.7)]
 
 
 def test_preview_shows_the_first_rows_or_warns(spark, tmp_path, caplog):

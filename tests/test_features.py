@@ -32,7 +32,12 @@ def test_calendar_lags_differ_only_after_a_gap(spark):
     ]
 
 
-HOLED = [("A", 2000, None, 1.0), ("A", 2001, 2.0, NAN), ("A", 2004, 8.0, 5.0), ("A", 2006, 9.0, None)]
+HOLED = [
+    ("A", 2000, None, 1.0),
+    ("A", 2001, 2.0, NAN),
+    ("A", 2004, 8.0, 5.0),
+    ("A", 2006, 9.0, None),
+]
 
 
 def test_gaps_lie_between_present_years(spark):
@@ -78,7 +83,8 @@ def test_feature_table_has_unit_z_scores_and_a_saved_scaler(spark, tmp_path):
 def test_constant_and_empty_columns_are_not_scaled(spark, tmp_path):
     rows = [("A", 2000, 0.1, 1.0), ("A", 2001, 0.1, 2.0), ("A", 2002, 0.1, 4.0)]
     output = str(tmp_path / "features")
-    result = features.build_features(spark, land(tmp_path / "in.parquet", rows, CORE_SCHEMA), output)
+    clean = land(tmp_path / "clean.parquet", rows, CORE_SCHEMA)
+    result = features.build_features(spark, clean, output)
     assert result.scaler.skipped == ["target_diabetes", "obesity_lag_2y", "obesity_lag_3y"]
     assert result.features.frame.columns[7:] == ["feature_obesity_scaled", "obesity_lag_1y_scaled"]
 

@@ -21,7 +21,8 @@ DOCUMENTS = [
 @pytest.fixture(scope="module")
 def unbroken(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("unbroken")
-    run = FullRun(spark, land(folder / "documents.parquet", DOCUMENTS, DOCUMENT_SCHEMA), str(folder))
+    documents = land(folder / "documents.parquet", DOCUMENTS, DOCUMENT_SCHEMA)
+    run = FullRun(spark, documents, str(folder))
     return run, rows_of(run.start())
 
 

@@ -17,7 +17,8 @@ def apply(spark, function, values, kind="string"):
 
 def test_only_decimal_numbers_parse(spark):
     numbers = {" 1.5 ": 1.5, "1e1": 10, "+.5": 0.5, "-2.": -2, "2.168E+01": 21.68}
-    junk = ["", "x", "NaN", "inf", "1.5d", "12,5", "0x10", "1 2", "1\n", "\t1", "1e", ".", "٣", None]
+    junk = ["", "x", "NaN", "inf", "1.5d", "12,5", "0x10", "1e", ".", "٣", None]
+    junk += ["1 2", "1\n", "\t1"]
     assert apply(spark, numeric.parse_number, numbers) == list(numbers.values())
     assert set(apply(spark, numeric.parse_number, junk)) == {None}
 
@@ -42,7 +43,11 @@ def test_instants_need_an_offset(spark):
     def seconds(value):
         return F.unix_micros(text.parse_instant(value)) / 1e6
 
-    instants = ["1970-01-01T00:00:01Z", "1970-01-01T01:00:00.250+01:00", "1970-01-01T00:00:00-05:00"]
+    instants = [
+        "1970-01-01T00:00:01Z",
+        "1970-01-01T01:00:00.250+01:00",
+        "1970-01-01T00:00:00-05:00",
+    ]
     others = ["1970-01-01T00:00:00", "1970-01-01", "2025-13-01T00:00:00Z", "unknown", "now", None]
     assert apply(spark, seconds, instants) == [1, 0.25, 18000]
     assert set(apply(spark, seconds, others)) == {None}

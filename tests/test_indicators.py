@@ -44,7 +44,8 @@ def test_quality_covers_unlisted_and_silent_indicators(spark):
 def test_a_constant_indicator_has_no_z_score_however_often_it_repeats(spark):
     records = [record("A", 2000 + n, 0.1) for n in range(1, 8) for _ in range(n)]
     cells = indicators.indicator_cells(observations(spark, records))
-    assert rows_of(indicators.cell_lag_features(cells), "value", "value_scaled") == [(0.1, None)] * 7
+    features = indicators.cell_lag_features(cells)
+    assert rows_of(features, "value", "value_scaled") == [(0.1, None)] * 7
 
 
 def test_wide_panel_takes_the_lowest_code_of_a_label(spark):
@@ -56,13 +57,13 @@ def test_wide_panel_takes_the_lowest_code_of_a_label(spark):
     ]
     listed = [(DIABETES, "first", "x"), ("Z", "first", "x"), (OBESITY, "second", "x")]
     catalog = small_frame(spark, listed, CATALOG_SCHEMA)
-    wide = indicators.wide_panel(observations(spark, records), catalog, ["first", "second", "other"])
+    wide = indicators.wide_panel(observations(spark, records), catalog, ["first", "second", "none"])
     assert rows_of(wide) == [("A", 2000, 2.0, None, None, 1)]
 
 
 @pytest.fixture(scope="module")
 def cells():
-    """Sparse made-up cells. FLAT is constant, LEVEL is within each country, and RARE has one cell."""
+    """Sparse made-up cells. FLAT is constant, LEVEL is so per country, and RARE has one cell."""
     generator = np.random.default_rng(0)
     rows = [("RARE", "C0", 2003, 1.0)]
     for country in range(12):
@@ -83,7 +84,11 @@ def correlation_of(x, y):
 def test_indicator_correlations_match_a_self_join(spark, cells, batch_size):
     wide = cells.pivot(index=["country", "year"], columns="code", values="value")
     shared = {pair: wide[list(pair)].dropna() for pair in combinations(sorted(wide), 2)}
-    expected = [(*p, len(rows), correlation_of(*rows.values.T)) for p, rows in shared.items() if len(rows)]
+    expected = [
+        (*pair, len(rows), correlation_of(*rows.values.T))
+        for pair, rows in shared.items()
+        if len(rows)
+    ]
     frame = small_frame(spark, cells.itertuples(index=False), CELL_SCHEMA)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size}):
         assert_same_rows(correlation.indicator_correlations(frame), expected)

@@ -131,7 +131,7 @@ def test_ingest_reports_incomplete_fetches_and_writes_the_rest(spark, tmp_path,
     ]
 
     broken = land(tmp_path / "broken.parquet", FETCHES[2:3], DOCUMENT_SCHEMA)
-    with pytest.raises(IncompleteFetchError, match=f"Fetch 2: {OBESITY} is absent"):
+    with pytest.raises(IncompleteFetchError, match=f"Fetch 2: {OBESITY} absent"):
         ingestion.ingest(spark, broken, raw, strict=True)
     assert rows_of(spark.read.parquet(raw), "fetch_id", "target_diabetes") == [(1, 5.0)]
     assert ingestion.ingest(spark, broken, raw).raw.n_rows == 0
@@ -158,7 +158,7 @@ def test_csv_files_are_typed_or_refused_whole(spark, tmp_path):
     header = "country_code,year,target_diabetes,feature_obesity\n"
     files = {
         "plain.csv": header + "AAA,2000.0, 1.5 ,1e1\n\nNA,2019/20,1.5d,NaN\nbbb ,1900",
-        "mixed.csv": 'note,feature_obesity,"year",target_diabetes,country_code\r\n"a,\n",1,2,3,C\r\n',
+        "mix.csv": 'note,feature_obesity,"year",target_diabetes,country_code\r\n"a,\n",1,2,3,C\r\n',
         "bare.csv": header,
         "half.csv": header + "AAA,2000,1,1\nAAA,2000.5,1,1\n",
         "case.csv": header.title() + "AAA,2000,1,1\n",

@@ -46,7 +46,7 @@ def gapless_panel():
 
 PANELS = {
     "ordinary": random_panel(),
-    "collinear lags": with_figures(gapless_panel(), obesity=lambda n, year: n + 0.1 * (year - 1970)),
+    "collinear lags": with_figures(gapless_panel(), obesity=lambda n, year: n + 0.1 * year - 197),
     "constant feature": with_figures(gapless_panel(), obesity=lambda n, year: 0.1),
     "constant target": with_figures(random_panel(12), diabetes=lambda n, year: 0.1),
 }
@@ -120,7 +120,8 @@ def direct_inflation(x):
 
 def test_inflation_factors_of_the_hand_panel(spark):
     found = collinearity.compare_inflation(training_rows(core(spark)), STUDY.predictors)
-    uncentred, centred = [96.1546, 281.5908, 194.0909, 175.6823], [10.7431, 34.7922, 25.6632, 28.4236]
+    uncentred = [96.1546, 281.5908, 194.0909, 175.6823]
+    centred = [10.7431, 34.7922, 25.6632, 28.4236]
     assert_same_rows(found, zip(STUDY.predictors, [10] * 4, uncentred, centred), tolerance=1e-5)
 
 
@@ -159,7 +160,7 @@ def test_standard_errors(spark):
     x, y = arrays(table)
     design, terms = np.column_stack([np.ones(len(y)), x]), direct_fit(x, y)
     residuals, bread = y - design @ terms, np.linalg.inv(design.T @ design)
-    scores = pd.DataFrame(design * residuals[:, None]).groupby(table.country.to_numpy()).sum().values
+    scores = pd.DataFrame(design * residuals[:, None]).groupby(table.country.values).sum().values
     classical = np.sqrt(np.diag(bread) * (residuals @ residuals) / (len(y) - 5))
     clustered = np.sqrt(np.diag(bread @ scores.T @ scores @ bread))
     found = uncertainty.standard_errors(rows_for(spark, PANELS["ordinary"]))
@@ -175,7 +176,8 @@ def test_bootstrap_matches_plain_resampling_and_is_repeatable(spark):
     groups, generator = list(table.groupby("country").indices.values()), np.random.default_rng(0)
     refits = []
     for _ in range(3000):
-        drawn = np.concatenate([groups[i] for i in generator.integers(len(groups), size=len(groups))])
+        picks = generator.integers(len(groups), size=len(groups))
+        drawn = np.concatenate([groups[pick] for pick in picks])
         refits.append(direct_fit(x[drawn], y[drawn]))
 
     rows = rows_for(spark, PANELS["ordinary"])
@@ -201,7 +203,7 @@ def test_periods_beyond_the_study_are_refused(spark):
         holdout.backtest(rows)
 
 
-@pytest.mark.parametrize("fold, column", [("ParentLocation", "region"), ("country_code", "country")])
+@pytest.mark.parametrize("fold, column", [(STUDY.region, "region"), (STUDY.entity, "country")])
 def test_cross_validation(spark, panel, fold, column):
     table, expected = lagged_by_hand(panel), []
     for name, test in table.groupby(table[column].fillna("")):
@@ -325,7 +327,8 @@ def test_clusters_are_a_k_means_optimum(spark):
     rows = random_panel(150)
     rows += [("TWIN", *row[1:]) for row in rows if row[0] == "C001"]
     profiles = clustering.trend_profiles(small_frame(spark, rows, PANEL_SCHEMA))
-    table = clustering.with_clusters(profiles, profiles.columns[1:]).toPandas().set_index("country_code")
+    clustered = clustering.with_clusters(profiles, profiles.columns[1:])
+    table = clustered.toPandas().set_index("country_code")
 
     figures = table.drop(columns="cluster").to_numpy()
     points = z_scores(figures, figures)

@@ -88,8 +88,9 @@ def test_history_is_the_same_when_a_key_is_split(spark):
         ("A", 2001, 1, None, None, None, True),
         ("a", 2000, 1, 5, day(0), None, True),
     ]
+    inputs = core(spark, PANEL), updates(spark)
     for rows_per_task in (1000, 2):
-        history = revisions.version_history(core(spark, PANEL), updates(spark), STUDY, rows_per_task)
+        history = revisions.version_history(*inputs, rows_per_task=rows_per_task)
         assert rows_of(history.drop(*STUDY.measures)) == expected
 
 

@@ -12,7 +12,10 @@ from epipanel.operators.quantiles import exact_quantiles, interpolated, smallest
 from epipanel.sources.tables import small_frame
 from tests.support import assert_same_rows, plan_of, rows_of, session_settings
 
-SHUFFLED_JOINS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+SHUFFLED_JOINS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def keyed(counts):
@@ -28,8 +31,9 @@ def test_split_join_gives_every_pair_once(spark, how):
     if how == "left":
         expected += [(key, a, None) for key, a in left if key == "alone"]
 
-    sides = small_frame(spark, left, "key string, a int"), small_frame(spark, right, "key string, b int")
-    joined = joins.join_splitting_hot_keys(*sides, ["key"], how, rows_per_task=20)
+    lefts = small_frame(spark, left, "key string, a int")
+    rights = small_frame(spark, right, "key string, b int")
+    joined = joins.join_splitting_hot_keys(lefts, rights, ["key"], how, rows_per_task=20)
     assert joined.columns == ["key", "a", "b"]
     assert_same_rows(joined, expected)
 

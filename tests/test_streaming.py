@@ -101,7 +101,8 @@ def test_a_running_job_follows_its_folder_and_leaves_the_session_alone(spark, tm
     job = monitors.count_update_faults(stream, str(tmp_path / "job"), interval="100 milliseconds")
     try:
         assert job.read().isEmpty()
-        on_time, late = (update(n, "A", 2000, 1.0, 1.0, received=days) for n, days in [(1, 1), (2, 1.01)])
+        on_time = update(1, "A", 2000, 1.0, 1.0, received=1)
+        late = update(2, "A", 2000, 1.0, 1.0, received=1.01)
         land(tmp_path / "new.parquet", [on_time, late, late], SCHEMAS["panel_updates"])
         (tmp_path / "landing" / "new.parquet").hardlink_to(tmp_path / "new.parquet")
         job.query.processAllAvailable()

@@ -106,8 +106,9 @@ def test_a_large_keyed_table_reads_only_the_buckets_that_it_needs(spark, tmp_pat
 def test_keyed_table_ignores_unfinished_writes(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.replace(pairs(spark, ("a", 1)))
+    failing = spark.range(1).selectExpr("'a' AS key", "bigint(raise_error('lost')) AS value")
     with pytest.raises(Exception, match="lost"):
-        table.upsert(spark.range(1).selectExpr("'a' AS key", "bigint(raise_error('lost')) AS value"))
+        table.upsert(failing)
     table.upsert(pairs(spark, ("a", 99)))
     max(tmp_path.glob("*/_SUCCESS")).unlink()
     assert rows_of(table.read()) == [("a", 1)]

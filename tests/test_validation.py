@@ -48,7 +48,8 @@ def test_the_gate_lets_through(spark, rows):
 def test_an_absent_column_is_the_first_failure(spark):
     report = quality.check_panel(core(spark, FAULTY).withColumnRenamed("year", "Year"))
     assert len(report.checks) == 12
-    assert [c.rule for c in report.checks if c.passed is None] == ["missing", "year_range", "unique_key"]
+    unchecked = [check.rule for check in report.checks if check.passed is None]
+    assert unchecked == ["missing", "year_range", "unique_key"]
     with pytest.raises(ValidationError, match="required failed for year"):
         report.enforce()
 
@@ -121,7 +122,8 @@ def test_counting_gives_the_verdicts_of_joining(spark):
         for code in (DIABETES, pick([OBESITY] * 9 + ["OTHER"]))
     ]
     parsed = ingest.parse_feeds(documents(spark, rows))
-    joined = verdicts.judge_joined_fetches(ingest.join_fetches(parsed), ingest.feed_completeness(parsed))
+    raw, completeness = ingest.join_fetches(parsed), ingest.feed_completeness(parsed)
+    joined = verdicts.judge_joined_fetches(raw, completeness)
     counted = rows_of(verdicts.judge_fetches(parsed))
     assert counted == rows_of(joined)
     assert len({row[1] for row in counted}) == 6
