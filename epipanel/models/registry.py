@@ -7,7 +7,7 @@ A version is one row: ``model_version``, ``registered_at``, ``intercept`` and, f
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.errors import ModelError
@@ -17,6 +17,7 @@ from epipanel.models.design import model_columns
 from epipanel.models.linear import LinearModel
 from epipanel.models.moments import moments_of
 from epipanel.operators.lags import add_feature_lags
+from epipanel.operators.ordering import top
 from epipanel.operators.scaling import ColumnScale, Scaler, scaled_name
 from epipanel.sources.tables import small_frame
 from epipanel.spec import DIABETES_OBESITY, PanelSpec
@@ -100,12 +101,13 @@ def compare_versions(
         rmse = F.sqrt(variance + bias**2)
         metrics = {"bias": bias, "rmse": rmse, "r2": r_squared(rmse, F.lit(float(moments.std[-1])))}
 
-    order = [round_half_even(F.col("rmse"), RANKING_DECIMALS), F.desc("model_version")]
-    return versions.select(
+    graded = versions.select(
         "model_version",
         F.lit(moments.count).cast("long").alias("n_rows"),
         *[metric.alias(name) for name, metric in metrics.items()],
-    ).withColumn("rmse_rank", F.row_number().over(Window.orderBy(*order)))
+    )
+    order = [round_half_even(F.col("rmse"), RANKING_DECIMALS), -F.col("model_version")]
+    return top(graded, order, versions.count(), "rmse_rank").select(*graded.columns, "rmse_rank")
 
 
 def _predictor_lags(spec: PanelSpec) -> dict[str, int]:

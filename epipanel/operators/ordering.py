@@ -1,5 +1,6 @@
 """Picking and numbering rows in order, without gathering a table or a hot key in one task."""
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
@@ -15,15 +16,25 @@ from epipanel.sources.scratch import pin_partitions
 _PLACE_BITS = 33
 
 
+def nulls_last(*values: Column) -> list[Column]:
+    """Sort keys that, taken in ascending order, put each value's nulls last."""
+    return [key for value in values for key in (value.isNull(), value)]
+
+
 def highest_first(score: str, tie_breaker: str) -> list[Column]:
-    """The order of a ranking: by score, nulls last, with near-equal scores in name order."""
-    return [round_half_even(F.col(score), RANKING_DECIMALS).desc_nulls_last(), F.asc(tie_breaker)]
+    """The sort keys of a ranking: by score, nulls last, with near-equal scores in name order."""
+    descending = -round_half_even(F.col(score), RANKING_DECIMALS)
+    return [F.coalesce(descending, F.lit(math.inf)), F.col(tie_breaker)]
 
 
 def top(frame: DataFrame, order: Sequence[Column], k: int, rank: str) -> DataFrame:
-    """The first ``k`` rows in ``order``, numbered from 1. Each task hands on only its own top."""
-    best = frame.orderBy(*order).limit(k)
-    return best.select(F.row_number().over(Window.orderBy(*order)).alias(rank), "*")
+    """The ``k`` rows with the lowest sort keys ``order``, numbered from 1.
+
+    Each task hands on only its own first ``k`` rows, and only the final ``k`` are numbered.
+    """
+    entry = F.struct(F.struct(*order), F.struct(*map(quoted, frame.columns)).alias("row"))
+    best = frame.orderBy(*order).limit(k).agg(F.sort_array(F.collect_list(entry)).alias("best"))
+    return best.select(F.posexplode("best")).select((F.col("pos") + 1).alias(rank), "col.row.*")
 
 
 def top_per_group(

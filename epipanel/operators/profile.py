@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.columns import column, quoted
 from epipanel.functions.numeric import round_half_even
-from epipanel.operators.ordering import top
+from epipanel.operators.ordering import nulls_last, top
 from epipanel.operators.quantiles import exact_quantiles, interpolated
 from epipanel.operators.selection import as_number, without_nan
 from epipanel.sources.tables import small_frame
@@ -28,11 +28,11 @@ def preview(frame: DataFrame, order: Sequence[str], n_rows: int = 10) -> DataFra
     The leading column alone tells how far those rows reach. Filtering on that lets Parquet's
     statistics skip nearly all of a wide table.
     """
-    ascending = [column(name).asc_nulls_last() for name in order]
-    leaders = frame.select(column(order[0])).orderBy(ascending[0]).take(n_rows)
+    leading = column(order[0])
+    leaders = frame.select(leading).orderBy(leading.asc_nulls_last()).take(n_rows)
     reach = leaders[-1][0] if leaders else None
-    candidates = frame if reach is None else frame.where(column(order[0]) <= reach)
-    return top(candidates, ascending, n_rows, "row_no").select(
+    candidates = frame if reach is None else frame.where(leading <= reach)
+    return top(candidates, nulls_last(*map(column, order)), n_rows, "row_no").select(
         "row_no",
         F.lit(frame.count()).cast("long").alias("n_rows"),
         F.lit(len(frame.columns)).alias("n_columns"),

@@ -63,18 +63,20 @@ def ingest(
 
 def extract_records(
     spark: SparkSession, documents_path: str, records_path: str, layout: str = "table"
-) -> SplitTables:
-    """Write every record of every usable document, and list the other documents with the reason."""
-    with cached(parse_documents(read_documents(spark, documents_path, layout))) as parsed:
-        columns = ["document_id", "record_no", "fetch_id", *ALL_FIELDS]
-        records = flatten_records(parsed).select(*columns)
-        unusable = parsed.where(F.col("status") != "ok").select(
-            "document_id", "fetch_id", "indicator_code", F.col("status").alias("reason")
-        )
-        return SplitTables(
-            write_table(records, records_path),
-            set_aside(unusable, sibling(records_path, "unusable"), "unusable documents"),
-        )
+) -> WrittenTable:
+    """Write every record of every usable document, in one pass.
+
+    The table is partitioned by the documents' status. The records lie in ``status=ok``, and each
+    other document is set aside as one blank row in the partition that names its fault.
+    """
+    parsed = parse_documents(read_documents(spark, documents_path, layout))
+    columns = ["document_id", "record_no", "fetch_id", *ALL_FIELDS, "status"]
+    rows = flatten_records(parsed, keep_empty=True).select(*columns)
+    unusable = F.count_if(F.col("status") != "ok")
+    table = write_table(rows, records_path, partition_by=["status"], unusable=unusable)
+    if n_unusable := table.observed["unusable"]:
+        log.warning("Set %d unusable documents aside in %s", n_unusable, records_path)
+    return table
 
 
 def load_exports(

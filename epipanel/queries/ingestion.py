@@ -20,8 +20,8 @@ def ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every usable feed document, typed and numbered."""
     documents = table_path(data_dir, "feed_documents")
-    tables = ingestion.extract_records(spark, documents, scratch_path(spark, "records"))
-    return tables.accepted.frame
+    table = ingestion.extract_records(spark, documents, scratch_path(spark, "records"))
+    return table.frame.where(F.col("status") == "ok").drop("status")
 
 
 def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

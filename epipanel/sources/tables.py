@@ -12,12 +12,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from epipanel.errors import DataError
+from epipanel.session import default_settings
 from epipanel.sources import filesystem
 
 log = logging.getLogger(__name__)
 
 CSV_MISSING = "NA"
 
+# With a file open for each of a few partitions, a task need not sort its rows by partition.
+_UNSORTED_PARTITIONS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 @dataclass(frozen=True)
 class WrittenTable:
@@ -76,7 +80,9 @@ def read_by_suffix(spark: SparkSession, path: str, infer_types: bool = True) ->
     raise DataError(f"{path} is neither a .parquet nor a .csv table")
 
 
-def write_table(frame: DataFrame, path: str, **aggregates: Column) -> WrittenTable:
+def write_table(
+    frame: DataFrame, path: str, partition_by: Sequence[str] = (), **aggregates: Column
+) -> WrittenTable:
     """Write ``frame`` as Parquet in place of any earlier table, creating folders as needed.
 
     The row count and the ``aggregates`` are observed during the write, so they cost no scan.
@@ -84,7 +90,9 @@ def write_table(frame: DataFrame, path: str, **aggregates: Column) -> WrittenTab
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     observed = frame.observe(observation, F.count("*").alias("n_rows"), *named)
-    observed.write.mode("overwrite").parquet(path)
+    writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    with default_settings(frame.sparkSession, _UNSORTED_PARTITIONS if partition_by else {}):
+        writer.parquet(path, partitionBy=list(partition_by) or None)
     figures = dict(observation.get)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
     table = WrittenTable(path, stored, figures.pop("n_rows"), figures)

@@ -20,7 +20,21 @@ class Feed:
 
 @dataclass(frozen=True)
 class PanelSpec:
-    """A panel with one row per entity and period, in which a feature explains a target."""
+    """A panel with one row per entity and period, in which a feature explains a target.
+
+    Attributes:
+        target_feed: The indicator to be explained.
+        feature_feed: The indicator that explains it.
+        lag_prefix: The start of the lag columns' names.
+        entity: The column for a record's place.
+        period: The column for a record's time, a whole number.
+        region: The column for the group that a place belongs to.
+        population: The feeds' code for the records to use; by default both sexes together.
+        lags: How many rows back each lag of the feature reaches.
+        percent_range: The lowest and the highest valid measure.
+        period_range: The first and the last valid period.
+        min_trend_points: The fewest values through which a trend line is drawn.
+    """
 
     target_feed: Feed
     feature_feed: Feed
@@ -93,7 +107,7 @@ class PanelSpec:
         return replace(self, lags=tuple(range(1, depth + 1)))
 
 
-# The default study: diabetes prevalence explained by obesity prevalence, both sexes together.
+# The default study, with the codes under which the feeds publish the two prevalences.
 DIABETES_OBESITY = PanelSpec(
     target_feed=Feed(code="NCD_GLUC_04", measure="target_diabetes", suffix="_diabetes"),
     feature_feed=Feed(code="NCD_BMI_30A", measure="feature_obesity", suffix="_obesity"),

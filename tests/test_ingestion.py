@@ -139,9 +139,10 @@ def test_ingest_reports_incomplete_fetches_and_writes_the_rest(spark, tmp_path,
 
 def test_records_are_extracted_whatever_became_of_their_fetch(spark, tmp_path):
     source = land(tmp_path / "in.parquet", FETCHES, DOCUMENT_SCHEMA)
-    tables = ingestion.extract_records(spark, source, str(tmp_path / "records"))
-    assert rows_of(tables.accepted.frame, "fetch_id") == [(1,), (1,), (2,), (3,), (4,)]
-    assert rows_of(tables.refused.frame, "document_id", "reason") == [(31, "empty")]
+    table = ingestion.extract_records(spark, source, str(tmp_path / "records"))
+    records = spark.read.parquet(str(tmp_path / "records" / "status=ok"))
+    assert rows_of(records, "fetch_id") == [(1,), (1,), (2,), (3,), (4,)]
+    assert rows_of(table.frame.where("status != 'ok'"), "document_id", "status") == [(31, "empty")]
 
 
 def test_landed_json_files_are_ingested(spark, tmp_path):
