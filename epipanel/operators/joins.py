@@ -141,15 +141,16 @@ def _deal(
 ) -> DataFrame:
     """Give each row one coordinate on the ``pick`` axis, and a copy for each on the other."""
     (picked, n_choices), (repeated, n_copies) = pick, repeat
-    # A retried task must deal its rows as before, so the salt is not random. The partition number
-    # is part of it so that masses of identical rows are spread too.
-    salt = F.xxhash64(*map(column, side.columns), F.spark_partition_id())
-    choice = F.when(F.col(n_choices) > 1, F.pmod(salt, F.col(n_choices))).otherwise(0)
-    copies = F.sequence(F.lit(0), F.coalesce(F.col(n_copies), F.lit(1)) - 1)
+    # Rows are dealt in turn, which spreads even identical ones. As in Spark's own round-robin
+    # shuffle they are sorted by content first, so that a retried task deals them as before.
+    content = F.when(F.col(n_choices) > 1, F.xxhash64(*map(column, side.columns))).otherwise(0)
+    turn = F.monotonically_increasing_id() + F.spark_partition_id()
     return (
         side.join(F.broadcast(plan), key_hash(keys) == F.col("_hash"), "left")
-        .withColumn(picked, choice.cast("int"))
-        .withColumn(repeated, F.explode(copies))
+        .fillna(1, [n_choices, n_copies])
+        .sortWithinPartitions(content)
+        .withColumn(picked, F.pmod(turn, F.col(n_choices)).cast("int"))
+        .withColumn(repeated, F.explode(F.sequence(F.lit(0), F.col(n_copies) - 1)))
         .drop(*plan.columns)
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from epipanel.operators import joins, ordering
 from epipanel.operators.quantiles import exact_quantiles, interpolated, smallest_covering
 from epipanel.sources.tables import small_frame
+from tests.samples import land
 from tests.support import assert_same_rows, plan_of, rows_of, session_settings
 
 SHUFFLED_JOINS = {
@@ -38,8 +39,11 @@ def test_split_join_gives_every_pair_once(spark, how):
     assert_same_rows(joined, expected)
 
 
-def test_split_join_spreads_one_key_over_the_tasks(spark):
-    left, right = (spark.range(300).selectExpr("id div 1000 AS key", f"id AS {x}") for x in "ab")
+@pytest.mark.parametrize("values", [range(300), [0] * 300], ids=["distinct rows", "copies"])
+def test_split_join_spreads_one_key_from_one_file_over_the_tasks(spark, tmp_path, values):
+    file = land(tmp_path / "rows.parquet", [("hot", n) for n in values], "key string, value int")
+    rows = spark.read.parquet(file)
+    left, right = rows.toDF("key", "a"), rows.toDF("key", "b")
     with session_settings(spark, SHUFFLED_JOINS):
         joined = joins.join_splitting_hot_keys(left, right, ["key"], rows_per_task=500)
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]

@@ -2,12 +2,14 @@
 
 import random
 import shutil
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
 from epipanel import DIABETES_OBESITY as STUDY
 from epipanel.errors import ModelError
+from epipanel.plans import maintenance
 from epipanel.queries import streams_sql as sql
 from epipanel.queries.validation_sql import VALIDATE_FETCHES
 from epipanel.sources.dataset import load, stream_schemas
@@ -37,6 +39,15 @@ BOOKKEEPING = {
 }
 
 
+@pytest.fixture
+def small_tables_act_large(monkeypatch):
+    """Keyed tables are bucketed and compacted as they would be after long use."""
+    eager = partial(KeyedTable, rows_per_bucket=800, compact_after=3)
+    for module in (feeds, monitors, revisions, scoring, maintenance):
+        monkeypatch.setattr(module, "KeyedTable", eager)
+
+
+@pytest.mark.usefixtures("small_tables_act_large")
 @pytest.mark.parametrize("start, tables, expected", JOBS, ids=[job[0].__name__ for job in JOBS])
 def test_result_survives_batching_restart_and_replay(
     spark, data_root, tmp_path, start, tables, expected
