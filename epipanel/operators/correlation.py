@@ -6,7 +6,7 @@ from itertools import combinations_with_replacement
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epipanel.functions.aggregates import correlation_from, pearson, weighted_comoment
@@ -98,18 +98,17 @@ def screen_lagged_predictors(
 ) -> DataFrame:
     """Correlate the target with every other indicator, 0 to ``max_lag`` periods earlier.
 
-    ``r_within`` leaves out the differences between entities. Both figures come from per-entity
-    sums, which are taken where the join has put the entity, so the pairs are never shuffled.
+    ``r_within`` leaves out the differences between entities. Each cell finds its targets through
+    a window over its entity, and is summed in the same task, so the pairs are never shuffled.
     """
     is_target = F.col("indicator_code") == spec.target_feed.code
-    series = F.map_from_entries(F.collect_list(F.struct(spec.period, "value"))).alias("targets")
-    targets = cells.where(is_target).repartition(spec.entity).groupBy(spec.entity).agg(series)
+    in_time = Window.partitionBy(spec.entity).orderBy(spec.period)
+    later = [F.max("target").over(in_time.rangeBetween(lag, lag)) for lag in range(max_lag + 1)]
     pairs = (
-        cells.where(~is_target)
-        .withColumnRenamed("value", "x")
-        .join(targets.hint("merge"), spec.entity)
-        .withColumn("lag_years", F.explode(F.sequence(F.lit(0), F.lit(max_lag))))
-        .withColumn("y", F.try_element_at("targets", F.try_add(spec.period, "lag_years")))
+        cells.withColumn("target", F.when(is_target, F.col("value")))
+        .withColumns({"x": F.col("value"), "later": F.array(*later)})
+        .where(~is_target)
+        .select(spec.entity, "indicator_code", "x", F.posexplode("later").alias("lag_years", "y"))
         .where(F.col("y").isNotNull())
     )
     partials = [F.expr(aggregate).alias(name) for name, aggregate in _PARTIALS.items()]

@@ -14,6 +14,7 @@ from epipanel.operators.joins import Lookup
 from epipanel.operators.lags import add_row_lags
 from epipanel.operators.ordering import highest_first, keep_latest, top_per_group
 from epipanel.operators.quality import rows_in_repeated_keys
+from epipanel.operators.quantiles import group_for_sketches
 from epipanel.spec import DIABETES_OBESITY, PanelSpec
 
 # The fields that say what a figure is about. Records that agree in them revise each other.
@@ -93,18 +94,15 @@ def approximate_coverage(observations: DataFrame) -> DataFrame:
     One pass builds each indicator's sketches; the store's are their union.
     """
     distinct = {"n_countries": ["SpatialDim"], "n_country_years": ["SpatialDim", "TimeDim"]}
-    sketched = (
-        observations.dropna(subset=["SpatialDim", "TimeDim"])
-        .groupBy(F.col("IndicatorCode").alias("indicator_code"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.min("TimeDim").alias("first_year"),
-            F.max("TimeDim").alias("last_year"),
-            *[
-                F.hll_sketch_agg(F.xxhash64(*fields), _SKETCH_LOG_SIZE).alias(name)
-                for name, fields in distinct.items()
-            ],
-        )
+    located = observations.dropna(subset=["SpatialDim", "TimeDim"])
+    sketched = group_for_sketches(located, [F.col("IndicatorCode").alias("indicator_code")]).agg(
+        F.count("*").alias("n_rows"),
+        F.min("TimeDim").alias("first_year"),
+        F.max("TimeDim").alias("last_year"),
+        *[
+            F.hll_sketch_agg(F.xxhash64(*fields), _SKETCH_LOG_SIZE).alias(name)
+            for name, fields in distinct.items()
+        ],
     )
     # A blank row keeps the store's total in the report when there is nothing to count.
     blank = observations.sparkSession.range(1).select(F.col("id").alias("n_rows"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from epipanel.functions.columns import column, quoted
 from epipanel.functions.numeric import round_half_even
 from epipanel.operators.ordering import nulls_last, top
-from epipanel.operators.quantiles import exact_quantiles, interpolated
+from epipanel.operators.quantiles import exact_quantiles, group_for_sketches, interpolated
 from epipanel.operators.selection import as_number, without_nan
 from epipanel.sources.tables import small_frame
 from epipanel.spec import DIABETES_OBESITY, PanelSpec
@@ -108,7 +108,7 @@ def approximate_quartiles(
     values = frame.select(*groups, as_number(frame, value).alias("value")).dropna(subset="value")
     # The sketch is built twice as fine as promised, which leaves room for merging many of them.
     sketch = F.percentile_approx("value", list(QUARTILES.values()), math.ceil(2 / rank_error))
-    return values.groupBy(*groups).agg(
+    return group_for_sketches(values, groups).agg(
         F.count("*").alias("n_values"),
         F.min("value").alias("min_value"),
         *[sketch[index].alias(name) for index, name in enumerate(QUARTILES)],

@@ -8,12 +8,13 @@ field more than a hundredfold: one pass serves 70 million values per group, thre
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from epipanel.operators.joins import Lookup
 
 MAX_CANDIDATES = 500_000
+MAX_SKETCHES = 10_000
 
 _STEPS = 1_000
 # The sketch errs by at most half a step, and a bracket reaches two steps beyond its rank.
@@ -22,6 +23,15 @@ _MARGIN = 2
 _NARROWING = (2 * _MARGIN + 3) / _STEPS
 
 
+def group_for_sketches(frame: DataFrame, groups: Sequence[Column | str]) -> GroupedData:
+    """Group ``frame`` such that at most ``MAX_SKETCHES`` tasks share the reading.
+
+    One task merges all the sketches of a group, and would be swamped by one from each split of a
+    very large table.
+    """
+    return frame.coalesce(MAX_SKETCHES).groupBy(*groups)
+
+
 def interpolated(share: float) -> str:
     """The place of the usual continuous quantile, which may fall between two values."""
     return f"{share}D * (n_values - 1)"
@@ -46,7 +56,7 @@ def exact_quantiles(
     ``n_values`` that counts the sorted values from 0. ``summaries`` are named aggregates that
     share the first pass.
     """
-    sketched = frame.groupBy(*groups).agg(
+    sketched = group_for_sketches(frame, groups).agg(
         F.count(value).alias("n_values"), *summaries, _cut_points(F.col(value)).alias("_cuts")
     )
     edges = {}
@@ -96,7 +106,7 @@ def _narrow(values: DataFrame, brackets: Lookup, places: Mapping[str, str]) -> L
             _cut_points(inside).alias(cuts),
         ]
         edges |= _bracket(name, f"{place} - {below}", size, cuts, low, high)
-    sketched = brackets.attach_to(values).groupBy(*brackets.keys).agg(*sketches)
+    sketched = group_for_sketches(brackets.attach_to(values), brackets.keys).agg(*sketches)
     narrowed = brackets.attach_to(sketched).withColumns(edges)
     return Lookup(narrowed.select(*brackets.table.columns), brackets.keys)
 
