@@ -5,7 +5,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.models.baseline import fit_baseline
@@ -25,6 +25,7 @@ log = logging.getLogger(__name__)
 
 MODEL_TYPE = "LinearRegression"
 
+_CONTESTANTS = {"baseline": "baseline_prediction", "challenger": "prediction"}
 _METRICS_SCHEMA = (
     "model_type string, model_version long, features string, n_rows long, rmse double, r2 double"
 )
@@ -38,6 +39,13 @@ class TrainingRun:
     model_version: int | None
 
 
+@dataclass(frozen=True)
+class Contest:
+    predictions: WrittenTable
+    model_path: str | None = None
+    metrics: WrittenTable | None = None
+
+
 def versions_path(models_path: str) -> str:
     """The registry that training appends to and scoring reads."""
     return child(models_path, "versions")
@@ -53,7 +61,7 @@ def train(
     The metrics come last: a run that is listed there is complete.
     """
     model, fit = fit_baseline(read_parquet(spark, features_path), spec)
-    run_id = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
+    run_id = _new_run_id()
     partition = f"run_id={run_id}"
 
     coefficients = coefficient_table(spark, model.terms)
@@ -75,35 +83,43 @@ def challenge(
     output_path: str,
     spec: PanelSpec = DIABETES_OBESITY,
     first_held_out: int = FIRST_HELD_OUT_PERIOD,
-) -> WrittenTable:
+) -> Contest:
     """Fit the baseline and its non-linear rival on the earlier periods, and predict the later.
 
-    ``output_path`` receives the saved ``model``, both models' held-out ``metrics`` and the
-    ``predictions``, which are returned. Without training rows there are no predictions.
+    A new folder below ``output_path`` receives the ``predictions``, the saved ``model`` and both
+    models' held-out ``metrics``. Without training rows there is only an empty table of predictions.
     """
-    outputs = {"baseline": "baseline_prediction", "challenger": "prediction"}
-    columns = [*spec.keys, spec.target, *outputs.values()]
-    predictions_path = child(output_path, "predictions")
+    folder = child(output_path, _new_run_id())
+    columns = [*spec.keys, spec.target, *_CONTESTANTS.values()]
     held_out = F.col(spec.period) >= first_held_out
 
     with cached(training_rows(read_parquet(spark, clean_path), spec, [spec.region])) as rows:
         moments = moments_of(rows.where(~held_out), model_columns(spec))
         if not moments.count:
             log.warning("There are no complete rows before %d to train on", first_held_out)
-            blanks = dict.fromkeys(outputs.values(), F.lit(None).cast("double"))
-            return write_table(rows.withColumns(blanks).select(*columns).limit(0), predictions_path)
+            blanks = dict.fromkeys(_CONTESTANTS.values(), F.lit(None).cast("double"))
+            nothing = rows.withColumns(blanks).select(*columns).limit(0)
+            return Contest(write_table(nothing, child(folder, "predictions")))
         baseline = fit_linear(moments, spec.predictors, spec.target)
         model = fit_challenger(rows.where(~held_out), baseline, spec)
         predicted = model.transform(rows.where(held_out)).select(*columns)
-        predictions = write_table(predicted, predictions_path)
-    model.write().overwrite().save(child(output_path, "model"))
+        predictions = write_table(predicted, child(folder, "predictions"))
+    model.save(child(folder, "model"))
+    metrics = _grade_contestants(predictions.frame, child(folder, "metrics"), spec)
+    return Contest(predictions, child(folder, "model"), metrics)
 
-    guesses = [F.col(column).alias(name) for name, column in outputs.items()]
-    graded = predictions.frame.unpivot(spec.target, guesses, "model", "guess").groupBy("model")
-    metrics = graded.agg(*error_metrics("guess", spec.target))
-    for row in write_table(metrics, child(output_path, "metrics")).frame.collect():
+
+def _grade_contestants(predictions: DataFrame, path: str, spec: PanelSpec) -> WrittenTable:
+    guesses = [F.col(column).alias(name) for name, column in _CONTESTANTS.items()]
+    by_model = predictions.unpivot(spec.target, guesses, "model", "guess").groupBy("model")
+    metrics = write_table(by_model.agg(*error_metrics("guess", spec.target)), path)
+    for row in metrics.frame.collect():
         log.info("Held out, the %s has rmse %.4f and r2 %.4f", row.model, row.rmse, row.r2)
-    return predictions
+    return metrics
+
+
+def _new_run_id() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
 
 
 def _register(

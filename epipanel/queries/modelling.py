@@ -132,7 +132,8 @@ def cluster_country_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nonlinear_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's and a non-linear rival's predictions for the held-out years."""
-    return challenge(spark, table_path(data_dir, "clean_panel"), scratch_path(spark, "rival")).frame
+    contest = challenge(spark, table_path(data_dir, "clean_panel"), scratch_path(spark, "rival"))
+    return contest.predictions.frame
 
 
 def _rows(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Path operations on whatever file system a location names: local, HDFS or an object store."""
 
 from contextlib import closing
+from itertools import islice
 
 from pyspark.sql import SparkSession
 
@@ -29,12 +30,13 @@ def is_committed(spark: SparkSession, table: str) -> bool:
     return exists(spark, child(table, "_SUCCESS"))
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
+def list_names(spark: SparkSession, folder: str, at_most: int | None = None) -> list[str]:
     """The sorted names of the entries directly in ``folder``; none if it does not exist."""
     filesystem, location = _resolve(spark, folder)
     if not filesystem.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+    entries = islice(filesystem.listStatus(location), at_most)
+    return sorted(entry.getPath().getName() for entry in entries)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

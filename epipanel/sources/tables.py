@@ -1,6 +1,7 @@
 """Reading and writing whole tables."""
 
 import logging
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -19,6 +20,8 @@ log = logging.getLogger(__name__)
 
 CSV_MISSING = "NA"
 
+# What Spark leaves in a table's folder: data files, their checksums, markers and partitions.
+_TABLE_ENTRY = re.compile(r"\.?(part-.*\.parquet|_)|\w+=")
 # With a file open for each of a few partitions, a task need not sort its rows by partition.
 _UNSORTED_PARTITIONS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
@@ -85,8 +88,13 @@ def write_table(
 ) -> WrittenTable:
     """Write ``frame`` as Parquet in place of any earlier table, creating folders as needed.
 
-    The row count and the ``aggregates`` are observed during the write, so they cost no scan.
+    A location that holds anything but a table written by Spark is refused, so that a mistyped
+    path destroys nothing. The row count and the ``aggregates`` are observed during the write.
     """
+    present = filesystem.list_names(frame.sparkSession, path, at_most=100)
+    if foreign := [name for name in present if not _TABLE_ENTRY.match(name)]:
+        raise DataError(f"Will not replace {path}: it holds {foreign[0]}, which no job wrote")
+
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     observed = frame.observe(observation, F.count("*").alias("n_rows"), *named)

@@ -4,8 +4,7 @@ from pathlib import Path
 import pytest
 
 from epipanel.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.samples import PANEL_SCHEMA, land
 
 
 @pytest.fixture(scope="session")
@@ -24,3 +23,15 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the sample data folders, such as ``sf0.01``."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def run(spark, tmp_path_factory):
+    """Runs a ready-made query on a data folder that holds just the given rows."""
+
+    def run_query(query, rows, schema=PANEL_SCHEMA, table="clean_panel"):
+        folder = tmp_path_factory.mktemp("data")
+        land(folder / f"{table}.parquet", rows, schema)
+        return query(spark, str(folder))
+
+    return run_query

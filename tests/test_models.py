@@ -18,12 +18,20 @@ from epipanel.models.linear import fit_linear
 from epipanel.models.moments import moments_of
 from epipanel.models.per_entity import fit_per_entity
 from epipanel.plans.training import challenge
+from epipanel.queries import modelling
 from epipanel.sources.tables import small_frame
-from tests.samples import PANEL_SCHEMA, core, lagged_by_hand, land, random_panel
+from tests.samples import (
+    CORE_SCHEMA,
+    HAND_PANEL,
+    PANEL_SCHEMA,
+    core,
+    lagged_by_hand,
+    land,
+    random_panel,
+)
 from tests.support import assert_same_rows, rows_of
 
 TERMS = ["intercept", *STUDY.predictors]
-DEEP = STUDY.with_lag_depth(5)
 
 
 def with_figures(rows, diabetes=None, obesity=None):
@@ -57,9 +65,9 @@ def panel(request):
     return PANELS[request.param]
 
 
-def rows_for(spark, panel, spec=STUDY):
+def rows_for(spark, panel):
     keep = ["ParentLocation", "Low_diabetes", "High_diabetes"]
-    return training_rows(small_frame(spark, panel, PANEL_SCHEMA).repartition(3), spec, keep)
+    return training_rows(small_frame(spark, panel, PANEL_SCHEMA).repartition(3), keep=keep)
 
 
 def arrays(table):
@@ -118,13 +126,32 @@ def direct_inflation(x):
     return [factor(place) for place in range(x.shape[1])]
 
 
-def test_inflation_factors_of_the_hand_panel(spark):
-    found = collinearity.compare_inflation(training_rows(core(spark)), STUDY.predictors)
+def test_inflation_factors_of_the_hand_panel(run):
+    found = run(modelling.lag_feature_vif, HAND_PANEL, CORE_SCHEMA)
     uncentred = [96.1546, 281.5908, 194.0909, 175.6823]
     centred = [10.7431, 34.7922, 25.6632, 28.4236]
     assert_same_rows(found, zip(STUDY.predictors, [10] * 4, uncentred, centred), tolerance=1e-5)
 
 
+def test_a_constant_predictor_has_no_centred_factor(run):
+    found = run(modelling.lag_feature_vif, PANELS["constant feature"])
+    assert rows_of(found, "vif_uncentred", "vif_centred") == [(math.inf, None)] * 4
+
+
+def test_each_feature_set_uses_its_own_complete_rows(run):
+    schema = f"{CORE_SCHEMA}, Id_diabetes long, Id_obesity long, Low_obesity double"
+    rows = [(*row, n**2, 7 * n % 11 or None, None) for n, row in enumerate(HAND_PANEL)]
+    table = pd.DataFrame(rows, columns=[part.split()[0] for part in schema.split(",")])
+    sets = {"without_ids": ["feature_obesity", "year"]}
+    sets["with_ids"] = [*STUDY.record_ids, *sets["without_ids"]]
+    expected = []
+    for label, names in sets.items():
+        complete = table[names].dropna().to_numpy(float)
+        ranked = sorted(zip(names, direct_inflation(complete)), key=lambda pair: -round(pair[1], 6))
+        expected += [(label, x, len(complete), vif, n) for n, (x, vif) in enumerate(ranked, 1)]
+    assert_same_rows(run(modelling.vif_report, rows, schema, "raw_panel"), expected)
+
+
 def test_inflation_tells_nearly_from_exactly_collinear(spark):
     generator = np.random.default_rng(0)
     first = 2**40 + generator.integers(0, 10**9, 500)
@@ -140,22 +167,28 @@ def test_inflation_tells_nearly_from_exactly_collinear(spark):
     assert found["none", "void"] == (0, None, 2)
 
 
-def test_elimination_drops_the_worst_until_the_rest_are_usable(spark):
-    table = lagged_by_hand(PANELS["ordinary"]).assign(noise=lambda t: t.y.round() % 3 - 1)
-    names = ["x0", "x1", "x2", "x3", "year", "noise"]
-    frame = spark.createDataFrame(pd.DataFrame(table[names]))
-    expected, left = [], sorted(names)
+def test_elimination_drops_the_worst_until_the_rest_are_usable(run):
+    # The made-up interval serves as the feature's here.
+    schema = f"{CORE_SCHEMA}, ParentLocation string, Low_obesity double, High_obesity double"
+    panel = with_figures(PANELS["ordinary"], diabetes=lambda n, year: 1.0)
+    table = lagged_by_hand(panel)[["year", "low", "high", "x0", "x1", "x2", "x3"]]
+    table.columns = ["year", "Low_obesity", "High_obesity", *STUDY.predictors]
+    expected, left = [], sorted(table)
     while max(factors := direct_inflation(table[left].to_numpy())) > 10:
-        expected.append((left.pop(int(np.argmax(factors))), len(expected) + 1, max(factors)))
+        worst = left.pop(int(np.argmax(np.round(factors, 6))))
+        expected.append((worst, len(expected) + 1, max(factors)))
     expected += [(name, None, factor) for name, factor in zip(left, factors)]
-    assert_same_rows(collinearity.eliminate_collinear(frame, names), expected)
+    without_targets = [(*row[:2], None, *row[3:]) for row in panel]
+    assert_same_rows(run(modelling.vif_elimination, without_targets, schema), expected)
 
-    twins = collinearity.eliminate_collinear(frame, ["x1", "x0"])
-    assert rows_of(twins, "feature", "dropped_round") == [("x0", 1), ("x1", None)]
-    assert rows_of(twins)[1][2] == 1
 
+def test_of_two_tied_features_the_first_by_name_is_dropped(spark):
+    rows = rows_for(spark, PANELS["ordinary"])
+    dropped, kept = rows_of(collinearity.eliminate_collinear(rows, STUDY.predictors[1::-1]))
+    assert dropped[:2] == ("feature_obesity", 1) and kept == ("obesity_lag_1y", None, 1)
 
-def test_standard_errors(spark):
+
+def test_standard_errors(run):
     table = lagged_by_hand(PANELS["ordinary"])
     x, y = arrays(table)
     design, terms = np.column_stack([np.ones(len(y)), x]), direct_fit(x, y)
@@ -163,14 +196,14 @@ def test_standard_errors(spark):
     scores = pd.DataFrame(design * residuals[:, None]).groupby(table.country.values).sum().values
     classical = np.sqrt(np.diag(bread) * (residuals @ residuals) / (len(y) - 5))
     clustered = np.sqrt(np.diag(bread @ scores.T @ scores @ bread))
-    found = uncertainty.standard_errors(rows_for(spark, PANELS["ordinary"]))
+    found = run(modelling.coefficient_errors, PANELS["ordinary"])
     assert_same_rows(found, zip(TERMS, terms, classical, clustered))
 
-    singular = uncertainty.standard_errors(rows_for(spark, PANELS["collinear lags"]))
+    singular = run(modelling.coefficient_errors, PANELS["collinear lags"])
     assert_same_rows(singular, [(term, None, None, None) for term in TERMS])
 
 
-def test_bootstrap_matches_plain_resampling_and_is_repeatable(spark):
+def test_bootstrap_matches_plain_resampling_and_is_repeatable(spark, run):
     table = lagged_by_hand(PANELS["ordinary"])
     x, y = arrays(table)
     groups, generator = list(table.groupby("country").indices.values()), np.random.default_rng(0)
@@ -181,7 +214,7 @@ def test_bootstrap_matches_plain_resampling_and_is_repeatable(spark):
         refits.append(direct_fit(x[drawn], y[drawn]))
 
     rows = rows_for(spark, PANELS["ordinary"])
-    found = uncertainty.bootstrap_errors(rows).collect()
+    found = run(modelling.bootstrap_coefficients, PANELS["ordinary"]).collect()
     assert [row.n_countries for row in found] == [len(groups)] * 5
     assert [row.coefficient for row in found] == pytest.approx(direct_fit(x, y))
     assert [row.std_error for row in found] == pytest.approx(np.std(refits, axis=0), rel=0.12)
@@ -218,7 +251,7 @@ def test_a_single_fold_has_nothing_to_train_on(spark):
     assert rows_of(holdout.cross_validate(rows, "fold")) == [(1, 0, 10, None, None, None)]
 
 
-def test_ridge_search(spark, panel):
+def test_ridge_search(run, panel):
     table = lagged_by_hand(panel)
     (x, y), (later_x, later_y) = arrays(table[table.year < 2015]), arrays(table[table.year >= 2015])
     z, later_z, fits = z_scores(x, x), z_scores(later_x, x), []
@@ -227,24 +260,25 @@ def test_ridge_search(spark, panel):
         terms = np.append(y.mean(), slopes)
         fits.append((penalty, *terms, grades(terms, z, y)[1], grades(terms, later_z, later_y)[1]))
     best = min(fits, key=lambda fit: (round(fit[-1], 9), -fit[0]))
-    assert_same_rows(search.search_ridge(rows_for(spark, panel)), [(*f, f is best) for f in fits])
+    assert_same_rows(run(modelling.ridge_search, panel), [(*fit, fit is best) for fit in fits])
 
 
-def test_lag_depth_search(spark, panel):
+def test_lag_depth_search(run, panel):
     x, y = arrays(lagged_by_hand(panel, depth=5))
     n, fits = len(y), []
     for depth in range(6 if np.ptp(y) else 0):
         _, rmse, r2 = grades(direct_fit(x[:, : depth + 1], y), x[:, : depth + 1], y)
         fits.append((depth, n, rmse, r2, n * math.log(rmse**2) + (depth + 2) * math.log(n)))
     expected = [(*fit, fit[-1] == min(other[-1] for other in fits)) for fit in fits]
-    assert_same_rows(search.search_lag_depth(rows_for(spark, panel, DEEP), DEEP), expected)
+    assert_same_rows(run(modelling.lag_depth_search, panel), expected)
 
 
-def test_lasso_reaches_the_best_of_all_sign_patterns(spark, panel):
+def test_lasso_reaches_the_best_of_all_sign_patterns(run, panel):
     x, y = arrays(lagged_by_hand(panel, depth=5))
     z = z_scores(x, x)
     gram, cross = z.T @ z / len(y), z.T @ (y - y.mean()) / len(y)
-    path = search.lasso_path(rows_for(spark, panel, DEEP), DEEP, [0.001, 0.1, 1, 50]).toPandas()
+    path = run(modelling.lasso_lag_selection, panel).toPandas()
+    assert set(path.penalty) == {0.01, 0.1, 1}
 
     def objective(slopes, penalty):
         return np.mean((y - y.mean() - z @ slopes) ** 2) / 2 + penalty * np.abs(slopes).sum()
@@ -258,29 +292,39 @@ def test_lasso_reaches_the_best_of_all_sign_patterns(spark, panel):
         intercept, *slopes = fit.coefficient
         assert intercept == pytest.approx(y.mean())
         assert [objective(slopes, penalty), *fit.objective] == pytest.approx([lowest] * 8, abs=1e-8)
-    assert set(path[path.penalty == 50].coefficient[1:]) == {0}
 
 
-def test_fixed_effects_match_a_regression_on_dummies(spark, panel):
+def test_the_lasso_spans_least_squares_to_no_predictor_at_all(spark):
+    x, y = arrays(lagged_by_hand(PANELS["ordinary"]))
+    path = search.lasso_path(rows_for(spark, PANELS["ordinary"]), penalties=[0.0, 50.0]).collect()
+    assert [row.coefficient for row in path[:5]] == pytest.approx(direct_fit(z_scores(x, x), y))
+    assert [row.coefficient for row in path[6:]] == [0] * 4
+
+
+def test_fixed_effects_match_a_regression_on_dummies(run, panel):
     table = lagged_by_hand(panel)
     dummies = pd.get_dummies(table[["country", "year"]].astype(str)).to_numpy(float)
     x, y = (v - dummies @ np.linalg.lstsq(dummies, v, rcond=1e-10)[0] for v in arrays(table))
     slopes = minimum_norm(x, y)
     figures = len(y), table.country.nunique(), math.sqrt(np.mean((y - x @ slopes) ** 2))
     expected = [(term, slope, *figures) for term, slope in zip(STUDY.predictors, slopes)]
-    assert_same_rows(fit_two_way_effects(rows_for(spark, panel)), expected)
+    assert_same_rows(run(modelling.two_way_fixed_effects, panel), expected)
 
 
-@pytest.mark.parametrize("threshold", [1.0, 0.05])
-def test_huber_fit_matches_reweighting_to_convergence(spark, panel, threshold):
+def huber_by_reweighting(panel, threshold):
     x, y = arrays(lagged_by_hand(panel))
     sizes = np.zeros(len(y))
     for _ in range(1000):
         terms = direct_fit(x, y, threshold / np.maximum(sizes, threshold))
         sizes = np.abs(y - terms[0] - x @ terms[1:])
     loss = np.where(sizes <= threshold, sizes**2 / 2, threshold * (sizes - threshold / 2)).mean()
-    expected = [(term, value, len(y), loss) for term, value in zip(TERMS, terms)]
-    assert_same_rows(robust.fit_huber(rows_for(spark, panel), STUDY, threshold), expected, 1e-6)
+    return [(term, value, len(y), loss) for term, value in zip(TERMS, terms)]
+
+
+def test_huber_fit_matches_reweighting_to_convergence(spark, run, panel):
+    assert_same_rows(run(modelling.robust_regression, panel), huber_by_reweighting(panel, 1), 1e-6)
+    mostly_outliers = robust.fit_huber(rows_for(spark, panel), threshold=0.05)
+    assert_same_rows(mostly_outliers, huber_by_reweighting(panel, 0.05), 1e-6)
 
 
 def test_interval_weighted_fit(spark, panel):
@@ -292,13 +336,13 @@ def test_interval_weighted_fit(spark, panel):
     assert_same_rows(robust.fit_interval_weighted(rows_for(spark, panel)), expected)
 
 
-def test_fit_per_entity(spark, panel):
+def test_fit_per_entity(run, panel):
     expected = []
     for country, rows in lagged_by_hand(panel).groupby("country"):
         if len(rows) >= 10:
             terms = direct_fit(*arrays(rows))
             expected.append((country, len(rows), *terms, *grades(terms, *arrays(rows))[1:]))
-    assert_same_rows(fit_per_entity(rows_for(spark, panel)), expected, tolerance=1e-9)
+    assert_same_rows(run(modelling.country_models, panel), expected, tolerance=1e-9)
 
 
 @pytest.mark.parametrize(
@@ -323,13 +367,20 @@ def test_no_rows_give_no_coefficients(spark, fit, n_rows):
     assert [row.coefficient for row in found] == [None] * n_rows
 
 
-def test_clusters_are_a_k_means_optimum(spark):
+def test_clusters_are_a_k_means_optimum(run):
     rows = random_panel(150)
     rows += [("TWIN", *row[1:]) for row in rows if row[0] == "C001"]
-    profiles = clustering.trend_profiles(small_frame(spark, rows, PANEL_SCHEMA))
-    clustered = clustering.with_clusters(profiles, profiles.columns[1:])
+    clustered = run(modelling.cluster_country_trends, rows)
     table = clustered.toPandas().set_index("country_code")
 
+    profiles = []
+    for country, series in pd.DataFrame(rows).groupby(0):
+        measures = [series[[1, place]].dropna().to_numpy(float).T for place in (2, 3)]
+        if min(len(years) for years, _ in measures) >= 5:
+            lines = [(values.mean(), np.polyfit(years, values, 1)[0]) for years, values in measures]
+            profiles.append((country, *np.ravel(lines)))
+    assert_same_rows(clustered.drop("cluster"), profiles, tolerance=1e-9)
+
     figures = table.drop(columns="cluster").to_numpy()
     points = z_scores(figures, figures)
     centres = np.array([points[table.cluster == number].mean(axis=0) for number in range(5)])
@@ -349,26 +400,26 @@ def test_every_distinct_point_can_have_a_cluster(spark, values):
 def test_challenger_on_held_out_years(spark, tmp_path, curve, limit):
     panel = random_panel(150, curve=curve)
     clean = land(tmp_path / "clean.parquet", panel, PANEL_SCHEMA)
-    predictions = challenge(spark, clean, str(tmp_path / "rival")).frame
-    rmse = dict(rows_of(spark.read.parquet(str(tmp_path / "rival" / "metrics")), "model", "rmse"))
+    contest = challenge(spark, clean, str(tmp_path / "rival"))
+    predictions = contest.predictions.frame
+    rmse = dict(rows_of(contest.metrics.frame, "model", "rmse"))
 
     table = lagged_by_hand(panel)
     terms = direct_fit(*arrays(table[table.year < 2015]))
     assert rmse["baseline"] == pytest.approx(grades(terms, *arrays(table[table.year >= 2015]))[1])
     assert rmse["challenger"] < limit * rmse["baseline"]
 
-    saved = PipelineModel.load(str(tmp_path / "rival" / "model"))
+    saved = PipelineModel.load(contest.model_path)
     unlabelled = rows_for(spark, panel).where("year >= 2015").drop("target_diabetes")
     columns = [*STUDY.keys, "baseline_prediction", "prediction"]
     assert_same_rows(saved.transform(unlabelled).select(*columns), predictions.select(*columns))
 
 
-def test_challenger_never_sees_held_out_targets(spark, tmp_path):
-    def predict(name, panel):
-        clean = land(tmp_path / f"{name}.parquet", panel, PANEL_SCHEMA)
-        return challenge(spark, clean, str(tmp_path / name)).frame.drop("target_diabetes")
+def test_challenger_never_sees_held_out_targets(run):
+    def predict(panel):
+        return run(modelling.nonlinear_challenger, panel).drop("target_diabetes")
 
     panel = PANELS["ordinary"]
     halved = [(*r[:2], r[2] / 2, *r[3:]) if r[2] and (r[1] or 0) >= 2015 else r for r in panel]
-    assert_same_rows(predict("halved", halved), predict("plain", panel))
-    assert predict("late", [row for row in panel if (row[1] or 0) >= 2012]).isEmpty()
+    assert_same_rows(predict(halved), predict(panel))
+    assert predict([row for row in panel if (row[1] or 0) >= 2012]).isEmpty()

@@ -2,7 +2,9 @@
 
 import importlib
 import re
+from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from epipanel.queries.catalog import QUERIES
@@ -25,15 +27,34 @@ def sql_of(name: str) -> str | None:
     return getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper(), None)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query(spark, data_root, name):
+@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
+def test_query_matches_its_sql(spark, data_root, name):
     data_dir = data_root / "sf0.01"
     result = QUERIES[name](spark, str(data_dir))
     assert not re.search(UNSCALABLE, plan_of(result))
-    if sql := sql_of(name):
-        assert_matches_sql(result, sql, data_dir, rounding_step=ROUNDING_STEPS.get(name, 0))
-    else:
-        assert not result.isEmpty()
+    assert_matches_sql(result, sql_of(name), data_dir, rounding_step=ROUNDING_STEPS.get(name, 0))
+
+
+def test_sketches_keep_their_error_bounds(spark, data_root):
+    data_dir = data_root / "sf0.01"
+    store = pd.read_parquet(data_dir / "observations.parquet")
+    for row in QUERIES["approx_describe_indicators"](spark, str(data_dir)).collect():
+        values = store[store.IndicatorCode == row.IndicatorCode].NumericValue.dropna()
+        assert row.n_values == len(values)
+        for estimate, share in [(row.p25, 0.25), (row.p50, 0.5), (row.p75, 0.75)]:
+            assert (values < estimate).sum() <= (share + 0.001) * len(values) + 1
+            assert (values <= estimate).sum() >= (share - 0.001) * len(values) - 1
+
+    for row in QUERIES["approx_panel_coverage"](spark, str(data_dir)).collect():
+        covered = store[(store.IndicatorCode == row.indicator_code) | (row.level == "all")]
+        keys = covered[["SpatialDim", "TimeDim"]].dropna()
+        exact = keys.SpatialDim.nunique(), len(keys.drop_duplicates())
+        assert row.n_rows == len(keys) and row[-2:] == pytest.approx(exact, rel=0.03)
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == set(QUERIES)
 
 
 @pytest.fixture

@@ -20,6 +20,14 @@ def test_writing_creates_folders_and_replaces_the_earlier_table(spark, tmp_path)
     assert_same_rows(read_by_suffix(spark, path), HAND_PANEL)
 
 
+def test_only_an_earlier_table_is_ever_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(DataError, match="notes.txt"):
+            write_table(core(spark), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_an_empty_table_keeps_its_columns(spark, tmp_path):
     table = write_table(core(spark, []), str(tmp_path / "empty"))
     assert table.n_rows == 0
