@@ -123,6 +123,14 @@ def moments_of(rows: DataFrame, columns: Sequence[str], weight: Column | None =
     return replace(rough, mean=mean, root=root)
 
 
+def is_well_conditioned(products: Sequence[float]) -> bool:
+    """Whether ``product_sums`` alone determine the moments to nearly all their digits."""
+    if not (np.diag(symmetric(products)) > 0).all():
+        return False
+    _, _, scatter, lengths = _centre(products)
+    return np.linalg.eigvalsh(scatter / np.outer(lengths, lengths))[0] > _ILL_CONDITIONED
+
+
 def moment_summary(columns: Sequence[str], weight: str | None = None) -> Column:
     """The aggregate behind ``Moments``, for complete double ``columns``."""
     return F.struct(

@@ -1,5 +1,7 @@
 """Stored tables that take in revisions instead of being rebuilt."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,9 +47,9 @@ class StoredPanel:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def series_of(self, entities: DataFrame) -> DataFrame:
-        """The current rows of the entities that occur in ``entities``."""
-        return rows_of_entities(self.table.read(covering=entities), entities, self.spec)
+    def series_of(self, entities: DataFrame, as_of: float = math.inf) -> DataFrame:
+        """The rows of the entities that occur in ``entities``, now or ``as_of`` a table version."""
+        return rows_of_entities(self.table.read(entities, as_of), entities, self.spec)
 
     def merge(self, updates: DataFrame, rejected_path: str) -> DataFrame:
         """Apply the valid updates, set the others aside, and return the rows that were written."""

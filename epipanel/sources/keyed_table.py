@@ -49,12 +49,16 @@ class KeyedTable:
     def exists(self) -> bool:
         return bool(self._live())
 
-    def read(self, covering: DataFrame | None = None) -> DataFrame:
-        """The current row of every key; null keys are keys like any other.
+    def version(self) -> int:
+        """The number of the last committed write; 0 before the first."""
+        return max((version.number for version in self._live()), default=0)
+
+    def read(self, covering: DataFrame | None = None, as_of: float = math.inf) -> DataFrame:
+        """The row of every key, now or ``as_of`` a version. Null keys are keys like any other.
 
         With ``covering``, buckets that hold none of its ``bucket_by`` values may be left out.
         """
-        live = self._live()
+        live = self._live(as_of)
         if not live and self.schema is None:
             raise FileNotFoundError(f"There is no table at {self.path}")
         if not live:
@@ -100,11 +104,11 @@ class KeyedTable:
             if name
         ]
 
-    def _live(self) -> list[_Version]:
+    def _live(self, as_of: float = math.inf) -> list[_Version]:
         """The last committed full copy and the committed changes after it, oldest first."""
         live = []
         for version in reversed(self._versions()):
-            if filesystem.is_committed(self.spark, version.folder):
+            if version.number <= as_of and filesystem.is_committed(self.spark, version.folder):
                 live.insert(0, version)
                 if version.is_full:
                     break

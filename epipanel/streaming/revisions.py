@@ -1,25 +1,24 @@
 """The stored panel under a stream of revisions, and what is derived from it.
 
-The stored panel is these jobs' only state. Merging into it is idempotent, and whatever is derived
-is recomputed from it rather than adjusted, so a replayed batch does no harm.
+Merging into the panel is idempotent, and whatever is derived follows the panel's versions rather
+than the updates themselves, so a replayed batch does no harm.
 """
 
 import logging
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from epipanel.errors import ModelError
-from epipanel.models.baseline import fit_baseline
-from epipanel.operators.lags import add_feature_lags
+from epipanel.models.running_fit import baseline_sums, solve_baseline
 from epipanel.operators.revisions import valid_updates
-from epipanel.operators.scaling import Scaler, scaled_name
-from epipanel.operators.selection import select_core
+from epipanel.operators.scaling import scaled_name
 from epipanel.operators.trends import entity_trends
 from epipanel.plans.maintenance import StoredPanel
 from epipanel.sources.filesystem import child
 from epipanel.sources.keyed_table import KeyedTable
-from epipanel.sources.scratch import cached
 from epipanel.sources.tables import small_frame
 from epipanel.spec import DIABETES_OBESITY, PanelSpec
 from epipanel.streaming.runtime import StreamJob, batch_partition, start_batches
@@ -27,7 +26,8 @@ from epipanel.streaming.runtime import StreamJob, batch_partition, start_batches
 log = logging.getLogger(__name__)
 
 _MODEL_SCHEMA = (
-    "term string, coefficient double, mean double, std double, n_rows long, rmse double, r2 double"
+    "term string, coefficient double, mean double, std double, n_rows long, rmse double, r2 double,"
+    " panel_version long, sums array<double>"
 )
 
 
@@ -85,14 +85,22 @@ def refit_stream(
     """Merge ``updates`` into the panel, and keep its baseline in ``model``.
 
     Each term's row carries its input's ``mean`` and ``std``, so model and scaler change in one
-    step. While the panel allows no fit the stream goes on, but reading the model is an error.
+    step. It also carries the sums behind them and the panel version that those describe, so that
+    a batch reads only the entities that it revises. While the panel allows no fit the stream goes
+    on, but reading the model is an error.
     """
     spark = updates.sparkSession
-    stored = KeyedTable(spark, child(folder, "model"), ["term"])
-
-    def refit(panel: StoredPanel, _: DataFrame) -> None:
+    stored = KeyedTable(spark, child(folder, "model"), ["term"], StructType.fromDDL(_MODEL_SCHEMA))
+
+    def refit(panel: StoredPanel, batch: DataFrame) -> None:
+        if last := stored.read().first():
+            revised = valid_updates(batch, spec)
+            old, new = panel.series_of(revised, last.panel_version), panel.series_of(revised)
+            sums = last.sums + (baseline_sums(new, spec) - baseline_sums(old, spec))
+        else:
+            sums = baseline_sums(panel.read(), spec)
         try:
-            terms = _fit_with_scaler(panel.read(), spec)
+            terms = _model_rows(sums, panel.read(), panel.table.version(), spec)
         except ModelError as error:
             log.warning("The panel allows no model for now: %s", error)
             terms = []
@@ -101,23 +109,25 @@ def refit_stream(
     merging = upsert_stream(updates, initial, folder, spec, interval, refit)
 
     def read() -> DataFrame:
-        if not stored.exists():
-            return small_frame(spark, _fit_with_scaler(merging.read(), spec), _MODEL_SCHEMA)
         model = stored.read()
+        if not stored.exists():
+            unrevised = merging.read()
+            terms = _model_rows(baseline_sums(unrevised, spec), unrevised, None, spec)
+            model = small_frame(spark, terms, _MODEL_SCHEMA)
         if model.isEmpty():
             raise ModelError("No model can be fitted on the current panel")
-        return model
+        return model.drop("panel_version", "sums")
 
     return StreamJob(merging.query, read)
 
 
-def _fit_with_scaler(panel: DataFrame, spec: PanelSpec) -> list[tuple]:
-    lagged = add_feature_lags(select_core(panel, spec), spec).drop(*spec.keys)
-    with cached(lagged):
-        scaler = Scaler.fit(lagged, spec.predictors)
-        model, fit = fit_baseline(scaler.transform(lagged), spec)
-    scales = {scaled_name(name): (scale.mean, scale.std) for name, scale in scaler.scales.items()}
+def _model_rows(
+    sums: np.ndarray, panel: DataFrame, panel_version: int | None, spec: PanelSpec
+) -> list[tuple]:
+    baseline = solve_baseline(sums, panel, spec)
+    scales = {scaled_name(name): (s.mean, s.std) for name, s in baseline.scaler.scales.items()}
+    shared = baseline.fit.n_rows, baseline.fit.rmse, baseline.fit.r2, panel_version, sums.tolist()
     return [
-        (term, coefficient, *scales.get(term, (None, None)), fit.n_rows, fit.rmse, fit.r2)
-        for term, coefficient in model.terms.items()
+        (term, coefficient, *scales.get(term, (None, None)), *shared)
+        for term, coefficient in baseline.model.terms.items()
     ]

@@ -6,6 +6,7 @@ from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from epipanel import DIABETES_OBESITY as STUDY
 from epipanel.errors import ModelError
@@ -96,6 +97,28 @@ def test_refitting_outlasts_a_panel_that_allows_no_model(spark, tmp_path):
     assert rows_of(rejected, "update_id", "reasons") == [(99, "missing_country")]
 
 
+def test_refitting_survives_a_crash_between_merge_and_model(spark, tmp_path, monkeypatch):
+    wrong = [(*row[:2], 50.0, 1.0 + row[1] % 4) if row[0] == "AAA" else row for row in HAND_PANEL]
+
+    def run():
+        stream = read_stream(spark, str(tmp_path / "landing"), SCHEMAS["panel_updates"])
+        return revisions.refit_stream(stream, core(spark, wrong), str(tmp_path / "job")).finish()
+
+    def crash(*_):
+        raise RuntimeError("the cluster went away")
+
+    corrections = [update(number, *row) for number, row in enumerate(HAND_PANEL[:7])]
+    land(tmp_path / "landing" / "first.parquet", corrections[:3], SCHEMAS["panel_updates"])
+    run()
+    land(tmp_path / "landing" / "second.parquet", corrections[3:], SCHEMAS["panel_updates"])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="went away"):
+        patch.setattr(revisions, "solve_baseline", crash)
+        run()
+    coefficients = dict(rows_of(run(), "term", "coefficient"))
+    assert coefficients["intercept"] == pytest.approx(11.698952)
+    assert coefficients["obesity_lag_3y_scaled"] == pytest.approx(-5.012277)
+
+
 def test_a_newer_model_rescores_at_the_next_start(spark, data_root, tmp_path):
     data_dir = data_root / "sf0.001"
     versions = load(spark, str(data_dir), "model_versions")

@@ -7,6 +7,7 @@ from epipanel import DIABETES_OBESITY as STUDY
 from epipanel.errors import ModelError
 from epipanel.models.design import training_rows
 from epipanel.models.registry import compare_versions, scoring_inputs
+from epipanel.models.running_fit import baseline_sums, solve_baseline
 from epipanel.plans import features, scoring, training
 from epipanel.sources.dataset import scoring_schema
 from epipanel.sources.tables import small_frame
@@ -34,6 +35,20 @@ def test_scaling_comes_before_incomplete_rows_are_dropped(trained):
     assert (run.fit.n_rows, run.fit.rmse, run.fit.r2) == pytest.approx((10, 1.225433, 0.949681))
 
 
+@pytest.mark.parametrize(
+    "rows",
+    [HAND_PANEL, [(*row[:3], 0.1 * n) for n, row in enumerate(HAND_PANEL)]],
+    ids=["ordinary", "collinear lags"],
+)
+def test_the_sums_of_the_entities_give_the_trained_baseline(spark, tmp_path, rows):
+    rows = [*rows, (None, 2000, 1.0, 90.0)]
+    run = training.train(spark, feature_table(spark, tmp_path, rows), str(tmp_path / "models"))
+    sums = baseline_sums(core(spark, rows[:7])) + baseline_sums(core(spark, rows[7:]))
+    solved = solve_baseline(sums, core(spark, rows))
+    assert solved.model.terms == pytest.approx(run.model.terms, rel=1e-9)
+    assert vars(solved.fit) == pytest.approx(vars(run.fit), abs=1e-9)
+
+
 def test_earlier_runs_are_kept(spark, trained):
     _, models, runs = trained
     metrics = spark.read.parquet(f"{models}/metrics")
