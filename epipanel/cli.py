@@ -10,7 +10,16 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from epipanel.errors import DataError
-from epipanel.plans import cleaning, features, ingestion, maintenance, scoring, training, validation
+from epipanel.plans import (
+    cleaning,
+    features,
+    ingestion,
+    inspection,
+    maintenance,
+    scoring,
+    training,
+    validation,
+)
 from epipanel.plans.full_run import STAGES, FullRun
 from epipanel.queries.catalog import QUERIES
 from epipanel.session import build_session
@@ -26,7 +35,9 @@ JOBS = {
     "ingest": ingestion.ingest,
     "extract-records": ingestion.extract_records,
     "load-exports": ingestion.load_exports,
-    "preview": validation.preview_table,
+    "preview": inspection.preview_table,
+    "correlate": inspection.correlate_candidates,
+    "vif": inspection.measure_collinearity,
     "validate": validation.validate,
     "validate-fetches": validation.validate_each_fetch,
     "validate-exports": validation.validate_each_export,
@@ -35,8 +46,11 @@ JOBS = {
     "sort": features.sort_core,
     "features": features.build_features,
     "explore": features.explore,
+    "widen": features.widen,
+    "fit-scaler": features.fit_scaler,
     "train": training.train,
     "challenge": training.challenge,
+    "scale": scoring.apply_saved_scaler,
     "score": scoring.score,
     "upsert": maintenance.upsert,
     "refresh-lags": maintenance.refresh_lags,
@@ -65,11 +79,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         spec = PanelSpec.from_json(args.study.read_text()) if args.study else DIABETES_OBESITY
         result = args.handler(build_session(args.master), args, spec)
+        if isinstance(result, DataFrame):
+            shown = write_table(result, args.output).frame if args.output else result
+            shown.show(args.show, truncate=40)
     except (DataError, FileNotFoundError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
-    if isinstance(result, DataFrame):
-        result.show(args.show, truncate=40)
     return 0
 
 
@@ -81,6 +96,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
         command.add_argument("--master", help="Spark master; by default that of spark-submit")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
+        command.add_argument("--output", help="also write a printed table here, whole, as Parquet")
         command.set_defaults(handler=handler, study=None)
         if handler is not _run_query:
             command.add_argument("--study", type=Path, help="JSON description of another study")
@@ -94,14 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_layout(run)
 
     for name, job in JOBS.items():
-        command = add(name, _summary(job), _run_job)
-        for parameter in inspect.signature(job).parameters:
-            if parameter.endswith("path"):
-                command.add_argument(parameter)
-            elif parameter == "layout":
-                _add_layout(command)
-            elif parameter == "strict":
-                command.add_argument("--strict", action="store_true", help="fail, not set aside")
+        _add_parameters(add(name, _summary(job), _run_job), job)
 
     for name, (start, *tables) in STREAMS.items():
         command = add(name, _summary(start), _run_stream)
@@ -113,10 +122,21 @@ def _parser() -> argparse.ArgumentParser:
     query = add("query", "Run a ready-made query over a data folder.", _run_query)
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
     query.add_argument("data_dir")
-    query.add_argument("--output", help="write the whole result here as Parquet")
     return parser
 
 
+def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
+    for parameter in inspect.signature(job).parameters:
+        if parameter.endswith("path"):
+            command.add_argument(parameter)
+        elif parameter == "labels":
+            command.add_argument(parameter, nargs="+")
+        elif parameter == "layout":
+            _add_layout(command)
+        elif parameter == "strict":
+            command.add_argument("--strict", action="store_true", help="fail rather than set aside")
+
+
 def _add_layout(command: argparse.ArgumentParser) -> None:
     explanation = "whether the input is a Parquet table of texts or a folder of files"
     command.add_argument("--layout", choices=["table", "files"], default="table", help=explanation)
@@ -146,5 +166,4 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace, spec: PanelSpec)
 
 
 def _run_query(spark: SparkSession, args: argparse.Namespace, _: PanelSpec) -> DataFrame:
-    result = QUERIES[args.name](spark, args.data_dir)
-    return write_table(result, args.output).frame if args.output else result
+    return QUERIES[args.name](spark, args.data_dir)

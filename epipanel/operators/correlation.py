@@ -58,9 +58,9 @@ def correlate_pairs(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataF
     )
 
 
-def correlation_matrix(frame: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
+def correlation_matrix(frame: DataFrame) -> DataFrame:
     """Every ordered pair of numeric columns. Each pair is computed once and then mirrored."""
-    pairs = list(combinations_with_replacement(numeric_columns(frame, exclude), 2))
+    pairs = list(combinations_with_replacement(numeric_columns(frame), 2))
     a, b = F.col("column_a"), F.col("column_b")
     both_ways = F.array(F.struct(a, b), F.struct(b.alias("column_a"), a.alias("column_b")))
     r = F.when(a == b, F.rint("r")).otherwise(F.col("r")).alias("r")

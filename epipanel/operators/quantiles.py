@@ -116,13 +116,26 @@ def _select(values: DataFrame, brackets: Lookup, places: Mapping[str, str]) -> D
     # A value between brackets moves up to the next one's edge. That keeps the order, and with it
     # the rank of every value inside a bracket.
     moves = [f"if(_value <= {hi}, greatest(_value, {lo}), NULL)" for lo, hi in map(_edges, places)]
-    candidate = F.expr(f"least({', '.join(moves)}, NULL)").alias("_value")
-    counts = brackets.attach_to(values).groupBy(*brackets.keys, "n_values", candidate).count()
-    ascending = Window.partitionBy(*brackets.keys).orderBy(F.asc_nulls_last("_value"))
+    candidate = F.expr(f"least({', '.join(moves)}, double('inf'))")
+    genuine = (candidate == F.col("_value")).eqNullSafe(True)
+    counts = (
+        brackets.attach_to(values)
+        .groupBy(*brackets.keys, "n_values", candidate.alias("_value"), genuine.alias("_genuine"))
+        .count()
+    )
+    ascending = Window.partitionBy(*brackets.keys).orderBy("_value", "_genuine")
     ranked = counts.withColumn("_reach", F.sum("count").over(ascending)).groupBy(*brackets.keys)
     return ranked.agg(*[_value_at(place).alias(name) for name, place in places.items()])
 
 
 def _value_at(place: str) -> Column:
-    lower, upper = (f"min(if(_reach > {to}({place}), _value, NULL))" for to in ("floor", "ceil"))
-    return F.expr(f"{lower} + ({upper} - {lower}) * first({place} - floor({place}))")
+    """The value at ``place``. Should a bracket ever miss it, that is an error, not a near value."""
+
+    def ranked(rank: str) -> str:
+        holds_rank = f"_genuine AND _reach - count <= {rank} AND {rank} < _reach"
+        missed = "raise_error('A quantile lies outside its bracket')"
+        return f"coalesce(min(if({holds_rank}, _value, NULL)), {missed})"
+
+    lower, upper = ranked(f"floor({place})"), ranked(f"ceil({place})")
+    between = f"{lower} + ({upper} - {lower}) * first({place} - floor({place}))"
+    return F.expr(f"if(first(n_values) > 0, {between}, NULL)")

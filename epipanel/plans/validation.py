@@ -1,16 +1,15 @@
-"""Jobs that inspect the raw table and decide what may go on. None changes its input."""
+"""Jobs that decide which data may go on. None changes its input."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epipanel.operators.profile import preview
 from epipanel.operators.quality import ValidationReport, check_panel, with_violations
 from epipanel.operators.verdicts import PASSED, judge_exports, judge_joined_fetches
 from epipanel.plans.ingestion import completeness_path
-from epipanel.sources import filesystem
 from epipanel.sources.csv_exports import read_exports
+from epipanel.sources.filesystem import sibling
 from epipanel.sources.tables import (
     SplitTables,
     WrittenTable,
@@ -69,23 +68,10 @@ def quarantine(
     sound = F.col("reasons").isNull()
     return SplitTables(
         write_table(judged.where(sound).drop("reasons"), accepted_path),
-        set_aside(judged.where(~sound), filesystem.sibling(accepted_path, "quarantine"), "rows"),
+        set_aside(judged.where(~sound), sibling(accepted_path, "quarantine"), "rows"),
     )
 
 
-def preview_table(
-    spark: SparkSession, path: str, spec: PanelSpec = DIABETES_OBESITY, n_rows: int = 10
-) -> DataFrame | None:
-    """A table's size and first rows; only a warning if it does not exist yet."""
-    if not filesystem.exists(spark, path):
-        log.warning("There is no table at %s yet", path)
-        return None
-    table = read_by_suffix(spark, path)
-    wanted = [*spec.keys, *spec.record_ids]
-    order = [name for name in wanted if name in table.columns] or table.columns[:1]
-    return preview(table, order, n_rows)
-
-
 def _write_verdicts(verdicts: DataFrame, path: str, deliveries: str) -> WrittenTable:
     """Write ``verdicts``, observing ``n_passed`` and those deliveries' ``passed_rows``."""
     passed = F.col("verdict") == PASSED

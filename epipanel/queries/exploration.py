@@ -6,7 +6,7 @@ from epipanel.operators import correlation, profile, trends
 from epipanel.operators.exploration import exploration_report
 from epipanel.operators.scaling import Scaler, scalable_columns
 from epipanel.operators.selection import numeric_columns
-from epipanel.plans.validation import preview_table
+from epipanel.plans.inspection import correlate_candidates, preview_table
 from epipanel.queries.features import core_panel, temporal_lags
 from epipanel.sources.dataset import load, table_path
 from epipanel.sources.scratch import materialize
@@ -40,7 +40,7 @@ def numeric_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two numeric raw columns other than the target."""
-    return correlation.correlation_matrix(load(spark, data_dir, "raw_panel"), [STUDY.target])
+    return correlate_candidates(spark, table_path(data_dir, "raw_panel"))
 
 
 def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from epipanel.models.per_entity import fit_per_entity
 from epipanel.operators.lags import add_feature_lags
 from epipanel.operators.selection import numeric_columns, series_rows
 from epipanel.plans.features import build_features
+from epipanel.plans.inspection import measure_collinearity
 from epipanel.plans.training import challenge, train
 from epipanel.sources.dataset import load, table_path
 from epipanel.sources.scratch import scratch_path
@@ -46,13 +47,7 @@ def baseline_error_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vif_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inflation factors of the raw table's numeric columns, with and without the record ids."""
-    raw = load(spark, data_dir, "raw_panel")
-    outcomes = [STUDY.target, *STUDY.bounds]
-    feature_sets = {
-        "with_ids": numeric_columns(raw, outcomes),
-        "without_ids": numeric_columns(raw, [*outcomes, *STUDY.record_ids]),
-    }
-    return collinearity.rank_inflation(raw, feature_sets)
+    return measure_collinearity(spark, table_path(data_dir, "raw_panel"))
 
 
 def lag_feature_vif(spark: SparkSession, data_dir: str) -> DataFrame:

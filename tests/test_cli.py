@@ -35,6 +35,8 @@ def test_the_stages_run_one_by_one_for_another_study(spark, tmp_path):
     for command, *places in [
         ("ingest --layout files --strict", "in", "raw.parquet"),
         ("validate", "raw.parquet"),
+        ("correlate", "raw.parquet"),
+        ("vif", "raw.parquet"),
         ("clean", "raw.parquet", "clean"),
         ("features", "clean", "features"),
         ("explore", "features", "report"),

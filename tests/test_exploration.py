@@ -10,7 +10,7 @@ from epipanel.operators.exploration import exploration_report
 from epipanel.operators.lags import add_feature_lags
 from epipanel.operators.scaling import Scaler, scalable_columns
 from epipanel.operators.selection import select_core
-from epipanel.plans.validation import preview_table
+from epipanel.plans.inspection import preview_table
 from epipanel.sources.tables import small_frame
 from tests.samples import CORE_SCHEMA, HAND_PANEL, core, land
 from tests.support import NAN, assert_same_rows, rows_of
@@ -90,8 +90,8 @@ def test_correlation_matrix_is_pairwise_complete(spark):
     table = pd.DataFrame(generator.normal(size=(60, 2)), columns=["a.b", "c"])
     table = table.mask(generator.random(table.shape) < 0.2).assign(flat=0.1, void=NAN)
     table["id"] = 2**40 + generator.integers(0, 10**6, 60)
-    schema = "`a.b` double, c double, flat double, void double, id long, text string, skip int"
-    frame = small_frame(spark, [(*row, "1", 1) for row in table.itertuples(index=False)], schema)
+    schema = "`a.b` double, c double, flat double, void double, id long, text string"
+    frame = small_frame(spark, [(*row, "1") for row in table.itertuples(index=False)], schema)
 
     matrix, counts = table.corr(), table.notna().astype(int).T @ table.notna().astype(int)
     expected = [
@@ -99,7 +99,7 @@ def test_correlation_matrix_is_pairwise_complete(spark):
         for a in table
         for b in table
     ]
-    assert_same_rows(correlation.correlation_matrix(frame.repartition(3), ["skip"]), expected)
+    assert_same_rows(correlation.correlation_matrix(frame.repartition(3)), expected)
 
 
 def test_missing_means_null_or_nan(spark):

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from epipanel.operators import joins, ordering
+from epipanel.operators import joins, ordering, quantiles
 from epipanel.operators.quantiles import exact_quantiles, interpolated, smallest_covering
 from epipanel.sources.tables import small_frame
 from tests.samples import land
@@ -116,3 +116,10 @@ def test_quantiles_are_exact(spark, max_candidates):
         expected.append((name, len(values), *np.quantile(values, shares), *covering))
     found = exact_quantiles(frame, ["name"], "value", places, max_candidates=max_candidates)
     assert_same_rows(found, expected, tolerance=1e-11)
+
+
+def test_a_missed_bracket_is_an_error_and_not_an_estimate(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "_SKETCH_ACCURACY", 3)
+    frame = spark.range(100_000).selectExpr("id div 100000 AS name", "double(hash(id)) AS value")
+    with pytest.raises(Exception, match="outside its bracket"):
+        exact_quantiles(frame, ["name"], "value", {"median": interpolated(0.5)}).collect()
