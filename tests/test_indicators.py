@@ -13,7 +13,8 @@ CATALOG_SCHEMA = "indicator_code string, label string, unit string"
 CELL_SCHEMA = "indicator_code string, country_code string, year long, value double"
 
 
-def test_the_latest_instant_wins_and_then_the_highest_id(spark):
+@pytest.mark.parametrize("rows_per_task", [100, 5], ids=["ordinary", "one hot figure"])
+def test_the_latest_instant_wins_and_then_the_highest_id(spark, rows_per_task):
     records = [
         record("A", 2000, 1.0, Id=1, Date="2025-01-01T23:00:00-05:00"),
         record("A", 2000, 2.0, Id=2, Date="2025-01-02T03:59:59.999Z"),
@@ -21,7 +22,7 @@ def test_the_latest_instant_wins_and_then_the_highest_id(spark):
         record(None, None, 4.0, Id=4, Date="2025-01-01T01:00:00+01:00"),
         record(None, None, None, Id=5, Date="2025-01-01T00:00:00.000Z"),
     ]
-    latest = indicators.latest_observations(observations(spark, records * 2))
+    latest = indicators.latest_observations(observations(spark, records * 2), rows_per_task)
     assert rows_of(latest, "Id", "NumericValue", "n_versions") == [(1, 1.0, 3), (5, None, 2)]
 
 
