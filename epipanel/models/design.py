@@ -13,6 +13,9 @@ from epipanel.spec import DIABETES_OBESITY, PanelSpec
 # Where a model is judged on later periods, this is the first that it does not get to see.
 FIRST_HELD_OUT_PERIOD = 2015
 
+# Far more than any validated panel has; it only keeps corrupt input from being collected.
+_MAX_PERIODS = 10_000
+
 
 def model_columns(spec: PanelSpec = DIABETES_OBESITY) -> list[str]:
     """The unscaled predictors, then the target."""
@@ -44,10 +47,9 @@ def design_matrix(features: DataFrame, spec: PanelSpec = DIABETES_OBESITY) -> Da
 
 
 def by_period(rows: DataFrame, spec: PanelSpec, *aggregates: Column) -> list[Row]:
-    """Each period with its ``aggregates``, in order. The study's period range bounds the list."""
-    first, last = spec.period_range
+    """Each period with its ``aggregates``, in order."""
     grouped = rows.groupBy(spec.period).agg(*aggregates)
-    found = grouped.orderBy(spec.period).limit(last - first + 2).collect()
-    if any(not first <= row[spec.period] <= last for row in found):
-        raise ValidationError(f"The panel has a {spec.period} outside {first} to {last}")
+    found = grouped.orderBy(spec.period).take(_MAX_PERIODS + 1)
+    if len(found) > _MAX_PERIODS:
+        raise ValidationError(f"{spec.period} has too many values; validate the panel first")
     return found

@@ -7,12 +7,12 @@ would shuffle the rows again for every iteration.
 """
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from epipanel.functions.columns import quoted
 from epipanel.models.algebra import least_squares, residual_squares, square_root
 from epipanel.models.design import by_period, model_columns
 from epipanel.models.linear import coefficient_table
@@ -24,7 +24,13 @@ _WORD_BITS = 64
 
 def fit_two_way_effects(rows: DataFrame, spec: PanelSpec = DIABETES_OBESITY) -> DataFrame:
     """The predictors' coefficients net of entity and period effects; minimum norm if not unique."""
-    periods = _period_sums(rows, spec)
+    first, last = spec.period_range
+    calendar = list(range(first, last + 1))
+    periods = _period_sums(rows, calendar, spec)
+    present = [row[spec.period] for row in periods]
+    if not set(present) <= set(calendar):
+        # Only a panel that reaches beyond the study's range needs this second pass.
+        calendar, periods = present, _period_sums(rows, present, spec)
     if not periods:
         undefined = dict.fromkeys(spec.predictors)
         return coefficient_table(rows.sparkSession, undefined, n_rows=0, n_countries=0, rmse=None)
@@ -32,7 +38,7 @@ def fit_two_way_effects(rows: DataFrame, spec: PanelSpec = DIABETES_OBESITY) ->
     def stacked(field: str) -> np.ndarray:
         return np.array([row[field] for row in periods])
 
-    places = stacked(spec.period) - spec.period_range[0]
+    places = np.searchsorted(calendar, present)
     period_effects = _solve_period_effects(stacked("overlap")[:, places], stacked("sums"))
     scatter = symmetric(stacked("products").sum(axis=0)) - stacked("sums").T @ period_effects
     root = square_root(scatter, np.sqrt(stacked("squares").sum(axis=0)))
@@ -49,25 +55,25 @@ def fit_two_way_effects(rows: DataFrame, spec: PanelSpec = DIABETES_OBESITY) ->
     )
 
 
-def _period_sums(rows: DataFrame, spec: PanelSpec) -> list[Row]:
+def _period_sums(rows: DataFrame, calendar: Sequence[int], spec: PanelSpec) -> list[Row]:
     """Per period: sums and products of the entity-demeaned columns, and its ``overlap``.
 
-    The overlap with another period sums, over the entities present in both, one over the entity's
-    row count. Each row carries its entity's periods as a bit set, so no pair of rows is formed.
+    The overlap with a period of the ``calendar`` sums, over the entities present in both, one over
+    the entity's row count. Each row carries its entity's periods as a bit set, so no pair of rows
+    is formed.
     """
     columns, period = model_columns(spec), F.col(spec.period)
-    first, last = spec.period_range
     entity = Window.partitionBy(spec.entity)
 
-    offset = f"cast({quoted(spec.period)} - {first} AS int)"
+    place = F.array_position(F.lit(list(calendar)), period).cast("int") - 1
     bit_sets = {
         f"_word_{word}": F.bit_or(
-            F.expr(f"if({offset} div {_WORD_BITS} = {word}, shiftleft(1L, {offset}), 0)")
+            F.expr(f"if(_place div {_WORD_BITS} = {word}, shiftleft(1L, _place), 0)")
         ).over(entity)
-        for word in range((last - first) // _WORD_BITS + 1)
+        for word in range(math.ceil(len(calendar) / _WORD_BITS))
     }
     deviations = {f"_{name}": F.col(name) - F.avg(name).over(entity) for name in columns}
-    demeaned = rows.withColumns(
+    demeaned = rows.withColumn("_place", place).withColumns(
         {
             **bit_sets,
             **deviations,
@@ -75,7 +81,7 @@ def _period_sums(rows: DataFrame, spec: PanelSpec) -> list[Row]:
             "_enters": period == F.min(period).over(entity),
         }
     )
-    bits = (divmod(place, _WORD_BITS) for place in range(last - first + 1))
+    bits = (divmod(index, _WORD_BITS) for index in range(len(calendar)))
     overlap = ", ".join(f"sum(_share * getbit(_word_{word}, {bit}))" for word, bit in bits)
     return by_period(
         demeaned,

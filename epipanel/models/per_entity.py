@@ -19,17 +19,18 @@ def fit_per_entity(
 
     A short smooth series and its own lags are too collinear for sums of squares, so each entity's
     rows, one per period at most, are decomposed directly. They are gathered where the lag window
-    left them, and thousands of entities are solved in each NumPy call.
+    left them, and a batch's series of equal length are solved in one NumPy call.
     """
     figures = ["intercept", *coefficient_columns(spec), "rmse", "r2"]
-    n_columns = len(model_columns(spec))
 
     def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = batch.column("n_rows").to_numpy()
-            values = batch.column("values").flatten().to_numpy().reshape(-1, n_columns)
-            fits = dict(zip(figures, _fit_stack(values, sizes)))
-            yield pa.record_batch({spec.entity: batch.column(spec.entity), "n_rows": sizes, **fits})
+            sizes = batch["n_rows"].to_numpy()
+            for size in np.unique(sizes):
+                alike = batch.filter(sizes == size)
+                stack = alike["values"].flatten().to_numpy().reshape(len(alike), size, -1)
+                fits = [alike[spec.entity], alike["n_rows"], *_fit_stack(stack)]
+                yield pa.record_batch(fits, names=[spec.entity, "n_rows", *figures])
 
     series = rows.groupBy(spec.entity).agg(
         F.count("*").alias("n_rows"),
@@ -40,23 +41,18 @@ def fit_per_entity(
     return series.where(F.col("n_rows") >= min_rows).mapInArrow(solve, schema)
 
 
-def _fit_stack(values: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
-    """Intercepts, coefficients, RMSE and R² of consecutive runs of ``sizes`` rows."""
-    starts = np.cumsum(sizes) - sizes
+def _fit_stack(stack: np.ndarray) -> list[np.ndarray]:
+    """Intercepts, coefficients, RMSE and R² of equally long series; the target comes last."""
     # Measured from its first row, a constant column centres to exactly zero.
-    shifted = values - np.repeat(values[starts], sizes, axis=0)
-    offsets = np.add.reduceat(shifted, starts) / sizes[:, None]
-    means = values[starts] + offsets
-
-    # Rows of zeros bring all series to one length without changing any fit.
-    stack = np.zeros((len(sizes), sizes.max(), values.shape[1]))
-    stack[np.arange(sizes.max()) < sizes[:, None]] = shifted - np.repeat(offsets, sizes, axis=0)
-    design, target = stack[:, :, :-1], stack[:, :, -1:]
+    shifted = stack - stack[:, :1]
+    centred = shifted - shifted.mean(axis=1, keepdims=True)
+    means = stack[:, 0] - centred[:, 0]
+    design, target = centred[:, :, :-1], centred[:, :, -1:]
 
     betas = np.linalg.pinv(design, rcond=RANK_TOLERANCE) @ target
-    unexplained = ((target - design @ betas) ** 2).sum(axis=(1, 2))
-    squares = (target**2).sum(axis=(1, 2))
-    r2 = 1 - np.divide(unexplained, squares, out=np.zeros_like(squares), where=squares > 0)
-    betas = betas[:, :, 0] * design.any(axis=1) + 0.0
-    intercepts = means[:, -1] - (means[:, :-1] * betas).sum(axis=1)
-    return [intercepts, *betas.T, np.sqrt(unexplained / sizes), r2]
+    unexplained = ((target - design @ betas) ** 2).mean(axis=(1, 2))
+    variance = (target**2).mean(axis=(1, 2))
+    r2 = 1 - np.divide(unexplained, variance, out=np.zeros_like(variance), where=variance > 0)
+    betas = np.where(design.any(axis=1), betas[:, :, 0], 0)
+    intercepts = means[:, -1] - np.vecdot(means[:, :-1], betas)
+    return [intercepts, *betas.T, np.sqrt(unexplained), r2]

@@ -230,10 +230,10 @@ def test_backtest(spark, panel):
     assert_same_rows(holdout.backtest(rows_for(spark, panel)), expected)
 
 
-def test_periods_beyond_the_study_are_refused(spark):
-    rows = rows_for(spark, PANELS["ordinary"]).withColumn("year", F.col("year") + 1)
-    with pytest.raises(ValidationError, match="outside 1975 to 2024"):
-        holdout.backtest(rows)
+def test_a_corrupt_period_column_is_not_collected(spark):
+    ones = {name: F.lit(1.0) for name in [*STUDY.predictors, STUDY.target]}
+    with pytest.raises(ValidationError, match="year has too many values"):
+        holdout.backtest(spark.range(20_000).toDF("year").withColumns(ones))
 
 
 @pytest.mark.parametrize("fold, column", [(STUDY.region, "region"), (STUDY.entity, "country")])
@@ -311,6 +311,11 @@ def test_fixed_effects_match_a_regression_on_dummies(run, panel):
     assert_same_rows(run(modelling.two_way_fixed_effects, panel), expected)
 
 
+def test_fixed_effects_take_many_periods_and_unlinked_eras(run):
+    earlier = [(f"OLD {r[0]}", r[1] - 200, *r[2:]) for r in random_panel(20, seed=1) if r[1]]
+    test_fixed_effects_match_a_regression_on_dummies(run, PANELS["ordinary"] + earlier)
+
+
 def huber_by_reweighting(panel, threshold):
     x, y = arrays(lagged_by_hand(panel))
     sizes = np.zeros(len(y))
