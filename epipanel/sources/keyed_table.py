@@ -14,17 +14,18 @@ from pyspark.sql.types import StructType
 from epipanel.sources import filesystem
 from epipanel.sources.tables import small_frame
 
-_VERSION_FOLDER = re.compile(r"(\d{10})-(?:full-(\d+)|changes)")
+# A folder holds the whole table, all changes since the last such folder, or one upsert's changes.
+_FULL, _FOLDED, _CHANGES = "full", "folded", "changes"
+_VERSION_FOLDER = re.compile(rf"(\d{{10}})-({_FULL}|{_FOLDED}|{_CHANGES})-(\d+)")
+# A large table is rewritten only once this share of it has changed.
+_REWRITE_SHARE = 0.1
 
 
 class _Version(NamedTuple):
     number: int
+    kind: str
+    n_buckets: int
     folder: str
-    n_buckets: int | None
-
-    @property
-    def is_full(self) -> bool:
-        return self.n_buckets is not None
 
 
 @dataclass
@@ -33,9 +34,9 @@ class KeyedTable:
 
     Every write goes to a new folder and counts only once Spark has committed it. A writer that
     dies therefore leaves the table as it was, and readers are never disturbed. An upsert costs
-    what the changed rows cost; after ``compact_after`` of them a new full copy is written, which
-    keeps reads short. With ``bucket_by``, a large full copy is partitioned by a hash of that
-    column. Nothing is ever deleted: see ``superseded``. There may be one writer at a time.
+    what the changed rows cost; after ``compact_after`` of them they are merged, which keeps reads
+    short. With ``bucket_by``, a large table is partitioned by a hash of that column. Nothing is
+    ever deleted: see ``superseded``. There may be one writer at a time.
     """
 
     spark: SparkSession
@@ -64,11 +65,11 @@ class KeyedTable:
         if not live:
             return small_frame(self.spark, [], self.schema)
 
-        base, *changes = [self._load(version) for version in live]
+        buckets = None
         if covering is not None and live[0].n_buckets > 1:
-            needed = covering.select(self._bucket(live[0].n_buckets)).distinct().collect()
-            base = base.where(f"_bucket IN ({', '.join(str(n) for (n,) in needed) or 'NULL'})")
-        base = base.drop("_bucket")
+            needed = covering.select(self._bucket(live[0].n_buckets)).distinct()
+            buckets = [bucket for (bucket,) in needed.collect()]
+        base, *changes = [self._load(version, buckets) for version in live]
         if not changes:
             return base
         changed = self._newest(changes)
@@ -78,7 +79,7 @@ class KeyedTable:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         n_rows = rows.count() if self.bucket_by else 0
-        self._write(rows, n_buckets=max(math.ceil(n_rows / self.rows_per_bucket), 1))
+        self._write(rows, _FULL, max(math.ceil(n_rows / self.rows_per_bucket), 1))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Add or replace ``rows``, which hold each key once, and return them as stored.
@@ -86,52 +87,65 @@ class KeyedTable:
         Columns that the table lacks stay with this set of changes, as notes on them.
         """
         live = self._live()
-        folder = self._write(rows, n_buckets=None if live else 1)
+        folder = self._write(rows, _CHANGES if live else _FULL)
         if len(live) >= self.compact_after:
-            self.replace(self.read())
+            self._compact()
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def superseded(self) -> list[str]:
         """The folders that new reads no longer touch, for a retention job to expire."""
+        live, current = self._live(), self.version()
+        return [old.folder for old in self._versions() if old.number < current and old not in live]
+
+    def _compact(self) -> None:
         live = self._live()
-        return [version.folder for version in self._versions() if live and version < live[0]]
+        base, *changes = map(self._load, live)
+        changed = self._newest(changes)
+        if live[0].n_buckets > 1 and changed.count() < _REWRITE_SHARE * base.count():
+            self._write(changed, _FOLDED, live[0].n_buckets)
+        else:
+            self.replace(self.read())
 
     def _versions(self) -> list[_Version]:
-        matches = map(_VERSION_FOLDER.fullmatch, filesystem.list_names(self.spark, self.path))
+        names = map(_VERSION_FOLDER.fullmatch, filesystem.list_names(self.spark, self.path))
         return [
-            _Version(int(name[1]), filesystem.child(self.path, name[0]), name[2] and int(name[2]))
-            for name in matches
+            _Version(int(name[1]), name[2], int(name[3]), filesystem.child(self.path, name[0]))
+            for name in names
             if name
         ]
 
     def _live(self, as_of: float = math.inf) -> list[_Version]:
-        """The last committed full copy and the committed changes after it, oldest first."""
+        """The committed folders that make up the table, oldest first."""
         live = []
         for version in reversed(self._versions()):
-            if version.number <= as_of and filesystem.is_committed(self.spark, version.folder):
+            absorbed = live and live[0].kind == _FOLDED and version.kind != _FULL
+            wanted = version.number <= as_of and not absorbed
+            if wanted and filesystem.is_committed(self.spark, version.folder):
                 live.insert(0, version)
-                if version.is_full:
+                if version.kind == _FULL:
                     break
         return live
 
-    def _write(self, rows: DataFrame, n_buckets: int | None) -> str:
+    def _write(self, rows: DataFrame, kind: str, n_buckets: int = 1) -> str:
         number = max((version.number for version in self._versions()), default=0) + 1
-        kind = f"full-{n_buckets}" if n_buckets else "changes"
-        folder = filesystem.child(self.path, f"{number:010d}-{kind}")
-        if n_buckets and n_buckets > 1:
+        folder = filesystem.child(self.path, f"{number:010d}-{kind}-{n_buckets}")
+        if n_buckets > 1:
             bucketed = rows.withColumn("_bucket", self._bucket(n_buckets))
             # Unlike a repartition, a rebalance splits an oversized bucket over several tasks.
             bucketed.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(folder)
         else:
             rows.write.parquet(folder)
-        if n_buckets:
+        if kind == _FULL:
             self.schema = rows.schema
         return folder
 
-    def _load(self, version: _Version) -> DataFrame:
+    def _load(self, version: _Version, buckets: list[int] | None = None) -> DataFrame:
         if self.schema is None:
             self.schema = self.spark.read.parquet(version.folder).drop("_bucket").schema
-        return self.spark.read.schema(self.schema).parquet(version.folder)
+        rows = self.spark.read.schema(self.schema).parquet(version.folder)
+        if buckets is not None and "_bucket" in rows.columns:
+            rows = rows.where(f"_bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+        return rows.drop("_bucket")
 
     def _bucket(self, n_buckets: int) -> Column:
         return F.pmod(F.xxhash64(self.bucket_by), n_buckets)

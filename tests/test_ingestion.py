@@ -157,6 +157,7 @@ def test_landed_json_files_are_ingested(spark, tmp_path):
 
 def test_csv_files_are_typed_or_refused_whole(spark, tmp_path):
     header = "country_code,year,target_diabetes,feature_obesity\n"
+    # Made up for the test, with deliberate junk.
     files = {
         "plain.csv": header + "AAA,2000.0, 1.5 ,1e1\n\nNA,2019/20,1.5d,NaN\nbbb ,1900",
         "mix.csv": 'note,feature_obesity,"year",target_diabetes,country_code\r\n"a,\n",1,2,3,C\r\n',

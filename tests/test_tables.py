@@ -111,6 +111,20 @@ def test_a_large_keyed_table_reads_only_the_buckets_that_it_needs(spark, tmp_pat
     assert reopened.read().count() == 200
 
 
+def test_a_large_keyed_table_is_rewritten_only_after_much_has_changed(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], None, "key", 50, compact_after=2)
+    expected = {str(n): 0 for n in range(100)}
+    table.replace(pairs(spark, *expected.items()))
+    states = {}
+    for turn, (n_changed, n_copies) in enumerate([(0, 1), (0, 1), (5, 1), (3, 1), (30, 2)], 1):
+        changes = {str(n): turn for n in range(n_changed)}
+        table.upsert(pairs(spark, *changes.items()))
+        states[table.version()] = expected = expected | changes
+        assert dict(rows_of(table.read(covering=pairs(spark, ("4", 0)))))["4"] == expected["4"]
+        assert len(list(tmp_path.glob("*-full-*"))) == n_copies
+    assert {version: dict(rows_of(table.read(as_of=version))) for version in states} == states
+
+
 def test_keyed_table_ignores_unfinished_writes(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.replace(pairs(spark, ("a", 1)))

@@ -131,6 +131,7 @@ def test_counting_gives_the_verdicts_of_joining(spark):
 
 def test_each_csv_file_gets_its_first_verdict(spark):
     header = "country_code,year,target_diabetes,feature_obesity\n"
+    # Made up for the test, with deliberate junk.
     files = [
         (1, "a.csv", header + "A,2000,1.5d\nA,2000.5,NA,100\n"),
         (2, "b.csv", header),
