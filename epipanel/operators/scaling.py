@@ -1,7 +1,7 @@
 """Z-scores, with parameters that are fitted once and can be saved for inference."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from epipanel.sources.tables import read_parquet, small_frame, write_table
 from epipanel.spec import DIABETES_OBESITY, PanelSpec
 
 _SUFFIX = "_scaled"
+_METADATA = "z_score"
 _SCHEMA = "column_name string, n_values long, mean double, std double, position int"
 
 
@@ -67,6 +68,14 @@ class Scaler:
         rows = sorted(read_parquet(spark, path).collect(), key=lambda row: row.position)
         return cls({row.column_name: ColumnScale(row.n_values, row.mean, row.std) for row in rows})
 
+    @classmethod
+    def behind(cls, scaled: DataFrame) -> "Scaler":
+        """The scaler that ``transform`` applied to a table, read from its schema."""
+        fields = [field for field in scaled.schema if _METADATA in field.metadata]
+        return cls(
+            {f.name.removesuffix(_SUFFIX): ColumnScale(**f.metadata[_METADATA]) for f in fields}
+        )
+
     @property
     def skipped(self) -> list[str]:
         return [name for name, scale in self.scales.items() if not scale.usable]
@@ -85,15 +94,15 @@ class Scaler:
     def transform(self, frame: DataFrame, keep_skipped: bool = False) -> DataFrame:
         """Add a ``_scaled`` column for each fitted one.
 
-        Skipped columns get none, or with ``keep_skipped`` one that is null throughout.
+        Skipped columns get none, or with ``keep_skipped`` one that is null throughout. Each new
+        column carries its scale as metadata, which Parquet keeps.
         """
-        return frame.withColumns(
-            {
-                scaled_name(name): scale.apply(name)
-                for name, scale in self.scales.items()
-                if scale.usable or keep_skipped
-            }
-        )
+        scaled = {
+            scaled_name(name): scale.apply(name).alias(name, metadata={_METADATA: asdict(scale)})
+            for name, scale in self.scales.items()
+            if scale.usable or keep_skipped
+        }
+        return frame.withColumns(scaled)
 
 
 def rounded_parameters(saved: DataFrame, decimals: int = 6) -> DataFrame:

@@ -15,7 +15,6 @@ from epipanel.models.linear import Fit, LinearModel, coefficient_table, error_me
 from epipanel.models.moments import moments_of
 from epipanel.models.registry import ModelVersion
 from epipanel.operators.scaling import Scaler
-from epipanel.plans.features import scaler_path
 from epipanel.sources.filesystem import child, is_committed
 from epipanel.sources.scratch import cached
 from epipanel.sources.tables import WrittenTable, read_parquet, small_frame, write_table
@@ -57,18 +56,18 @@ def train(
     """Fit the baseline on a feature table, and add the run to the tables below ``models_path``.
 
     ``coefficients`` and ``metrics`` get a partition for the new ``run_id``, so earlier runs stay.
-    If the feature table has its scaler beside it, the model is also registered in ``versions``.
+    If the table's columns carry their scales, the model is also registered in ``versions``.
     The metrics come last: a run that is listed there is complete.
     """
-    model, fit = fit_baseline(read_parquet(spark, features_path), spec)
+    features = read_parquet(spark, features_path)
+    model, fit = fit_baseline(features, spec)
     run_id = _new_run_id()
     partition = f"run_id={run_id}"
 
     coefficients = coefficient_table(spark, model.terms)
     write_table(coefficients, child(models_path, "coefficients", partition))
-    version = None
-    if is_committed(spark, scaler_path(features_path)):
-        scaler = Scaler.load(spark, scaler_path(features_path))
+    version, scaler = None, Scaler.behind(features)
+    if set(spec.predictors) <= set(scaler.scales):
         version = _register(spark, model, scaler, versions_path(models_path), spec)
     record = (MODEL_TYPE, version, features_path, fit.n_rows, fit.rmse, fit.r2)
     metrics = small_frame(spark, [record], _METRICS_SCHEMA)

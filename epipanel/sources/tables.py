@@ -53,9 +53,19 @@ def require_path(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"There is no table at {path}")
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """The Parquet file or folder at ``path``, which must exist."""
+def require_whole(spark: SparkSession, path: str) -> None:
+    """Refuse a missing table, and one that Spark began to write but never committed."""
     require_path(spark, path)
+    if filesystem.is_file(spark, path):
+        return
+    begun = filesystem.exists(spark, filesystem.child(path, "_temporary"))
+    if begun and not filesystem.is_committed(spark, path):
+        raise DataError(f"The table at {path} is only half written")
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """The Parquet file or folder at ``path``, which must be whole."""
+    require_whole(spark, path)
     return spark.read.parquet(path)
 
 
@@ -65,7 +75,7 @@ def read_by_suffix(spark: SparkSession, path: str, infer_types: bool = True) ->
     In CSV, empty and ``NA`` cells are null. Without ``infer_types`` every CSV column stays text,
     which saves a pass over the files.
     """
-    require_path(spark, path)
+    require_whole(spark, path)
     name = path.rstrip("/")
     if name.endswith(".parquet"):
         return spark.read.parquet(path)

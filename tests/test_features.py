@@ -69,6 +69,7 @@ def test_feature_table_has_unit_z_scores_and_a_saved_scaler(spark, tmp_path):
     scaled = result.features.frame.toPandas().filter(like="_scaled")
     assert np.allclose(scaled.mean(), 0) and np.allclose(scaled.std(ddof=0), 1)
     assert Scaler.load(spark, features.scaler_path(output)) == result.scaler
+    assert Scaler.behind(spark.read.parquet(output)) == result.scaler
     assert rows_of(rounded_parameters(spark.read.parquet(features.scaler_path(output)))) == [
         ("feature_obesity", 23, 25.695652, 9.835317),
         ("obesity_lag_1y", 19, 24.684211, 9.771347),

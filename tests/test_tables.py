@@ -44,6 +44,16 @@ def test_missing_paths_and_other_suffixes_are_refused(spark, tmp_path):
             read_by_suffix(spark, str(tmp_path / name))
 
 
+def test_a_half_written_table_is_not_read_but_may_be_replaced(spark, tmp_path):
+    write_table(core(spark), str(tmp_path))
+    (tmp_path / "_SUCCESS").unlink()
+    (tmp_path / "_temporary").mkdir()
+    with pytest.raises(DataError, match="half written"):
+        read_parquet(spark, str(tmp_path))
+    write_table(core(spark), str(tmp_path))
+    assert read_parquet(spark, str(tmp_path)).count() == 24
+
+
 def test_csv_is_typed_with_na_and_empty_as_null(spark, tmp_path):
     path = tmp_path / "panel.csv"
     path.write_text('name,year,value\n"a,""b""\nc",2000,NA\nd,,1.5\n"",2001,\n')
