@@ -1,6 +1,6 @@
 """References to columns whose names come from the data or the caller."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,6 +14,14 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def unused_name(frame: DataFrame, name: str) -> str:
+    """A name like ``name`` for a working column, which no column of ``frame`` has in any case."""
+    taken = {existing.lower() for existing in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def formula(template: str, **columns: str) -> Column:
     """A SQL expression with the named ``columns`` filled in.
 

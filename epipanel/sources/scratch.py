@@ -7,16 +7,20 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from epipanel.session import default_settings, is_local
-from epipanel.sources.filesystem import child
+from epipanel.sources.filesystem import child, remove
 from epipanel.sources.tables import WrittenTable, write_table
 
 # Otherwise a cached frame keeps one partition per shuffle partition, however small they are.
 _ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+# The scratch locations made inside the innermost ``releasing_scratch`` block of this thread.
+_made: ContextVar[list[str]] = ContextVar("scratch_locations")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
@@ -32,7 +36,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A location in the shared folder that nothing has used before."""
-    return child(shared_folder(spark), "epipanel", f"{label}-{uuid.uuid4().hex}")
+    path = child(shared_folder(spark), "epipanel", f"{label}-{uuid.uuid4().hex}")
+    _made.get([]).append(path)
+    return path
+
+
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that were made inside the block, and only those, when it ends.
+
+    Whatever is to outlive the block must be written to a location chosen outside it.
+    """
+    made: list[str] = []
+    token = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(token)
+        for path in made:
+            remove(spark, path)
 
 
 def materialize(frame: DataFrame, label: str, **aggregates: Column) -> WrittenTable:
