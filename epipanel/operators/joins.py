@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BinaryType, DataType, StringType, StructType
 
 from epipanel.functions.columns import column
 from epipanel.functions.numeric import total
@@ -53,9 +53,8 @@ def join_splitting_hot_keys(
     if not grids:
         return join_null_safe(left, right, keys, how)
 
-    plan = small_frame(left.sparkSession, grids, "_hash long, _height int, _width int")
-    left = _deal(left, keys, plan, pick=("_row", "_height"), repeat=("_column", "_width"))
-    right = _deal(right, keys, plan, pick=("_column", "_width"), repeat=("_row", "_height"))
+    left = _deal(left, keys, grids, pick=("_row", "_height"), repeat=("_column", "_width"))
+    right = _deal(right, keys, grids, pick=("_column", "_width"), repeat=("_row", "_height"))
     return join_null_safe(left, right, [*keys, "_row", "_column"], how).drop("_row", "_column")
 
 
@@ -87,7 +86,8 @@ class Lookup:
         broadcast_bytes: int = BROADCAST_BYTES,
         **aggregates: Column,
     ):
-        written = materialize(frame, "lookup", n_bytes=F.sum(_row_bytes(frame)), **aggregates)
+        n_bytes = F.sum(_bytes_of(F.struct(*map(column, frame.columns)), frame.schema))
+        written = materialize(frame, "lookup", n_bytes=n_bytes, **aggregates)
         self.keys = list(keys)
         self.table = written.frame
         self.observed = written.observed
@@ -135,28 +135,35 @@ def _grid(n_left: int, n_right: int, rows_per_task: int, split_right: bool) -> t
 def _deal(
     side: DataFrame,
     keys: Sequence[str],
-    plan: DataFrame,
+    grids: Sequence[tuple[int, int, int]],
     pick: tuple[str, str],
     repeat: tuple[str, str],
 ) -> DataFrame:
-    """Give each row one coordinate on the ``pick`` axis, and a copy for each on the other."""
+    """Give each hot row one coordinate on the ``pick`` axis, and a copy for each on the other.
+
+    All other rows go straight to the shuffle, as the one cell of their key.
+    """
     (picked, n_choices), (repeated, n_copies) = pick, repeat
+    plan = small_frame(side.sparkSession, grids, "_hash long, _height int, _width int")
+    is_hot = key_hash(keys).isin([hashed for hashed, _, _ in grids])
     # Rows are dealt in turn, which spreads even identical ones. As in Spark's own round-robin
     # shuffle they are sorted by content first, so that a retried task deals them as before.
-    content = F.when(F.col(n_choices) > 1, F.xxhash64(*map(column, side.columns))).otherwise(0)
     turn = F.monotonically_increasing_id() + F.spark_partition_id()
-    return (
-        side.join(F.broadcast(plan), key_hash(keys) == F.col("_hash"), "left")
-        .fillna(1, [n_choices, n_copies])
-        .sortWithinPartitions(content)
+    dealt = (
+        side.join(F.broadcast(plan), key_hash(keys) == F.col("_hash"))
+        .sortWithinPartitions(F.xxhash64(*map(column, side.columns)))
         .withColumn(picked, F.pmod(turn, F.col(n_choices)).cast("int"))
         .withColumn(repeated, F.explode(F.sequence(F.lit(0), F.col(n_copies) - 1)))
         .drop(*plan.columns)
     )
+    ordinary = side.where(~is_hot).withColumns({picked: F.lit(0), repeated: F.lit(0)})
+    return ordinary.unionByName(dealt)
 
 
-def _row_bytes(frame: DataFrame) -> Column:
-    """A generous estimate of a flat row's size in a broadcast hash table."""
-    texts = [field.name for field in frame.schema if isinstance(field.dataType, StringType)]
-    lengths = (F.coalesce(F.octet_length(column(name)), F.lit(0)).cast("long") for name in texts)
-    return 2 * total(lengths) + 16 * (len(frame.columns) + 2)
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """A generous estimate of a value's size in a broadcast hash table."""
+    if isinstance(kind, StructType):
+        return 32 + total(_bytes_of(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, StringType | BinaryType):
+        return 16 + 2 * F.coalesce(F.octet_length(value), F.lit(0)).cast("long")
+    return F.lit(16)
