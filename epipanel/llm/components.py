@@ -23,7 +23,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     Two steps alternate until every tree is flat: each task merges the links that it holds, and
     each node then climbs to its parent's parent. A node leaves a task in one row at most, so the
-    centre of a huge star is never gathered. Every round is written to the shared folder.
+    centre of a huge star is never gathered. Every step is written to the shared folder.
     """
     ends = links.select(F.greatest(*links).alias("node"), F.least(*links).alias("parent"))
     stored = materialize(ends.where("node != parent"), "links")

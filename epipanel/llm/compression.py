@@ -61,10 +61,11 @@ def window_savings(
     n_windows = np.maximum(-(-terms.sizes // window_words), 1)
     starts = ranges(offsets_of(terms.sizes)[:-1], n_windows, window_words)
     word_bytes = terms.codes.itemsize * terms.codes.shape[1]
-    bounds, data = (np.append(starts, len(terms.codes)) * word_bytes).tolist(), terms.codes.tobytes()
+    bounds = (np.append(starts, len(terms.codes)) * word_bytes).tolist()
+    data = terms.codes.tobytes()
     windows = [b"".join([_LEAD_IN, data[a:b], _LEAD_IN]) for a, b in zip(bounds, bounds[1:])]
-    lengths = [_lengths(windows, content, window_words * word_bytes) for content in (baseline, rival)]
-    return lengths[0] - lengths[1], n_windows
+    usual, other = (_lengths(windows, x, window_words * word_bytes) for x in (baseline, rival))
+    return usual - other, n_windows
 
 
 def _lengths(windows: list[bytes], content: bytes, window_bytes: int) -> np.ndarray:

@@ -32,14 +32,14 @@ class Training:
     Each of the ``contexts`` is a feature made of the tokens at these distances before the word:
     by default a bigram, a trigram and a skip. They are hashed to 2 ** ``table_bits`` weight rows.
     At most ``frequent_words`` words are sent to every task; rarer ones are looked up by a join.
-    The corpus is dealt into ``rounds`` parts, each giving one gradient update. A weight resists its
+    The corpus is dealt into ``n_updates`` parts, each giving one gradient. A weight resists its
     first evidence like ``prior_strength`` earlier observations.
     """
 
     contexts: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,))
     table_bits: int = 18
     frequent_words: int = 2**20
-    rounds: int = 4
+    n_updates: int = 4
     prior_strength: float = 5.0
 
 
@@ -108,7 +108,7 @@ def train_language_model(
     ``docs`` is partitioned, up to rounding. A null text counts as empty, and a repeated row counts
     each time. Without any rows, every word is unknown and has probability 1.
     """
-    part = F.pmod(F.xxhash64(column(id_column)), training.rounds)
+    part = F.pmod(F.xxhash64(column(id_column)), training.n_updates)
     texts = docs.select(column(text_column).alias("text"), part.alias("part"))
     counted = texts.select("text").mapInArrow(_count_tokens, "word long, count long")
     counts = counted.groupBy("word").agg(F.sum("count").alias("count"))
@@ -128,9 +128,9 @@ def train_language_model(
     }
 
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(n_tokens // (training.rounds * TOKENS_PER_TASK) + 1, cores)
+    n_tasks = min(n_tokens // (training.n_updates * TOKENS_PER_TASK) + 1, cores)
     curvature = np.full_like(weights, training.prior_strength)
-    for turn in range(training.rounds):
+    for turn in range(training.n_updates):
         share = texts.where(F.col("part") == turn).select("text").coalesce(n_tasks)
         for rows, observed, expected in _tallies(share, parameters):
             newton_step(weights[rows], curvature[rows], observed, expected)

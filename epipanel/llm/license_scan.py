@@ -47,7 +47,11 @@ def find_licenses(
     too. A column already called ``licenses`` is replaced.
     """
     index = TemplateIndex(templates, min_coverage)
-    return annotate(docs, column(text_column), lambda texts: {"licenses": index.scan(texts)}, _LICENSES)
+
+    def scan(texts: pa.Array) -> dict:
+        return {"licenses": index.scan(texts)}
+
+    return annotate(docs, column(text_column), scan, _LICENSES)
 
 
 class TemplateIndex:
@@ -122,7 +126,8 @@ class TemplateIndex:
         postings, words = ranges(firsts, n_postings), np.repeat(words, n_postings)
 
         texts = np.searchsorted(first_words, words, side="right") - 1
-        hits = np.stack([words - self._posted_words[postings], self._posted_templates[postings], texts])
+        diagonals = words - self._posted_words[postings]
+        hits = np.stack([diagonals, self._posted_templates[postings], texts])
         diagonals, templates, texts = hits = hits[:, np.lexsort(hits)]
         steps = np.diff(hits, prepend=-1)
         firsts = np.flatnonzero((steps[0] > self._shifts[templates]) | steps[1:].any(axis=0))
@@ -135,7 +140,13 @@ class TemplateIndex:
             yield texts[first], templates[first], diagonals[first] - shift, diagonals[last] + shift
 
     def _confirm(
-        self, letters: Letters, first_words: np.ndarray, text: int, template: int, low: int, high: int
+        self,
+        letters: Letters,
+        first_words: np.ndarray,
+        text: int,
+        template: int,
+        low: int,
+        high: int,
     ) -> _Match | None:
         wanted, required = self._words[template], self._required[template]
         words = np.full(high - low + len(wanted), -1)

@@ -74,6 +74,8 @@ fee is hereby granted, provided that the above copyright notice and this permiss
 in all copies.
 """
 
+_UNLICENSE = "This is free and {unencumbered} software released into the public domain."
+
 _BSD_TWO_CLAUSES = """
 Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met:
@@ -127,7 +129,7 @@ TEMPLATES = (
     Template("LGPL-2.1", _GNU_HEADER % ("GNU Lesser General", "2.1")),
     Template("LGPL-3.0", _GNU_HEADER % ("GNU Lesser General", "3")),
     Template("AGPL-3.0", _GNU_HEADER % ("GNU Affero General", "3")),
-    Template("Unlicense", "This is free and {unencumbered} software released into the public domain"),
+    Template("Unlicense", _UNLICENSE),
     Template("LicenseRef-Proprietary", "{All rights reserved}"),
     *(
         Template(spdx_id, f"{opening} {name}")

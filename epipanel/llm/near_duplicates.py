@@ -115,7 +115,7 @@ def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _distinct_sets(signed: DataFrame) -> DataFrame:
-    """One ``node`` per shingle set, with its first row, its row count and its ``bulk`` in a tile."""
+    """One ``node`` per shingle set, with its first row, its row count and its ``bulk``."""
     return (
         signed.where("n_shingles > 0")
         .groupBy("digest", F.ceil(F.col("n_shingles") / _SHINGLES_PER_TEXT).alias("bulk"))
@@ -169,7 +169,8 @@ def _fetch_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> L
         return {"shingles": [shingles.tobytes() for shingles in sets]}
 
     wanted = Lookup(nodes.select("row", "node"), ["row"]).attach_to(texts).dropna(subset="node")
-    packed = annotate(wanted.select("node", "text").distinct(), F.col("text"), pack, "shingles binary")
+    once = wanted.select("node", "text").distinct()
+    packed = annotate(once, F.col("text"), pack, "shingles binary")
     return Lookup(packed.drop("text"), ["node"])
 
 
@@ -224,7 +225,9 @@ def _shingle_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             sets = _unpack(batch["shingles"][rows])
             nodes = np.repeat(batch["node"][rows].to_numpy(), [len(held) for held in sets])
             shingles, first, n = np.unique(np.hstack(sets), return_index=True, return_counts=True)
-            yield pa.record_batch({"shingle": shingles.view(np.int64), "n": n, "node": nodes[first]})
+            yield pa.record_batch(
+                {"shingle": shingles.view(np.int64), "n": n, "node": nodes[first]}
+            )
 
 
 def _outsider_grid(members: DataFrame, sets: DataFrame, tile_texts: int) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from epipanel.functions.columns import column
 from epipanel.llm.batches import flags
@@ -71,7 +72,11 @@ class VectorIndex:
         return self._nearest(_usable(queries, id_column, vector_column), k, walk)
 
     def search_exactly(
-        self, queries: DataFrame, k: int, id_column: str = "vec_id", vector_column: str = "embedding"
+        self,
+        queries: DataFrame,
+        k: int,
+        id_column: str = "vec_id",
+        vector_column: str = "embedding",
     ) -> DataFrame:
         """``search`` by brute force, to measure its ``recall``."""
 
@@ -92,7 +97,7 @@ class VectorIndex:
 
         sides = (side.withColumn("length", F.size("vector")) for side in (nodes, asked))
         shards, blocks = (side.groupBy("shard", "block", "length") for side in sides)
-        hits = shards.cogroup(blocks).applyInArrow(answer, "query_id long, vec_id long, score double")
+        hits = shards.cogroup(blocks).applyInArrow(answer, from_arrow_schema(_HITS))
         ranked = top_per_group(hits, ["query_id"], [F.desc("score"), F.col("vec_id")], k, "rank")
         return ranked.select("query_id", "rank", "vec_id", "score")
 
@@ -188,7 +193,7 @@ def _answer(shard: pa.Table, block: pa.Table, k: int, propose: _Propose) -> pa.T
         found = ids.take(nodes[rows, places])
         each = owners_of(sizes_of(found))
         query_ids = block["id"].take(asked[rows[each]])
-        hits.append(pa.table([query_ids, found.flatten(), scores[rows, places][each]], schema=_HITS))
+        hits.append(pa.table([query_ids, found.flatten(), scores[rows, places][each]], _HITS.names))
     return pa.concat_tables(hits).filter(pc.field("query_id") != pc.field("vec_id"))
 
 

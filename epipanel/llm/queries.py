@@ -1,4 +1,4 @@
-"""Ready-made corpus reports over a data folder with ``documents``, ``labels`` and ``embeddings``."""
+"""Ready-made reports over a data folder with ``documents``, ``labels`` and ``embeddings``."""
 
 import os
 
@@ -17,6 +17,7 @@ from epipanel.llm.secret_scan import ENTROPY_KIND, SHAPES, find_secrets
 from epipanel.llm.sharding import place_in_shards, shard_of
 from epipanel.llm.toxicity import score_toxicity, train_toxicity_model
 from epipanel.sources.dataset import load, spread
+from epipanel.sources.filesystem import child
 
 N_SHARDS = 16
 N_NEIGHBOURS = 20
@@ -46,8 +47,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, whether it is kept, and what line cleaning takes from it."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     losses = ["n_navigation_lines", "n_boilerplate_lines", "n_punctuation_lines", "lost_chars"]
+    checksum = F.crc32("clean_text").alias("clean_crc32")
     return assess_quality(_texts(spark, data_dir)).select(
-        "doc_id", *measures, "base_failed", "kept", *losses, F.crc32("clean_text").alias("clean_crc32")
+        "doc_id", *measures, "base_failed", "kept", *losses, checksum
     )
 
 
@@ -136,10 +138,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", taken, "copies")
 
 
-def default_codec(spark: SparkSession) -> PieceCodec:
-    """The corpus's tokenizer, from the local folder that ``TOKENIZER_DIR`` names."""
-    folder = os.path.abspath(os.environ["TOKENIZER_DIR"])
-    return load_codec(spark, f"file://{folder}/{PIECE_MODEL}")
+def default_codec(spark: SparkSession, folder: str | None = None) -> PieceCodec:
+    """The corpus's tokenizer, from ``folder`` or the local one that ``TOKENIZER_DIR`` names."""
+    folder = folder or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}"
+    return load_codec(spark, child(folder, PIECE_MODEL))
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -160,7 +160,8 @@ def _dictionaries(sample: DataFrame, training: ToxicityTraining) -> list[tuple[b
     slots = [contrast(left_out, label) for left_out in range(_FOLDS + 1) for label in (0, 1)]
     contrasts = counts.frame.select("term", F.inline(F.array(*slots)))
     telling = contrasts.where(F.col("strength") >= training.min_evidence)
-    best = top_per_group(telling, ["slot"], [F.desc("strength"), "term"], training.max_terms, "rank")
+    strongest = [F.desc("strength"), F.col("term")]
+    best = top_per_group(telling, ["slot"], strongest, training.max_terms, "rank")
     terms = dict(best.groupBy("slot").agg(F.collect_list("term")).collect())
     contents = [dictionary_of(terms.get(slot, [])) for slot in range(len(slots))]
     return list(zip(contents[::2], contents[1::2]))
@@ -190,7 +191,9 @@ def _g_statistic(
     return F.when(own / own_total > training.min_lift * other / other_total, 2 * sum(parts))
 
 
-def _evidence(sample: DataFrame, held_out: list[tuple[bytes, bytes]], window_words: int) -> pa.Table:
+def _evidence(
+    sample: DataFrame, held_out: list[tuple[bytes, bytes]], window_words: int
+) -> pa.Table:
     """For each sampled text, its label and its total saving above each of the ``THRESHOLDS``."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -42,7 +42,8 @@ def with_ids(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 def in_order(frame: DataFrame, name: str) -> list:
     """The values of one column, by ``doc_id``."""
-    return [value for _, value in sorted(frame.select("doc_id", name).collect(), key=lambda r: r[0])]
+    by_id = dict(frame.select("doc_id", name).collect())
+    return [by_id[key] for key in sorted(by_id)]
 
 
 def sample_table(data_dir: Path, table: str = "documents") -> list[dict]:

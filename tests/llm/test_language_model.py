@@ -10,8 +10,16 @@ from pyspark.sql import functions as F
 from epipanel.llm import queries
 from epipanel.llm.language_model import Training, train_language_model
 from epipanel.llm.maxent import SMOOTHING, WIDTH, Maxent, Tokens
-from tests.llm.corpus import ODD_TEXTS, documents, in_order, lowered, prose, sample_table, with_ids
-from tests.llm.corpus import words_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    in_order,
+    lowered,
+    prose,
+    sample_table,
+    with_ids,
+    words_of,
+)
 from tests.support import assert_same_rows
 
 SMALL = Training(table_bits=12, frequent_words=50)

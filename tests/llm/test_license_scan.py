@@ -24,7 +24,11 @@ NOTICES = {
 @pytest.fixture(scope="module")
 def scan():
     index = TemplateIndex(TEMPLATES, min_coverage=0.7)
-    return lambda *texts: [[tuple(x.values()) for x in found] for found in index.scan(pa.array(texts))]
+
+    def matches_in(*texts):
+        return [[tuple(match.values()) for match in found] for found in index.scan(pa.array(texts))]
+
+    return matches_in
 
 
 def test_a_shared_run_always_gives_a_shared_fingerprint():
@@ -46,7 +50,8 @@ def test_alignment_scores_equal_those_of_the_plain_recurrence():
         for i in range(n):
             for j in range(i, i + band):
                 paired = best.get((i - 1, j - 1), 0) + (2 if template[i] == words[j] else -1)
-                best[i, j] = max(0, paired, best.get((i - 1, j), 0) - 1, best.get((i, j - 1), 0) - 1)
+                skipped = max(best.get((i - 1, j), 0), best.get((i, j - 1), 0)) - 1
+                best[i, j] = max(0, paired, skipped)
         score, pairs = align(template, words, band)
         assert score == max(best.values())
         assert (template[pairs[:, 0]] == words[pairs[:, 1]]).all()

@@ -34,7 +34,8 @@ def test_measures_equal_a_direct_count(spark):
     texts = ["".join(generator.choices(parts, k=generator.randint(0, 90))) for _ in range(300)]
     texts += [*ODD_TEXTS, prose(49), prose(50), prose(400_000) + "\nend.\nend."]
     assessed = assess_quality(documents(spark, texts))
-    assert rows_of(assessed, "doc_id", *MEASURES) == [(n, *measures(t)) for n, t in enumerate(texts)]
+    expected = [(number, *measures(text)) for number, text in enumerate(texts)]
+    assert rows_of(assessed, "doc_id", *MEASURES) == expected
 
 
 @pytest.mark.parametrize(

@@ -6,8 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from epipanel.llm import queries
-from epipanel.llm.mixing import Mix, cycling_weights, fixed_weights, mix_sources, plan_mix
-from epipanel.llm.mixing import source_rates
+from epipanel.llm.mixing import (
+    Mix,
+    cycling_weights,
+    fixed_weights,
+    mix_sources,
+    plan_mix,
+    source_rates,
+)
 from epipanel.sources.tables import small_frame
 from tests.llm.corpus import sample_table, words_of
 from tests.support import rows_of

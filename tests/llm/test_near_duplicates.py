@@ -11,7 +11,15 @@ from epipanel.llm.components import connected_components
 from epipanel.llm.minhash import Similarity, half_keys, shingle_sets, spanning_links
 from epipanel.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from epipanel.sources.tables import small_frame
-from tests.llm.corpus import ODD_TEXTS, documents, invented_words, lowered, prose, with_ids, words_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    invented_words,
+    lowered,
+    prose,
+    with_ids,
+    words_of,
+)
 from tests.support import assert_matches_sql, rows_of
 
 
@@ -48,7 +56,8 @@ def edited(words, n_edits, generator):
 
 def test_halves_agree_as_often_as_the_similarity_predicts():
     words, similarity = invented_words(200_000), Similarity()
-    texts = [words[at + shift : at + shift + 94] for at in range(0, 200_000, 200) for shift in (0, 10)]
+    starts = [at + shift for at in range(0, 200_000, 200) for shift in (0, 10)]
+    texts = [words[start : start + 94] for start in starts]
     keys = half_keys(shingle_sets(pa.array(map(" ".join, texts)), 5), similarity)
     agreed = keys[::2] == keys[1::2]
     assert agreed.mean() == pytest.approx(0.8**similarity.half_hashes, abs=0.01)
@@ -63,7 +72,8 @@ def test_a_crowd_of_near_copies_gives_one_link_per_copy():
 
 @pytest.mark.parametrize(("percent", "tile_texts"), [(85, 1024), (80, 48)])
 def test_classes_equal_those_of_all_pairs(spark, percent, tile_texts):
-    generator, base, strip = random.Random(percent), invented_words(150), invented_words(900, seed=1)
+    generator = random.Random(percent)
+    base, strip = invented_words(150), invented_words(900, seed=1)
     crowd = [edited(base, generator.randint(0, 5), generator) for _ in range(250)]
     chain = [" ".join(strip[at : at + 100]) for at in range(0, 600, 6)]
     common_passage = [f"{prose(120, seed=2)} {prose(8 + n % 30, seed=n)}" for n in range(100, 220)]
@@ -104,7 +114,8 @@ def test_components_across_many_tasks(spark):
     links = [*pairwise(nodes[:200]), *((nodes[200], leaf) for leaf in nodes[201:500])]
     links += [tuple(generator.choices(nodes[500:], k=2)) for _ in range(250)]
     frame = small_frame(spark, [*links, (None, nodes[0])], "a long, b long").repartition(6)
-    expected = [(node, root) for node, root in smallest_reached(nodes, links).items() if node != root]
+    roots = smallest_reached(nodes, links)
+    expected = [(node, root) for node, root in roots.items() if node != root]
     assert rows_of(connected_components(frame, links_per_task=150)) == sorted(expected)
 
 

@@ -68,7 +68,8 @@ def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [*usable.items(), *enumerate(unusable, start=6)]
     rows += [(None, [9.0, 9.0]), (1, [1.0, 0.0]), (3, [0.5, 9.0])]
-    frame = embeddings(spark, rows).withColumns({name: F.lit("x") for name in ("id", "shard", "score")})
+    clashes = {name: F.lit("x") for name in ("id", "shard", "score")}
+    frame = embeddings(spark, rows).withColumns(clashes)
     assert_same_rows(build_index(frame).search(frame, 20), brute_force(usable, usable, 20))
     assert build_index(frame.limit(0)).search(frame, 3).isEmpty()
     assert build_index(frame).search(frame.limit(0), 3).isEmpty()

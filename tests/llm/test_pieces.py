@@ -64,7 +64,7 @@ def test_ids_equal_those_of_the_sentencepiece_library(spark, original, awkward_t
     assert all(row.parity for row in rows)
 
 
-@pytest.mark.parametrize("algorithm", [piece_model.UNIGRAM, piece_model.BPE], ids=["unigram", "bpe"])
+@pytest.mark.parametrize("algorithm", [piece_model.UNIGRAM, piece_model.BPE])
 @pytest.mark.parametrize(
     "options",
     [{}, {"squeeze": True}, {"dummy_prefix": False}, {"byte_fallback": False}, {"extra": ["c▁"]}],

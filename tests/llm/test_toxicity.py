@@ -9,8 +9,15 @@ from epipanel.llm import queries
 from epipanel.llm.compression import Terms, dictionary_of, window_savings
 from epipanel.llm.toxicity import ToxicityTraining, score_toxicity, train_toxicity_model
 from epipanel.sources.tables import small_frame
-from tests.llm.corpus import ODD_TEXTS, documents, in_order, invented_words, prose, sample_table
-from tests.llm.corpus import with_ids
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    in_order,
+    invented_words,
+    prose,
+    sample_table,
+    with_ids,
+)
 
 # These insults are made up for the tests.
 INSULTS = ["grubwit", "snarkle", "dolt", "blatherpox"]
@@ -62,7 +69,8 @@ def test_copies_do_not_make_their_harmless_words_toxic(spark, model):
 
 
 def test_odd_rows_and_the_end_of_a_long_text(spark, model):
-    rows = [*enumerate(ODD_TEXTS), (0, None), (None, ""), (99, f"{prose(200_000)} {rant(4_000, 1)}")]
+    ends_badly = f"{prose(200_000)} {rant(4_000, 1)}"
+    rows = [*enumerate(ODD_TEXTS), (0, None), (None, ""), (99, ends_badly)]
     docs = with_ids(spark, rows).withColumn("Toxicity", F.lit("x"))
     *odd, long = score_toxicity(docs, model).orderBy("doc_id").collect()
     assert len(odd) == len(rows) - 1 and all(0 < row.toxicity < 0.1 for row in odd)
