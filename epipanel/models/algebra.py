@@ -1,4 +1,4 @@
-"""Two operations on predictor-sized matrices, both of which must tell collinearity from noise."""
+"""Operations on predictor-sized matrices, all of which must tell collinearity from noise."""
 
 import numpy as np
 
@@ -6,20 +6,43 @@ import numpy as np
 SCATTER_NOISE = 1e-12
 # A direction this much shorter than the longest one does not count towards the rank.
 RANK_TOLERANCE = 1e-10
+# Below this share of the raw sums, a centred sum of squares has lost half its digits.
+_ILL_CONDITIONED = 1e-7
 
 
 def square_root(scatter: np.ndarray, scale: np.ndarray) -> np.ndarray:
     """A matrix ``R`` with ``R'R = scatter``, exactly flat in directions that hold only noise.
 
     ``scatter`` is a difference of larger sums. Their column lengths, ``scale``, set the noise.
+    The last column, usually a target, has no say in which directions of the others are flat:
+    flattening one that leans on it would invent an exact fit.
     """
     live = (scale > 0) & (np.diag(scatter) > SCATTER_NOISE * scale**2)
-    block = np.ix_(live, live)
-    values, vectors = np.linalg.eigh(scatter[block] / np.outer(scale[live], scale[live]))
-    lengths = np.sqrt(np.where(values > SCATTER_NOISE, values, 0))
+    divisors = np.where(live, scale, np.inf)
+    unit = scatter / np.outer(divisors, divisors)
+    values, vectors = np.linalg.eigh(unit[:-1, :-1])
+    kept = np.flatnonzero(values > SCATTER_NOISE)
+
     root = np.zeros_like(scatter)
-    root[block] = lengths[:, None] * vectors.T * scale[live]
-    return root
+    root[kept, :-1] = (vectors[:, kept] * np.sqrt(values[kept])).T
+    root[kept, -1] = unit[-1, :-1] @ vectors[:, kept] / np.sqrt(values[kept])
+    unexplained = unit[-1, -1] - root[:, -1] @ root[:, -1]
+    root[-1, -1] = np.sqrt(unexplained) if unexplained > SCATTER_NOISE else 0
+    return root * scale * live
+
+
+def without_noise(root: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """``root``, exactly flat where it holds only the rounding of columns of length ``scale``."""
+    left, singular, right = np.linalg.svd(root / np.where(scale > 0, scale, 1), full_matrices=False)
+    unit = left * np.where(singular > RANK_TOLERANCE, singular, 0) @ right
+    return unit * scale * (np.linalg.norm(unit, axis=0) > RANK_TOLERANCE)
+
+
+def keeps_its_digits(scatter: np.ndarray, scale: np.ndarray) -> bool:
+    """Whether ``scatter``, left over from sums of columns of length ``scale``, is nearly exact."""
+    if not (scale > 0).all():
+        return False
+    return np.linalg.eigvalsh(scatter / np.outer(scale, scale))[0] > _ILL_CONDITIONED
 
 
 def least_squares(design: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, int]:

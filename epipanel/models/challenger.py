@@ -6,17 +6,16 @@ their strength.
 """
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.functions.columns import quoted
 from epipanel.models.linear import LinearModel
 from epipanel.spec import DIABETES_OBESITY, PanelSpec
 
-# Regions are hashed, so that the model's size does not depend on how many there are.
-_REGION_SLOTS = 64
+# The thresholds that the trees try on a number. With more regions than this, there are as many.
+_BINS = 64
 
 
 def fit_challenger(
@@ -27,11 +26,12 @@ def fit_challenger(
     It uses the predictors, the period and the region. The baseline is one of its stages, so a
     saved copy is complete and needs only Spark to load.
     """
-    slot = f"pmod(xxhash64({quoted(spec.region)}), {_REGION_SLOTS})"
+    # Null regions, and those that training has not seen, share one further index.
+    indexer = StringIndexer(inputCol=spec.region, outputCol="_region", handleInvalid="keep")
+    regions = indexer.fit(rows)
     preparation = [
-        _select(f"*, {baseline.to_sql()} AS baseline_prediction, {slot} AS _slot"),
-        # This changes no value, but marks the slot as a category for the trees.
-        Bucketizer(splits=list(range(_REGION_SLOTS + 1)), inputCol="_slot", outputCol="_region"),
+        _select(f"*, {baseline.to_sql()} AS baseline_prediction"),
+        regions,
         VectorAssembler(inputCols=[*spec.predictors, spec.period, "_region"], outputCol="_inputs"),
     ]
     prepared = PipelineModel(preparation).transform(rows)
@@ -43,7 +43,7 @@ def fit_challenger(
         predictionCol="_correction",
         numTrees=12,
         maxDepth=5,
-        maxBins=_REGION_SLOTS,
+        maxBins=max(_BINS, len(regions.labelsArray[0]) + 1),
         minInstancesPerNode=100,
         featureSubsetStrategy="0.5",
         seed=seed,
@@ -51,7 +51,7 @@ def fit_challenger(
 
     low, high = spec.percent_range
     corrected = f"least(greatest(baseline_prediction + _correction, {low}D), {high}D)"
-    finish = _select(f"* EXCEPT (_slot, _region, _inputs, _correction), {corrected} AS prediction")
+    finish = _select(f"* EXCEPT (_region, _inputs, _correction), {corrected} AS prediction")
     return PipelineModel([*preparation, forest, finish])
 
 

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epipanel.errors import ModelError
 from epipanel.functions.aggregates import mean, slope
 from epipanel.functions.numeric import round_half_even
 from epipanel.operators.scaling import Scaler
@@ -32,7 +33,8 @@ def trend_profiles(panel: DataFrame, spec: PanelSpec = DIABETES_OBESITY) -> Data
 def with_clusters(frame: DataFrame, columns: Sequence[str], k: int = 5, seed: int = 0) -> DataFrame:
     """Add ``cluster``: a k-means grouping of the rows by their z-scored, complete ``columns``.
 
-    If a start leaves a cluster empty although there are points enough, another seed is tried.
+    If a start does not converge, or leaves a cluster empty although there are points enough,
+    another seed is tried. It is an error if none succeeds.
     """
     stored = materialize(frame, "profiles")
     if not stored.n_rows:
@@ -52,7 +54,9 @@ def with_clusters(frame: DataFrame, columns: Sequence[str], k: int = 5, seed: in
             predictionCol="cluster",
         )
         model = means.fit(points)
+        if model.summary.numIter >= _MAX_ITERATIONS:
+            continue
         n_filled = sum(size > 0 for size in model.summary.clusterSizes)
         if n_filled == k or n_filled == points.select(*scores).distinct().limit(k).count():
-            break
-    return model.transform(points).drop("features")
+            return model.transform(points).drop("features")
+    raise ModelError(f"k-means did not converge on {k} clusters in {_MAX_STARTS} starts")

@@ -13,9 +13,6 @@ from epipanel.spec import DIABETES_OBESITY, PanelSpec
 # Where a model is judged on later periods, this is the first that it does not get to see.
 FIRST_HELD_OUT_PERIOD = 2015
 
-# Far more than any validated panel has; it only keeps corrupt input from being collected.
-_MAX_PERIODS = 10_000
-
 
 def model_columns(spec: PanelSpec = DIABETES_OBESITY) -> list[str]:
     """The unscaled predictors, then the target."""
@@ -47,9 +44,13 @@ def design_matrix(features: DataFrame, spec: PanelSpec = DIABETES_OBESITY) -> Da
 
 
 def by_period(rows: DataFrame, spec: PanelSpec, *aggregates: Column) -> list[Row]:
-    """Each period with its ``aggregates``, in order."""
-    grouped = rows.groupBy(spec.period).agg(*aggregates)
-    found = grouped.orderBy(spec.period).take(_MAX_PERIODS + 1)
-    if len(found) > _MAX_PERIODS:
-        raise ValidationError(f"{spec.period} has too many values; validate the panel first")
+    """Each period with its ``aggregates``, in order.
+
+    The study's range bounds what is collected: all its periods, and as many again beyond it.
+    """
+    first, last = spec.period_range
+    at_most = 2 * (last - first + 1)
+    found = rows.groupBy(spec.period).agg(*aggregates).orderBy(spec.period).take(at_most + 1)
+    if len(found) > at_most:
+        raise ValidationError(f"{spec.period} has too many values for a study of {first} to {last}")
     return found

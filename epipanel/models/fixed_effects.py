@@ -3,7 +3,8 @@
 By the Frisch-Waugh-Lovell theorem both sets of constants can be projected out. The entities',
 which are many, go by subtracting each entity's means. The periods', which are few, go by a small
 solve. That is exact for an unbalanced panel and takes one pass, where alternating demeaning
-would shuffle the rows again for every iteration.
+would shuffle the rows again for every iteration. Where little is left of the columns but rounding,
+that rest is measured on the rows themselves.
 """
 
 import math
@@ -13,10 +14,16 @@ import numpy as np
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from epipanel.models.algebra import least_squares, residual_squares, square_root
+from epipanel.models.algebra import (
+    keeps_its_digits,
+    least_squares,
+    residual_squares,
+    square_root,
+    without_noise,
+)
 from epipanel.models.design import by_period, model_columns
 from epipanel.models.linear import coefficient_table
-from epipanel.models.moments import product_sums, symmetric
+from epipanel.models.moments import moments_of, product_sums, symmetric
 from epipanel.spec import DIABETES_OBESITY, PanelSpec
 
 _WORD_BITS = 64
@@ -41,9 +48,14 @@ def fit_two_way_effects(rows: DataFrame, spec: PanelSpec = DIABETES_OBESITY) ->
     places = np.searchsorted(calendar, present)
     period_effects = _solve_period_effects(stacked("overlap")[:, places], stacked("sums"))
     scatter = symmetric(stacked("products").sum(axis=0)) - stacked("sums").T @ period_effects
-    root = square_root(scatter, np.sqrt(stacked("squares").sum(axis=0)))
-
-    design, target = root[:, :-1], root[:, -1]
+    lengths = np.sqrt(stacked("squares").sum(axis=0))
+    if keeps_its_digits(scatter, lengths):
+        root = square_root(scatter, lengths)
+    else:
+        net = _net_of_effects(rows, present, period_effects, spec)
+        root = moments_of(net, model_columns(spec)).root
+
+    design, target = without_noise(root[:, :-1], lengths[:-1]), root[:, -1]
     betas, _ = least_squares(design, target)
     n_rows = int(stacked("n_rows").sum())
     return coefficient_table(
@@ -95,6 +107,17 @@ def _period_sums(rows: DataFrame, calendar: Sequence[int], spec: PanelSpec) -> l
     )
 
 
+def _net_of_effects(
+    rows: DataFrame, periods: Sequence[int], period_effects: np.ndarray, spec: PanelSpec
+) -> DataFrame:
+    """``rows`` with the effect of their period, and then their entity's mean, taken out."""
+    columns, entity = model_columns(spec), Window.partitionBy(spec.entity)
+    place = F.array_position(F.lit(list(periods)), F.col(spec.period)).cast("int") - 1
+    effects = (F.get(F.lit(by_place), place) for by_place in period_effects.T.tolist())
+    net = rows.withColumns({name: F.col(name) - effect for name, effect in zip(columns, effects)})
+    return net.withColumns({name: F.col(name) - F.avg(name).over(entity) for name in columns})
+
+
 def _solve_period_effects(overlap: np.ndarray, sums: np.ndarray) -> np.ndarray:
     """Regress the demeaned columns on the demeaned period dummies.
 

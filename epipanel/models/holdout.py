@@ -1,7 +1,7 @@
 """The baseline's error on rows that it was not fitted on.
 
-The rows are summarised once per fold. Every training set is then a sum or a difference of
-summaries, so any number of fits costs a single pass.
+The rows are summarised once per fold, along axes that are found first. Every training set is then a
+sum or a difference of summaries, so the number of passes does not depend on the number of fits.
 """
 
 from collections.abc import Iterable, Iterator
@@ -10,10 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epipanel.models.axes import Axes
 from epipanel.models.design import by_period, model_columns
-from epipanel.models.linear import fit_linear
-from epipanel.models.moments import Moments, moment_summary
-from epipanel.sources.scratch import materialize
+from epipanel.models.linear import Fit, fit_linear
+from epipanel.models.moments import Moments, moment_summary, moments_of
+from epipanel.sources.scratch import cached, materialize
 from epipanel.sources.tables import small_frame
 from epipanel.spec import DIABETES_OBESITY, PanelSpec
 
@@ -28,11 +29,15 @@ _FOLD_RESULT = pa.schema(
 def backtest(rows: DataFrame, spec: PanelSpec = DIABETES_OBESITY, min_train: int = 30) -> DataFrame:
     """Predict each period from a fit on all earlier ones, once those hold ``min_train`` rows."""
     columns = model_columns(spec)
-    earlier, results = Moments.empty(columns), []
-    for period, summary in by_period(rows, spec, moment_summary(columns).alias("summary")):
-        current = Moments.from_summary(columns, summary)
+    with cached(rows.select(spec.period, *columns)) as rows:
+        axes = Axes.of(moments_of(rows, columns))
+        periods = by_period(axes.measure(rows), spec, moment_summary(axes.names))
+
+    earlier, results = Moments.empty(axes.names), []
+    for period, summary in periods:
+        current = Moments.from_summary(axes.names, summary)
         if earlier.count >= min_train:
-            fit = fit_linear(earlier, spec.predictors, spec.target).evaluate(current)
+            fit = _held_out_fit(earlier, current, axes, spec)
             results.append((period, earlier.count, current.count, fit.bias, fit.rmse))
         earlier += current
     schema = f"{spec.period} long, n_train long, n_test long, bias double, rmse double"
@@ -46,20 +51,21 @@ def cross_validate(rows: DataFrame, fold: str, spec: PanelSpec = DIABETES_OBESIT
     them as there are entities.
     """
     columns = model_columns(spec)
-    summaries = rows.rollup(fold).agg(
-        (F.grouping(fold) == 1).alias("is_total"), moment_summary(columns).alias("summary")
-    )
-    summaries = materialize(summaries, "folds").frame
+    with cached(rows.select(fold, *columns)) as rows:
+        axes = Axes.of(moments_of(rows, columns))
+        is_total, summary = F.grouping(fold) == 1, moment_summary(axes.names)
+        folds = axes.measure(rows).rollup(fold).agg(is_total, summary)
+        summaries = materialize(folds.toDF(fold, "is_total", "summary"), "folds").frame
     grand_total = summaries.where("is_total").first()
-    everything = grand_total and Moments.from_summary(columns, grand_total.summary)
+    everything = grand_total and Moments.from_summary(axes.names, grand_total.summary)
 
     def hold_out(summary: dict) -> dict:
-        test = Moments.from_summary(columns, summary)
+        test = Moments.from_summary(axes.names, summary)
         train = everything - test
         sizes = {"n_train": train.count, "n_test": test.count}
         if not train.count:
             return sizes
-        return sizes | vars(fit_linear(train, spec.predictors, spec.target).evaluate(test))
+        return sizes | vars(_held_out_fit(train, test, axes, spec))
 
     def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,3 +76,8 @@ def cross_validate(rows: DataFrame, fold: str, spec: PanelSpec = DIABETES_OBESIT
     fold_type = rows.schema[fold].dataType.simpleString()
     schema = f"{fold} {fold_type}, n_train long, n_test long, bias double, rmse double, r2 double"
     return summaries.where(~F.col("is_total")).mapInArrow(solve, schema)
+
+
+def _held_out_fit(train: Moments, test: Moments, axes: Axes, spec: PanelSpec) -> Fit:
+    model = fit_linear(axes.restore(train), spec.predictors, spec.target)
+    return model.evaluate(axes.restore(test))

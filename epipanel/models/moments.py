@@ -9,10 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from epipanel.functions.columns import column, quoted
-from epipanel.models.algebra import square_root
-
-# Below this share of the raw sums, a centred sum of squares has lost half its digits.
-_ILL_CONDITIONED = 1e-7
+from epipanel.models.algebra import keeps_its_digits, square_root
 
 
 @dataclass(frozen=True)
@@ -110,10 +107,10 @@ def moments_of(rows: DataFrame, columns: Sequence[str], weight: Column | None =
         return rough
     _, _, scatter, lengths = _centre(summary.products)
     block, lengths = np.ix_(varying, varying), lengths[varying]
-    shares, axes = np.linalg.eigh(scatter[block] / np.outer(lengths, lengths))
-    if shares[0] > _ILL_CONDITIONED:
+    if keeps_its_digits(scatter[block], lengths):
         return rough
 
+    _, axes = np.linalg.eigh(scatter[block] / np.outer(lengths, lengths))
     names = [columns[at] for at in varying]
     rotated = [combination(names, rough.mean[varying], axis / lengths) for axis in axes.T]
     along_axes = Moments.from_summary(names, _summarise(rows, rotated, weight))
@@ -128,7 +125,7 @@ def is_well_conditioned(products: Sequence[float]) -> bool:
     if not (np.diag(symmetric(products)) > 0).all():
         return False
     _, _, scatter, lengths = _centre(products)
-    return np.linalg.eigvalsh(scatter / np.outer(lengths, lengths))[0] > _ILL_CONDITIONED
+    return keeps_its_digits(scatter, lengths)
 
 
 def moment_summary(columns: Sequence[str], weight: str | None = None) -> Column:

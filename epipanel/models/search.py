@@ -1,4 +1,4 @@
-"""Choosing a penalty or a lag depth. Each search reads the rows once, whatever it tries."""
+"""Choosing a penalty or a lag depth. Each search summarises the rows once, whatever it tries."""
 
 import math
 from collections.abc import Sequence
@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from epipanel.errors import ModelError
 from epipanel.functions.numeric import RANKING_DECIMALS
+from epipanel.models.axes import Axes
 from epipanel.models.design import FIRST_HELD_OUT_PERIOD, coefficient_columns, model_columns
 from epipanel.models.linear import fit_linear, through_means, unfitted_terms
 from epipanel.models.moments import Moments, moment_summary, moments_of
+from epipanel.sources.scratch import cached
 from epipanel.sources.tables import small_frame
 from epipanel.spec import DIABETES_OBESITY, PanelSpec
 
@@ -37,8 +39,10 @@ def search_ridge(
     """
     columns = model_columns(spec)
     role = F.when(F.col(spec.period) < first_held_out, "train").otherwise("valid")
-    halves = rows.groupBy(role).agg(moment_summary(columns)).collect()
-    sets = {name: Moments.from_summary(columns, summary) for name, summary in halves}
+    with cached(rows.select(spec.period, *columns)) as rows:
+        axes = Axes.of(moments_of(rows, columns))
+        halves = axes.measure(rows).groupBy(role).agg(moment_summary(axes.names)).collect()
+    sets = {name: axes.restore(Moments.from_summary(axes.names, half)) for name, half in halves}
 
     results = []
     if len(sets) == 2:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.models.algebra import least_squares
+from epipanel.models.axes import Axes
 from epipanel.models.design import model_columns
 from epipanel.models.linear import LinearModel, fit_linear, unfitted_terms
 from epipanel.models.moments import Moments, moments_of, product_sums, symmetric
@@ -73,13 +74,15 @@ def bootstrap_errors(
         if not moments.count:
             undefined = [(term, None, 0, None) for term in unfitted_terms(spec.predictors)]
             return small_frame(rows.sparkSession, undefined, schema)
-        resamples = sorted(_resampled_products(rows, spec, n_resamples, seed).collect())
+        axes = Axes.of(moments)
+        resamples = sorted(_resampled_products(rows, axes, spec, n_resamples, seed).collect())
 
     def terms_of(sample: Moments) -> dict[str, float]:
         return fit_linear(sample, spec.predictors, spec.target).terms
 
-    samples = [Moments.from_products(columns, row.sums) for row in resamples if row.sums[0]]
-    deviations = np.std([list(terms_of(sample).values()) for sample in samples], axis=0, ddof=1)
+    samples = [Moments.from_products(axes.names, row.sums) for row in resamples if row.sums[0]]
+    refits = [list(terms_of(axes.restore(sample)).values()) for sample in samples]
+    deviations = np.std(refits, axis=0, ddof=1)
     table = [
         (term, coefficient, resamples[0].n_entities, deviation)
         for (term, coefficient), deviation in zip(terms_of(moments).items(), deviations.tolist())
@@ -101,11 +104,14 @@ def _entity_score_products(
     return symmetric(scores.agg(product_sums(list(terms))).first()[0])
 
 
-def _resampled_products(rows: DataFrame, spec: PanelSpec, n_resamples: int, seed: int) -> DataFrame:
-    """One row per resample, with its ``product_sums``."""
-    columns = model_columns(spec)
+def _resampled_products(
+    rows: DataFrame, axes: Axes, spec: PanelSpec, n_resamples: int, seed: int
+) -> DataFrame:
+    """One row per resample, with the ``product_sums`` of its coordinates along ``axes``."""
+    columns = axes.names
     entities = (
-        rows.groupBy(spec.entity)
+        axes.measure(rows)
+        .groupBy(spec.entity)
         .agg(product_sums(columns, with_ones=True).alias("sums"))
         .select(F.xxhash64(spec.entity, F.lit(seed)).alias("stream"), "sums")
     )

@@ -1,6 +1,7 @@
 """Every fit is compared with a direct NumPy computation on the rows themselves."""
 
 import math
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 from epipanel import DIABETES_OBESITY as STUDY
 from epipanel.errors import ModelError, ValidationError
 from epipanel.models import baseline, clustering, collinearity, holdout, robust, search, uncertainty
+from epipanel.models.challenger import fit_challenger
 from epipanel.models.design import training_rows
 from epipanel.models.fixed_effects import fit_two_way_effects
-from epipanel.models.linear import fit_linear
+from epipanel.models.linear import LinearModel, fit_linear
 from epipanel.models.moments import moments_of
 from epipanel.models.per_entity import fit_per_entity
 from epipanel.plans.training import challenge
@@ -52,7 +54,20 @@ def gapless_panel():
     ]
 
 
-PANELS = {
+def smooth_panel(decimals):
+    """Obesity runs along straight lines, so only its rounding keeps the lags apart."""
+    generator, rows = np.random.default_rng(decimals), []
+    for number in range(40):
+        level, pace = generator.uniform(10, 30), generator.uniform(0.1, 0.5)
+        for year in range(1990, 2022):
+            obesity = round(level + pace * (year - 1990), decimals)
+            diabetes = 2 + 0.3 * obesity + generator.normal()
+            rows.append((f"C{number:03d}", year, diabetes, obesity, "NSW"[number % 3], 1.0, 2.0))
+    return rows
+
+
+SMOOTH_PANELS = {f"lines to {places} decimals": smooth_panel(places) for places in (3, 4, 5, 6)}
+PANELS = SMOOTH_PANELS | {
     "ordinary": random_panel(),
     "collinear lags": with_figures(gapless_panel(), obesity=lambda n, year: n + 0.1 * year - 197),
     "constant feature": with_figures(gapless_panel(), obesity=lambda n, year: 0.1),
@@ -65,6 +80,11 @@ def panel(request):
     return PANELS[request.param]
 
 
+def tolerance_for(panel, usual=1e-8):
+    """Lags that differ only in their eighth digit leave any method only the other eight."""
+    return 1e-5 if panel in SMOOTH_PANELS.values() else usual
+
+
 def rows_for(spark, panel):
     keep = ["ParentLocation", "Low_diabetes", "High_diabetes"]
     return training_rows(small_frame(spark, panel, PANEL_SCHEMA).repartition(3), keep=keep)
@@ -114,7 +134,7 @@ def test_fitted_values(spark, panel):
     terms = direct_fit(x, y)
     fitted = baseline.with_fitted_values(rows_for(spark, panel))
     expected = zip(table.country, table.year.astype(int), y - terms[0] - x @ terms[1:])
-    assert_same_rows(fitted.select(*STUDY.keys, "residual"), expected)
+    assert_same_rows(fitted.select(*STUDY.keys, "residual"), expected, tolerance_for(panel))
 
 
 def direct_inflation(x):
@@ -203,8 +223,9 @@ def test_standard_errors(run):
     assert_same_rows(singular, [(term, None, None, None) for term in TERMS])
 
 
-def test_bootstrap_matches_plain_resampling_and_is_repeatable(spark, run):
-    table = lagged_by_hand(PANELS["ordinary"])
+@pytest.mark.parametrize("panel", ["ordinary", *SMOOTH_PANELS], indirect=True)
+def test_bootstrap_matches_plain_resampling_and_is_repeatable(spark, run, panel):
+    table = lagged_by_hand(panel)
     x, y = arrays(table)
     groups, generator = list(table.groupby("country").indices.values()), np.random.default_rng(0)
     refits = []
@@ -213,12 +234,12 @@ def test_bootstrap_matches_plain_resampling_and_is_repeatable(spark, run):
         drawn = np.concatenate([groups[pick] for pick in picks])
         refits.append(direct_fit(x[drawn], y[drawn]))
 
-    rows = rows_for(spark, PANELS["ordinary"])
-    found = run(modelling.bootstrap_coefficients, PANELS["ordinary"]).collect()
+    rows = rows_for(spark, panel)
+    found = run(modelling.bootstrap_coefficients, panel).collect()
     assert [row.n_countries for row in found] == [len(groups)] * 5
     assert [row.coefficient for row in found] == pytest.approx(direct_fit(x, y))
     assert [row.std_error for row in found] == pytest.approx(np.std(refits, axis=0), rel=0.12)
-    assert_same_rows(uncertainty.bootstrap_errors(rows.repartition(5)), found)
+    assert_same_rows(uncertainty.bootstrap_errors(rows.repartition(5)), found, tolerance_for(panel))
 
 
 def test_backtest(spark, panel):
@@ -227,13 +248,15 @@ def test_backtest(spark, panel):
         if len(train := table[table.year < year]) >= 30:
             errors = grades(direct_fit(*arrays(train)), *arrays(test))[:2]
             expected.append((int(year), len(train), len(test), *errors))
-    assert_same_rows(holdout.backtest(rows_for(spark, panel)), expected)
+    assert_same_rows(holdout.backtest(rows_for(spark, panel)), expected, tolerance_for(panel))
 
 
-def test_a_corrupt_period_column_is_not_collected(spark):
+def test_the_study_alone_bounds_the_periods_that_are_collected(spark):
     ones = {name: F.lit(1.0) for name in [*STUDY.predictors, STUDY.target]}
+    days = spark.range(12_000).toDF("year").withColumns(ones)
     with pytest.raises(ValidationError, match="year has too many values"):
-        holdout.backtest(spark.range(20_000).toDF("year").withColumns(ones))
+        holdout.backtest(days)
+    assert holdout.backtest(days, replace(STUDY, period_range=(0, 11_999))).count() == 11_970
 
 
 @pytest.mark.parametrize("fold, column", [(STUDY.region, "region"), (STUDY.entity, "country")])
@@ -243,7 +266,8 @@ def test_cross_validation(spark, panel, fold, column):
         train = table.drop(test.index)
         errors = grades(direct_fit(*arrays(train)), *arrays(test))
         expected.append((name or None, len(train), len(test), *errors))
-    assert_same_rows(holdout.cross_validate(rows_for(spark, panel), fold), expected, tolerance=1e-7)
+    found = holdout.cross_validate(rows_for(spark, panel), fold)
+    assert_same_rows(found, expected, tolerance_for(panel, 1e-7))
 
 
 def test_a_single_fold_has_nothing_to_train_on(spark):
@@ -308,7 +332,7 @@ def test_fixed_effects_match_a_regression_on_dummies(run, panel):
     slopes = minimum_norm(x, y)
     figures = len(y), table.country.nunique(), math.sqrt(np.mean((y - x @ slopes) ** 2))
     expected = [(term, slope, *figures) for term, slope in zip(STUDY.predictors, slopes)]
-    assert_same_rows(run(modelling.two_way_fixed_effects, panel), expected)
+    assert_same_rows(run(modelling.two_way_fixed_effects, panel), expected, tolerance_for(panel))
 
 
 def test_fixed_effects_take_many_periods_and_unlinked_eras(run):
@@ -338,7 +362,8 @@ def test_interval_weighted_fit(spark, panel):
     terms = direct_fit(x, y, weights)
     rmse = math.sqrt(np.average((y - terms[0] - x @ terms[1:]) ** 2, weights=weights))
     expected = [(term, value, len(y), rmse) for term, value in zip(TERMS, terms)]
-    assert_same_rows(robust.fit_interval_weighted(rows_for(spark, panel)), expected)
+    found = robust.fit_interval_weighted(rows_for(spark, panel))
+    assert_same_rows(found, expected, tolerance_for(panel))
 
 
 def test_fit_per_entity(run, panel):
@@ -347,7 +372,7 @@ def test_fit_per_entity(run, panel):
         if len(rows) >= 10:
             terms = direct_fit(*arrays(rows))
             expected.append((country, len(rows), *terms, *grades(terms, *arrays(rows))[1:]))
-    assert_same_rows(run(modelling.country_models, panel), expected, tolerance=1e-9)
+    assert_same_rows(run(modelling.country_models, panel), expected, tolerance_for(panel, 1e-9))
 
 
 @pytest.mark.parametrize(
@@ -401,6 +426,13 @@ def test_every_distinct_point_can_have_a_cluster(spark, values):
     assert len(found) == len({cluster for _, cluster in found}) == len(set(values))
 
 
+def test_clustering_that_does_not_converge_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "_MAX_ITERATIONS", 1)
+    monkeypatch.setattr(clustering, "_MAX_STARTS", 1)
+    with pytest.raises(ModelError, match="did not converge"):
+        clustering.with_clusters(spark.range(100).selectExpr("double(id) AS x"), ["x"])
+
+
 @pytest.mark.parametrize("curve, limit", [(0.0, 1.1), (0.03, 0.9)], ids=["linear", "curved"])
 def test_challenger_on_held_out_years(spark, tmp_path, curve, limit):
     panel = random_panel(150, curve=curve)
@@ -428,3 +460,25 @@ def test_challenger_never_sees_held_out_targets(run):
     halved = [(*r[:2], r[2] / 2, *r[3:]) if r[2] and (r[1] or 0) >= 2015 else r for r in panel]
     assert_same_rows(predict(halved), predict(panel))
     assert predict([row for row in panel if (row[1] or 0) >= 2012]).isEmpty()
+
+
+@pytest.mark.parametrize("n_regions", [0, 70])
+def test_challenger_keeps_every_region_apart(spark, n_regions):
+    region = F.when(F.col("id") < n_regions, F.col("id").cast("string"))
+    figures = {name: F.col("id") * 0.1 for name in [*STUDY.predictors, STUDY.target, STUDY.period]}
+    rows = spark.range(80).withColumns(figures | {STUDY.region: region})
+    model = fit_challenger(rows, LinearModel(STUDY.target, 0.0, {}))
+    assert len(set(model.stages[1].labelsArray[0])) == n_regions
+    unseen = model.transform(rows.withColumn(STUDY.region, F.lit("new")))
+    assert unseen.dropna(subset="prediction").count() == 80
+
+
+def test_errors_by_region_and_decade(spark):
+    rows = [("North", 2000, 5.0, 6.0), ("North", 2009, 12.0, 5.0), ("North", 2010, 1.0, 3.0)]
+    schema = "ParentLocation string, year long, target_diabetes double, prediction double"
+    fitted = small_frame(spark, [*rows, (None, 1999, 2.0, 2.0)], schema)
+    assert rows_of(baseline.errors_by_region(fitted)) == [
+        (None, 1990, 1, 0.0, 0.0, 0.0),
+        ("North", 2000, 2, -3.0, 4.0, 5.0),
+        ("North", 2010, 1, 2.0, 2.0, 2.0),
+    ]
