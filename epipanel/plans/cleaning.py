@@ -1,28 +1,31 @@
 """Jobs that write the clean table."""
 
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.operators.cleaning import clean_panel, has_both_region_codes, region_codes_disagree
 from epipanel.operators.ordering import keep_latest
 from epipanel.operators.verdicts import passed_fetches
+from epipanel.plans.job import writes
 from epipanel.sources.tables import WrittenTable, read_parquet, write_table
 from epipanel.spec import DIABETES_OBESITY, PanelSpec
 
 log = logging.getLogger(__name__)
 
 
+@writes("clean_path")
 def clean(
     spark: SparkSession, raw_path: str, clean_path: str, spec: PanelSpec = DIABETES_OBESITY
 ) -> WrittenTable:
     """Write the raw table without its metadata and with numeric measures. Every row stays."""
     raw = read_parquet(spark, raw_path)
-    _report_input(raw, spec)
-    return write_table(clean_panel(raw, spec), clean_path)
+    return _write_clean(raw, lambda rows: rows, clean_path, spec)
 
 
+@writes("clean_path")
 def clean_passed_fetches(
     spark: SparkSession,
     raw_path: str,
@@ -32,14 +35,21 @@ def clean_passed_fetches(
 ) -> WrittenTable:
     """``clean`` the fetches that passed; where several hold a key, the latest fetch wins."""
     raw = passed_fetches(read_parquet(spark, raw_path), read_parquet(spark, verdicts_path))
-    _report_input(raw, spec)
-    current = keep_latest(clean_panel(raw, spec), spec.keys, F.col("fetch_id"))
-    return write_table(current.drop("fetch_id"), clean_path)
 
+    def current(rows: DataFrame) -> DataFrame:
+        return keep_latest(rows, spec.keys, F.col("fetch_id")).drop("fetch_id")
 
-def _report_input(raw: DataFrame, spec: PanelSpec) -> None:
+    return _write_clean(raw, current, clean_path, spec)
+
+
+def _write_clean(
+    raw: DataFrame, choose: Callable[[DataFrame], DataFrame], path: str, spec: PanelSpec
+) -> WrittenTable:
+    """Write the cleaned rows that ``choose`` keeps, counting doubtful region codes on the way."""
     doubtful = region_codes_disagree(spec) if has_both_region_codes(raw, spec) else F.lit(False)
-    n_rows, n_doubtful = raw.agg(F.count("*"), F.count_if(doubtful)).first()
-    log.info("Cleaning %d rows and %d columns", n_rows, len(raw.columns))
-    if n_doubtful:
+    seen = Observation()
+    watched = raw.observe(seen, F.count_if(doubtful).alias("n_doubtful"))
+    table = write_table(choose(clean_panel(watched, spec)), path)
+    if table.n_rows and (n_doubtful := seen.get["n_doubtful"]):
         log.warning("%d rows have region codes that differ or are null", n_doubtful)
+    return table

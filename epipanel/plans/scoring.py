@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epipanel.models.registry import ModelVersion, scoring_inputs
 from epipanel.operators.scaling import Scaler
+from epipanel.plans.job import writes
 from epipanel.sources.tables import WrittenTable, read_parquet, write_table
 from epipanel.spec import DIABETES_OBESITY, PanelSpec
 
@@ -17,6 +18,7 @@ def apply_saved_scaler(
     return scaler.transform(inputs, keep_skipped=True).drop(*spec.predictors)
 
 
+@writes("predictions_path")
 def score(
     spark: SparkSession,
     rows_path: str,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from epipanel.operators.quality import ValidationReport, check_panel, with_violations
 from epipanel.operators.verdicts import PASSED, judge_exports, judge_joined_fetches
 from epipanel.plans.ingestion import completeness_path
+from epipanel.plans.job import writes
 from epipanel.sources.csv_exports import read_exports
 from epipanel.sources.filesystem import sibling
 from epipanel.sources.tables import (
@@ -39,6 +40,7 @@ def validate(
     return report
 
 
+@writes("verdicts_path")
 def validate_each_fetch(
     spark: SparkSession, raw_path: str, verdicts_path: str, spec: PanelSpec = DIABETES_OBESITY
 ) -> WrittenTable:
@@ -48,6 +50,7 @@ def validate_each_fetch(
     return _write_verdicts(verdicts, verdicts_path, "fetches")
 
 
+@writes("verdicts_path")
 def validate_each_export(
     spark: SparkSession,
     exports_path: str,
@@ -60,6 +63,7 @@ def validate_each_export(
     return _write_verdicts(verdicts, verdicts_path, "files")
 
 
+@writes("accepted_path")
 def quarantine(
     spark: SparkSession, raw_path: str, accepted_path: str, spec: PanelSpec = DIABETES_OBESITY
 ) -> SplitTables:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.text import csv_fields, csv_records
 from epipanel.sources.dataset import spread
-from epipanel.sources.tables import CSV_MISSING, read_parquet, require_path
+from epipanel.sources.tables import read_parquet, require_path
 
 
 def read_exports(spark: SparkSession, path: str, layout: str = "table") -> DataFrame:
@@ -65,4 +65,4 @@ def export_cells(exports: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _cell(place: Column) -> Column:
     text = F.get("fields", place - 1)
-    return F.when(~text.isin("", CSV_MISSING), text)
+    return F.when(~text.isin("", "NA"), text)

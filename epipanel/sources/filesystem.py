@@ -1,7 +1,6 @@
 """Path operations on whatever file system a location names: local, HDFS or an object store."""
 
 from contextlib import closing
-from itertools import islice
 
 from pyspark.sql import SparkSession
 
@@ -30,13 +29,21 @@ def is_committed(spark: SparkSession, table: str) -> bool:
     return exists(spark, child(table, "_SUCCESS"))
 
 
-def list_names(spark: SparkSession, folder: str, at_most: int | None = None) -> list[str]:
-    """The sorted names of the entries directly in ``folder``; none if it does not exist."""
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of all entries directly in ``folder``; none if it does not exist."""
     filesystem, location = _resolve(spark, folder)
     if not filesystem.exists(location):
         return []
-    entries = islice(filesystem.listStatus(location), at_most)
-    return sorted(entry.getPath().getName() for entry in entries)
+    # Joined in the JVM, any number of entries reach Python in one call.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(location))
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+
+
+def full_name(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and without dots, so that two spellings of it compare equal."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toUri().toString()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -5,7 +5,7 @@ Everything durable goes below the shared folder that the cluster names in ``spar
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -62,12 +62,23 @@ def materialize(frame: DataFrame, label: str, **aggregates: Column) -> WrittenTa
     return write_table(frame, scratch_path(frame.sparkSession, label), **aggregates)
 
 
+def keep_only_result(
+    spark: SparkSession, label: str, compute: Callable[[], DataFrame]
+) -> DataFrame:
+    """Store what ``compute`` returns, and remove the scratch tables that it made on the way."""
+    path = scratch_path(spark, label)
+    with releasing_scratch(spark):
+        return write_table(compute(), path).frame
+
+
 def pin_partitions(frame: DataFrame) -> DataFrame:
     """Checkpoint ``frame``, so that every later pass finds each row at the same place."""
     folder, context = shared_folder(frame.sparkSession), frame.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return frame.checkpoint()
+    pinned = frame.checkpoint()
+    _made.get([]).append(pinned._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return pinned
 
 
 @contextmanager

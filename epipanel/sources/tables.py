@@ -2,9 +2,11 @@
 
 import logging
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 from typing import Any
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,13 +17,14 @@ from pyspark.sql.types import StructType
 from epipanel.errors import DataError
 from epipanel.session import default_settings
 from epipanel.sources import filesystem
+from epipanel.sources.csv_table import MISSING_SPELLINGS, read_csv
 
 log = logging.getLogger(__name__)
 
-CSV_MISSING = "NA"
-
-# What Spark leaves in a table's folder: data files, their checksums, markers and partitions.
-_TABLE_ENTRY = re.compile(r"\.?(part-.*\.parquet|_)|\w+=")
+# What Spark leaves in a table's folder, beside partitions: data files, markers, their checksums,
+# and the working folders of a write that was cut off.
+_TABLE_ENTRY = re.compile(r"\.?(part-.*\.parquet|_SUCCESS)(\.crc)?|_temporary|\.spark-staging-.*")
+_PARTITION = re.compile(r"\w+=.*")
 # With a file open for each of a few partitions, a task need not sort its rows by partition.
 _UNSORTED_PARTITIONS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
@@ -69,41 +72,43 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_by_suffix(spark: SparkSession, path: str, infer_types: bool = True) -> DataFrame:
+def read_by_suffix(
+    spark: SparkSession,
+    path: str,
+    infer_types: bool = True,
+    missing: Sequence[str] = MISSING_SPELLINGS,
+) -> DataFrame:
     """The ``.parquet`` or ``.csv`` table at ``path``; any other suffix is refused.
 
-    In CSV, empty and ``NA`` cells are null. Without ``infer_types`` every CSV column stays text,
-    which saves a pass over the files.
+    ``infer_types`` and ``missing`` are those of ``read_csv``.
     """
     require_whole(spark, path)
     name = path.rstrip("/")
     if name.endswith(".parquet"):
         return spark.read.parquet(path)
     if name.endswith(".csv"):
-        return spark.read.csv(
-            path,
-            header=True,
-            multiLine=True,
-            escape='"',
-            nullValue=CSV_MISSING,
-            emptyValue=CSV_MISSING,
-            inferSchema=infer_types,
-            enforceSchema=False,
-        )
+        return read_csv(spark, path, infer_types, missing)
     raise DataError(f"{path} is neither a .parquet nor a .csv table")
 
 
+def require_apart(spark: SparkSession, output: str, inputs: Iterable[str]) -> None:
+    """Refuse an ``output`` that is one of the ``inputs``, holds one, or lies inside one."""
+    _require_apart(spark, output, (filesystem.full_name(spark, path) for path in inputs))
+
+
 def write_table(
     frame: DataFrame, path: str, partition_by: Sequence[str] = (), **aggregates: Column
 ) -> WrittenTable:
     """Write ``frame`` as Parquet in place of any earlier table, creating folders as needed.
 
-    A location that holds anything but a table written by Spark is refused, so that a mistyped
-    path destroys nothing. The row count and the ``aggregates`` are observed during the write.
+    A location is refused if it holds anything but a table written by Spark, or if ``frame`` reads
+    from it, so that a mistyped path destroys nothing. The row count and the ``aggregates`` are
+    observed during the write.
     """
-    present = filesystem.list_names(frame.sparkSession, path, at_most=100)
-    if foreign := [name for name in present if not _TABLE_ENTRY.match(name)]:
-        raise DataError(f"Will not replace {path}: it holds {foreign[0]}, which no job wrote")
+    if filesystem.exists(frame.sparkSession, path):
+        if foreign := next(_foreign_entries(frame.sparkSession, path), None):
+            raise DataError(f"Will not replace {path}: no job wrote {foreign}")
+        _require_apart(frame.sparkSession, path, frame.inputFiles())
 
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
@@ -138,3 +143,25 @@ def small_frame(
     columns = {name: [row[place] for row in rows] for place, name in enumerate(struct.names)}
     frame = spark.createDataFrame(pa.table(columns, to_arrow_schema(struct)), struct)
     return frame.coalesce(1) if len(rows) > 1 else frame
+
+
+def _foreign_entries(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Everything at or below ``folder`` that is no part of a table written by Spark."""
+    if filesystem.is_file(spark, folder):
+        yield folder
+        return
+    for name in filesystem.list_names(spark, folder):
+        if _PARTITION.fullmatch(name):
+            yield from _foreign_entries(spark, filesystem.child(folder, name))
+        elif not _TABLE_ENTRY.fullmatch(name):
+            yield filesystem.child(folder, name)
+
+
+def _require_apart(spark: SparkSession, output: str, full_names: Iterable[str]) -> None:
+    def place(full_name: str) -> PurePosixPath:
+        return PurePosixPath("/".join(urlsplit(full_name)[:3]))
+
+    written = place(filesystem.full_name(spark, output))
+    for name in full_names:
+        if place(name).is_relative_to(written) or written.is_relative_to(place(name)):
+            raise DataError(f"Will not write {output}: it overlaps the input {name}")

@@ -3,7 +3,7 @@ import pytest
 from epipanel.errors import DataError
 from epipanel.operators import cleaning
 from epipanel.plans.cleaning import clean
-from epipanel.sources.tables import small_frame
+from epipanel.sources.tables import small_frame, write_table
 from tests.samples import land
 from tests.support import NAN, rows_of
 
@@ -47,3 +47,11 @@ def test_a_fractional_year_is_refused_before_anything_is_replaced(spark, tmp_pat
 def test_two_null_region_codes_mismatch_too(spark):
     mismatches = cleaning.region_code_mismatches(small_frame(spark, RAW + RAW[1:2], RAW_SCHEMA))
     assert rows_of(mismatches) == [(None, None, 1, 0), (None, "Y", 1, 1), ("X", "Y", 2, 1)]
+
+
+@pytest.mark.parametrize("output", ["data/raw", "data/./raw/", "data", "data/raw/inside"])
+def test_an_output_that_overlaps_the_input_is_refused(spark, tmp_path, output):
+    raw = write_table(small_frame(spark, RAW, RAW_SCHEMA), f"{tmp_path}/data/raw")
+    with pytest.raises(DataError, match="overlaps the input"):
+        clean(spark, raw.path, clean_path=f"{tmp_path}/{output}")
+    assert spark.read.parquet(raw.path).count() == len(RAW)
