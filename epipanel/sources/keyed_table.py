@@ -3,7 +3,7 @@
 import math
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
@@ -35,17 +35,19 @@ class KeyedTable:
     Every write goes to a new folder and counts only once Spark has committed it. A writer that
     dies therefore leaves the table as it was, and readers are never disturbed. An upsert costs
     what the changed rows cost; after ``compact_after`` of them they are merged, which keeps reads
-    short. With ``bucket_by``, a large table is partitioned by a hash of that column. Nothing is
-    ever deleted: see ``superseded``. There may be one writer at a time.
+    short. With ``bucket_by``, a large table is partitioned by a hash of those columns, and an
+    upsert that is larger than a bucket is merged at once. Nothing is ever deleted: see
+    ``superseded``. There may be one writer at a time.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     schema: StructType | None = None
-    bucket_by: str | None = None
+    bucket_by: str | Sequence[str] | None = None
     rows_per_bucket: int = 10_000_000
     compact_after: int = 32
+    _listed: list[_Version] = field(default_factory=list, init=False, repr=False)
 
     def exists(self) -> bool:
         return bool(self._live())
@@ -88,9 +90,11 @@ class KeyedTable:
         """
         live = self._live()
         folder = self._write(rows, _CHANGES if live else _FULL)
-        if len(live) >= self.compact_after:
+        stored = self.spark.read.schema(rows.schema).parquet(folder)
+        overflows = self.bucket_by and stored.count() > self.rows_per_bucket
+        if overflows or len(live) >= self.compact_after:
             self._compact()
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        return stored
 
     def superseded(self) -> list[str]:
         """The folders that new reads no longer touch, for a retention job to expire."""
@@ -100,19 +104,28 @@ class KeyedTable:
     def _compact(self) -> None:
         live = self._live()
         base, *changes = map(self._load, live)
-        changed = self._newest(changes)
-        if live[0].n_buckets > 1 and changed.count() < _REWRITE_SHARE * base.count():
-            self._write(changed, _FOLDED, live[0].n_buckets)
-        else:
-            self.replace(self.read())
+        if live[0].n_buckets > 1:
+            changed = self._newest(changes)
+            if changed.count() < _REWRITE_SHARE * base.count():
+                self._write(changed, _FOLDED, live[0].n_buckets)
+                return
+        self.replace(self.read())
 
     def _versions(self) -> list[_Version]:
-        names = map(_VERSION_FOLDER.fullmatch, filesystem.list_names(self.spark, self.path))
-        return [
-            _Version(int(name[1]), name[2], int(name[3]), filesystem.child(self.path, name[0]))
-            for name in names
-            if name
-        ]
+        """All folders, oldest first. They are listed again only after someone else has written."""
+        listed = self._listed
+        if not listed or filesystem.exists(self.spark, self._claim(listed[-1].number + 1)):
+            names = map(_VERSION_FOLDER.fullmatch, filesystem.list_names(self.spark, self.path))
+            self._listed = [
+                _Version(int(name[1]), name[2], int(name[3]), filesystem.child(self.path, name[0]))
+                for name in names
+                if name
+            ]
+        return self._listed
+
+    def _claim(self, number: int) -> str:
+        """The empty file by which a writer announces a version before it writes the folder."""
+        return filesystem.child(self.path, "_claims", str(number))
 
     def _live(self, as_of: float = math.inf) -> list[_Version]:
         """The committed folders that make up the table, oldest first."""
@@ -127,8 +140,10 @@ class KeyedTable:
         return live
 
     def _write(self, rows: DataFrame, kind: str, n_buckets: int = 1) -> str:
-        number = max((version.number for version in self._versions()), default=0) + 1
+        earlier = self._versions()
+        number = earlier[-1].number + 1 if earlier else 1
         folder = filesystem.child(self.path, f"{number:010d}-{kind}-{n_buckets}")
+        filesystem.write_text(self.spark, self._claim(number), "")
         if n_buckets > 1:
             bucketed = rows.withColumn("_bucket", self._bucket(n_buckets))
             # Unlike a repartition, a rebalance splits an oversized bucket over several tasks.
@@ -137,6 +152,7 @@ class KeyedTable:
             rows.write.parquet(folder)
         if kind == _FULL:
             self.schema = rows.schema
+        self._listed = [*earlier, _Version(number, kind, n_buckets, folder)]
         return folder
 
     def _load(self, version: _Version, buckets: list[int] | None = None) -> DataFrame:
@@ -148,7 +164,8 @@ class KeyedTable:
         return rows.drop("_bucket")
 
     def _bucket(self, n_buckets: int) -> Column:
-        return F.pmod(F.xxhash64(self.bucket_by), n_buckets)
+        columns = [self.bucket_by] if isinstance(self.bucket_by, str) else self.bucket_by
+        return F.pmod(F.xxhash64(*columns), n_buckets)
 
     def _newest(self, changes: list[DataFrame]) -> DataFrame:
         if len(changes) == 1:

@@ -86,7 +86,7 @@ def join_stream(
         joined = join_observations(records.select(*wanted.columns), spec, join)
         return joined.select(*spec.record_ids, *spec.keys, spec.region, *spec.measures)
 
-    seen = KeyedTable(spark, child(folder, "records"), ["Id"], bucket_by="SpatialDim")
+    seen = KeyedTable(spark, child(folder, "records"), ["Id"], bucket_by=_MATCH_FIELDS)
     pairs = BatchTable(spark, child(folder, "pairs"), paired(wanted, join_null_safe).schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

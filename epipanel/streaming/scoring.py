@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.models.registry import ModelVersion, scoring_inputs
+from epipanel.operators.joins import join_null_safe
 from epipanel.operators.revisions import rows_of_entities
 from epipanel.sources.filesystem import child
 from epipanel.sources.keyed_table import KeyedTable
@@ -22,8 +23,9 @@ def score_stream(
     """Keep the current prediction for every entity and period in ``predictions``.
 
     A late or resent period changes the lags of the periods after it, so each batch scores the
-    series of its entities anew. The table keeps the feature for that purpose. The model is the
-    newest at the start; if an earlier run used another, its predictions are redone first.
+    series of its entities anew, and writes the rows that differ. The table keeps the feature for
+    that purpose. The model is the newest at the start; if an earlier run used another, its
+    predictions are redone first.
     """
     spark = new_rows.sparkSession
     version = ModelVersion.newest(versions, spec)
@@ -40,6 +42,7 @@ def score_stream(
 
     def handle(batch: DataFrame, _: int) -> None:
         known = rows_of_entities(table.read(covering=batch), batch, spec)
-        table.upsert(scored(known.select(*inputs).union(batch.select(*inputs))))
+        current = scored(known.select(*inputs).union(batch.select(*inputs)))
+        table.upsert(join_null_safe(current, known, current.columns, "left_anti"))
 
     return StreamJob(start_batches(new_rows, folder, handle, interval), table.read)

@@ -17,7 +17,17 @@ from epipanel.sources.dataset import load, stream_schemas
 from epipanel.sources.keyed_table import KeyedTable
 from epipanel.streaming import feeds, monitors, revisions, scoring
 from epipanel.streaming.runtime import read_stream
-from tests.samples import HAND_PANEL, core, land, update
+from tests.samples import (
+    DIABETES,
+    HAND_PANEL,
+    OBESITY,
+    core,
+    day,
+    land,
+    observation_rows,
+    record,
+    update,
+)
 from tests.support import assert_matches_sql, rows_of
 
 SCHEMAS = stream_schemas(STUDY)
@@ -34,7 +44,7 @@ JOBS = [
     (scoring.score_stream, ["scoring_rows", "model_versions"], sql.STREAM_SCORE_ROWS),
 ]
 BOOKKEEPING = {
-    revisions.upsert_stream: ["published_at", "action"],
+    revisions.upsert_stream: ["published_at"],
     revisions.refit_stream: ["mean", "std"],
     scoring.score_stream: [STUDY.feature],
 }
@@ -144,3 +154,56 @@ def test_a_running_job_follows_its_folder_and_leaves_the_session_alone(spark, tm
         job.query.stop()
     assert rows_of(job.read(), "n_updates", "n_late") == [(2, 1)]
     assert dict(spark.conf.getAll) == settings
+
+
+# Record 1 comes twice, record 3 competes with it, and the partner of record 4 comes a batch later.
+ARRIVALS = [
+    [
+        record("A", 2000, 1.0, Id=1),
+        record("A", 2000, 20.0, Id=2, IndicatorCode=OBESITY),
+        record(None, 2001, 30.0, Id=4, IndicatorCode=OBESITY),
+    ],
+    [
+        record("A", 2000, 1.0, Id=1),
+        record("A", 2000, 20.0, Id=2, IndicatorCode=OBESITY),
+        record("A", 2000, 5.0, Id=3),
+        record(None, 2001, None, Id=5),
+        record("A", 2000, 9.0, Id=6, Dim1="SEX_MLE"),
+    ],
+]
+BY_HAND = {
+    feeds.join_stream: [
+        (1, 2, "A", 2000, "North", 1.0, 20.0),
+        (3, 2, "A", 2000, "North", 5.0, 20.0),
+        (5, 4, None, 2001, "North", None, 30.0),
+    ],
+    monitors.watch_duplicate_keys: [
+        (OBESITY, "A", 2000, 2, 2, 2, True),
+        (DIABETES, "A", 2000, 3, 1, 3, False),
+    ],
+    monitors.track_period_statistics: [
+        (OBESITY, 2000, 1, 20.0, 0.0),
+        (OBESITY, 2001, 1, 30.0, 0.0),
+        (DIABETES, 2000, 2, 3.0, 2.0),
+    ],
+}
+
+
+@pytest.mark.parametrize("start", BY_HAND)
+def test_record_streams_on_a_few_arrivals(spark, tmp_path, start):
+    for turn, records in enumerate(ARRIVALS):
+        rows = observation_rows(records)
+        land(tmp_path / "in" / f"{turn}.parquet", rows, SCHEMAS["observations"])
+    stream = read_stream(spark, str(tmp_path / "in"), SCHEMAS["observations"], files_per_batch=1)
+    assert rows_of(start(stream, str(tmp_path / "job")).finish()) == BY_HAND[start]
+
+
+def test_scoring_writes_only_the_rows_that_a_batch_changes(spark, data_root, tmp_path):
+    versions = load(spark, str(data_root / "sf0.001"), "model_versions")
+    series = [(year, "A", year, 20.0, day(0)) for year in range(2000, 2020)]
+    for turn, rows in enumerate([series, [(9999, "A", 2010, 25.0, day(1))]]):
+        land(tmp_path / "in" / f"{turn}.parquet", rows, SCHEMAS["scoring_rows"])
+        stream = read_stream(spark, str(tmp_path / "in"), SCHEMAS["scoring_rows"])
+        assert scoring.score_stream(stream, versions, str(tmp_path / "job")).finish().count() == 20
+    (changes,) = (tmp_path / "job" / "predictions").glob("*-changes-*")
+    assert rows_of(spark.read.parquet(str(changes)), "year") == [(2010,), (2011,), (2012,), (2013,)]

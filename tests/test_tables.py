@@ -5,11 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from epipanel.errors import DataError
-from epipanel.sources import scratch
+from epipanel.sources import filesystem, scratch
 from epipanel.sources.keyed_table import KeyedTable
 from epipanel.sources.tables import read_by_suffix, read_parquet, small_frame, write_table
 from tests.samples import HAND_PANEL, core
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, session_settings
 
 
 def test_writing_creates_folders_and_replaces_the_earlier_table(spark, tmp_path):
@@ -28,6 +28,25 @@ def test_only_an_earlier_table_is_ever_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+@pytest.mark.parametrize("foreign", ["notes.txt", "_notes", "a=b.txt", "year=2000/notes.txt"])
+def test_a_foreign_file_among_a_thousand_parts_survives(spark, tmp_path, foreign):
+    (tmp_path / "year=2000").mkdir()
+    for number in range(1000):
+        (tmp_path / f"part-{number:05d}.parquet").touch()
+    (tmp_path / foreign).write_text("keep me")
+    with pytest.raises(DataError, match=foreign):
+        write_table(core(spark), str(tmp_path))
+    assert (tmp_path / foreign).read_text() == "keep me"
+
+
+def test_a_partitioned_table_may_be_replaced_but_not_by_itself(spark, tmp_path):
+    for _ in range(2):
+        table = write_table(core(spark), str(tmp_path / "my panel"), partition_by=["year"])
+    with pytest.raises(DataError, match="overlaps the input"):
+        write_table(table.frame.limit(1), f"file://{tmp_path}/other/../my panel/")
+    assert table.frame.count() == 24
+
+
 def test_an_empty_table_keeps_its_columns(spark, tmp_path):
     table = write_table(core(spark, []), str(tmp_path / "empty"))
     assert table.n_rows == 0
@@ -62,6 +81,40 @@ def test_csv_is_typed_with_na_and_empty_as_null(spark, tmp_path):
     assert rows_of(table) == [(None, 2001, None), ('a,"b"\nc', 2000, None), ("d", None, 1.5)]
 
 
+def test_csv_knows_the_usual_spellings_of_a_missing_value(spark, tmp_path):
+    path = tmp_path / "panel.csv"
+    path.write_text("code,id,value\nNA,N/A,NULL\nb,5000000000,nan\nc,1,1e1\n")
+    assert rows_of(read_by_suffix(spark, str(path))) == [
+        (None, None, None),
+        ("b", 5_000_000_000, None),
+        ("c", 1, 10.0),
+    ]
+    assert rows_of(read_by_suffix(spark, str(path), missing=["NULL"]))[0] == ("NA", "N/A", None)
+
+
+@pytest.mark.parametrize("last_note, is_split", [('"a, ""b"""', True), ('"a\nb"', False)])
+def test_a_csv_file_is_split_unless_a_quote_spans_lines(spark, tmp_path, last_note, is_split):
+    path = tmp_path / "panel.csv"
+    path.write_text("size,note\n" + '5" disk,plain\n' * 20_000 + f'3" disk,{last_note}\n')
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        table = read_by_suffix(spark, str(path))
+        assert (table.rdd.getNumPartitions() > 1, table.count()) == (is_split, 20_001)
+
+
+def test_a_block_removes_its_own_scratch_tables_and_no_others(spark):
+    def files():
+        folder = Path(scratch.shared_folder(spark).removeprefix("file:"))
+        return {*folder.glob("epipanel/*"), *folder.glob("**/rdd-*")}
+
+    outer = scratch.materialize(core(spark), "outer")
+    before = files()
+    with pytest.raises(RuntimeError), scratch.releasing_scratch(spark):
+        scratch.pin_partitions(scratch.materialize(outer.frame, "inner").frame)
+        assert len(files() - before) == 2
+        raise RuntimeError
+    assert files() == before
+
+
 def session_without_checkpoint_folder(master):
     folders = [None]
     context = SimpleNamespace(
@@ -147,3 +200,23 @@ def test_keyed_table_ignores_unfinished_writes(spark, tmp_path):
 
     table.upsert(pairs(spark, ("b", 2)))
     assert rows_of(table.read()) == [("a", 1), ("b", 2)]
+
+
+def test_a_large_first_upsert_is_bucketed(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], bucket_by=["key"], rows_per_bucket=100)
+    assert table.upsert(pairs(spark, *[(str(n), n) for n in range(1000)])).count() == 1000
+    near = rows_of(table.read(covering=pairs(spark, ("7", 0))))
+    assert ("7", 7) in near and len(near) < 200
+
+
+def test_old_folders_are_listed_again_only_after_another_writer(spark, tmp_path, monkeypatch):
+    table, other = (KeyedTable(spark, str(tmp_path), ["key"], compact_after=2) for _ in range(2))
+    table.replace(pairs(spark, ("a", 0)))
+    with monkeypatch.context() as patch:
+        patch.delattr(filesystem, "list_names")
+        for turn in range(1, 4):
+            table.upsert(pairs(spark, ("a", turn)))
+        assert rows_of(table.read()) == [("a", 3)]
+    other.upsert(pairs(spark, ("b", 1)))
+    table.upsert(pairs(spark, ("c", 1)))
+    assert rows_of(table.read()) == rows_of(other.read()) == [("a", 3), ("b", 1), ("c", 1)]
