@@ -106,10 +106,18 @@ def join_fetches(
 
     ``parsed`` is read more than once, so cache or store it first.
     """
+    return join_fetch_records(flatten_records(parsed), spec, join)
+
+
+def join_fetch_records(
+    records: DataFrame, spec: PanelSpec = DIABETES_OBESITY, join: Join = join_splitting_hot_keys
+) -> DataFrame:
+    """``join_fetches`` for documents that have been through ``flatten_records``."""
+    fields = [name for name in records.columns if name in ALL_FIELDS]
 
     def side(feed: Feed) -> DataFrame:
-        documents = parsed.where(F.col("indicator_code") == feed.code).select("fetch_id", "records")
-        return feed_side(flatten_records(documents).drop("record_no"), feed, spec, ["fetch_id"])
+        own = records.where((F.col("indicator_code") == feed.code) & F.col("record_no").isNotNull())
+        return feed_side(own.select("fetch_id", *fields), feed, spec, ["fetch_id"])
 
     target, feature = map(side, spec.feeds)
     return join(target, feature, ["fetch_id", *join_keys(spec)])

@@ -3,17 +3,18 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.errors import IncompleteFetchError
 from epipanel.functions.numeric import parse_number, parse_whole_number
-from epipanel.operators.ingest import feed_completeness, join_fetches, parse_feeds
+from epipanel.operators.ingest import feed_completeness, join_fetch_records, parse_feeds
 from epipanel.operators.verdicts import unloadable_exports
+from epipanel.plans.job import writes
 from epipanel.sources.csv_exports import export_cells, read_exports
 from epipanel.sources.feeds import ALL_FIELDS, flatten_records, parse_documents, read_documents
 from epipanel.sources.filesystem import sibling
-from epipanel.sources.scratch import cached
+from epipanel.sources.scratch import scratch_path
 from epipanel.sources.tables import SplitTables, WrittenTable, set_aside, write_table
 from epipanel.spec import DIABETES_OBESITY, PanelSpec
 
@@ -32,6 +33,7 @@ def completeness_path(raw_path: str) -> str:
     return sibling(raw_path, "completeness")
 
 
+@writes("raw_path")
 def ingest(
     spark: SparkSession,
     documents_path: str,
@@ -45,14 +47,12 @@ def ingest(
     Each feed's status goes to a completeness table beside it. An incomplete fetch contributes no
     row; with ``strict`` it is an error, and the earlier raw table stays.
     """
-    documents = read_documents(spark, documents_path, layout)
-    with cached(parse_feeds(documents, spec)) as parsed:
-        feeds = feed_completeness(parsed, spec)
-        if strict and (gap := feeds.where(F.col("status") != "ok").first()):
-            raise IncompleteFetchError(f"Fetch {gap.fetch_id}: {gap.indicator_code} {gap.status}")
-        complete = F.count_if("fetch_complete")
-        report = write_table(feeds, completeness_path(raw_path), complete=complete)
-        raw = write_table(join_fetches(parsed, spec), raw_path)
+    records = _store_records(read_documents(spark, documents_path, layout), spec)
+    feeds = feed_completeness(records.where("record_no IS NULL OR record_no = 1"), spec)
+    if strict and (gap := feeds.where(F.col("status") != "ok").first()):
+        raise IncompleteFetchError(f"Fetch {gap.fetch_id}: {gap.indicator_code} {gap.status}")
+    report = write_table(feeds, completeness_path(raw_path), complete=F.count_if("fetch_complete"))
+    raw = write_table(join_fetch_records(records, spec), raw_path)
 
     n_complete = report.observed["complete"] // len(spec.feeds)
     n_incomplete = report.n_rows // len(spec.feeds) - n_complete
@@ -61,6 +61,7 @@ def ingest(
     return IngestResult(raw, report, n_complete, n_incomplete)
 
 
+@writes("records_path")
 def extract_records(
     spark: SparkSession, documents_path: str, records_path: str, layout: str = "table"
 ) -> WrittenTable:
@@ -79,6 +80,7 @@ def extract_records(
     return table
 
 
+@writes("panel_path")
 def load_exports(
     spark: SparkSession,
     exports_path: str,
@@ -101,3 +103,15 @@ def load_exports(
         *[parse_number(F.col(name)).alias(name) for name in spec.measures],
     )
     return SplitTables(write_table(typed, panel_path), refused)
+
+
+def _store_records(documents: DataFrame, spec: PanelSpec) -> DataFrame:
+    """Decode each body once, into a flat scratch table with a folder for each of the two feeds.
+
+    Later passes then read only the feed and the columns that they need.
+    """
+    code = F.col("indicator_code")
+    records = flatten_records(parse_feeds(documents, spec), keep_empty=True)
+    by_feed = records.withColumn("indicator_code", F.when(code.isin(spec.feed_codes), code))
+    path = scratch_path(documents.sparkSession, "records")
+    return write_table(by_feed, path, partition_by=["indicator_code"]).frame

@@ -1,5 +1,6 @@
 """Landed feed documents: JSON bodies of the form ``{"value": [record, ...]}``."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,8 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "fault",
 }
 _LANDED_FILE = r"(?:/(\d{1,18}))?/([^/]+)\.json\z"
+# A field name that no body can know.
+_SEAL = f"_{uuid.uuid4().hex}"
 
 
 def read_documents(spark: SparkSession, path: str, layout: str = "table") -> DataFrame:
@@ -94,24 +97,20 @@ def flatten_records(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
 
 
 def _decode_body(element: DataType) -> Column:
-    # Spark ignores whatever follows the first JSON value. Inside a wrapper, trailing text is
-    # a syntax error or keeps the closing field from being reached.
-    wrapped = F.concat(F.lit('{"bodies":['), F.col("body"), F.lit('],"closed":true}'))
-    schema = (
-        StructType()
-        .add("bodies", ArrayType(StructType().add("value", ArrayType(element))))
-        .add("closed", BooleanType())
-        .add("fault", StringType())
-    )
+    # Spark ignores whatever follows the first JSON value. So the body is put in a list before a
+    # seal, which arrives in second place only if the body is exactly one whole value.
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), F.col("body"), F.lit(f',{{"{_SEAL}":true}}]}}'))
+    entry = StructType().add("value", ArrayType(element)).add(_SEAL, BooleanType())
+    schema = StructType().add(_SEAL, ArrayType(entry)).add("fault", StringType())
     return F.from_json(wrapped, schema, _STRICT_JSON)
 
 
 def _decode_one(text: Column, record: StructType) -> Column:
-    # Spark would take the year 2000.0 for a value of the wrong type.
-    whole_period = F.regexp_replace(text, r'("TimeDim":-?\d+)\.0(?=[,}])', "$1")
-    return F.from_json(whole_period, record, _STRICT_JSON)
+    # Spark would take the year 2000.0, or the id 7.0, for a value of the wrong type.
+    whole_numbers = F.regexp_replace(text, r'("(?:Id|TimeDim)":-?\d+)\.0(?=[,}])', "$1")
+    return F.from_json(whole_numbers, record, _STRICT_JSON)
 
 
 def _value_list(decoded: Column) -> Column:
-    sound = decoded["closed"] & decoded["fault"].isNull() & (F.array_size(decoded["bodies"]) == 1)
-    return F.when(sound, F.get(decoded["bodies"], 0)["value"])
+    body, seal = (F.get(decoded[_SEAL], place) for place in (0, 1))
+    return F.when(seal[_SEAL] & decoded["fault"].isNull(), body["value"])

@@ -38,6 +38,8 @@ BODIES = {
     f"{ONE_RECORD} and more": "malformed",
     f"{ONE_RECORD},{ONE_RECORD}": "malformed",
     ONE_RECORD + "]}": "malformed",
+    ONE_RECORD + '],"x":[1': "malformed",
+    ONE_RECORD + ',{"x":[1': "malformed",
 }
 
 
@@ -61,7 +63,7 @@ def test_a_mistyped_field_spoils_only_itself(spark):
     records = [
         {"NumericValue": "n/a", "Id": 2**63 - 1, "Comments": 'a\n"é😀"', "Flags": {"Id": 5}},
         {"Id": 2, "NumericValue": 7, "numericvalue": 1, "TimeDim": 2000.0},
-        {"Id": 3, "NumericValue": "NaN", "TimeDim": "2000"},
+        {"Id": 3.0, "NumericValue": "NaN", "TimeDim": "2000"},
         "no record",
         {"Id": 5, "NumericValue": 0.1 + 0.2, "TimeDim": [1]},
     ]
