@@ -43,7 +43,7 @@ def winning_updates(updates: DataFrame, spec: PanelSpec = DIABETES_OBESITY) -> D
 def effective_updates(
     stored: DataFrame, winners: DataFrame, spec: PanelSpec = DIABETES_OBESITY
 ) -> DataFrame:
-    """The ``winners`` that outrank the ``stored`` row of their key, with their ``action``.
+    """The ``winners`` that the ``stored`` row of their key does not outrank, with their ``action``.
 
     The action is ``updated`` where there is such a row and ``inserted`` where there is none.
     """
@@ -54,7 +54,7 @@ def effective_updates(
     is_new = F.col("_incumbent").isNull()
     return (
         winners.join(incumbents, spec.keys, "left")
-        .where(is_new | (F.struct(*PRECEDENCE) > F.col("_incumbent")))
+        .where(is_new | (F.struct(*PRECEDENCE) >= F.col("_incumbent")))
         .withColumn("action", F.when(is_new, "inserted").otherwise("updated"))
         .drop("_incumbent")
     )
@@ -110,22 +110,26 @@ def lag_changes(
     """The rows of a lag table that ``replacements``, one per key, add or alter.
 
     That includes the later periods that a replaced or inserted value reaches through the lags.
-    Only the revised entities are recomputed. ``change`` is ``new`` or ``changed``.
+    Only the revised entities are recomputed. A replacement is ignored if the stored row outranks it
+    in ``PRECEDENCE``. ``change`` is ``new`` or ``changed``, or null if only the precedence moved.
     """
-    values = [*spec.measures, *spec.lag_columns]
+    values, replaced = [*spec.measures, *spec.lag_columns], [*spec.measures, *PRECEDENCE]
     before = rows_of_entities(lagged, replacements, spec).select(
-        *spec.keys, F.struct(*values).alias("_old")
+        *spec.keys, F.struct(*values, *PRECEDENCE).alias("_old")
     )
-    after = replacements.select(*spec.keys, F.struct(*spec.measures).alias("_new"))
+    after = replacements.select(*spec.keys, F.struct(*replaced).alias("_new"))
     old, new = F.col("_old"), F.col("_new")
+    old_rank, new_rank = (F.struct(*(row[name] for name in PRECEDENCE)) for row in (old, new))
+    standing = F.when(new.isNull() | (old_rank > new_rank), old.dropFields(*spec.lag_columns))
     merged = before.join(after, spec.keys, "full").withColumns(
-        {name: F.when(new.isNull(), old[name]).otherwise(new[name]) for name in spec.measures}
+        {name: standing.otherwise(new)[name] for name in replaced}
     )
-    change = F.when(old.isNull(), "new").otherwise("changed").alias("change")
+    differs = F.struct(*values) != old.dropFields(*PRECEDENCE)
+    change = F.when(old.isNull(), "new").when(differs, "changed").alias("change")
     return (
         add_feature_lags(merged, spec)
-        .where(~F.struct(*values).eqNullSafe(old))
-        .select(*spec.keys, *values, change)
+        .where(~F.struct(*values, *PRECEDENCE).eqNullSafe(old))
+        .select(*spec.keys, *values, *PRECEDENCE, change)
     )
 
 

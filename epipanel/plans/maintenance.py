@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from epipanel.operators.lags import add_feature_lags
 from epipanel.operators.revisions import (
+    PRECEDENCE,
     effective_updates,
     invalid_updates,
     lag_changes,
@@ -15,6 +16,7 @@ from epipanel.operators.revisions import (
     winning_updates,
 )
 from epipanel.operators.selection import core_columns, series_rows
+from epipanel.plans.job import writes
 from epipanel.sources.filesystem import sibling
 from epipanel.sources.keyed_table import KeyedTable
 from epipanel.sources.tables import WrittenTable, read_parquet, set_aside, write_table
@@ -24,9 +26,8 @@ from epipanel.spec import DIABETES_OBESITY, PanelSpec
 class StoredPanel:
     """The panel's core columns, with the update that last set each row.
 
-    A row remembers that update's precedence, so an older or repeated update never displaces it.
-    Merges can therefore be repeated, and made in any order. ``action`` tells whether the row was
-    ``kept`` from the start, or ``updated`` or ``inserted`` by its update.
+    A row remembers that update's precedence, so an older update never displaces it.
+    Merges can therefore be repeated, and made in any order.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: PanelSpec = DIABETES_OBESITY):
@@ -36,12 +37,7 @@ class StoredPanel:
     def start_from(self, panel: DataFrame) -> "StoredPanel":
         """Store ``panel``, unless an earlier run has stored one."""
         if not self.table.exists():
-            untouched = {
-                "published_at": F.lit(None).cast("timestamp_ntz"),
-                "update_id": F.lit(None).cast("long"),
-                "action": F.lit("kept"),
-            }
-            self.table.replace(core_columns(panel, self.spec).withColumns(untouched))
+            self.table.replace(_unrevised(core_columns(panel, self.spec)))
         return self
 
     def read(self) -> DataFrame:
@@ -52,12 +48,13 @@ class StoredPanel:
         return rows_of_entities(self.table.read(entities, as_of), entities, self.spec)
 
     def merge(self, updates: DataFrame, rejected_path: str) -> DataFrame:
-        """Apply the valid updates, set the others aside, and return the rows that were written."""
+        """Set invalid updates aside, apply the others, and return those with their ``action``."""
         set_aside(invalid_updates(updates, self.spec), rejected_path, "invalid updates")
         stored, winners = self.table.read(covering=updates), winning_updates(updates, self.spec)
         return self.table.upsert(effective_updates(stored, winners, self.spec))
 
 
+@writes("panel_path")
 def upsert(
     spark: SparkSession,
     clean_path: str,
@@ -65,12 +62,19 @@ def upsert(
     panel_path: str,
     spec: PanelSpec = DIABETES_OBESITY,
 ) -> DataFrame:
-    """Merge updates into the stored panel, which starts as the clean table, and return it."""
+    """Merge updates into the stored panel, which starts as the clean table, and return it.
+
+    ``action`` tells whether this merge ``updated``, ``inserted`` or ``kept`` a row. Only the rows
+    that it wrote name their update.
+    """
     panel = StoredPanel(spark, panel_path, spec).start_from(read_parquet(spark, clean_path))
-    panel.merge(read_parquet(spark, updates_path), sibling(panel_path, "rejected"))
-    return panel.read()
+    before = panel.read()
+    written = panel.merge(read_parquet(spark, updates_path), sibling(panel_path, "rejected"))
+    kept = _unrevised(before.join(written, spec.keys, "left_anti"))
+    return kept.withColumn("action", F.lit("kept")).unionByName(written)
 
 
+@writes("lags_path")
 def refresh_lags(
     spark: SparkSession,
     clean_path: str,
@@ -78,18 +82,22 @@ def refresh_lags(
     lags_path: str,
     spec: PanelSpec = DIABETES_OBESITY,
 ) -> DataFrame:
-    """Bring the stored lag table up to the whole update log, and return the rows that changed.
+    """Apply updates to the stored lag table, and return the rows that changed.
 
-    The table starts as the lags of the clean table, and afterwards equals a full rebuild.
+    The table starts as the lags of the clean table. Its rows remember their updates, so a log may
+    come in slices, in any order and more than once: the table always equals a full rebuild.
     """
     table = KeyedTable(spark, lags_path, spec.keys, bucket_by=spec.entity)
     if not table.exists():
-        table.replace(add_feature_lags(series_rows(read_parquet(spark, clean_path), spec), spec))
+        clean = series_rows(read_parquet(spark, clean_path), spec)
+        table.replace(_unrevised(add_feature_lags(clean, spec)))
     updates = read_parquet(spark, updates_path)
     stored, winners = table.read(covering=updates), winning_updates(updates, spec)
-    return table.upsert(lag_changes(stored, winners, spec))
+    written = table.upsert(lag_changes(stored, winners, spec))
+    return written.dropna(subset="change").drop(*PRECEDENCE)
 
 
+@writes("history_path")
 def write_history(
     spark: SparkSession,
     clean_path: str,
@@ -100,3 +108,9 @@ def write_history(
     """Write every version of every row, from which the panel of any past day can be restored."""
     clean, updates = read_parquet(spark, clean_path), read_parquet(spark, updates_path)
     return write_table(version_history(clean, updates, spec), history_path)
+
+
+def _unrevised(rows: DataFrame) -> DataFrame:
+    """``rows`` with the precedence that every update outranks."""
+    lowest = F.lit(None).cast("timestamp_ntz"), F.lit(None).cast("long")
+    return rows.withColumns(dict(zip(PRECEDENCE, lowest)))

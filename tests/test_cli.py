@@ -1,4 +1,5 @@
 import json
+import re
 
 import pytest
 
@@ -64,7 +65,7 @@ def test_a_stream_prints_its_result(spark, tmp_path, capsys):
     updates = land(tmp_path / "log.parquet", log, update_schema(STUDY))
     panel = land(tmp_path / "clean.parquet", HAND_PANEL[:1], CORE_SCHEMA)
     assert main(["stream-upsert", updates, panel, str(tmp_path / "job")]) == 0
-    assert "inserted" in capsys.readouterr().out
+    assert re.search(r"NEW\|2000\| +1.0\| +1.0\|", capsys.readouterr().out)
 
 
 def test_a_query_writes_its_result(spark, data_root, tmp_path):

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from epipanel import DIABETES_OBESITY as STUDY
@@ -37,9 +38,9 @@ def updates(spark, rows=UPDATES):
 def test_upsert_applies_the_winners_once_and_sets_invalid_updates_aside(spark, tmp_path):
     clean = land(tmp_path / "clean.parquet", PANEL, CORE_SCHEMA)
     log = land(tmp_path / "updates.parquet", UPDATES, update_schema(STUDY))
-    for _ in range(2):
+    for expected in (MERGED, [*MERGED[:3], ("a", 2000, 9.0, 9.0, 5, "updated")]):
         merged = maintenance.upsert(spark, clean, log, str(tmp_path / "panel"))
-        assert rows_of(merged.drop("published_at")) == MERGED
+        assert rows_of(merged.drop("published_at")) == expected
     rejected = spark.read.parquet(str(tmp_path / "panel_rejected.parquet"))
     assert rows_of(rejected, "update_id", "reasons") == [
         (6, "target_range"),
@@ -47,12 +48,22 @@ def test_upsert_applies_the_winners_once_and_sets_invalid_updates_aside(spark, t
     ]
 
 
+def test_actions_describe_the_current_merge(spark, tmp_path):
+    clean = land(tmp_path / "clean.parquet", PANEL, CORE_SCHEMA)
+    later = [UPDATES[0], update(8, "B", 2000, 1.0, 1.0)]
+    for name, rows in [("first", UPDATES), ("second", later)]:
+        log = land(tmp_path / f"{name}.parquet", rows, update_schema(STUDY))
+        merged = maintenance.upsert(spark, clean, log, str(tmp_path / "panel"))
+    expected = [(*row[:4], None, "kept") for row in MERGED] + [("B", 2000, 1.0, 1.0, 8, "inserted")]
+    assert_same_rows(merged.drop("published_at"), expected)
+
+
 def test_an_older_update_never_displaces_a_newer_one(spark, tmp_path):
     panel = maintenance.StoredPanel(spark, str(tmp_path / "panel")).start_from(core(spark, PANEL))
     panel.merge(updates(spark, UPDATES[1:2]), str(tmp_path / "rejected"))
     written = panel.merge(updates(spark, UPDATES[:1] + UPDATES[3:]), str(tmp_path / "rejected"))
     assert rows_of(written, "update_id") == [(5,)]
-    assert rows_of(panel.read().drop("published_at")) == MERGED
+    assert rows_of(panel.read().drop("published_at")) == [row[:-1] for row in MERGED]
 
 
 def test_refreshed_lags_equal_a_rebuild(spark, tmp_path):
@@ -74,10 +85,27 @@ def test_refreshed_lags_equal_a_rebuild(spark, tmp_path):
     assert maintenance.refresh_lags(spark, clean, source, lags).isEmpty()
 
     merged = maintenance.upsert(spark, clean, source, str(tmp_path / "panel"))
-    stored = KeyedTable(spark, lags, STUDY.keys).read()
+    stored = KeyedTable(spark, lags, STUDY.keys).read().drop(*revisions.PRECEDENCE)
     assert_same_rows(stored, add_feature_lags(series_rows(merged)))
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (0, 2, 1)], ids=str)
+def test_a_log_in_slices_gives_the_same_lags_in_any_order(spark, tmp_path, order):
+    # The last slice repeats the first one's figures, so only its later publication tells.
+    slices = [
+        [update(1, "AAA", 2001, 9.0, 9.0, published=1), update(2, "BBB", 2002, 1.0, 1.0)],
+        [update(3, "AAA", 2001, 5.0, 5.0, published=2), update(4, "BBB", 2002, 2.0, 2.0)],
+        [update(5, "AAA", 2001, 9.0, 9.0, published=3)],
+    ]
+    clean, lags = land(tmp_path / "clean.parquet", HAND_PANEL, CORE_SCHEMA), str(tmp_path / "lags")
+    for turn in order:
+        log = land(tmp_path / f"{turn}.parquet", slices[turn], update_schema(STUDY))
+        maintenance.refresh_lags(spark, clean, log, lags)
+    revised = [HAND_PANEL[0], ("AAA", 2001, 9.0, 9.0), ("BBB", 2002, 2.0, 2.0), *HAND_PANEL[2:]]
+    stored = KeyedTable(spark, lags, STUDY.keys).read().drop(*revisions.PRECEDENCE)
+    assert_same_rows(stored, add_feature_lags(series_rows(core(spark, revised))))
+
+
 def test_history_is_the_same_when_a_key_is_split(spark):
     expected = [
         ("A", 2000, 1, None, None, None, False),
