@@ -2,9 +2,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from epipanel.session import build_session
 from tests.samples import PANEL_SCHEMA, land
+from tests.support import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +24,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data folders, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -35,3 +39,23 @@ def run(spark, tmp_path_factory):
         return query(spark, str(folder))
 
     return run_query
+
+
+@pytest.fixture
+def plans(spark, monkeypatch) -> list[str]:
+    """Fills with the plan of every frame that is written, collected or checkpointed."""
+    seen = []
+
+    def record(owner, name, frame_of):
+        action = getattr(owner, name)
+
+        def recorded(self, *args, **kwargs):
+            seen.append(plan_of(frame_of(self)))
+            return action(self, *args, **kwargs)
+
+        monkeypatch.setattr(owner, name, recorded)
+
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
+    for name in ("collect", "toArrow", "checkpoint"):
+        record(type(spark.range(0)), name, lambda frame: frame)
+    return seen

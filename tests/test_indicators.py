@@ -124,3 +124,36 @@ def test_sketched_coverage_is_close_and_ignores_repeats(spark):
     assert [row[5:] for row in repeated] == [row[5:] for row in found]
     nothing = indicators.approximate_coverage(store.limit(0))
     assert rows_of(nothing) == [("all", None, 0, None, None, 0, 0)]
+
+
+def test_misspelt_codes_are_counted_as_they_were_written(spark):
+    records = [record(code, 2000, 1.0) for code in ("AAA", "aaa", "aaa", "AAA ", None)]
+    store = observations(spark, [*records, record("aaa", 2000, 1.0, IndicatorCode=OBESITY)])
+    found = rows_of(indicators.misspelt_codes(store))
+    assert found == [("AAA ", "AAA", 1, 1), ("aaa", "AAA", 3, 2)]
+
+
+def test_each_kind_of_interval_fault_is_counted(spark):
+    sound = [(1.0, 1.0, 3.0), (1.0, None, 3.0)]
+    incomplete = [(None, 2.0, 3.0), (1.0, 2.0, NAN)]
+    faulty = [(3.0, 9.0, 1.0), (2.0, 2.0, 2.0), (2.0, 5.0, 2.0), (1.0, 0.0, 3.0), (1.0, 4.0, 3.0)]
+    intervals = sound + incomplete + faulty
+    records = [record("A", 2000, value, Low=low, High=high) for low, value, high in intervals]
+    found = rows_of(indicators.interval_faults(observations(spark, records)))
+    assert found == [(DIABETES, 7, 1, 2, 3)]
+
+
+def test_each_indicator_ranks_its_own_countries(spark):
+    cells = [("X", "UP", year, year - 2000.0) for year in range(2000, 2005)]
+    cells += [("X", "FLAT", year, 2.0) for year in range(2000, 2005)]
+    cells += [("X", "SHORT", 2000, 9.0), ("Y", "UP", 2000, 1.0)]
+    assert_same_rows(
+        indicators.top_entities(small_frame(spark, cells, CELL_SCHEMA), k=2),
+        [
+            ("X", "mean", 1, "SHORT", 9.0),
+            ("X", "mean", 2, "FLAT", 2.0),
+            ("X", "slope", 1, "UP", 1.0),
+            ("X", "slope", 2, "FLAT", 0.0),
+            ("Y", "mean", 1, "UP", 1.0),
+        ],
+    )

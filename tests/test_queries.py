@@ -28,10 +28,10 @@ def sql_of(name: str) -> str | None:
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-def test_query_matches_its_sql(spark, data_root, name):
+def test_query_matches_its_sql(spark, data_root, plans, name):
     data_dir = data_root / "sf0.01"
     result = QUERIES[name](spark, str(data_dir))
-    assert not re.search(UNSCALABLE, plan_of(result))
+    assert not re.search(UNSCALABLE, "".join([*plans, plan_of(result)]))
     assert_matches_sql(result, sql_of(name), data_dir, rounding_step=ROUNDING_STEPS.get(name, 0))
 
 
@@ -93,3 +93,12 @@ def test_texts_are_not_parsed_again_in_pushed_down_filters(plan):
     assert plan("validate_fetches").count("from_json(") == 3
     above_the_scan = plan("validate_csv_exports").partition("FileScan")[0]
     assert above_the_scan.count("content#") == 1
+
+
+def test_ingestion_decodes_once_and_counts_keys_from_their_columns_alone(spark, data_root, plans):
+    QUERIES["ingest_feeds"](spark, str(data_root / "sf0.001"))
+    assert sum("from_json(" in plan for plan in plans) == 1
+    assert not any("InMemoryTableScan" in plan for plan in plans)
+    (key_count,) = [plan for plan in plans if "n_left" in plan]
+    assert "SpatialDim" in key_count
+    assert not re.search("NumericValue|Comments|more fields", key_count)
