@@ -6,9 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epipanel.functions.columns import column
 from epipanel.operators.correlation import lag_correlations
-from epipanel.operators.profile import describe_columns, missing_profile, panel_coverage
-from epipanel.operators.trends import fastest_rising, highest_means, period_means
+from epipanel.operators.profile import describe_columns, missing_shares
+from epipanel.operators.selection import without_nan
+from epipanel.operators.trends import period_means, rank_means, rank_slopes, trend_figures
+from epipanel.sources.scratch import materialize
+from epipanel.sources.tables import small_frame
 from epipanel.spec import DIABETES_OBESITY, PanelSpec
 
 
@@ -16,30 +20,56 @@ def exploration_report(features: DataFrame, spec: PanelSpec = DIABETES_OBESITY)
     """Rows of ``section``, ``item``, ``metric`` and ``value``.
 
     The sections are ``coverage``, ``missing``, ``describe``, ``correlation``, ``top_mean``,
-    ``trend`` and ``rising``. Each scans only its own columns, so pass a stored table.
+    ``trend`` and ``rising``. Four of them come from one aggregate by entity, the only shuffle that
+    grows with the panel. The others scan just their own columns, so pass a stored table.
     """
-    coverage = panel_coverage(features, spec).select(F.lit("all"), "*")
+    trends, coverage, counts = _summarise_entities(features, spec)
     extremes = {"n_values": "count", "min_value": "min", "max_value": "max"}
     sections = [
         _section("coverage", coverage),
-        _section("missing", missing_profile(features).drop("n_rows"), {"n_missing": "count"}),
+        _section("missing", missing_shares(counts).drop("n_rows"), {"n_missing": "count"}),
         _section("describe", describe_columns(features, spec.measures), extremes),
         _section("correlation", lag_correlations(features, spec)),
         _section(
             "top_mean",
-            highest_means(features, spec).select(spec.entity, "mean_rank", "mean_target"),
+            rank_means(trends, spec).select(spec.entity, "mean_rank", "mean_target"),
             {"mean_rank": "rank", "mean_target": "mean"},
         ),
         _section("trend", period_means(features, spec)),
         _section(
             "rising",
-            fastest_rising(features, spec).select(spec.entity, "slope_rank", "slope"),
+            rank_slopes(trends, spec).select(spec.entity, "slope_rank", "slope"),
             {"slope_rank": "rank"},
         ),
     ]
     return reduce(DataFrame.union, sections)
 
 
+def _summarise_entities(
+    features: DataFrame, spec: PanelSpec
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The entities' trends, and the coverage and value counts that add up while they are stored."""
+    counted = {f"n_values_{at}": name for at, name in enumerate(features.columns)}
+    n_values = [F.count(column(name)).alias(total) for total, name in counted.items()]
+    extent = {
+        "countries": F.count(spec.entity),
+        "first_year": F.min("first_year"),
+        "last_year": F.max("last_year"),
+    }
+    entities = without_nan(features).groupBy(spec.entity).agg(*trend_figures(spec), *n_values)
+    totals = {total: F.sum(total) for total in counted}
+    stored = materialize(entities, "entities", size=F.sum("n_rows"), **extent, **totals)
+
+    spark, seen = features.sparkSession, stored.observed
+    schema = ", ".join(["item string", *(f"{name} long" for name in extent)])
+    counts = [(name, seen[total], seen["size"]) for total, name in counted.items()]
+    return (
+        stored.frame.dropna(subset=spec.entity),
+        small_frame(spark, [("all", *(seen[name] for name in extent))], schema),
+        small_frame(spark, counts, "column_name string, n_values long, n_rows long"),
+    )
+
+
 def _section(name: str, summary: DataFrame, labels: Mapping[str, str] | None = None) -> DataFrame:
     """Unpivot a summary whose first column names the item and whose others are its metrics."""
     metrics = [(labels or {}).get(metric, metric) for metric in summary.columns[1:]]

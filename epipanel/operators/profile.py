@@ -51,12 +51,15 @@ def value_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def missing_profile(frame: DataFrame) -> DataFrame:
     """The count and percentage of missing values in each column that has any."""
+    return missing_shares(value_counts(frame, frame.columns))
+
+
+def missing_shares(counts: DataFrame) -> DataFrame:
+    """``missing_profile`` from the result of ``value_counts``."""
     n_missing = F.col("n_rows") - F.col("n_values")
     percent = round_half_even(100 * n_missing / F.col("n_rows"), 1)
-    return (
-        value_counts(frame, frame.columns)
-        .where(n_missing > 0)
-        .select("column_name", n_missing.alias("n_missing"), "n_rows", percent.alias("percent"))
+    return counts.where(n_missing > 0).select(
+        "column_name", n_missing.alias("n_missing"), "n_rows", percent.alias("percent")
     )
 
 

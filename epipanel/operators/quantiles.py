@@ -16,6 +16,7 @@ from epipanel.operators.joins import Lookup
 MAX_CANDIDATES = 500_000
 MAX_SKETCHES = 10_000
 
+_TASKS_PER_CORE = 8
 _STEPS = 1_000
 # The sketch errs by at most half a step, and a bracket reaches two steps beyond its rank.
 _SKETCH_ACCURACY = 2 * _STEPS
@@ -24,12 +25,13 @@ _NARROWING = (2 * _MARGIN + 3) / _STEPS
 
 
 def group_for_sketches(frame: DataFrame, groups: Sequence[Column | str]) -> GroupedData:
-    """Group ``frame`` such that at most ``MAX_SKETCHES`` tasks share the reading.
+    """Group ``frame`` such that ``MAX_SKETCHES`` tasks, or a few per core, share the reading.
 
     One task merges all the sketches of a group, and would be swamped by one from each split of a
-    very large table.
+    very large table. However large the cluster is, all its cores still read.
     """
-    return frame.coalesce(MAX_SKETCHES).groupBy(*groups)
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.coalesce(max(MAX_SKETCHES, _TASKS_PER_CORE * cores)).groupBy(*groups)
 
 
 def interpolated(share: float) -> str:

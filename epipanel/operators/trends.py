@@ -1,6 +1,6 @@
 """Levels and linear trends by entity, period and region. Every mean is unweighted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.functions.aggregates import mean, slope
@@ -15,31 +15,41 @@ def entity_trends(panel: DataFrame, spec: PanelSpec = DIABETES_OBESITY) -> DataF
 
     The slope is null for an entity with fewer than ``spec.min_trend_points`` targets.
     """
-    return (
-        series_rows(panel, spec)
-        .groupBy(spec.entity)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.min(spec.period).alias("first_year"),
-            F.max(spec.period).alias("last_year"),
-            F.count(spec.target).alias("n_targets"),
-            mean(spec.target).alias("mean_target"),
-            slope(spec.target, spec.period, spec.min_trend_points).alias("slope"),
-        )
-    )
+    return series_rows(panel, spec).groupBy(spec.entity).agg(*trend_figures(spec))
+
+
+def trend_figures(spec: PanelSpec = DIABETES_OBESITY) -> list[Column]:
+    """The aggregates of ``entity_trends``, for a grouping by entity that computes more."""
+    return [
+        F.count("*").alias("n_rows"),
+        F.min(spec.period).alias("first_year"),
+        F.max(spec.period).alias("last_year"),
+        F.count(spec.target).alias("n_targets"),
+        mean(spec.target).alias("mean_target"),
+        slope(spec.target, spec.period, spec.min_trend_points).alias("slope"),
+    ]
 
 
 def highest_means(panel: DataFrame, spec: PanelSpec = DIABETES_OBESITY, k: int = 10) -> DataFrame:
     """The ``k`` entities with the highest mean target, which is rounded after ranking."""
-    order = highest_first("mean_target", spec.entity)
-    ranked = top(entity_trends(panel, spec), order, k, "mean_rank")
-    rounded = round_half_even(F.col("mean_target"), 2).alias("mean_target")
-    return ranked.select("mean_rank", spec.entity, rounded)
+    return rank_means(entity_trends(panel, spec), spec, k)
 
 
 def fastest_rising(panel: DataFrame, spec: PanelSpec = DIABETES_OBESITY, k: int = 10) -> DataFrame:
     """The ``k`` entities with the highest slope, be it negative. It is rounded after ranking."""
-    sloped = entity_trends(panel, spec).where(F.col("slope").isNotNull())
+    return rank_slopes(entity_trends(panel, spec), spec, k)
+
+
+def rank_means(trends: DataFrame, spec: PanelSpec = DIABETES_OBESITY, k: int = 10) -> DataFrame:
+    """``highest_means`` from the result of ``entity_trends``."""
+    ranked = top(trends, highest_first("mean_target", spec.entity), k, "mean_rank")
+    rounded = round_half_even(F.col("mean_target"), 2).alias("mean_target")
+    return ranked.select("mean_rank", spec.entity, rounded)
+
+
+def rank_slopes(trends: DataFrame, spec: PanelSpec = DIABETES_OBESITY, k: int = 10) -> DataFrame:
+    """``fastest_rising`` from the result of ``entity_trends``."""
+    sloped = trends.where(F.col("slope").isNotNull())
     return top(sloped, highest_first("slope", spec.entity), k, "slope_rank").select(
         "slope_rank",
         spec.entity,

@@ -14,6 +14,7 @@ from epipanel.operators.lags import add_feature_lags
 from epipanel.operators.ordering import number_rows
 from epipanel.operators.scaling import Scaler, scalable_columns, scaled_name
 from epipanel.operators.selection import panel_order, select_core, undated_rows
+from epipanel.plans.job import writes
 from epipanel.sources.filesystem import sibling
 from epipanel.sources.scratch import cached
 from epipanel.sources.tables import SplitTables, WrittenTable, read_parquet, set_aside, write_table
@@ -33,6 +34,7 @@ def scaler_path(features_path: str) -> str:
     return sibling(features_path, "scaler")
 
 
+@writes("features_path")
 def build_features(
     spark: SparkSession,
     clean_path: str,
@@ -72,6 +74,7 @@ def read_features(
     return stored.withColumns(blanks).select(*spec.core, *spec.lag_columns, *scaled)
 
 
+@writes("output_path")
 def fit_scaler(
     spark: SparkSession, clean_path: str, output_path: str, spec: PanelSpec = DIABETES_OBESITY
 ) -> DataFrame:
@@ -80,13 +83,16 @@ def fit_scaler(
     return Scaler.fit(lagged, scalable_columns(lagged, spec)).save(spark, output_path)
 
 
+@writes("report_path")
 def explore(
     spark: SparkSession, features_path: str, report_path: str, spec: PanelSpec = DIABETES_OBESITY
 ) -> WrittenTable:
     """Write the exploration report of a feature table."""
-    return write_table(exploration_report(read_parquet(spark, features_path), spec), report_path)
+    features = read_features(spark, features_path, spec)
+    return write_table(exploration_report(features, spec), report_path)
 
 
+@writes("sorted_path")
 def sort_core(
     spark: SparkSession, clean_path: str, sorted_path: str, spec: PanelSpec = DIABETES_OBESITY
 ) -> SplitTables:
@@ -100,6 +106,7 @@ def sort_core(
     return SplitTables(write_table(numbered, sorted_path), undated)
 
 
+@writes("panel_path")
 def widen(
     spark: SparkSession,
     observations_path: str,

@@ -1,5 +1,7 @@
 """Profiles, correlations, rankings and trends of the raw and the clean panel."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from epipanel.operators import correlation, profile, trends
@@ -9,7 +11,7 @@ from epipanel.operators.selection import numeric_columns
 from epipanel.plans.inspection import correlate_candidates, preview_table
 from epipanel.queries.features import core_panel, temporal_lags
 from epipanel.sources.dataset import load, table_path
-from epipanel.sources.scratch import materialize
+from epipanel.sources.scratch import keep_only_result, materialize
 from epipanel.sources.tables import small_frame
 from epipanel.spec import DIABETES_OBESITY as STUDY
 
@@ -45,7 +47,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All seven summaries of the feature table."""
-    return exploration_report(_features(spark, data_dir))
+    return _of_features(spark, data_dir, exploration_report)
 
 
 def panel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +62,7 @@ def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of diabetes with each obesity lag, scaled and unscaled."""
-    return correlation.lag_correlations(_features(spark, data_dir))
+    return _of_features(spark, data_dir, correlation.lag_correlations)
 
 
 def country_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +95,12 @@ def trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.forecast_trends(load(spark, data_dir, "clean_panel"))
 
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    lagged = materialize(temporal_lags(spark, data_dir), "lags").frame
-    return Scaler.fit(lagged, scalable_columns(lagged)).transform(lagged, keep_skipped=True)
+def _of_features(
+    spark: SparkSession, data_dir: str, summarise: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    def compute() -> DataFrame:
+        lagged = materialize(temporal_lags(spark, data_dir), "lags").frame
+        scaler = Scaler.fit(lagged, scalable_columns(lagged))
+        return summarise(scaler.transform(lagged, keep_skipped=True))
+
+    return keep_only_result(spark, "report", compute)

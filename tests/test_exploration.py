@@ -10,7 +10,9 @@ from epipanel.operators.exploration import exploration_report
 from epipanel.operators.lags import add_feature_lags
 from epipanel.operators.scaling import Scaler, scalable_columns
 from epipanel.operators.selection import select_core
+from epipanel.plans import features
 from epipanel.plans.inspection import preview_table
+from epipanel.queries.exploration import eda_report
 from epipanel.sources.tables import small_frame
 from tests.samples import CORE_SCHEMA, HAND_PANEL, core, land
 from tests.support import NAN, assert_same_rows, rows_of
@@ -145,3 +147,16 @@ def test_drift_keeps_empty_bins(spark):
     )
     untrained = population_stability(values([]), new, "x", n_bins=2)
     assert rows_of(untrained) == [(1, None, 0, 3, None), (2, None, 0, 0, None)]
+
+
+def test_the_stored_report_covers_a_constant_column_and_groups_by_country_once(
+    spark, tmp_path, plans
+):
+    rows = [(*row[:2], 5.0, row[3]) for row in HAND_PANEL]
+    clean = land(tmp_path / "clean_panel.parquet", rows, CORE_SCHEMA)
+    table = features.build_features(spark, clean, str(tmp_path / "features")).features
+    plans.clear()
+    report = features.explore(spark, table.path, str(tmp_path / "report")).frame
+    assert "".join(plans).count("hashpartitioning(country_code") == 1
+    assert ("missing", "target_diabetes_scaled", "count", 24) in rows_of(report)
+    assert_same_rows(report, eda_report(spark, str(tmp_path)))

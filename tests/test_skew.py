@@ -50,6 +50,21 @@ def test_split_join_spreads_one_key_from_one_file_over_the_tasks(spark, tmp_path
     assert sum(sizes) == 90_000 and max(sizes) < 90_000 / 4
 
 
+def test_split_join_sorts_no_ordinary_row_before_the_shuffle(spark, tmp_path):
+    file = land(tmp_path / "rows.parquet", keyed({"hot": 50, "cold": 2}), "key string, value int")
+    rows = spark.read.parquet(file)
+    with session_settings(spark, SHUFFLED_JOINS):
+        joined = joins.join_splitting_hot_keys(rows, rows.toDF("key", "b"), ["key"], "inner", 500)
+        sides = plan_of(joined).split("Union")[1:]
+    branches = [side.partition("FileScan") for side in sides]
+    assert [("Sort" in cold, "Sort" in hot) for cold, _, hot in branches] == [(False, True)] * 2
+
+
+def test_lookup_counts_binary_and_nested_values(spark):
+    table = spark.range(1).selectExpr("id", "struct(binary(repeat('x', 1000)) AS blob) AS nested")
+    assert not joins.Lookup(table, ["id"], broadcast_bytes=1000).is_small
+
+
 def test_lookup_is_broadcast_only_while_it_is_small(spark):
     rows = small_frame(spark, keyed({"a": 3, None: 2, "unknown": 1}), "key string, n int")
     table = small_frame(spark, [("a", "x" * 1000), (None, "y")], "key string, note string")
