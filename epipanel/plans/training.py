@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epipanel.functions.columns import column
 from epipanel.models.baseline import fit_baseline
 from epipanel.models.challenger import fit_challenger
 from epipanel.models.design import FIRST_HELD_OUT_PERIOD, model_columns, training_rows
@@ -15,6 +16,7 @@ from epipanel.models.linear import Fit, LinearModel, coefficient_table, error_me
 from epipanel.models.moments import moments_of
 from epipanel.models.registry import ModelVersion
 from epipanel.operators.scaling import Scaler
+from epipanel.plans.job import writes
 from epipanel.sources.filesystem import child, is_committed
 from epipanel.sources.scratch import cached
 from epipanel.sources.tables import WrittenTable, read_parquet, small_frame, write_table
@@ -25,9 +27,10 @@ log = logging.getLogger(__name__)
 MODEL_TYPE = "LinearRegression"
 
 _CONTESTANTS = {"baseline": "baseline_prediction", "challenger": "prediction"}
-_METRICS_SCHEMA = (
-    "model_type string, model_version long, features string, n_rows long, rmse double, r2 double"
-)
+_METRICS_SCHEMA = """
+    model_type string, model_version long, features string, data_version string,
+    n_rows long, rmse double, r2 double
+"""
 
 
 @dataclass(frozen=True)
@@ -36,6 +39,7 @@ class TrainingRun:
     model: LinearModel
     fit: Fit
     model_version: int | None
+    data_version: str
 
 
 @dataclass(frozen=True)
@@ -50,6 +54,7 @@ def versions_path(models_path: str) -> str:
     return child(models_path, "versions")
 
 
+@writes("models_path")
 def train(
     spark: SparkSession, features_path: str, models_path: str, spec: PanelSpec = DIABETES_OBESITY
 ) -> TrainingRun:
@@ -57,7 +62,8 @@ def train(
 
     ``coefficients`` and ``metrics`` get a partition for the new ``run_id``, so earlier runs stay.
     If the table's columns carry their scales, the model is also registered in ``versions``.
-    The metrics come last: a run that is listed there is complete.
+    The metrics come last: a run that is listed there is complete. They name the ``data_version``,
+    which is the same for two runs exactly if their features were.
     """
     features = read_parquet(spark, features_path)
     model, fit = fit_baseline(features, spec)
@@ -69,13 +75,15 @@ def train(
     version, scaler = None, Scaler.behind(features)
     if set(spec.predictors) <= set(scaler.scales):
         version = _register(spark, model, scaler, versions_path(models_path), spec)
-    record = (MODEL_TYPE, version, features_path, fit.n_rows, fit.rmse, fit.r2)
+    data_version = _content_digest(features)
+    record = (MODEL_TYPE, version, features_path, data_version, fit.n_rows, fit.rmse, fit.r2)
     metrics = small_frame(spark, [record], _METRICS_SCHEMA)
     write_table(metrics, child(models_path, "metrics", partition))
     log.info("Run %s: rmse %.4f and r2 %.4f on %d rows", run_id, fit.rmse, fit.r2, fit.n_rows)
-    return TrainingRun(run_id, model, fit, version)
+    return TrainingRun(run_id, model, fit, version, data_version)
 
 
+@writes("output_path")
 def challenge(
     spark: SparkSession,
     clean_path: str,
@@ -117,6 +125,13 @@ def _grade_contestants(predictions: DataFrame, path: str, spec: PanelSpec) -> Wr
     return metrics
 
 
+def _content_digest(table: DataFrame) -> str:
+    """A digest of a table's column names and rows, whatever their order and files."""
+    cells = [part for name in sorted(table.columns) for part in (F.lit(name), column(name))]
+    summed = table.agg(F.sum(F.xxhash64(*cells).cast("decimal(28,0)"))).first()[0]
+    return f"{int(summed) % 2**64:016x}"
+
+
 def _new_run_id() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
 

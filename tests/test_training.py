@@ -101,3 +101,17 @@ def test_training_fails_without_usable_rows_and_records_nothing(spark, tmp_path,
     with pytest.raises(ModelError, match=message):
         training.train(spark, feature_table(spark, tmp_path, rows), str(tmp_path / "models"))
     assert not (tmp_path / "models").exists()
+
+
+def test_a_run_records_which_data_it_was_trained_on(spark, trained, tmp_path):
+    _, _, (first, _) = trained
+    models = str(tmp_path / "models")
+    reordered, revised = (
+        training.train(spark, feature_table(spark, tmp_path, rows), models)
+        for rows in (HAND_PANEL[::-1], [("AAA", 2000, 5.1, 10.0), *HAND_PANEL[1:]])
+    )
+    assert first.data_version == reordered.data_version != revised.data_version
+    assert rows_of(spark.read.parquet(f"{models}/metrics"), "model_version", "data_version") == [
+        (1, reordered.data_version),
+        (2, revised.data_version),
+    ]
