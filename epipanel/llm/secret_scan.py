@@ -18,6 +18,8 @@ ENTROPY_KIND = "entropy"
 
 # Sums of c * log2(c) are kept as whole multiples of this, so that sliding cannot drift.
 _UNIT = 2.0**-30
+# A longer run is examined this many windows at a time, up to the first that looks random.
+_STRETCH = 1_024
 
 
 @dataclass(frozen=True)
@@ -91,7 +93,7 @@ def find_secrets(
     if some window of it reaches the bits of a class, and no pattern of the allow-list occurs in it.
 
     Texts are scanned whole, and a null or empty one has no findings. Every row stays, repeated
-    ones too. A column already called ``secrets`` is replaced.
+    ones too, and no rows give none. A column already called ``secrets`` is replaced.
     """
     return docs.withColumn("secrets", _findings(column(text_column), rules, F.length))
 
@@ -104,7 +106,8 @@ def mask_secrets(
 ) -> DataFrame:
     """``docs`` with ``mask`` in place of every finding of ``find_secrets``.
 
-    Findings that overlap or touch get one mask. Other texts, null ones too, stay as they are.
+    Findings that overlap or touch get one mask. Other texts, null ones too, stay as they are, and
+    so do all rows and all other columns.
     """
     text = column(text_column)
 
@@ -173,7 +176,8 @@ def _findings(text: Column, rules: SecretRules, measure: Callable[[Column], Colu
     detectors = [(shape.kind, shape.pattern, _is_long_enough(shape)) for shape in rules.shapes]
     if rules.classes:
         alphabet = "".join(characters.alphabet for characters in rules.classes)
-        candidate = _run_of(alphabet, min(characters.window for characters in rules.classes))
+        shortest = min(characters.window for characters in rules.classes)
+        candidate = f"{_any_of(alphabet)}{{{shortest},}}"
         detectors.append((ENTROPY_KIND, candidate, _looks_random(rules)))
     ordered = F.sort_array(F.concat(*(spans(at, *found) for at, found in enumerate(detectors))))
     fields = ("kind", "start", "end")
@@ -190,8 +194,9 @@ def _is_long_enough(shape: Shape) -> Callable[[Column], Column]:
 
 def _looks_random(rules: SecretRules) -> Callable[[Column], Column]:
     def in_class(candidate: Column, characters: CharacterClass) -> Column:
-        pattern = F.lit(_run_of(characters.alphabet, characters.window))
-        runs = F.regexp_extract_all(candidate, pattern, 0)
+        one, width = _any_of(characters.alphabet), characters.window
+        overlapping = f"(?=({one}{{{width},{_STRETCH + width - 1}}})){one}{{1,{_STRETCH}}}"
+        runs = F.regexp_extract_all(candidate, F.lit(overlapping), 1)
         return F.exists(runs, lambda run: peak_entropy(run, characters) >= characters.min_bits)
 
     def test(candidate: Column) -> Column:
@@ -205,8 +210,8 @@ def _looks_random(rules: SecretRules) -> Callable[[Column], Column]:
     return test
 
 
-def _run_of(alphabet: str, min_length: int) -> str:
-    return f"[{re.escape(''.join(sorted(set(alphabet))))}]{{{min_length},}}"
+def _any_of(alphabet: str) -> str:
+    return f"[{re.escape(''.join(sorted(set(alphabet))))}]"
 
 
 def _matches(text: Column, pattern: str, measure: Callable[[Column], Column]) -> Column:
