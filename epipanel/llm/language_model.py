@@ -20,6 +20,8 @@ from epipanel.sources.scratch import materialize
 # A task hands on its word counts whenever it has this many tokens, and a gradient is worth its
 # transfer only if it covers about as many.
 TOKENS_PER_TASK = 4_000_000
+# With all cores busy, gradient tasks grow to this size, some minutes of work to lose in a failure.
+MAX_TOKENS_PER_TASK = 256_000_000
 
 _ROWS_PER_BLOCK = 1_024
 _TALLIES = "block int, sums binary"
@@ -128,7 +130,8 @@ def train_language_model(
     }
 
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(n_tokens // (training.n_updates * TOKENS_PER_TASK) + 1, cores)
+    per_update = n_tokens // training.n_updates
+    n_tasks = max(min(per_update // TOKENS_PER_TASK + 1, cores), per_update // MAX_TOKENS_PER_TASK)
     curvature = np.full_like(weights, training.prior_strength)
     for turn in range(training.n_updates):
         share = texts.where(F.col("part") == turn).select("text").coalesce(n_tasks)
