@@ -44,7 +44,7 @@ def find_licenses(
     more complete one, then the earlier template.
 
     Texts are scanned whole, and a null or empty one has no matches. Every row stays, repeated ones
-    too. A column already called ``licenses`` is replaced.
+    too, and no rows give none. A column already called ``licenses`` is replaced.
     """
     index = TemplateIndex(templates, min_coverage)
 

@@ -93,7 +93,7 @@ def assess_quality(
     the code points in their words. A text is kept unless it failed or lost too much.
 
     Texts are judged whole. A null text counts as empty, and so fails. Every row stays, repeated
-    ones too. Columns with the names of the results are replaced.
+    ones too, and no rows give none. Columns with the names of the results are replaced.
     """
     measured = annotate(docs, column(text_column), partial(_measure, rules=rules), _MEASURES)
     n_words = F.col("n_words")

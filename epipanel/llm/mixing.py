@@ -85,8 +85,8 @@ def plan_mix(
 
     A row gets floor(rate) copies, and one more with the probability of the rate's fraction. That
     draw is a hash of the seed, the id and the text, so reruns and retried tasks agree, and
-    repeated rows get equal counts. A null text has no words. Columns with the names of the results
-    are replaced.
+    repeated rows get equal counts. Texts count whole, and a null one has no words. No rows give
+    none. Columns with the names of the results are replaced.
     """
     planned = _plan(docs, mix, source_column, text_column, id_column)
     others = docs.select(*columns_except(docs, _PLAN)).columns

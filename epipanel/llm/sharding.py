@@ -54,8 +54,9 @@ def shard_of(docs: DataFrame, n_shards: int, key_column: str = "doc_id") -> Colu
 def place_in_shards(docs: DataFrame, n_shards: int, key_column: str = "doc_id") -> DataFrame:
     """``docs`` with each row's ``shard`` and its ``slot`` there, gapless from 0 in key order.
 
-    Null keys come first, and rows with equal keys take neighbouring slots. Columns already called
-    ``shard`` or ``slot`` are replaced. A shard, and even one key, is numbered by many tasks.
+    Null keys come first, and rows with equal keys take neighbouring slots. No other column matters,
+    and no rows give none. Columns already called ``shard`` or ``slot`` are replaced. A shard, and
+    even one key, is numbered by many tasks.
     """
     origin, first = unused_name(docs, "origin"), unused_name(docs, "first_slot")
     rows = docs.select(
