@@ -1,11 +1,10 @@
 """A SentencePiece model file, read from its protobuf and rebuilt for the tokenizers library."""
 
-import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
+from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 from epipanel.errors import ModelError
 
@@ -67,7 +66,7 @@ class PieceModel:
     @property
     def encodes_words_apart(self) -> bool:
         """Whether a text's ids are those of its words, encoded one by one and put together."""
-        spans_words = any(re.search(f"[^{MARKER}]{MARKER}", piece) for piece in self.pieces)
+        spans_words = any(MARKER in piece.lstrip(MARKER) for piece in self.pieces)
         keeps_spaces_apart = self.squeeze_spaces or not self.character_map
         starts_words = self.dummy_prefix and MARKER in self.pieces
         return starts_words and keeps_spaces_apart and not spans_words
@@ -80,16 +79,19 @@ class PieceModel:
         if unspellable and self.byte_fallback:
             cuts = Regex(f"[{''.join(sorted(unspellable))}]")
             tokenizer.pre_tokenizer = pre_tokenizers.Split(cuts, "isolated")
-        tokenizer.decoder = decoders.Sequence(
-            [
-                decoders.ByteFallback(),
-                decoders.Fuse(),
-                decoders.Strip(MARKER, left=int(self.dummy_prefix)),
-                decoders.Metaspace(MARKER, prepend_scheme="never"),
-            ]
-        )
         return tokenizer
 
+    def surfaces(self) -> list[bytes]:
+        """The bytes that each id stands for in a text."""
+
+        def surface(piece: str, kind: int) -> bytes:
+            if kind == BYTE:
+                return bytes([int(piece.strip("<>"), 16)])
+            text = {UNKNOWN: self.unknown_surface, CONTROL: ""}.get(kind, piece)
+            return text.replace(MARKER, " ").encode()
+
+        return list(map(surface, self.pieces, self.kinds))
+
     def _normalizer_steps(self) -> Iterator[normalizers.Normalizer]:
         if self.character_map:
             yield normalizers.Precompiled(self.character_map)
@@ -105,10 +107,8 @@ class PieceModel:
 
     def _spellings(self) -> list[str]:
         """The pieces, with a space in those that no text may match; normalised text has none."""
-        return [
-            {UNKNOWN: self.unknown_surface, CONTROL: f" {piece}"}.get(kind, piece)
-            for piece, kind in zip(self.pieces, self.kinds)
-        ]
+        pieces = zip(self.pieces, self.kinds)
+        return [f" {piece}" if kind in (UNKNOWN, CONTROL) else piece for piece, kind in pieces]
 
     def _unigram(self) -> models.Unigram:
         # A byte's name, such as <0x41>, must lose against any other way to spell those characters.
@@ -126,10 +126,11 @@ class PieceModel:
             for cut in range(len(piece) - 1, 0, -1)
             if piece[:cut] in normal and piece[cut:] in normal
         ]
+        spellings = self._spellings()
         return models.BPE(
-            {piece: piece_id for piece_id, piece in enumerate(self._spellings())},
+            {piece: piece_id for piece_id, piece in enumerate(spellings)},
             merges,
-            unk_token=self.unknown_surface,
+            unk_token=spellings[self.kinds.index(UNKNOWN)],
             fuse_unk=True,
             byte_fallback=self.byte_fallback,
         )

@@ -1,7 +1,9 @@
-"""Encoding texts as SentencePiece ids, and decoding them, with the tokenizers library."""
+"""Encoding texts as SentencePiece ids with the tokenizers library, and decoding them again."""
 
 import os
 from functools import cached_property
+from itertools import pairwise
+from operator import ne
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +16,17 @@ from tokenizers import Tokenizer
 
 from epipanel.functions.columns import column
 from epipanel.llm.batches import annotate, flags, slices_by_size, text_slices
-from epipanel.llm.piece_model import CONTROL, MARKER, PieceModel
+from epipanel.llm.piece_model import MARKER, PieceModel
 from epipanel.llm.ragged import offsets_of, sizes_of, sums, to_lists, utf8_of
 from epipanel.sources.filesystem import read_bytes
 
-# Each distinct word of this much text is encoded once.
-_ENCODE_BYTES = 16 * 2**20
-# How much is handed to the library at a time, as Python objects.
-_CALL_BYTES = _CALL_IDS = 2**17
+# A task encodes each distinct word once, and starts afresh when it remembers this many bytes.
+_MEMORY_BYTES = 16 * 2**20
+_ENCODE_BYTES = 2 * 2**20
+# How much is handed to the libraries at a time, as Python objects.
+_CALL_BYTES = 2**16
+_DECODE_IDS = 2**18
+_WORDS = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32()), "differs": pa.bool_()})
 
 
 class PieceCodec:
@@ -29,6 +34,7 @@ class PieceCodec:
 
     def __init__(self, proto: Broadcast, threads: int):
         self._proto, self._threads = proto, threads
+        self._known = _WORDS.empty_table()
 
     def __reduce__(self):
         return type(self), (self._proto, self._threads)
@@ -47,43 +53,56 @@ class PieceCodec:
     def _original(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._proto.value)
 
+    @cached_property
+    def _surfaces(self) -> pa.Array:
+        return pa.array([*self._model.surfaces(), b""])
+
     def encode(self, texts: pa.Array) -> dict:
-        """The ``ids`` of each text, and their ``parity`` with the sentencepiece library."""
+        """The ``ids`` of each text, and the outcome of both checks on them."""
+        ids, parity = self._encode_by_word(texts)
+        round_trip = pc.equal(self.decode(ids), texts).combine_chunks()
+        return {"ids": ids, "parity": parity, "round_trip": round_trip}
+
+    def decode(self, lists: pa.Array) -> pa.ChunkedArray:
+        """The text of each list of ids."""
+        parts = slices_by_size(sizes_of(lists), _DECODE_IDS)
+        return pa.chunked_array((self._spell(lists[rows]) for rows in parts), pa.string())
+
+    def _spell(self, lists: pa.Array) -> pa.Array:
+        ids, nothing = lists.flatten().fill_null(-1).to_numpy(), len(self._model.pieces)
+        known = np.where((ids >= 0) & (ids < nothing), ids, nothing)
+        data, offsets = utf8_of(self._surfaces.take(known))
+        bounds = pairwise(offsets[offsets_of(sizes_of(lists))])
+        texts = (str(data[start:end], "utf-8", "replace") for start, end in bounds)
+        return pa.array([text.removeprefix(" " * self._model.dummy_prefix) for text in texts])
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
         if self._model.encodes_words_apart:
             units, n_units = _cut_into_words(texts)
         else:
             units, n_units = texts, np.ones(len(texts), np.int64)
-        coded, offsets = units.dictionary_encode(), offsets_of(n_units)
-        ids, differs = self._encode_both_ways(coded.dictionary)
-        in_order = ids.take(coded.indices)
-        return {
-            "ids": pa.ListArray.from_arrays(in_order.offsets.take(offsets), in_order.values),
-            "parity": sums(differs[coded.indices.to_numpy()], offsets) == 0,
-        }
-
-    def decode(self, lists: pa.Array) -> pa.Array:
-        """The text of each list of ids."""
-        spoken = np.append(np.array(self._model.kinds) != CONTROL, False)
-        texts = [pa.array([], pa.string())]
-        for rows in slices_by_size(sizes_of(lists), _CALL_IDS):
-            ids = lists[rows].flatten().fill_null(-1).to_numpy()
-            kept = spoken[ids.clip(-1, len(spoken) - 1)]
-            ends = np.cumsum(sums(kept, offsets_of(sizes_of(lists[rows]))))
-            sequences = [sequence.tolist() for sequence in np.split(ids[kept], ends[:-1])]
-            decoded = self._tokenizer.decode_batch(sequences, skip_special_tokens=False)
-            texts.append(pa.array(decoded, pa.string()))
-        return pa.concat_arrays(texts)
-
-    def _encode_both_ways(self, units: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
-        ids, differs = [], []
-        for rows in text_slices(units, _CALL_BYTES):
-            strings = units[rows].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            rebuilt = [encoding.ids for encoding in encodings]
-            original = self._original.encode(strings, num_threads=self._threads)
-            ids.append(pa.array(rebuilt, pa.list_(pa.int32())))
-            differs.extend(ours != theirs for ours, theirs in zip(rebuilt, original))
-        return pa.concat_arrays(ids), np.array(differs)
+        encoded, offsets = self._look_up(units), offsets_of(n_units)
+        ids = encoded["ids"].combine_chunks()
+        by_text = pa.ListArray.from_arrays(ids.offsets.take(offsets), ids.values)
+        return by_text, sums(flags(encoded["differs"]), offsets) == 0
+
+    def _look_up(self, words: pa.Array) -> pa.Table:
+        """The remembered row of each of ``words``, after encoding those that are new."""
+        known = self._known if self._known.nbytes < _MEMORY_BYTES else _WORDS.empty_table()
+        # A dictionary lists values as they first occur, so the known words keep their places.
+        in_turn = pa.concat_arrays([*known["word"].chunks, words.cast(pa.string())])
+        coded = in_turn.dictionary_encode()
+        new = coded.dictionary[len(known) :]
+        learnt = [self._encode_both_ways(new[rows]) for rows in text_slices(new, _CALL_BYTES)]
+        self._known = pa.concat_tables([known, *learnt]).combine_chunks()
+        return self._known.drop_columns("word").take(coded.indices[len(known) :])
+
+    def _encode_both_ways(self, words: pa.Array) -> pa.Table:
+        strings = words.to_pylist()
+        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        rebuilt = [encoding.ids for encoding in encodings]
+        original = self._original.encode(strings, num_threads=self._threads)
+        return pa.table([words, rebuilt, list(map(ne, rebuilt, original))], schema=_WORDS)
 
 
 def load_codec(spark: SparkSession, model_path: str, threads: int = 2) -> PieceCodec:
@@ -94,16 +113,17 @@ def load_codec(spark: SparkSession, model_path: str, threads: int = 2) -> PieceC
 
 
 def encode_pieces(docs: DataFrame, codec: PieceCodec, text_column: str = "text") -> DataFrame:
-    """``docs`` with the ``ids`` of each whole text, without begin or end markers, and ``parity``.
+    """``docs`` with the ``ids`` of each whole text, without begin or end markers, and two checks.
 
     Every distinct word is also put through the sentencepiece library; ``parity`` says that both
     agree on all words of the text. They can differ where a unigram model scores two segmentations
-    alike, because the libraries round their sums differently.
+    alike, because the libraries round their sums differently. ``round_trip`` says that the ids
+    decode to exactly the text.
 
-    A null or empty text has no ids. Every row stays, repeated ones too, and columns already called
-    ``ids`` or ``parity`` are replaced.
+    A null text counts as empty, and has no ids. Every row stays, repeated ones too. Columns with
+    the names of the results are replaced.
     """
-    schema = "ids array<int>, parity boolean"
+    schema = "ids array<int>, parity boolean, round_trip boolean"
     return annotate(docs, column(text_column), codec.encode, schema, _ENCODE_BYTES)
 
 
@@ -118,7 +138,7 @@ def decode_pieces(
     """
 
     def decode(lists: pa.Array) -> pa.Array:
-        return codec.decode(lists)
+        return codec.decode(lists).combine_chunks()
 
     return rows.withColumn(text_column, F.arrow_udf(decode, "string")(column(ids_column)))
 

@@ -12,12 +12,13 @@ from epipanel.llm.minhash import Similarity
 from epipanel.llm.mixing import Mix, cycling_weights, plan_mix
 from epipanel.llm.near_duplicates import near_duplicate_classes
 from epipanel.llm.neighbours import build_index
-from epipanel.llm.pieces import PieceCodec, decode_pieces, encode_pieces, load_codec
+from epipanel.llm.pieces import PieceCodec, encode_pieces, load_codec
 from epipanel.llm.secret_scan import ENTROPY_KIND, SHAPES, find_secrets
 from epipanel.llm.sharding import place_in_shards, shard_of
 from epipanel.llm.toxicity import score_toxicity, train_toxicity_model
 from epipanel.sources.dataset import load, spread
 from epipanel.sources.filesystem import child
+from epipanel.sources.scratch import keep_only_result
 
 N_SHARDS = 16
 N_NEIGHBOURS = 20
@@ -56,7 +57,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty nearest of all embeddings to each one whose id is divisible by twenty."""
     embeddings = load(spark, data_dir, "embeddings")
-    return build_index(embeddings).search(embeddings.where("vec_id % 20 = 0"), N_NEIGHBOURS)
+    asked = embeddings.where("vec_id % 20 = 0")
+    return keep_only_result(
+        spark, "neighbours", lambda: build_index(embeddings).search(asked, N_NEIGHBOURS)
+    )
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,29 +84,27 @@ def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under a language model trained on nine tenths of them."""
     docs, held_out = _texts(spark, data_dir), _in_fold(0, of=10)
-    model = train_language_model(docs.where(~held_out))
-    return model.score(docs).select(
-        "doc_id",
-        held_out.alias("held_out"),
-        "n_tokens",
-        "n_known",
-        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
-        "base_score",
-        "score",
-    )
+
+    def scores() -> DataFrame:
+        model = train_language_model(docs.where(~held_out))
+        return model.score(docs).select(
+            "doc_id",
+            held_out.alias("held_out"),
+            "n_tokens",
+            "n_known",
+            F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+            "base_score",
+            "score",
+        )
+
+    return keep_only_result(spark, "scores", scores)
 
 
 def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, their parity, and whether they decode to its text."""
-    codec = default_codec(spark)
-    decoded = decode_pieces(encode_pieces(_texts(spark, data_dir), codec), codec)
-    return decoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        "ids",
-        "parity",
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
-    )
+    encoded = encode_pieces(_texts(spark, data_dir), default_codec(spark))
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, "ids", "parity", "round_trip")
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:

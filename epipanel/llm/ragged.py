@@ -41,6 +41,6 @@ def sizes_of(lists: pa.ListArray) -> np.ndarray:
 
 def utf8_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of ``strings`` and the offsets of each string in them, without copying bytes."""
-    _, offsets, data = (wide := strings.cast(pa.large_string())).buffers()
+    _, offsets, data = (wide := strings.cast(pa.large_binary())).buffers()
     offsets = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]

@@ -3,6 +3,7 @@ import random
 import struct
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -62,6 +63,17 @@ def test_ids_equal_those_of_the_sentencepiece_library(spark, original, awkward_t
     assert [row.ids for row in rows] == original.encode([text or "" for text in texts])
     assert [row.decoded for row in rows] == [(text or "").replace("▁", " ") for text in texts]
     assert all(row.parity for row in rows)
+    assert [row.round_trip for row in rows] == ["▁" not in (text or "") for text in texts]
+
+
+@pytest.mark.parametrize("memory_bytes", [1, 10**9])
+def test_ids_do_not_depend_on_the_words_that_a_task_remembers(
+    spark, original, monkeypatch, memory_bytes
+):
+    monkeypatch.setattr("epipanel.llm.pieces._MEMORY_BYTES", memory_bytes)
+    codec = queries.default_codec(spark)
+    for texts in ([prose(50), ""], [prose(90)], [prose(50)], [""]):
+        assert codec.encode(pa.array(texts))["ids"].to_pylist() == original.encode(texts)
 
 
 @pytest.mark.parametrize("algorithm", [piece_model.UNIGRAM, piece_model.BPE])
