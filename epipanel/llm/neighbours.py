@@ -63,7 +63,7 @@ class VectorIndex:
 
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product of the
         original vectors in double precision. Ties go to the smaller id. A wider ``beam`` finds more
-        of the true neighbours, and takes longer.
+        of the true neighbours, and takes longer. A query without any candidate gives no rows.
         """
 
         def walk(graph: Graph, _: np.ndarray, asked: np.ndarray) -> np.ndarray:
@@ -86,7 +86,7 @@ class VectorIndex:
         return self._nearest(_usable(queries, id_column, vector_column), k, scan)
 
     def _nearest(self, queries: DataFrame, k: int, propose: _Propose) -> DataFrame:
-        """Each block of queries meets each shard in a task of its own."""
+        """Each block of queries meets each shard, and the shards' best rows are merged."""
         stored = materialize(queries, "queries")
         n_blocks = max(math.ceil(stored.n_rows / QUERIES_PER_TASK), 1)
         asked = stored.frame.withColumns({"shard": _each(self.n_shards), "block": _dealt(n_blocks)})
@@ -116,7 +116,9 @@ def build_index(
     """
     n_shards = max(math.ceil(vectors.count() / rows_per_shard), 1)
     places = {"shard": _dealt(n_shards), "length": F.size("vector")}
-    shards = _usable(vectors, id_column, vector_column).withColumns(places).groupBy(*places)
+    placed = _usable(vectors, id_column, vector_column).withColumns(places)
+    # A shard is seconds of work in a few megabytes, so each gets a task however small it looks.
+    shards = placed.repartitionById(n_shards, "shard").groupBy(*places)
 
     def link(rows: pa.Table) -> pa.Table:
         return _link(rows, settings)
