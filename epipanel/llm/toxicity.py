@@ -103,34 +103,42 @@ def train_toxicity_model(
     with releasing_scratch(docs.sparkSession):
         known = materialize(marked, "labels", n_toxic=F.count_if(F.col("label") == 1))
         n_toxic = known.observed["n_toxic"]
+        # Ten imagined labels, one of them toxic, keep the odds finite.
         prior = math.log((n_toxic + 1) / (known.n_rows - n_toxic + 9))
-        sample = materialize(_sample(texts, known.frame, training.max_per_label), "sample").frame
+        sample = _one_per_family(_sample(texts, known.frame, training.max_per_label))
         *held_out, final = _dictionaries(sample, training)
         evidence = _evidence(sample, held_out, training.window_words)
     return ToxicityModel(*final, training.window_words, *_calibrate(evidence, prior))
 
 
 def _sample(texts: DataFrame, labels: DataFrame, max_per_label: int) -> DataFrame:
-    """The ``text``, ``label`` and ``fold`` of the sample, with one text per family of near copies.
-
-    Many copies of one toxic text would make all its words look toxic. Texts of a family share some
-    of their lowest shingle hashes.
-    """
+    """The ``id``, ``text`` and ``label`` of at most ``max_per_label`` documents of each label."""
     of_each = [labels.where(F.col("label") == label) for label in (0, 1)]
     ordinary, toxic = (rows.orderBy(F.xxhash64("id")).limit(max_per_label) for rows in of_each)
     chosen = texts.join(F.broadcast(ordinary.union(toxic)), "id")
-    first = [F.xxhash64("id", "text")]
-    chosen = top_per_group(chosen, ["id"], first, 1, "place")
+    return chosen.groupBy("id", "label").agg(F.min("text").alias("text"))
+
+
+def _one_per_family(sample: DataFrame) -> DataFrame:
+    """One ``text`` of each family of near copies in the bounded ``sample``, with a ``fold``.
+
+    Many copies of one toxic text would make all its words look toxic. Texts of a family share some
+    of their lowest shingle hashes, so a text stays only if it is the first to have each of its own.
+    """
 
     def family_keys(batch: pa.Array) -> dict:
         sets = shingle_sets(batch, shingle_words=3)
-        return {"keys": [np.resize(shingles, _FAMILY_KEYS).view(np.int64) for shingles in sets]}
-
-    thinned = annotate(chosen, F.col("text"), family_keys, "keys array<long>")
-    for place in range(_FAMILY_KEYS):
-        keyed = thinned.withColumn("key", F.col("keys")[place])
-        thinned = top_per_group(keyed, ["key", "label"], first, 1, "place")
-    return thinned.select("text", "label", F.pmod("key", _FOLDS).cast("int").alias("fold"))
+        return {"keys": [shingles[:_FAMILY_KEYS].view(np.int64) for shingles in sets]}
+
+    keyed = annotate(sample, F.col("text"), family_keys, "keys array<long>")
+    keyed = materialize(keyed.withColumn("turn", F.xxhash64("id", "text")), "sample").frame
+    holders = keyed.select("turn", "label", F.explode("keys").alias("key"))
+    firsts = holders.groupBy("key", "label").agg(F.min("turn").alias("turn"))
+    return (
+        keyed.join(F.broadcast(firsts.groupBy("turn").count()), "turn", "left")
+        .where(F.zeroifnull("count") == F.size("keys"))
+        .select("text", "label", F.pmod("turn", _FOLDS).cast("int").alias("fold"))
+    )
 
 
 def _dictionaries(sample: DataFrame, training: ToxicityTraining) -> list[tuple[bytes, bytes]]:
