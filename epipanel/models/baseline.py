@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from epipanel.models.design import design_matrix, model_columns
 from epipanel.models.linear import Fit, LinearModel, error_metrics, fit_linear
 from epipanel.models.moments import moments_of
+from epipanel.sources.scratch import materialize
 from epipanel.spec import DIABETES_OBESITY, PanelSpec
 
 
@@ -22,8 +23,10 @@ def fit_baseline(
 def with_fitted_values(rows: DataFrame, spec: PanelSpec = DIABETES_OBESITY) -> DataFrame:
     """Fit the ``training_rows`` and add each one's ``prediction`` and ``residual``.
 
-    Scaling would not change the predictions, so it is skipped.
+    Scaling would not change the predictions, so it is skipped. The rows are stored first, so that
+    their lags are taken only once.
     """
+    rows = materialize(rows, "training").frame
     moments = moments_of(rows, model_columns(spec))
     if moments.count:
         prediction = fit_linear(moments, spec.predictors, spec.target).prediction()

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType, StringType, StructType
 
-from epipanel.functions.columns import column
+from epipanel.functions.columns import column, unused_name
 from epipanel.functions.numeric import total
 from epipanel.sources.scratch import materialize
 from epipanel.sources.tables import small_frame
@@ -100,6 +100,13 @@ class Lookup:
         return join_splitting_hot_keys(rows, self.table, self.keys, "left")
 
 
+def rows_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``keys`` occur in ``wanted``: a semi-join by way of a ``Lookup``."""
+    mark = unused_name(rows, "is_wanted")
+    marked = wanted.select(*keys).distinct().withColumn(mark, F.lit(True))
+    return Lookup(marked, keys).attach_to(rows).where(F.col(mark)).drop(mark)
+
+
 def _hot_join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_task: int):
     def hashes(side: DataFrame, is_left: bool) -> DataFrame:
         return side.select(key_hash(keys).alias("hash"), F.lit(is_left).alias("is_left"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.numeric import count_true, is_fractional, nan_to_null, outside, parse_number
 from epipanel.operators.ingest import standardize_keys
+from epipanel.operators.joins import rows_matching
 from epipanel.operators.quality import range_faults, rows_in_repeated_keys
 from epipanel.sources.csv_exports import export_cells
 from epipanel.sources.feeds import flatten_records
@@ -28,11 +29,11 @@ def judge_exports(exports: DataFrame, spec: PanelSpec = DIABETES_OBESITY) -> Dat
     return _verdicts(tallies.groupBy("file_id", "refusal"), F.col("refusal"), spec)
 
 
-def unloadable_exports(exports: DataFrame, spec: PanelSpec = DIABETES_OBESITY) -> DataFrame:
-    """The CSV files that cannot become typed rows, each with the ``reason``."""
+def unloadable_exports(cells: DataFrame, spec: PanelSpec = DIABETES_OBESITY) -> DataFrame:
+    """The CSV files whose ``export_cells`` cannot become typed rows, each with the ``reason``."""
     fractional = F.bool_or(is_fractional(F.col(spec.period)))
     reason = F.coalesce("refusal", F.when(fractional, "fractional_year")).alias("reason")
-    files = export_cells(exports, spec.core).groupBy("file_id", "refusal").agg(reason)
+    files = cells.groupBy("file_id", "refusal").agg(reason)
     return files.select("file_id", "reason").dropna()
 
 
@@ -90,7 +91,7 @@ def judge_fetches(parsed: DataFrame, spec: PanelSpec = DIABETES_OBESITY) -> Data
 
 def passed_fetches(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The ``rows`` of the fetches whose verdict is ``passed``."""
-    return rows.join(verdicts.where(F.col("verdict") == PASSED), "fetch_id", "left_semi")
+    return rows_matching(rows, verdicts.where(F.col("verdict") == PASSED), ["fetch_id"])
 
 
 def _tally(is_row: Column, spec: PanelSpec) -> list[Column]:

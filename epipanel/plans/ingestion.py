@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from epipanel.errors import IncompleteFetchError
 from epipanel.functions.numeric import parse_number, parse_whole_number
 from epipanel.operators.ingest import feed_completeness, join_fetch_records, parse_feeds
+from epipanel.operators.joins import Lookup
 from epipanel.operators.verdicts import unloadable_exports
 from epipanel.plans.job import writes
 from epipanel.sources.csv_exports import export_cells, read_exports
 from epipanel.sources.feeds import ALL_FIELDS, flatten_records, parse_documents, read_documents
 from epipanel.sources.filesystem import sibling
-from epipanel.sources.scratch import scratch_path
+from epipanel.sources.scratch import materialize, scratch_path
 from epipanel.sources.tables import SplitTables, WrittenTable, set_aside, write_table
 from epipanel.spec import DIABETES_OBESITY, PanelSpec
 
@@ -91,12 +92,13 @@ def load_exports(
     """Write the core columns of many CSV files as one typed table, with junk as null.
 
     A file of another format, without a core column or with a fractional period is refused whole.
-    The refusals are found first, so that files are dropped rather than rows shuffled.
+    Each file is parsed once, into a scratch table of its cells.
     """
     exports = read_exports(spark, exports_path, layout)
-    refused = set_aside(unloadable_exports(exports, spec), sibling(panel_path, "refused"), "files")
-    typed = export_cells(exports.join(refused.frame, "file_id", "left_anti"), spec.core)
-    typed = typed.where("is_row").select(
+    cells = materialize(export_cells(exports, spec.core), "cells").frame
+    refused = set_aside(unloadable_exports(cells, spec), sibling(panel_path, "refused"), "files")
+    judged = Lookup(refused.frame, ["file_id"]).attach_to(cells)
+    typed = judged.where("is_row AND reason IS NULL").select(
         "file_id",
         spec.entity,
         parse_whole_number(F.col(spec.period)).alias(spec.period),

@@ -16,7 +16,7 @@ from epipanel.operators.ingest import (
     keep_population,
     parse_feeds,
 )
-from epipanel.operators.joins import join_null_safe, join_splitting_hot_keys
+from epipanel.operators.joins import join_null_safe, join_splitting_hot_keys, rows_matching
 from epipanel.operators.verdicts import judge_fetches, passed_fetches
 from epipanel.sources.dataset import spread
 from epipanel.sources.filesystem import child
@@ -95,9 +95,8 @@ def join_stream(
             pairs.append(paired(seen.upsert(arrivals)), batch_id)
             return
         # Only earlier records at the batch's keys can be its partners or its copies.
-        keys = batch.select(*_MATCH_FIELDS).distinct()
         earlier = seen.read(covering=batch).where(F.col("batch_id") < batch_id)
-        with cached(join_null_safe(earlier, keys, _MATCH_FIELDS, "left_semi")) as old:
+        with cached(rows_matching(earlier, batch, _MATCH_FIELDS)) as old:
             new = seen.upsert(arrivals.join(old, "Id", "left_anti"))
             of_new_targets = paired(new.unionByName(old.where(~is_target)))
             of_old_targets = paired(old.where(is_target).unionByName(new.where(~is_target)))

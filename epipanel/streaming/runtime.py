@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from epipanel.session import default_settings, is_local
 from epipanel.sources import filesystem
+from epipanel.sources.scratch import releasing_scratch
 from epipanel.sources.tables import WrittenTable, require_path, small_frame, write_table
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -64,13 +65,18 @@ def start_batches(
     """Pass each micro-batch to ``handle``, with the checkpoint in ``folder``.
 
     With an ``interval``, such as "1 minute", the query runs until it is stopped. Without one it
-    works off what has arrived and ends.
+    works off what has arrived and ends. A batch's scratch tables go when it has been handled.
     """
+
+    def handle_and_release(batch: DataFrame, batch_id: int) -> None:
+        with releasing_scratch(batch.sparkSession):
+            handle(batch, batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", filesystem.child(folder, "checkpoint"))
-        .foreachBatch(handle)
+        .foreachBatch(handle_and_release)
         .trigger(**trigger)
     )
     spark, settings = stream.sparkSession, dict(_OFF_HEAP_STATE)
