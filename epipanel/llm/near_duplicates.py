@@ -5,22 +5,24 @@
 3. Candidates are gathered in circles, such that any two of them lie in a common circle. Pairs are
    never listed.
 4. Circles are cut into tiles of bounded size, and each tile returns a forest of confirmed links.
-5. Where a circle was cut, the nodes outside its main component are compared with all of it.
+5. Where a circle was cut, the nodes outside its main component are compared with every member that
+   a count of their shingles cannot rule out.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epipanel.functions.columns import column, unused_name
 from epipanel.llm.batches import annotate, flags, text_slices
 from epipanel.llm.components import connected_components
 from epipanel.llm.minhash import Similarity, half_keys, shingle_sets, spanning_links
-from epipanel.operators.joins import Lookup
+from epipanel.operators.joins import Lookup, rows_matching
 from epipanel.operators.ordering import top_per_group
 from epipanel.sources.scratch import materialize, releasing_scratch, scratch_path
 from epipanel.sources.tables import write_table
@@ -30,6 +32,11 @@ TILE_TEXTS = 1_024
 _SHINGLES_PER_TEXT = 2_000
 # Tiles that only have to connect a crowd can be this many times smaller, which spreads it wider.
 _FIRST_PASS_CUT = 16
+_TILES_PER_CORE = 4
+# Buckets that cannot hold more nodes than this are gathered; the others are only aggregated.
+_SMALL_BUCKET = 100
+# Sets whose sizes differ by this share lie in different bands.
+_BAND_WIDTH = 0.01
 
 
 def near_duplicate_classes(
@@ -64,11 +71,17 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The row with the smallest id of each class, with all its columns; once, even if repeated."""
     classes = _classify(docs, similarity, id_column, text_column, TILE_TEXTS)
-    row, copy = unused_name(docs, "row"), unused_name(docs, "copy")
-    named = docs.withColumn(row, _row_key(id_column, text_column))
-    once = top_per_group(named, [row], [F.lit(0)], 1, copy)
-    followers = classes.where("row != leader").select(F.col("row").alias(row)).distinct()
-    return once.join(followers, row, "left_anti").drop(row, copy)
+    row, leads, copy = (unused_name(docs, name) for name in ("row", "leads", "copy"))
+    # Most rows lead their class and occur once. Only the others need to be looked up.
+    counted = classes.groupBy("row", F.expr("row = leader").alias("leads")).count()
+    exceptions = counted.where("NOT leads OR count > 1").drop("count").toDF(row, leads)
+    lookup = Lookup(exceptions, [row], n_repeated=F.count_if(leads))
+
+    marked = lookup.attach_to(docs.withColumn(row, _row_key(id_column, text_column)))
+    kept = marked.where(F.col(leads).isNull())
+    if lookup.observed["n_repeated"]:
+        kept = kept.union(top_per_group(marked.where(leads), [row], [F.lit(0)], 1, copy).drop(copy))
+    return kept.drop(row, leads)
 
 
 def _classify(
@@ -128,7 +141,8 @@ def _table_keys(nodes: DataFrame) -> DataFrame:
     """Each node's key in every table where it can meet another node.
 
     A half that no other node has makes all its keys unique, so those are never formed; most nodes
-    end here. ``appeal`` is highest for the most typical text of a crowd, and is free of ties.
+    end here. A bucket is no larger than its rarer half's, which tells whether it ``is_small``.
+    ``appeal`` is highest for the most typical text of a crowd, and is free of ties.
     """
     halves = nodes.select("node", "bulk", F.explode("halves").alias("half"))
     shared = Lookup(halves.groupBy("half").count().where("count > 1"), ["half"])
@@ -138,12 +152,14 @@ def _table_keys(nodes: DataFrame) -> DataFrame:
         .dropna()
         .groupBy("node", "bulk")
         .agg(
-            F.sort_array(F.collect_list("half")).alias("halves"),
+            F.sort_array(F.collect_list(F.struct("count", "half"))).alias("halves"),
             (F.sum("count") + tie_breaker).alias("appeal"),
         )
         .select("*", F.posexplode("halves").alias("place", "second"))
         .withColumn("first", F.explode(F.slice("halves", 1, F.col("place"))))
-        .select("node", "bulk", "appeal", F.xxhash64("first", "second").alias("key"))
+        .withColumn("key", F.xxhash64("first.half", "second.half"))
+        .withColumn("is_small", F.col("first.count") <= _SMALL_BUCKET)
+        .select("node", "bulk", "appeal", "key", "is_small")
     )
 
 
@@ -153,11 +169,15 @@ def _circles(keys: DataFrame) -> DataFrame:
     A bucket's pivot is its most typical node, and a pivot's hub is the best of its own pivots. So
     the hundreds of buckets of one family fold into about one circle, and each set travels once.
     """
-    best = F.max_by("node", "appeal").alias("pivot"), F.max("appeal").alias("pivot_appeal")
-    buckets = keys.groupBy("key").agg(*best, F.count("*").alias("n")).where("n > 1").drop("n")
-    placed = Lookup(buckets, ["key"]).attach_to(keys).dropna()
-    stars = materialize(placed.drop("key", "appeal").distinct(), "stars").frame
-    hubs = stars.groupBy("node").agg(F.max_by("pivot", "pivot_appeal")).toDF("pivot", "hub")
+    figures = {"pivot": F.max_by("node", "appeal"), "best": F.max("appeal"), "n": F.count("*")}
+    in_bucket = {name: figure.over(Window.partitionBy("key")) for name, figure in figures.items()}
+    small, large = keys.where("is_small"), keys.where("NOT is_small")
+    buckets = large.groupBy("key").agg(*(figure.alias(name) for name, figure in figures.items()))
+    placed = small.withColumns(in_bucket).unionByName(Lookup(buckets, ["key"]).attach_to(large))
+    pivots = placed.where("n > 1").select("node", "bulk", "pivot", "best").distinct()
+
+    stars = materialize(pivots, "stars").frame
+    hubs = stars.groupBy("node").agg(F.max_by("pivot", "best")).toDF("pivot", "hub")
     return Lookup(hubs, ["pivot"]).attach_to(stars).select("hub", "node", "bulk").distinct()
 
 
@@ -184,7 +204,7 @@ def _confirmed_components(
 
     # The hub joins every tile of its circle, which ties the tiles of a crowd together.
     tiles = members.select(
-        F.struct("hub", _one_of("n_tiles")).alias("tile"),
+        F.struct("hub", _one_of(F.col("n_tiles"))).alias("tile"),
         F.explode(F.array("node", "hub")).alias("node"),
     ).distinct()
     alone = tiles.withColumns({"root": F.col("node"), "is_probe": F.lit(True)})
@@ -192,30 +212,40 @@ def _confirmed_components(
     if not cuts.observed["n_crowds"]:
         return roots
 
-    crowded = _without_loners(members.where("n_tiles > 1"), sets.table, similarity)
-    rooted = crowded.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    grid = _outsider_grid(materialize(rooted, "crowds").frame, sets.table, tile_texts)
+    crowded = members.where("n_tiles > 1")
+    theirs = materialize(rows_matching(sets.table, crowded, ["node"]), "sets").frame
+    hopeful = crowded.join(_size_bands(theirs, similarity.threshold), "node")
+    rooted = hopeful.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    grid = _outsider_grid(materialize(rooted, "crowds").frame, tile_texts).join(theirs, "node")
     missed = materialize(_links_in_tiles(grid, similarity), "links")
     return connected_components(roots.union(missed.frame)) if missed.n_rows else roots
 
 
-def _without_loners(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave out the nodes that have too many shingles of their own to be near any other member.
+def _size_bands(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each node's ``band`` of sizes, and the ``partner_bands`` that its near duplicates can have.
 
-    This clears, in linear time, the crowds of unlike texts that a common passage brings together.
+    A shingle that no other of the ``sets`` has lies in no intersection, which bounds how large a
+    partner can be. Nodes that no size would suit are left out. In linear time, this clears crowds
+    of unlike texts that share a passage, and most copies that were edited a little too much.
     """
-    theirs = sets.join(members, "node", "left_semi")
     own = (
-        theirs.mapInArrow(_shingle_holders, "shingle long, n long, node long")
+        sets.mapInArrow(_shingle_holders, "shingle long, n long, node long")
         .groupBy("shingle")
         .agg(F.sum("n").alias("n"), F.min("node").alias("node"))
         .where("n = 1")
         .groupBy("node")
         .agg(F.count("*").alias("n_own"))
     )
-    size = F.length("shingles") / 8
-    too_unlike = size - F.col("n_own") < F.floor(size * similarity.threshold)
-    return members.join(own.join(theirs, "node").where(too_unlike), "node", "left_anti")
+    sized = sets.select("node", (F.length("shingles") / 8).alias("size")).join(own, "node", "left")
+    size, shared = F.col("size"), F.col("size") - F.zeroifnull("n_own")
+    smallest = F.ceil(F.round(size * threshold, 6))
+    largest = F.floor(F.round(shared / threshold + shared - size, 6))
+
+    def band(n_shingles: Column) -> Column:
+        return F.floor(F.log(n_shingles) / _BAND_WIDTH)
+
+    partner_bands = F.sequence(band(smallest), band(largest)).alias("partner_bands")
+    return sized.where(smallest <= largest).select("node", band(size).alias("band"), partner_bands)
 
 
 def _shingle_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,34 +260,44 @@ def _shingle_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             )
 
 
-def _outsider_grid(members: DataFrame, sets: DataFrame, tile_texts: int) -> DataFrame:
-    """Tiles in which each node outside its circle's main component meets all of the circle."""
-    shapes = (
-        members.groupBy("hub", "root")
-        .agg(F.sum("bulk").alias("bulk"))
-        .groupBy("hub")
-        .agg(
-            F.max_by("root", "bulk").alias("main_root"),
-            F.ceil((F.sum("bulk") - F.max("bulk")) / tile_texts).alias("height"),
-            F.ceil(F.sum("bulk") / tile_texts).alias("width"),
-        )
-    )
-    placed = Lookup(shapes, ["hub"]).attach_to(members).where("height > 0").join(sets, "node")
-    probes = placed.where("root != main_root").withColumns(
-        {"y": _one_of("height"), "x": _each_of("width"), "is_probe": F.lit(True)}
-    )
-    targets = placed.withColumns(
-        {"y": _each_of("height"), "x": _one_of("width"), "is_probe": F.lit(False)}
-    )
-    return probes.unionByName(targets).withColumn("tile", F.struct("hub", "y", "x"))
+def _outsider_grid(members: DataFrame, tile_texts: int) -> DataFrame:
+    """Tiles where each node outside its circle's main component meets all members that suit it.
 
+    Every two bands of a circle get a grid: probes are dealt over its rows, and targets over its
+    columns. Large tiles copy the fewest sets, so they are cut smaller only to occupy all cores.
+    """
+    components = members.groupBy("hub", "root").count()
+    mains = components.groupBy("hub").agg(F.max_by("root", "count").alias("main_root"))
+    reaching = members.withColumn("other", F.explode("partner_bands")).drop("partner_bands")
+    outsiders = Lookup(mains, ["hub"]).attach_to(reaching).where("root != main_root")
+    cell, node = ["hub", "probe_band", "target_band"], ["node", "root", "bulk"]
+    probes = outsiders.select("hub", "band", "other", *node, F.lit(True))
+    targets = reaching.select("hub", "other", "band", *node, F.lit(False))
+    both = probes.union(targets).toDF(*cell, *node, "is_probe")
+
+    height, width = (F.sum(F.when(F.col("is_probe") == x, F.col("bulk"))) for x in (True, False))
+    sizes = both.groupBy(*cell).agg(height.alias("height"), width.alias("width")).dropna()
+    grids = Lookup(sizes, cell, area=F.sum(F.col("height").cast("double") * F.col("width")))
+    n_tasks = _TILES_PER_CORE * members.sparkSession.sparkContext.defaultParallelism
+    side = math.sqrt((grids.observed["area"] or 0) / n_tasks)
+    side = min(max(side, tile_texts / _FIRST_PASS_CUT), tile_texts)
+
+    def places(extent: str, is_dealt: Column) -> Column:
+        n_places = F.ceil(F.col(extent) / side)
+        everywhere = F.sequence(F.lit(0), n_places - 1)
+        return F.explode(F.when(is_dealt, F.array(_one_of(n_places))).otherwise(everywhere))
 
-def _one_of(n_choices: str) -> Column:
-    return F.pmod(F.xxhash64("hub", "node"), F.col(n_choices))
+    return (
+        grids.attach_to(both)
+        .dropna()
+        .withColumn("y", places("height", F.col("is_probe")))
+        .withColumn("x", places("width", ~F.col("is_probe")))
+        .withColumn("tile", F.struct(*cell, "y", "x"))
+    )
 
 
-def _each_of(n_choices: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(n_choices) - 1))
+def _one_of(n_choices: Column) -> Column:
+    return F.pmod(F.xxhash64("hub", "node"), n_choices)
 
 
 def _links_in_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
