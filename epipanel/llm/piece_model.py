@@ -3,6 +3,7 @@
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
@@ -63,7 +64,7 @@ class PieceModel:
             raise ModelError(f"Cannot rebuild a SentencePiece model that {fault}")
         return model
 
-    @property
+    @cached_property
     def encodes_words_apart(self) -> bool:
         """Whether a text's ids are those of its words, encoded one by one and put together."""
         spans_words = any(MARKER in piece.lstrip(MARKER) for piece in self.pieces)

@@ -21,11 +21,10 @@ from epipanel.llm.ragged import offsets_of, sizes_of, sums, to_lists, utf8_of
 from epipanel.sources.filesystem import read_bytes
 
 # A task encodes each distinct word once, and starts afresh when it remembers this many bytes.
-_MEMORY_BYTES = 16 * 2**20
-_ENCODE_BYTES = 2 * 2**20
+_MEMORY_BYTES = 24 * 2**20
 # How much is handed to the libraries at a time, as Python objects.
-_CALL_BYTES = 2**16
-_DECODE_IDS = 2**18
+_CALL_BYTES = 2**15
+_DECODE_IDS = 2**16
 _WORDS = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32()), "differs": pa.bool_()})
 
 
@@ -89,13 +88,17 @@ class PieceCodec:
     def _look_up(self, words: pa.Array) -> pa.Table:
         """The remembered row of each of ``words``, after encoding those that are new."""
         known = self._known if self._known.nbytes < _MEMORY_BYTES else _WORDS.empty_table()
-        # A dictionary lists values as they first occur, so the known words keep their places.
-        in_turn = pa.concat_arrays([*known["word"].chunks, words.cast(pa.string())])
-        coded = in_turn.dictionary_encode()
-        new = coded.dictionary[len(known) :]
-        learnt = [self._encode_both_ways(new[rows]) for rows in text_slices(new, _CALL_BYTES)]
-        self._known = pa.concat_tables([known, *learnt]).combine_chunks()
-        return self._known.drop_columns("word").take(coded.indices[len(known) :])
+        coded = words.dictionary_encode()
+        # The few distinct words are hashed and the many known ones scanned, which saves memory.
+        places = pc.index_in(known["word"], coded.dictionary)
+        old = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(coded.dictionary)), old)
+        unknown = coded.dictionary.take(new)
+        learnt = [self._encode_both_ways(unknown[at]) for at in text_slices(unknown, _CALL_BYTES)]
+        self._known = pa.concat_tables([known, *learnt])
+
+        rows = pa.concat_tables([known.filter(places.is_valid()), *learnt]).drop_columns("word")
+        return rows.take(np.argsort(np.concatenate([old, new]))[coded.indices.to_numpy()])
 
     def _encode_both_ways(self, words: pa.Array) -> pa.Table:
         strings = words.to_pylist()
@@ -124,7 +127,7 @@ def encode_pieces(docs: DataFrame, codec: PieceCodec, text_column: str = "text")
     the names of the results are replaced.
     """
     schema = "ids array<int>, parity boolean, round_trip boolean"
-    return annotate(docs, column(text_column), codec.encode, schema, _ENCODE_BYTES)
+    return annotate(docs, column(text_column), codec.encode, schema)
 
 
 def decode_pieces(
