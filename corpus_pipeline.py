@@ -21,14 +21,19 @@ from epipanel.sources.dataset import load, spread
 from epipanel.sources.scratch import materialize, releasing_scratch, scratch_path
 from epipanel.sources.tables import write_table
 
+# Spark hands texts to Python up to 64 MB at a time, and both sides keep several such buffers.
+ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", "3m"
+
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that are not prose, and the documents that fail, null and empty ones too."""
+    _use_small_batches(spark)
     return _recounted(keep_quality(spread(docs, "doc_id")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies, once. Texts without words all stay."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -44,9 +49,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of token ids for each row, copies included. A null text has no tokens."""
+    _use_small_batches(spark)
     encoded = encode_pieces(spread(docs, "doc_id"), default_codec(spark))
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
-    return encoded.select("doc_id", "lang", "source", n_tokens, "ids", "parity")
+    return encoded.select("doc_id", "lang", "source", n_tokens, "ids", "parity", "round_trip")
 
 
 STAGES = [
@@ -73,6 +79,13 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         return write_table(last(spark, docs, sf_dir), output).frame
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Set ``ARROW_BATCH`` for the session, unless the user has. Stages run after they return."""
+    setting, size = ARROW_BATCH
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, size)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
 
