@@ -170,10 +170,13 @@ def _circles(keys: DataFrame) -> DataFrame:
     the hundreds of buckets of one family fold into about one circle, and each set travels once.
     """
     figures = {"pivot": F.max_by("node", "appeal"), "best": F.max("appeal"), "n": F.count("*")}
-    in_bucket = {name: figure.over(Window.partitionBy("key")) for name, figure in figures.items()}
-    small, large = keys.where("is_small"), keys.where("NOT is_small")
-    buckets = large.groupBy("key").agg(*(figure.alias(name) for name, figure in figures.items()))
-    placed = small.withColumns(in_bucket).unionByName(Lookup(buckets, ["key"]).attach_to(large))
+    named = [figure.alias(name) for name, figure in figures.items()]
+    large = Lookup(keys.where("NOT is_small").groupBy("key").agg(*named), ["key"])
+    # Rows of large buckets already have their figures, so the window leaves them spread by node.
+    bucket = Window.partitionBy(F.when(F.col("is_small"), F.col("key")).otherwise(F.col("node")))
+    placed = large.attach_to(keys).withColumns(
+        {name: F.coalesce(name, figure.over(bucket)) for name, figure in figures.items()}
+    )
     pivots = placed.where("n > 1").select("node", "bulk", "pivot", "best").distinct()
 
     stars = materialize(pivots, "stars").frame
