@@ -28,7 +28,7 @@ from tests.samples import (
     record,
     update,
 )
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 SCHEMAS = stream_schemas(STUDY)
 
@@ -207,3 +207,13 @@ def test_scoring_writes_only_the_rows_that_a_batch_changes(spark, data_root, tmp
         assert scoring.score_stream(stream, versions, str(tmp_path / "job")).finish().count() == 20
     (changes,) = (tmp_path / "job" / "predictions").glob("*-changes-*")
     assert rows_of(spark.read.parquet(str(changes)), "year") == [(2010,), (2011,), (2012,), (2013,)]
+
+
+def test_trends_follow_the_winning_updates_of_the_revised_countries(spark, tmp_path):
+    panel = [(country, year, year - 2000.0, 1.0) for country in "AB" for year in range(2000, 2004)]
+    log = [update(1, "A", 2004, 4.0, 1.0, published=2), update(2, "A", 2004, 50.0, 1.0)]
+    log += [update(3, "B", 2004, 101.0, 1.0), update(4, "NEW", 2000, 7.0, None)]
+    schema = SCHEMAS["panel_updates"]
+    stream = read_stream(spark, land(tmp_path / "log.parquet", log, schema), schema)
+    trends = revisions.trend_stream(stream, core(spark, panel), str(tmp_path / "job")).finish()
+    assert_same_rows(trends, [("A", 5, 2.0, 1.0), ("NEW", 1, 7.0, None)])
