@@ -38,6 +38,8 @@ def annotate(
                 found = kernel(batch[rows].fill_null(""))
                 arrays = [pa.array(found[field.name], field.type) for field in fields]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+            # Workers outlive their tasks, and would otherwise keep the most memory they ever used.
+            pa.default_memory_pool().release_unused()
 
     # Behind a generator, a filter on the new columns cannot make Spark call the kernel twice.
     added = F.inline(F.array(F.arrow_udf(apply, struct)(text.cast("string"))))
