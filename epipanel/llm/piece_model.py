@@ -72,6 +72,15 @@ class PieceModel:
         starts_words = self.dummy_prefix and MARKER in self.pieces
         return starts_words and keeps_spaces_apart and not spans_words
 
+    @property
+    def encodes_phrases_alike(self) -> bool:
+        """Whether a phrase's ids, cut at the markers, are surely those of its single words.
+
+        A character map may add or remove spaces, and a unigram model's rounded sums may settle a
+        tie differently after other words.
+        """
+        return self.encodes_words_apart and self.algorithm == BPE and not self.character_map
+
     def tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer(self._unigram() if self.algorithm == UNIGRAM else self._bpe())
         tokenizer.normalizer = normalizers.Sequence(list(self._normalizer_steps()))

@@ -2,7 +2,7 @@
 
 import os
 from functools import cached_property
-from itertools import pairwise
+from itertools import batched, chain, pairwise
 from operator import ne
 
 import numpy as np
@@ -23,7 +23,9 @@ from epipanel.sources.filesystem import read_bytes
 # A task encodes each distinct word once, and starts afresh when it remembers this many bytes.
 _MEMORY_BYTES = 24 * 2**20
 # How much is handed to the libraries at a time, as Python objects.
-_CALL_BYTES = 2**15
+_CALL_BYTES = 2**16
+# The libraries spend more on each string than on a word in it, so plain words go in phrases.
+_PHRASE_WORDS = 32
 _DECODE_IDS = 2**16
 _WORDS = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32()), "differs": pa.bool_()})
 
@@ -56,6 +58,10 @@ class PieceCodec:
     def _surfaces(self) -> pa.Array:
         return pa.array([*self._model.surfaces(), b""])
 
+    @cached_property
+    def _opens_word(self) -> np.ndarray:
+        return np.array([piece.startswith(MARKER) for piece in self._model.pieces])
+
     def encode(self, texts: pa.Array) -> dict:
         """The ``ids`` of each text, and the outcome of both checks on them."""
         ids, parity = self._encode_by_word(texts)
@@ -93,19 +99,42 @@ class PieceCodec:
         places = pc.index_in(known["word"], coded.dictionary)
         old = places.drop_null().to_numpy()
         new = np.delete(np.arange(len(coded.dictionary)), old)
-        unknown = coded.dictionary.take(new)
-        learnt = [self._encode_both_ways(unknown[at]) for at in text_slices(unknown, _CALL_BYTES)]
+        is_plain = self._are_plain(coded.dictionary.take(new))
+        plain, odd = new[is_plain], new[~is_plain]
+        learnt = []
+        for chosen, encode in ((plain, self._encode_in_phrases), (odd, self._encode_singly)):
+            unknown = coded.dictionary.take(chosen)
+            learnt += [encode(unknown[at]) for at in text_slices(unknown, _CALL_BYTES)]
         self._known = pa.concat_tables([known, *learnt])
 
         rows = pa.concat_tables([known.filter(places.is_valid()), *learnt]).drop_columns("word")
-        return rows.take(np.argsort(np.concatenate([old, new]))[coded.indices.to_numpy()])
+        return rows.take(np.argsort(np.concatenate([old, plain, odd]))[coded.indices.to_numpy()])
+
+    def _are_plain(self, words: pa.Array) -> np.ndarray:
+        """Whether each word, once normalised, has a marker at its start and nowhere else."""
+        if not self._model.encodes_phrases_alike:
+            return np.zeros(len(words), bool)
+        return flags(pc.match_substring_regex(words, rf"\A[^ {MARKER}]+\z"))
+
+    def _encode_in_phrases(self, words: pa.Array) -> pa.Table:
+        """Encode plain words many to a string, and cut the ids apart again at the markers."""
+        phrases = [" ".join(phrase) for phrase in batched(words.to_pylist(), _PHRASE_WORDS)]
+        rebuilt, original = self._encode_both_ways(phrases)
+        if rebuilt != original:
+            return self._encode_singly(words)
+        ids = np.fromiter(chain.from_iterable(rebuilt), np.int32)
+        sizes = np.diff(np.flatnonzero(self._opens_word[ids]), append=len(ids))
+        return pa.table([words, to_lists(ids, sizes), np.zeros(len(words), bool)], schema=_WORDS)
+
+    def _encode_singly(self, words: pa.Array) -> pa.Table:
+        rebuilt, original = self._encode_both_ways(words.to_pylist())
+        return pa.table([words, rebuilt, list(map(ne, rebuilt, original))], schema=_WORDS)
 
-    def _encode_both_ways(self, words: pa.Array) -> pa.Table:
-        strings = words.to_pylist()
+    def _encode_both_ways(self, strings: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+        """The ids by the rebuilt tokenizer, and those by the sentencepiece library."""
         encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        rebuilt = [encoding.ids for encoding in encodings]
         original = self._original.encode(strings, num_threads=self._threads)
-        return pa.table([words, rebuilt, list(map(ne, rebuilt, original))], schema=_WORDS)
+        return [encoding.ids for encoding in encodings], original
 
 
 def load_codec(spark: SparkSession, model_path: str, threads: int = 2) -> PieceCodec:

@@ -11,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from epipanel.errors import ModelError
 from epipanel.llm import piece_model, queries
 from epipanel.llm.piece_model import PieceModel
-from epipanel.llm.pieces import decode_pieces, encode_pieces, load_codec
+from epipanel.llm.pieces import PieceCodec, decode_pieces, encode_pieces, load_codec
 from epipanel.sources.tables import small_frame
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, sample_table, with_ids
 
@@ -76,6 +76,15 @@ def test_ids_do_not_depend_on_the_words_that_a_task_remembers(
         assert codec.encode(pa.array(texts))["ids"].to_pylist() == original.encode(texts)
 
 
+def test_parity_fails_for_just_the_texts_whose_words_are_encoded_differently(spark):
+    codec = PieceCodec(spark.sparkContext.broadcast(handmade_model(piece_model.BPE)), threads=1)
+    # This model has "cb" where the rebuilt one has "bc".
+    altered = handmade_model(piece_model.BPE).replace(field(1, b"bc"), field(1, b"cb"))
+    codec._original = SentencePieceProcessor(model_proto=altered)
+    texts = ["a ab c", "a bc a", "", "c  a", "ab  cb"]
+    assert codec.encode(pa.array(texts))["parity"].tolist() == [True, False, True, True, False]
+
+
 @pytest.mark.parametrize("algorithm", [piece_model.UNIGRAM, piece_model.BPE])
 @pytest.mark.parametrize(
     "options",
