@@ -103,11 +103,15 @@ class PieceModel:
         return list(map(surface, self.pieces, self.kinds))
 
     def _normalizer_steps(self) -> Iterator[normalizers.Normalizer]:
+        # Unless spaces are squeezed, a text keeps its prefix even if the map removes all the rest.
+        prefix_first = self.character_map and not self.squeeze_spaces
+        if self.dummy_prefix and prefix_first:
+            yield normalizers.Prepend(" ")
         if self.character_map:
             yield normalizers.Precompiled(self.character_map)
         if self.squeeze_spaces:
             yield normalizers.Replace(Regex(rf"\A +|[ {MARKER}]+\z|(?<= ) +"), "")
-        if self.dummy_prefix:
+        if self.dummy_prefix and not prefix_first:
             yield normalizers.Prepend(MARKER)
         yield normalizers.Replace(" ", MARKER)
 

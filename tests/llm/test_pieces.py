@@ -1,12 +1,13 @@
 import os
 import random
 import struct
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from epipanel.errors import ModelError
 from epipanel.llm import piece_model, queries
@@ -27,7 +28,9 @@ def field(number, value):
     return varint(8 * number) + varint(value)
 
 
-def handmade_model(algorithm, byte_fallback=True, dummy_prefix=True, squeeze=False, extra=()):
+def handmade_model(
+    algorithm, byte_fallback=True, dummy_prefix=True, squeeze=False, extra=(), character_map=b""
+):
     """A model file with a few pieces, written by hand for the tests.
 
     Its scores add up without rounding, so that tied segmentations are tied in both libraries.
@@ -38,7 +41,7 @@ def handmade_model(algorithm, byte_fallback=True, dummy_prefix=True, squeeze=Fal
     pieces += [(piece, -2 - n * n / 32, piece_model.NORMAL) for n, piece in enumerate(normal)]
     entries = [field(1, text.encode()) + field(2, x) + field(3, kind) for text, x, kind in pieces]
     trainer = field(3, algorithm) + field(35, byte_fallback)
-    normalizer = field(3, dummy_prefix) + field(4, squeeze)
+    normalizer = field(2, character_map) + field(3, dummy_prefix) + field(4, squeeze)
     return b"".join(field(1, entry) for entry in entries) + field(2, trainer) + field(3, normalizer)
 
 
@@ -98,6 +101,23 @@ def test_other_kinds_of_model_are_rebuilt_too(spark, tmp_path, awkward_texts, al
     assert in_order(encode_pieces(documents(spark, awkward_texts), codec), "ids") == expected
 
 
+@pytest.mark.parametrize("algorithm", [piece_model.UNIGRAM, piece_model.BPE])
+@pytest.mark.parametrize("options", [{}, {"squeeze": True}, {"dummy_prefix": False}], ids=str)
+def test_a_character_map_is_applied_as_in_the_library(spark, awkward_texts, algorithm, options):
+    built_in = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
+    character_map = dict(piece_model._fields(dict(piece_model._fields(built_in))[3]))[2]
+    proto = handmade_model(algorithm, character_map=character_map, **options)
+    # Full-width and composed letters, a ligature, other spaces, and a control character.
+    parts = ["a", " ", "ａ", "ｂ", "e\u0301", "ﬁ", "½", "¨", "\t", "\u00a0", "\u3000", "\x01"]
+    texts = [*awkward_texts, *parts, *map("".join, product(parts, repeat=3))]
+
+    codec = PieceCodec(spark.sparkContext.broadcast(proto), threads=1)
+    library, coded = SentencePieceProcessor(model_proto=proto), codec.encode(pa.array(texts))
+    assert coded["ids"].to_pylist() == library.encode(texts) and coded["parity"].all()
+    decoded = [library.decode(ids) for ids in library.encode(texts)]
+    assert codec.decode(coded["ids"]).to_pylist() == decoded
+
+
 @pytest.mark.parametrize(
     "proto", [b"", b"plain text", handmade_model(1)[:-3], handmade_model(3)], ids=range(4)
 )
