@@ -10,7 +10,7 @@ from epipanel.functions.columns import column
 from epipanel.functions.numeric import count_true, nan_to_null, outside
 from epipanel.functions.text import parse_instant
 from epipanel.operators.ingest import keep_population
-from epipanel.operators.joins import ROWS_PER_TASK, Lookup, hot_keys, key_hash
+from epipanel.operators.joins import Lookup
 from epipanel.operators.lags import add_row_lags
 from epipanel.operators.ordering import highest_first, keep_latest, top_per_group
 from epipanel.operators.quality import rows_in_repeated_keys
@@ -24,22 +24,15 @@ FIGURE_KEYS = ("IndicatorCode", "SpatialDim", "TimeDim", "Dim1", "Dim2", "Dim3")
 _SKETCH_LOG_SIZE = 14
 
 
-def latest_observations(observations: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def latest_observations(observations: DataFrame) -> DataFrame:
     """The current record of each figure, and the number of versions that the figure has had.
 
-    The latest release instant wins, then the highest id. An unreadable date is earliest.
+    The latest release instant wins, then the highest id. An unreadable date is earliest. Both
+    steps are aggregates, so a hot figure is thinned before each shuffle.
     """
     records = observations.select(*FIGURE_KEYS, "Id", "NumericValue", "Low", "High", "Date")
     recency = F.struct(parse_instant(F.col("Date")), "Id")
-
-    def resolve(rows: DataFrame) -> DataFrame:
-        return keep_latest(rows.distinct(), FIGURE_KEYS, recency, count_as="n_versions")
-
-    # Most figures have one record, so combining gains them nothing and both steps share a shuffle.
-    # Hot figures are combined before each step.
-    is_hot = key_hash(FIGURE_KEYS).isin(list(hot_keys(records, FIGURE_KEYS, rows_per_task)))
-    ordinary = records.where(~is_hot).repartition(*FIGURE_KEYS)
-    return resolve(ordinary).union(resolve(records.where(is_hot)))
+    return keep_latest(records.distinct(), FIGURE_KEYS, recency, count_as="n_versions")
 
 
 def indicator_quality(
