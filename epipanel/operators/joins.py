@@ -1,7 +1,7 @@
 """Equi-joins in which null matches null and no single key can swamp a task."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +14,9 @@ from epipanel.sources.tables import small_frame
 
 # A key is hot if it alone gives more rows than this.
 ROWS_PER_TASK = 100_000
-# The hottest keys are split. Each of the rest holds under a thousandth of the work and is
-# handled whole, like any ordinary key.
-MAX_HOT_KEYS = 1_000
+# The hashes of this many keys fit a broadcast. Any further key holds under 1/250,000 of the work,
+# 400 MB of 100 TB, and is handled whole like an ordinary one.
+MAX_HOT_KEYS = 250_000
 MAX_SLICES = 20_000
 BROADCAST_BYTES = 32 * 2**20
 
@@ -72,6 +72,15 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*map(column, keys))
 
 
+def part_hot_rows(
+    frame: DataFrame, keys: Sequence[str], hashes: Iterable[int]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key_hash`` is not among the ``hashes`` of hot keys, and the others."""
+    hot = F.broadcast(small_frame(frame.sparkSession, zip(hashes), "_hash long"))
+    matches = key_hash(keys) == hot["_hash"]
+    return frame.join(hot, matches, "left_anti"), frame.join(hot, matches, "left_semi")
+
+
 class Lookup:
     """A table with one row per key, such as group statistics, to be attached to many rows.
 
@@ -152,19 +161,19 @@ def _deal(
     """
     (picked, n_choices), (repeated, n_copies) = pick, repeat
     plan = small_frame(side.sparkSession, grids, "_hash long, _height int, _width int")
-    is_hot = key_hash(keys).isin([hashed for hashed, _, _ in grids])
+    is_hot = key_hash(keys) == F.col("_hash")
     # Rows are dealt in turn, which spreads even identical ones. As in Spark's own round-robin
     # shuffle they are sorted by content first, so that a retried task deals them as before.
     turn = F.monotonically_increasing_id() + F.spark_partition_id()
     dealt = (
-        side.join(F.broadcast(plan), key_hash(keys) == F.col("_hash"))
+        side.join(F.broadcast(plan), is_hot)
         .sortWithinPartitions(F.xxhash64(*map(column, side.columns)))
         .withColumn(picked, F.pmod(turn, F.col(n_choices)).cast("int"))
         .withColumn(repeated, F.explode(F.sequence(F.lit(0), F.col(n_copies) - 1)))
         .drop(*plan.columns)
     )
-    ordinary = side.where(~is_hot).withColumns({picked: F.lit(0), repeated: F.lit(0)})
-    return ordinary.unionByName(dealt)
+    ordinary = side.join(F.broadcast(plan), is_hot, "left_anti")
+    return ordinary.withColumns({picked: F.lit(0), repeated: F.lit(0)}).unionByName(dealt)
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:

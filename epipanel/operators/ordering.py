@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.columns import quoted
 from epipanel.functions.numeric import RANKING_DECIMALS, round_half_even
-from epipanel.operators.joins import MAX_SLICES, Lookup, key_hash
+from epipanel.operators.joins import MAX_SLICES, Lookup, key_hash, part_hot_rows
 from epipanel.sources.scratch import pin_partitions
 
 # monotonically_increasing_id keeps a row's place in its partition in this many low bits.
@@ -87,9 +87,9 @@ def number_within_keys(
     if not hot:
         return _number(frame, keys, order)
 
-    is_hot = key_hash(keys).isin(list(hot))
+    ordinary, crowded = part_hot_rows(frame, keys, hot)
     n_ranges = min(sum(hot.values()), MAX_SLICES)
-    ranges = frame.where(is_hot).repartitionByRange(n_ranges, *keys, *order)
+    ranges = crowded.repartitionByRange(n_ranges, *keys, *order)
     ranges = pin_partitions(ranges).withColumn("_range", F.spark_partition_id())
     pieces = [*keys, "_range"]
 
@@ -110,7 +110,7 @@ def number_within_keys(
         .withColumn("successor", F.coalesce("successor", "_next_head"))
         .drop("_range", "_before", "_next_head")
     )
-    return _number(frame.where(~is_hot), keys, order).unionByName(stitched)
+    return _number(ordinary, keys, order).unionByName(stitched)
 
 
 def _number(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -60,6 +60,14 @@ def test_split_join_sorts_no_ordinary_row_before_the_shuffle(spark, tmp_path):
     assert [("Sort" in cold, "Sort" in hot) for cold, _, hot in branches] == [(False, True)] * 2
 
 
+def test_thousands_of_hot_keys_are_all_split(spark):
+    rows = spark.range(15_000).selectExpr("id % 5000 AS key", "id AS a")
+    assert Counter(joins.hot_keys(rows, ["key"], rows_per_task=2).values()) == {2: 5_000}
+    joined = joins.join_splitting_hot_keys(rows, rows.toDF("key", "b"), ["key"], rows_per_task=2)
+    pairs = [(a % 5_000, a, b) for a in range(15_000) for b in range(a % 5_000, 15_000, 5_000)]
+    assert sorted(map(tuple, joined.collect())) == sorted(pairs)
+
+
 def test_lookup_counts_binary_and_nested_values(spark):
     table = spark.range(1).selectExpr("id", "struct(binary(repeat('x', 1000)) AS blob) AS nested")
     assert not joins.Lookup(table, ["id"], broadcast_bytes=1000).is_small
