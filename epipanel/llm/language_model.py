@@ -15,7 +15,7 @@ from epipanel.llm.batches import text_slices
 from epipanel.llm.maxent import SMOOTHING, WIDTH, Maxent, Tokens, newton_step
 from epipanel.llm.ragged import sums, to_lists
 from epipanel.operators.joins import Lookup
-from epipanel.sources.scratch import materialize
+from epipanel.sources.scratch import materialize, releasing_scratch
 
 # A task hands on its word counts whenever it has this many tokens, and a gradient is worth its
 # transfer only if it covers about as many.
@@ -118,12 +118,11 @@ def train_language_model(
     n_tokens = vocabulary.observed["n_tokens"] or 0
 
     is_frequent = F.col("count") > _highest_rare_count(vocabulary.frame, training.frequent_words)
-    frequent = vocabulary.frame.where(is_frequent).toArrow()
-    frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
+    frequent = _by_falling_count(vocabulary.frame.where(is_frequent))
+    pa.default_memory_pool().release_unused()
     weights = np.zeros((2**training.table_bits, WIDTH), np.float32)
     parameters = {
-        "words": frequent["word"].to_numpy(),
-        "counts": frequent["count"].to_numpy(),
+        **frequent,
         "total_mass": n_tokens + SMOOTHING * (vocabulary.n_rows + 1),
         "weights": weights,
         "contexts": training.contexts,
@@ -135,8 +134,9 @@ def train_language_model(
     curvature = np.full_like(weights, training.prior_strength)
     for turn in range(training.n_updates):
         share = texts.where(F.col("part") == turn).select("text").coalesce(n_tasks)
-        for rows, observed, expected in _tallies(share, parameters):
-            newton_step(weights[rows], curvature[rows], observed, expected)
+        with releasing_scratch(docs.sparkSession):
+            for rows, observed, expected in _tallies(share, parameters):
+                newton_step(weights[rows], curvature[rows], observed, expected)
     return LanguageModel(n_tokens, vocabulary.frame.where(~is_frequent), parameters)
 
 
@@ -151,10 +151,18 @@ def _highest_rare_count(vocabulary: DataFrame, n_frequent: int) -> int:
     return int(rare.max(initial=0))
 
 
+def _by_falling_count(frequent: DataFrame) -> dict[str, np.ndarray]:
+    """The ``words`` and ``counts`` of a bounded part of the vocabulary, ties in word order."""
+    words, counts = (values.to_numpy() for values in frequent.select("word", "count").toArrow())
+    order = np.lexsort((words, -counts))
+    return {"words": words[order], "counts": counts[order]}
+
+
 def _tallies(texts: DataFrame, parameters: dict) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """The observed and expected counts of ``texts`` for each block of weight rows.
 
-    The executors add up the tasks' tables block by block, so only one table is collected.
+    The executors add up the tasks' tables block by block. Their sum is stored, and fetched a
+    partition at a time.
     """
     shipped = texts.sparkSession.sparkContext.broadcast(parameters)
 
@@ -167,9 +175,10 @@ def _tallies(texts: DataFrame, parameters: dict) -> Iterator[tuple[slice, np.nda
                 yield _pack(first, block)
 
     by_task = texts.mapInArrow(tally, _TALLIES)
-    totals = by_task.repartition("block").mapInArrow(_add_blocks, _TALLIES).collect()
+    totals = by_task.repartition("block").mapInArrow(_add_blocks, _TALLIES)
+    stored = materialize(totals, "tallies").frame
     shipped.destroy()
-    for first, packed in totals:
+    for first, packed in stored.toLocalIterator():
         tables = np.frombuffer(packed, np.float32).reshape(2, -1, WIDTH)
         yield slice(first, first + _ROWS_PER_BLOCK), *tables
 
