Shuffle records once in latest_observations

Symptom: latest_observations shuffled 239 MB for 0.06 GB of input (1.6 million records).
Evidence: Most figures have one record, so neither aggregate thinned anything: dropping copies shuffled 1,593,965 rows (85 MB) and picking the latest shuffled 1,575,198 again (154 MB).
Fix: Both steps now share one shuffle and one sort by figure. A count of the keys in 4,096 hash buckets sets hot figures aside, and those keep the two aggregates so that none fills a task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 394 -> 318 s, shuffle 2.62 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.57 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 470 -> 201 MB; at 6 GB of input CPU 1367 -> 1160 s, shuffle 15.79 -> 6.06 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 3.41 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 537 -> 201 MB; with hot keys, at 1 GB of input CPU 366 -> 333 s, shuffle 2.38 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.57 GB, longest task 9 -> 15 s, peak JVM execution memory of a task 470 -> 235 MB.

@@ -10,9 +10,14 @@ from epipanel.functions.columns import column
 from epipanel.functions.numeric import count_true, nan_to_null, outside
 from epipanel.functions.text import parse_instant
 from epipanel.operators.ingest import keep_population
-from epipanel.operators.joins import Lookup
+from epipanel.operators.joins import ROWS_PER_TASK, Lookup, in_hot_bucket
 from epipanel.operators.lags import add_row_lags
-from epipanel.operators.ordering import highest_first, keep_latest, top_per_group
+from epipanel.operators.ordering import (
+    distinct_within_keys,
+    highest_first,
+    keep_latest,
+    top_per_group,
+)
 from epipanel.operators.quality import rows_in_repeated_keys
 from epipanel.operators.quantiles import group_for_sketches
 from epipanel.spec import DIABETES_OBESITY, PanelSpec
@@ -24,15 +29,23 @@ FIGURE_KEYS = ("IndicatorCode", "SpatialDim", "TimeDim", "Dim1", "Dim2", "Dim3")
 _SKETCH_LOG_SIZE = 14
 
 
-def latest_observations(observations: DataFrame) -> DataFrame:
+def latest_observations(observations: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """The current record of each figure, and the number of versions that the figure has had.
 
-    The latest release instant wins, then the highest id. An unreadable date is earliest. Both
-    steps are aggregates, so a hot figure is thinned before each shuffle.
+    The latest release instant wins, then the highest id. An unreadable date is earliest.
+
+    Most figures have one record, so one shuffle serves both to drop copies and to pick the latest.
+    Hot figures take an aggregate for each step, which thins them before each shuffle.
     """
     records = observations.select(*FIGURE_KEYS, "Id", "NumericValue", "Low", "High", "Date")
     recency = F.struct(parse_instant(F.col("Date")), "Id")
-    return keep_latest(records.distinct(), FIGURE_KEYS, recency, count_as="n_versions")
+
+    def current(versions: DataFrame) -> DataFrame:
+        return keep_latest(versions, FIGURE_KEYS, recency, count_as="n_versions")
+
+    is_hot = in_hot_bucket(records, FIGURE_KEYS, rows_per_task)
+    ordinary = distinct_within_keys(records.where(~is_hot), FIGURE_KEYS)
+    return current(ordinary).union(current(records.where(is_hot).distinct()))
 
 
 def indicator_quality(

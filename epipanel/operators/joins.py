@@ -18,6 +18,8 @@ ROWS_PER_TASK = 100_000
 # 400 MB of 100 TB, and is handled whole like an ordinary one.
 MAX_HOT_KEYS = 250_000
 MAX_SLICES = 20_000
+# Keys that are nearly as many as their rows are counted in this many buckets, not one by one.
+KEY_BUCKETS = 4096
 BROADCAST_BYTES = 32 * 2**20
 
 
@@ -67,6 +69,20 @@ def hot_keys(
     return {hashed: _tasks_for(n_rows, rows_per_task) for hashed, n_rows in hottest}
 
 
+def in_hot_bucket(
+    frame: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+) -> Column:
+    """Whether a row's key is hot in ``frame``, or shares its hash bucket with one that is.
+
+    Unlike ``hot_keys``, this shuffles next to nothing even if most keys have one row. Such keys
+    fill the buckets evenly, so a hot key shows as its bucket's excess over the emptiest one.
+    """
+    bucket = F.pmod(key_hash(keys), F.lit(KEY_BUCKETS))
+    sizes = dict(frame.groupBy(bucket).count().collect())
+    least = min(sizes.get(number, 0) for number in range(KEY_BUCKETS))
+    return bucket.isin([number for number, size in sizes.items() if size - least > rows_per_task])
+
+
 def key_hash(keys: Sequence[str]) -> Column:
     """A short stand-in for a key. A collision only splits an ordinary key along with a hot one."""
     return F.xxhash64(*map(column, keys))

@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epipanel.functions.columns import quoted
+from epipanel.functions.columns import column, quoted
 from epipanel.functions.numeric import RANKING_DECIMALS, round_half_even
 from epipanel.operators.joins import MAX_SLICES, Lookup, key_hash, part_hot_rows
 from epipanel.sources.scratch import pin_partitions
@@ -62,6 +62,26 @@ def keep_latest(
     return latest.select(*[x if x in keys else f"_row.{quoted(x)}" for x in frame.columns], *count)
 
 
+def distinct_within_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct rows, laid out so that ``keep_latest`` need not shuffle or sort them again.
+
+    All rows of a key meet in one task, so hot keys must be set aside first.
+    """
+    group = [key_hash(keys), *keys]
+    others = [quoted(name) for name in frame.columns if name not in keys]
+    in_order = Window.partitionBy(*group).orderBy(*others)
+    # As in ``distinct``, -0.0 comes out as 0.0.
+    numbers = {name: column(name) + 0 for name, kind in frame.dtypes if kind in ("float", "double")}
+    return (
+        frame.withColumns(numbers)
+        .repartition(*keys)
+        .sortWithinPartitions(*group, *others)
+        .withColumn("_is_copy", F.row_number().over(in_order) > F.rank().over(in_order))
+        .where(~F.col("_is_copy"))
+        .drop("_is_copy")
+    )
+
+
 def number_rows(frame: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """``frame`` sorted by ``order``, with each row's place in the whole table, from 0.
 

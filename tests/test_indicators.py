@@ -25,6 +25,40 @@ def test_the_latest_instant_wins_and_then_the_highest_id(spark):
     assert rows_of(latest, "Id", "NumericValue", "n_versions") == [(1, 1.0, 3), (5, None, 2)]
 
 
+@pytest.mark.parametrize("rows_per_task", [100, 4, 0], ids=["ordinary", "one hot", "all hot"])
+def test_odd_records_resolve_alike_in_ordinary_and_hot_figures(spark, rows_per_task):
+    # Made up for the test: blank keys, unreadable dates, and one id with two contents.
+    records = [
+        record("A", 2000, 1.0, Id=1, Date="2025-01-01T00:00:00Z"),
+        record("A", 2000, 2.0, Id=1, Date="2025-01-02T00:00:00Z"),
+        record("A", 2000, NAN, Id=2, Date=""),
+        record("A", 2000, 3.0, Id=3, Dim2="", Low=-0.0),
+        record("A", 2000, 4.0, Id=4, Dim3=""),
+        record(None, None, 5.0, Id=5, Dim1=None, Date="soon"),
+        record(None, None, None, Id=6, Dim1=None),
+    ]
+    store = observations(spark, records * 2).repartition(3)
+    latest = indicators.latest_observations(store, rows_per_task)
+    found = rows_of(latest, "Id", "NumericValue", "n_versions")
+    assert found == [(1, 2.0, 3), (3, 3.0, 1), (4, 4.0, 1), (6, None, 2)]
+    assert str(latest.where("Id = 3").first().Low) == "0.0"
+    assert rows_of(indicators.latest_observations(store.limit(0), rows_per_task)) == []
+
+
+def test_a_hot_figure_is_thinned_before_it_is_gathered(spark, monkeypatch):
+    gathered, gather = [], indicators.distinct_within_keys
+
+    def recorded(rows, keys):
+        gathered.extend(rows_of(rows, "SpatialDim"))
+        return gather(rows, keys)
+
+    monkeypatch.setattr(indicators, "distinct_within_keys", recorded)
+    records = [record("HOT", 2000, 1.0)] * 50 + [record("COLD", 2000, 2.0)] * 2
+    latest = indicators.latest_observations(observations(spark, records), rows_per_task=20)
+    assert rows_of(latest, "SpatialDim", "Id", "n_versions") == [("COLD", 51, 2), ("HOT", 49, 50)]
+    assert gathered == [("COLD",)] * 2
+
+
 def test_quality_covers_unlisted_and_silent_indicators(spark):
     records = [
         record("A", 1900, 101.0),

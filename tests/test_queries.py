@@ -78,6 +78,11 @@ def test_one_scan_and_one_shuffle(plan, name):
     assert (plan(name).count("FileScan"), plan(name).count("Exchange")) == (1, 1)
 
 
+def test_ordinary_figures_are_shuffled_and_sorted_once(plan):
+    found = plan("latest_observations")
+    assert (found.count("Exchange"), found.count("Sort [")) == (1, 1)
+
+
 def test_filters_and_columns_reach_the_scan(plan):
     scan = plan("top_countries_by_indicator").partition("FileScan")[2]
     assert "EqualTo(Dim1,SEX_BTSX)" in scan and "Comments" not in scan

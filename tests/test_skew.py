@@ -68,6 +68,12 @@ def test_thousands_of_hot_keys_are_all_split(spark):
     assert sorted(map(tuple, joined.collect())) == sorted(pairs)
 
 
+def test_a_bucket_is_hot_by_its_excess_and_not_by_the_size_of_the_table(spark):
+    rows = spark.range(2_000_000).selectExpr("if(id < 1000, NULL, id) AS key")
+    hot = rows.where(joins.in_hot_bucket(rows, ["key"], rows_per_task=300))
+    assert hot.where("key IS NULL").count() == 1000 and hot.count() < 2000
+
+
 def test_lookup_counts_binary_and_nested_values(spark):
     table = spark.range(1).selectExpr("id", "struct(binary(repeat('x', 1000)) AS blob) AS nested")
     assert not joins.Lookup(table, ["id"], broadcast_bytes=1000).is_small
