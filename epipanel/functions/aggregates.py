@@ -4,7 +4,7 @@ Merging partial means leaves rounding noise, so the variance of a constant colum
 out as zero. Constancy is therefore always decided by comparing the extremes.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from epipanel.functions.columns import formula
@@ -14,9 +14,10 @@ from epipanel.functions.numeric import clip
 EXACT_RMSE = 1e-9
 
 
-def mean(value: str) -> Column:
-    """The mean, which for a constant group is exactly that constant."""
-    return formula("if(min({x}) < max({x}), avg({x}), min({x}))", x=value)
+def mean(value: str, window: WindowSpec | None = None) -> Column:
+    """The mean, which for a constant group or ``window`` is exactly that constant."""
+    low, high, average = _aggregates(["min({x})", "max({x})", "avg({x})"], window, x=value)
+    return F.when(low < high, average).otherwise(low)
 
 
 def population_std(value: str) -> Column:
@@ -24,10 +25,11 @@ def population_std(value: str) -> Column:
     return formula("if(min({x}) = max({x}), 0, stddev_pop({x}))", x=value)
 
 
-def slope(value: str, period: str, min_points: int) -> Column:
+def slope(value: str, period: str, min_points: int, window: WindowSpec | None = None) -> Column:
     """The least-squares slope of ``value`` on ``period``; null below ``min_points`` values."""
-    fitted = formula("if(min({y}) = max({y}), 0, regr_slope({y}, {x}))", y=value, x=period)
-    return F.when(F.count(value) >= min_points, fitted)
+    templates = ["count({y})", "min({y})", "max({y})", "regr_slope({y}, {x})"]
+    n, low, high, fitted = _aggregates(templates, window, y=value, x=period)
+    return F.when(n >= min_points, F.when(low == high, 0).otherwise(fitted))
 
 
 def pearson(x: str, y: str) -> Column:
@@ -55,3 +57,9 @@ def r_squared(rmse: Column, target_std: Column) -> Column:
     """``1 - SSE / SST``. For a constant target it is 1 if the predictions are exact, else 0."""
     exact = (rmse < EXACT_RMSE).cast("double")
     return F.coalesce(1 - F.try_divide(rmse, target_std) ** 2, exact)
+
+
+def _aggregates(templates: list[str], window: WindowSpec | None, **columns: str) -> list[Column]:
+    """Each ``formula`` over the group, or over the ``window`` if there is one."""
+    aggregates = [formula(template, **columns) for template in templates]
+    return [aggregate.over(window) for aggregate in aggregates] if window else aggregates

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from epipanel.functions.aggregates import mean, population_std, slope
@@ -10,7 +10,15 @@ from epipanel.functions.columns import column
 from epipanel.functions.numeric import count_true, nan_to_null, outside
 from epipanel.functions.text import parse_instant
 from epipanel.operators.ingest import keep_population
-from epipanel.operators.joins import ROWS_PER_TASK, Lookup, in_hot_bucket
+from epipanel.operators.joins import (
+    MAX_HOT_KEYS,
+    ROWS_PER_TASK,
+    Lookup,
+    gather_by,
+    in_hot_bucket,
+    key_hash,
+    part_hot_rows,
+)
 from epipanel.operators.lags import add_row_lags
 from epipanel.operators.ordering import (
     distinct_within_keys,
@@ -150,16 +158,37 @@ def usable_values(observations: DataFrame, spec: PanelSpec = DIABETES_OBESITY) -
     )
 
 
-def indicator_cells(observations: DataFrame, spec: PanelSpec = DIABETES_OBESITY) -> DataFrame:
+def indicator_cells(
+    observations: DataFrame, spec: PanelSpec = DIABETES_OBESITY, by: Sequence[str] = ()
+) -> DataFrame:
     """One ``value`` per indicator, entity and period: the mean of its ``usable_values``.
 
     This is where skew ends. However many districts and revisions an entity reports, its series
     has one cell per period.
+
+    If a window in period order follows, ``by`` names its keys: the entity, and perhaps the
+    indicator. A first scan then counts the records. Below two per cell, shuffling them once by
+    those keys is cheaper than shuffling the cells twice. Crowded series are still averaged first.
     """
+
+    def averaged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("indicator_code", *spec.keys).agg(mean("value").alias("value"))
+
+    values, series = usable_values(observations, spec), ["indicator_code", spec.entity]
+    if not by:
+        return averaged(values)
+    hashes, n_rows, n_cells = _count_series(values, series, spec)
+    if n_rows >= 2 * n_cells or len(hashes) == MAX_HOT_KEYS:
+        return averaged(values)
+
+    ordinary, crowded = part_hot_rows(values, series, hashes)
+    others = [key for key in (spec.period, *series) if key not in by]
+    cell = Window.partitionBy(*by, *others).orderBy("value")
     return (
-        usable_values(observations, spec)
-        .groupBy("indicator_code", *spec.keys)
-        .agg(mean("value").alias("value"))
+        gather_by(ordinary.unionByName(averaged(crowded)), by, n_rows)
+        .withColumns({"value": mean("value", _whole(cell)), "_turn": F.row_number().over(cell)})
+        .where(F.col("_turn") == 1)
+        .drop("_turn")
     )
 
 
@@ -203,14 +232,22 @@ def wide_panel(
 
 
 def top_entities(cells: DataFrame, spec: PanelSpec = DIABETES_OBESITY, k: int = 10) -> DataFrame:
-    """Per indicator, the ``k`` entities with the highest ``mean`` and the highest ``slope``."""
+    """Per indicator, the ``k`` entities with the highest ``mean`` and the highest ``slope``.
+
+    A window scores each series. It can share its shuffle and its sort with ``indicator_cells``,
+    whereas an aggregate would hold hash tables beside that sort.
+    """
     rankings = ["indicator_code", "ranking"]
+    series = Window.partitionBy(spec.entity, "indicator_code").orderBy(spec.period)
     scores = (
-        cells.groupBy("indicator_code", spec.entity)
-        .agg(
-            mean("value").alias("mean"),
-            slope("value", spec.period, spec.min_trend_points).alias("slope"),
+        cells.select(
+            "indicator_code",
+            spec.entity,
+            mean("value", _whole(series)).alias("mean"),
+            slope("value", spec.period, spec.min_trend_points, _whole(series)).alias("slope"),
+            F.row_number().over(series).alias("_turn"),
         )
+        .where(F.col("_turn") == 1)
         .unpivot(["indicator_code", spec.entity], ["mean", "slope"], "ranking", "score")
         .where(F.col("score").isNotNull())
     )
@@ -218,6 +255,37 @@ def top_entities(cells: DataFrame, spec: PanelSpec = DIABETES_OBESITY, k: int =
     return ranked.select(*rankings, "place", spec.entity, "score")
 
 
+def _count_series(
+    values: DataFrame, series: Sequence[str], spec: PanelSpec
+) -> tuple[list[int], int, int]:
+    """The ``key_hash`` of each crowded series, and about how many rows and cells all series have.
+
+    A series is crowded if it has over two records for every period of the study. It counts with
+    just that many rows, since it will be thinned.
+    """
+    first, last = spec.period_range
+    most = 2 * (last - first + 1)
+    span = F.max(spec.period).cast("double") - F.min(spec.period) + 1
+    totals = Observation()
+    crowded = (
+        values.groupBy(key_hash(series).alias("hash"))
+        .agg(F.count("*").alias("n"), span.alias("span"))
+        .observe(
+            totals,
+            F.sum(F.least("n", F.lit(most))).alias("rows"),
+            F.sum(F.least("n", "span").cast("long")).alias("cells"),
+        )
+        .where(F.col("n") > most)
+        .limit(MAX_HOT_KEYS)
+        .collect()
+    )
+    return [row.hash for row in crowded], totals.get["rows"] or 0, totals.get["cells"] or 0
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def _estimate(sketch: Column) -> Column:
     # A sketch that was never merged estimates from its insertion order. Merging it with itself
     # makes the estimate depend on the set of values alone.

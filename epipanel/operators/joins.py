@@ -97,6 +97,12 @@ def part_hot_rows(
     return frame.join(hot, matches, "left_anti"), frame.join(hot, matches, "left_semi")
 
 
+def gather_by(frame: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Partition by ``keys``, over more tasks than the session asks for if ``n_rows`` fill more."""
+    asked_for = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(max(asked_for, _tasks_for(n_rows, ROWS_PER_TASK)), *keys)
+
+
 class Lookup:
     """A table with one row per key, such as group statistics, to be attached to many rows.
 

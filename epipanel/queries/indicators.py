@@ -1,11 +1,14 @@
 """All indicators of the record store at once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from epipanel.operators import correlation, indicators, profile
 from epipanel.plans.features import widen
 from epipanel.sources.dataset import load, table_path
 from epipanel.sources.scratch import materialize, scratch_path
+from epipanel.spec import DIABETES_OBESITY as STUDY
 
 # The catalog labels of the indicators that go into the wide panel.
 PANEL_LABELS = (
@@ -82,8 +85,8 @@ def lagged_predictor_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_countries_by_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest and the ten fastest-rising countries of every indicator."""
-    return indicators.top_entities(_cells(spark, data_dir))
+    return indicators.top_entities(_cells(spark, data_dir, by=[STUDY.entity, "indicator_code"]))
 
 
-def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return indicators.indicator_cells(load(spark, data_dir, "observations"))
+def _cells(spark: SparkSession, data_dir: str, by: Sequence[str] = ()) -> DataFrame:
+    return indicators.indicator_cells(load(spark, data_dir, "observations"), by=by)

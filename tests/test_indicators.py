@@ -7,10 +7,11 @@ import pytest
 from epipanel.operators import correlation, indicators
 from epipanel.sources.tables import small_frame
 from tests.samples import DIABETES, OBESITY, observations, record
-from tests.support import NAN, assert_same_rows, rows_of, session_settings
+from tests.support import NAN, assert_same_rows, plan_of, rows_of, session_settings
 
 CATALOG_SCHEMA = "indicator_code string, label string, unit string"
 CELL_SCHEMA = "indicator_code string, country_code string, year long, value double"
+SERIES = ["country_code", "indicator_code"]
 
 
 def test_the_latest_instant_wins_and_then_the_highest_id(spark):
@@ -82,6 +83,45 @@ def test_a_constant_indicator_has_no_z_score_however_often_it_repeats(spark):
     assert rows_of(features, "value", "value_scaled") == [(0.1, None)] * 7
 
 
+@pytest.mark.parametrize("by", [(), SERIES], ids=["scattered", "by series"])
+def test_odd_records_give_the_same_cells_in_every_layout(spark, by):
+    # Made up for the test: unusable records, a blank code, absurd years and a crowded series.
+    unusable = [record(None, 2000, 1.0), record("A", None, 1.0), record("A", 2000, 1.0, Dim1=None)]
+    unusable += [record("A", 2000, None), record("A", 2002, NAN)]
+    records = [record("A", 2000, 1.0, Id=-1)] * 2 + [record("A", 2000, 4.0)]
+    records += [record("A", 2001, 0.1)] * 3 + [record("A", 2001, 7.0, IndicatorCode=OBESITY)]
+    records += [record("HOT", 2000 + n % 2, float(n)) for n in range(300)]
+    singles = [("", -(2**63), 5.0), ("", 2**63 - 1, 5.0)]
+    singles += [(code, year, 6.0) for code in ("a", "A ", "B") for year in range(1975, 2025)]
+    records += [record(*single) for single in singles]
+    means = [("A", 2000, 2.0), ("A", 2001, 0.1), ("HOT", 2000, 149.0), ("HOT", 2001, 150.0)]
+    expected = [(OBESITY, "A", 2001, 7.0), *[(DIABETES, *cell) for cell in means + singles]]
+
+    cells = indicators.indicator_cells(observations(spark, records + unusable), by=by)
+    assert ("Window" in plan_of(cells)) == bool(by)
+    assert rows_of(cells) == sorted(expected)
+    for nothing in (unusable, []):
+        assert rows_of(indicators.indicator_cells(observations(spark, nothing), by=by)) == []
+
+
+def test_a_crowded_series_is_averaged_before_it_is_gathered(spark, monkeypatch):
+    gathered, gather = [], indicators.gather_by
+
+    def recorded(rows, *layout):
+        gathered.extend(rows_of(rows, "country_code"))
+        return gather(rows, *layout)
+
+    monkeypatch.setattr(indicators, "gather_by", recorded)
+    records = [record("HOT", 2000, 1.0)] * 1000 + [record(f"C{n}", 2000, 1.0) for n in range(200)]
+    assert indicators.indicator_cells(observations(spark, records), by=SERIES).count() == 201
+    assert gathered.count(("HOT",)) == 1
+
+
+def test_records_are_not_gathered_where_most_cells_have_several(spark):
+    store = observations(spark, [record("A", 2000 + n % 5, 1.0) for n in range(15)])
+    assert "REPARTITION" not in plan_of(indicators.indicator_cells(store, by=SERIES))
+
+
 def test_wide_panel_takes_the_lowest_code_of_a_label(spark):
     records = [
         record("A", 2000, 1.0),

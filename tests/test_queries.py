@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from epipanel.queries.catalog import QUERIES
+from epipanel.sources.dataset import RECORD_SCHEMA
 from tests.support import assert_matches_sql, plan_of
 
 # The last digit of the queries that round.
@@ -83,6 +84,15 @@ def test_ordinary_figures_are_shuffled_and_sorted_once(plan):
     assert (found.count("Exchange"), found.count("Sort [")) == (1, 1)
 
 
+def test_series_are_shuffled_and_sorted_once_before_they_are_ranked(plan):
+    scoring = plan("top_countries_by_indicator").partition("Expand")[2]
+    assert (scoring.count("Exchange"), scoring.count("Sort [")) == (1, 1)
+
+
+def test_an_empty_store_has_no_rankings(run):
+    assert run(QUERIES["top_countries_by_indicator"], [], RECORD_SCHEMA, "observations").isEmpty()
+
+
 def test_filters_and_columns_reach_the_scan(plan):
     scan = plan("top_countries_by_indicator").partition("FileScan")[2]
     assert "EqualTo(Dim1,SEX_BTSX)" in scan and "Comments" not in scan

@@ -74,6 +74,11 @@ def test_a_bucket_is_hot_by_its_excess_and_not_by_the_size_of_the_table(spark):
     assert hot.where("key IS NULL").count() == 1000 and hot.count() < 2000
 
 
+def test_gathered_rows_get_more_tasks_as_they_grow(spark):
+    rows, sizes = spark.range(10), [10, 20 * joins.ROWS_PER_TASK]
+    assert [joins.gather_by(rows, ["id"], n).rdd.getNumPartitions() for n in sizes] == [8, 20]
+
+
 def test_lookup_counts_binary_and_nested_values(spark):
     table = spark.range(1).selectExpr("id", "struct(binary(repeat('x', 1000)) AS blob) AS nested")
     assert not joins.Lookup(table, ["id"], broadcast_bytes=1000).is_small
