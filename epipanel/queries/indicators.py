Shuffle each country once in lagged_predictor_screen

Symptom: lagged_predictor_screen shuffled 55 MB for 0.06 GB of input to return 60 rows.
Evidence: Nearly the same rows moved twice: 1,063,189 to be averaged into cells (30 MB), then 1,031,042 by country to pair the years (25 MB).
Fix: The query now has indicator_cells gather records by country, so that averaging and pairing share one shuffle and one sort. Crowded series are still averaged beforehand, so a hot country does not fill a task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 236 -> 262 s, shuffle 0.59 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.56 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 327 -> 104 MB; at 6 GB of input CPU 680 -> 651 s, shuffle 3.60 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 3.34 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 705 -> 168 MB; with hot keys, at 1 GB of input CPU 213 -> 229 s, shuffle 0.49 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.55 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 277 -> 104 MB.

@@ -80,7 +80,7 @@ def indicator_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lagged_predictor_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each indicator, up to five years earlier, moves with diabetes."""
-    return correlation.screen_lagged_predictors(_cells(spark, data_dir))
+    return correlation.screen_lagged_predictors(_cells(spark, data_dir, by=[STUDY.entity]))
 
 
 def top_countries_by_indicator(spark: SparkSession, data_dir: str) -> DataFrame:

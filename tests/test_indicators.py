@@ -83,7 +83,7 @@ def test_a_constant_indicator_has_no_z_score_however_often_it_repeats(spark):
     assert rows_of(features, "value", "value_scaled") == [(0.1, None)] * 7
 
 
-@pytest.mark.parametrize("by", [(), SERIES], ids=["scattered", "by series"])
+@pytest.mark.parametrize("by", [(), SERIES, ["country_code"]], ids=["plain", "series", "country"])
 def test_odd_records_give_the_same_cells_in_every_layout(spark, by):
     # Made up for the test: unusable records, a blank code, absurd years and a crowded series.
     unusable = [record(None, 2000, 1.0), record("A", None, 1.0), record("A", 2000, 1.0, Dim1=None)]
@@ -181,6 +181,22 @@ def test_predictor_screen_matches_a_join_per_lag(spark, cells):
     assert_same_rows(correlation.screen_lagged_predictors(frame), expected)
 
 
+def test_predictor_screen_is_the_same_on_records_gathered_by_country(spark, cells):
+    # Made up for the test: copies, revisions, a crowded target series and unusable records.
+    rows = enumerate(cells.itertuples(index=False))
+    records = [record(*cell, IndicatorCode=code, Id=-n) for n, (code, *cell) in rows]
+    records += records[::7] + [record("C1", 2005, float(n)) for n in range(150)]
+    records += [record("C2", 2004, 3.0), record(None, 2004, 1.0), record("C2", None, 1.0)]
+    records += [record("C3", 2004, NAN), record("C3", 2005, None)]
+    store = observations(spark, records)
+    gathered = indicators.indicator_cells(store, by=["country_code"])
+    assert "REPARTITION" in plan_of(gathered)
+    assert_same_rows(
+        correlation.screen_lagged_predictors(gathered),
+        correlation.screen_lagged_predictors(indicators.indicator_cells(store)),
+    )
+
+
 def test_sketched_coverage_is_close_and_ignores_repeats(spark):
     store = spark.range(120_000, numPartitions=1).selectExpr(
         "if(id < 100000, 'many', 'few') AS IndicatorCode",

@@ -89,8 +89,14 @@ def test_series_are_shuffled_and_sorted_once_before_they_are_ranked(plan):
     assert (scoring.count("Exchange"), scoring.count("Sort [")) == (1, 1)
 
 
-def test_an_empty_store_has_no_rankings(run):
-    assert run(QUERIES["top_countries_by_indicator"], [], RECORD_SCHEMA, "observations").isEmpty()
+def test_countries_are_shuffled_and_sorted_once_before_their_years_are_paired(plan):
+    pairing = plan("lagged_predictor_screen").partition("Generate")[2]
+    assert (pairing.count("Exchange"), pairing.count("Sort [")) == (1, 1)
+
+
+@pytest.mark.parametrize("name", ["top_countries_by_indicator", "lagged_predictor_screen"])
+def test_an_empty_store_gives_no_rows(run, name):
+    assert run(QUERIES[name], [], RECORD_SCHEMA, "observations").isEmpty()
 
 
 def test_filters_and_columns_reach_the_scan(plan):
